@@ -1,0 +1,138 @@
+"""The record of which folders make up a table.
+
+Spark cannot replace several Parquet partitions in one step, and a job that dies while overwriting
+them loses data. So a table never overwrites: each write goes to a new folder, and a small JSON file
+that lists the folders now in force makes it visible at once.
+
+    orders/_commits/00000002.json
+    orders/_commit=00000001-3f9a1c2e/ts_date=2025-03-01/part-....parquet
+    orders/_commit=00000002-b07d44e1/ts_date=2025-03-02/part-....parquet
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field, fields
+from typing import Any, NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql.types import StructType
+
+from siltline.storage import Storage
+
+COMMIT_FOLDER_COLUMN = "_commit"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Partition = tuple[str | None, ...]
+"""A partition's values as text, one per level. The only partition of an unpartitioned table is `()`."""
+
+
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed first. The table is intact and the write can be repeated."""
+
+
+class BatchId(NamedTuple):
+    """Names one write in a writer's rising sequence, so that a repeat of it can be recognized."""
+
+    writer: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Commit:
+    """The whole state of a table after one write.
+
+    Attributes:
+        settings: The table's settings that readers and later writers must share.
+        folders: The bytes in each folder in force, by its name within the table.
+        batches: For each writer, the number of its last batch and the version that holds it.
+        properties: Values that jobs carry from commit to commit, such as how far they have read.
+    """
+
+    version: int
+    operation: str
+    schema: StructType
+    settings: dict[str, Any]
+    folders: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, list[int]] = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> dict[Partition, list[str]]:
+        """The folders of each partition."""
+        grouped: dict[Partition, list[str]] = {}
+        for folder in self.folders:
+            grouped.setdefault(partition_of(folder), []).append(folder)
+        return grouped
+
+    def version_holding(self, batch: BatchId | None) -> int | None:
+        """The version by which a batch was applied, None if it still has to be."""
+        if batch is None or batch.writer not in self.batches:
+            return None
+        last_number, version = self.batches[batch.writer]
+        return version if batch.number <= last_number else None
+
+
+def new_commit_folder(version: int) -> str:
+    """A folder name that no other attempt at this version uses."""
+    return f"{COMMIT_FOLDER_COLUMN}={version:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_of(folder: str) -> int:
+    """The version that wrote a folder."""
+    return int(folder.removeprefix(f"{COMMIT_FOLDER_COLUMN}=").partition("-")[0])
+
+
+def partition_values(levels: list[str]) -> Partition:
+    """The values in folder names of the form `column=value`."""
+    values = (unquote(level.partition("=")[2]) for level in levels)
+    return tuple(None if value == NULL_PARTITION else value for value in values)
+
+
+def partition_of(folder: str) -> Partition:
+    """The partition that a folder belongs to."""
+    return partition_values(folder.split("/")[1:])
+
+
+class CommitLog:
+    """A table's commits, numbered from 1 without gaps."""
+
+    def __init__(self, storage: Storage) -> None:
+        self._storage = storage
+        self._latest: Commit | None = None
+
+    @staticmethod
+    def _file(version: int) -> str:
+        return f"_commits/{version:08d}.json"
+
+    def get(self, version: int) -> Commit:
+        """One commit."""
+        known = self._latest
+        if known and known.version == version:
+            return known
+        if not self._storage.exists(self._file(version)):
+            raise LookupError(f"{self._storage.root} has no version {version}")
+        stored = json.loads(self._storage.read_text(self._file(version)))
+        return Commit(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+
+    def latest(self) -> Commit | None:
+        """The newest commit, found by doubling steps so that a long log is never listed."""
+        version, step = (self._latest.version if self._latest else 0), 1
+        while step:
+            if self._storage.exists(self._file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        commit = self.get(version) if version else None
+        self._latest = commit
+        return commit
+
+    def add(self, commit: Commit) -> None:
+        """Make a commit visible, unless its version is taken."""
+        stored = {f.name: getattr(commit, f.name) for f in fields(commit)} | {"schema": commit.schema.jsonValue()}
+        try:
+            self._storage.publish_text(self._file(commit.version), json.dumps(stored))
+        except FileExistsError as taken:
+            raise ConcurrentCommitError(f"{self._storage.root} already has version {commit.version}") from taken
+        self._latest = commit
