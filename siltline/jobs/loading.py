@@ -7,7 +7,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -84,14 +84,10 @@ class Loader:
         The table is written last, and every output skips a `batch` that it already holds. So after a
         crash at any point the batch can be run again without losing or doubling a row.
         """
-        observed = Observation()
         with ExitStack() as caches:
-            rows, set_aside = self._transform(
-                messages.observe(observed, F.count("*").alias("read")),
-                lambda frame: caches.enter_context(persisted(frame)),
-            )
-            rejected_count = set_aside.count()
-            counts = Counts(observed.get["read"], rejected_count)
+            rows, set_aside = self._transform(messages, lambda frame: caches.enter_context(persisted(frame)))
+            is_rejected = messages.select(F.lit(False).alias("flag")).union(set_aside.select(F.lit(True)))
+            counts = Counts(*is_rejected.agg(F.count_if(~F.col("flag")), F.count_if("flag")).first())
             if counts.rejected or not self.quarantine.version:
                 self.quarantine.append(set_aside, batch=batch)
             if self.audit_log:

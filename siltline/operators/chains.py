@@ -41,7 +41,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
         if settled in (0, rows):
             break
         ancestors = union_all([pending, *finished]).toDF("root", "next_root", "next_depth", "next_known")
-        state = lookup(pending, ancestors, "root", row_id=["node"]).select(
+        state = lookup(pending, ancestors, "root", row_id=["node"], row_count=rows - settled).select(
             "node",
             F.col("next_root").alias("root"),
             (F.col("depth") + F.col("next_depth")).alias("depth"),

@@ -50,6 +50,7 @@ class Histories:
     """Rows grouped by key and ordered within it. Build one with `Histories.of`."""
 
     sliced: DataFrame
+    has_slices: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> Histories:
@@ -59,9 +60,11 @@ class Histories:
         columns that are needed. Rows that tie in `order_by` come in any order.
         """
         placed = materialize(rows, "histories").withColumns({_KEY: position(key), _POSITION: position(order_by)})
+        probes = probe(placed, [_KEY, _POSITION])
+        if probes is None:
+            return cls(placed.withColumn(_SLICE, F.lit(None).cast("int")), has_slices=False)
         cuts = (
-            probe(placed, [_KEY, _POSITION])
-            .groupBy(_KEY)
+            probes.groupBy(_KEY)
             .agg(F.array_sort(F.collect_list(_POSITION)).alias("_cuts"))
             .where(F.size("_cuts") >= HOT_KEY_PROBES)
         )
@@ -71,7 +74,7 @@ class Histories:
         for bit in reversed(range(probe_count(rows).bit_length())):
             reached = f"get(_cuts, {_SLICE} + {2**bit - 1}) <= {_POSITION}"
             sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + if({reached}, {2**bit}, 0)"))
-        return cls(sliced.drop("_cuts"))
+        return cls(sliced.drop("_cuts"), has_slices=True)
 
     def look_back(self, **columns: Running) -> Histories:
         """Add aggregates over the key's earlier rows, the row itself excluded."""
@@ -99,6 +102,10 @@ class Histories:
         passed_slices = Window.partitionBy(_KEY).orderBy(direction(_SLICE)).rowsBetween(*passed)
         passed_rows = Window.partitionBy(_KEY, _SLICE).orderBy(direction(_POSITION)).rowsBetween(*passed)
 
+        near = self.sliced.withColumns({name: r.aggregate(r.value).over(passed_rows) for name, r in columns.items()})
+        if not self.has_slices:
+            return replace(self, sliced=near.withColumns({n: r.combine(F.col(n), F.lit(None)) for n, r in columns.items()}))
+
         # One row per slice of a hot key, so at most two per probe: safe to broadcast.
         carried = (
             self.sliced.where(F.col(_SLICE).isNotNull())
@@ -110,10 +117,8 @@ class Histories:
                 *[r.aggregate(F.col(name)).over(passed_slices).alias(f"_far_{name}") for name, r in columns.items()],
             )
         )
-        scanned = (
-            self.sliced.withColumns({name: r.aggregate(r.value).over(passed_rows) for name, r in columns.items()})
-            .join(F.broadcast(carried), [_KEY, _SLICE], "left")
-            .withColumns({name: r.combine(F.col(name), F.col(f"_far_{name}")) for name, r in columns.items()})
+        scanned = near.join(F.broadcast(carried), [_KEY, _SLICE], "left").withColumns(
+            {name: r.combine(F.col(name), F.col(f"_far_{name}")) for name, r in columns.items()}
         )
         return replace(self, sliced=scanned.drop(*[f"_far_{name}" for name in columns]))
 

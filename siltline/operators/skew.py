@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MAX_PROBES = 65_536
 PROBES_PER_TASK = 8
 HOT_KEY_PROBES = 3
+# One task sorts this many rows in a moment, so smaller inputs are not searched for hot keys.
+ROWS_FOR_ONE_TASK = 100_000
 
 
 def probe_count(rows: DataFrame) -> int:
@@ -18,33 +20,38 @@ def probe_count(rows: DataFrame) -> int:
     return min(PROBES_PER_TASK * tasks, MAX_PROBES)
 
 
-def probe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def probe(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> DataFrame | None:
     """An even, repeatable sample of at most `probe_count` distinct values of `columns`.
 
-    Probes only decide how work is divided; no result depends on which rows they hit. The rows are
-    counted and then scanned, so they should be stored or cached.
+    None if there are too few rows for any key to be hot. Probes only decide how work is divided; no
+    result depends on which rows they hit. The rows are counted, unless `row_count` is known, and
+    scanned once more, so they should be stored or cached.
     """
+    row_count = rows.count() if row_count is None else row_count
+    if row_count <= ROWS_FOR_ONE_TASK:
+        return None
     probes = probe_count(rows)
-    stride = max(rows.count() // (2 * probes), 1)
+    stride = max(row_count // (2 * probes), 1)
     fingerprint = F.xxhash64(*columns)
     candidates = rows.select(*columns).where(F.pmod(fingerprint, F.lit(stride)) == 0).distinct()
     return candidates.orderBy(fingerprint, *columns).limit(probes)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, *, row_id: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, *, row_id: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Left-join `rows` to a `table` that has one row per key, however uneven the keys of `rows` are.
 
     The rows of a hot key, null included, are salted over as many tasks as it has probes, by the
     columns `row_id` that tell them apart; only the table's rows for those keys are copied. The list
     of hot keys is broadcast, and has at most `MAX_PROBES` rows of two numbers.
     """
+    probes = probe(rows, [key, *row_id], row_count)
+    if probes is None:
+        return rows.join(table, key, "left")
     key_hash = F.xxhash64(key)
-    hot_keys = F.broadcast(
-        probe(rows, [key, *row_id])
-        .groupBy(key_hash.alias("_key_hash"))
-        .agg(F.count("*").alias("_salts"))
-        .where(F.col("_salts") >= HOT_KEY_PROBES)
-    )
+    hits = probes.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias("_salts"))
+    hot_keys = F.broadcast(hits.where(F.col("_salts") >= HOT_KEY_PROBES))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt_count(side: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.frames import materialize, persisted
@@ -18,43 +17,51 @@ from siltline.operators.latest import oldest
 from siltline.plans import feeds
 
 SCORING_START = date(2025, 3, 10)
-FEATURES = ("channel", "discount", "has_discount", "from_ad")
-CHANNEL_BUCKETS = 512
+# The most frequent channels get a weight each; all rarer ones share the intercept.
+WEIGHTED_CHANNELS = 32
 MAX_DISCOUNT = 100
 
 
 def released_coupons(changes: DataFrame) -> DataFrame:
-    """Per `coupon_code`, the `created_ms` and the `FEATURES` of the first document that created it."""
+    """Per `coupon_code`, the time, channel, discount and ad referral of the first document that created it."""
     # Discounts come as numbers or as text like '15%'.
     spelled = js.value_at("document", "discount").try_cast("string")
-    discount = F.regexp_extract(spelled, r"^\s*(\d+(?:\.\d+)?)", 1).try_cast("double")
     creations = js.with_object(changes.where(F.col("op") == "c"), "document", "after").select(
         "seq",
         js.string_at("document", "coupon_code").alias("coupon_code"),
         js.integer_at("document", "createdAt.$date").alias("created_ms"),
-        F.pmod(F.xxhash64(js.string_at("document", "channel")), F.lit(CHANNEL_BUCKETS)).cast("string").alias("channel"),
-        F.floor(F.least(F.coalesce(discount, F.lit(0)), F.lit(MAX_DISCOUNT))).alias("discount"),
-        discount.isNotNull().alias("has_discount"),
+        js.string_at("document", "channel").alias("channel"),
+        F.regexp_extract(spelled, r"^\s*(\d+)", 1).try_cast("int").alias("discount"),
         META_ADS_ID.read("document").isNotNull().alias("from_ad"),
     )
     return oldest(creations.dropna(subset=["coupon_code", "created_ms"]), ["coupon_code"], ["seq"]).drop("seq")
 
 
-def with_scores(training: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Add to `coupons` the `score` of a logistic regression of `redeemed` on the features of `training`.
+def fit_score(training: DataFrame) -> Column:
+    """Fit a logistic regression of `redeemed` to coupons, and return its probability as an expression.
 
     Every feature has a fixed number of values, so Spark first counts the training rows per combination.
     Fitting to these counts, in a fixed order, gives the model of all rows at a cost that does not grow
     with them, and the same model on every run.
     """
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=8 * CHANNEL_BUCKETS)
-    counts = training.groupBy(*FEATURES, F.col("redeemed").cast("double").alias("label")).count()
-    with persisted(hasher.transform(counts.repartition(1).sortWithinPartitions(*counts.columns))) as cases:
-        if cases.isEmpty():
-            return coupons.withColumn("score", F.lit(0.5))
+    by_channel = training.groupBy("channel").count().orderBy(F.desc("count"), "channel")
+    channels = [row.channel for row in by_channel.take(WEIGHTED_CHANNELS)]
+    if not channels:
+        return F.lit(0.5)
+    discount = F.col("discount")
+    terms = [
+        F.least(F.coalesce(discount, F.lit(0)), F.lit(MAX_DISCOUNT)),
+        discount.isNull(),
+        F.col("from_ad"),
+        *[F.col("channel").eqNullSafe(channel) for channel in channels],
+    ]
+    features = [term.cast("double") for term in terms]
+    counts = training.groupBy(F.array(*features).alias("x"), F.col("redeemed").cast("double").alias("label")).count()
+    in_order = counts.repartition(1).sortWithinPartitions("x", "label")
+    with persisted(in_order.withColumn("features", array_to_vector("x"))) as cases:
         model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, family="binomial").fit(cases)
-    scored = model.transform(hasher.transform(coupons))
-    return scored.select(*coupons.columns, vector_to_array("probability")[1].alias("score"))
+    log_odds = sum((float(w) * x for w, x in zip(model.coefficients.toArray(), features)), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +71,5 @@ def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     coupons = released_coupons(feeds.read(spark, data_dir, "release_changes")).join(used, "coupon_code", "left")
     coupons = materialize(coupons.fillna(False, "redeemed"), "coupons")
     is_earlier = F.col("created_ms") < midnight_ms(SCORING_START)
-    return with_scores(coupons.where(is_earlier), coupons.where(~is_earlier)).select("coupon_code", "redeemed", "score")
+    score = fit_score(coupons.where(is_earlier))
+    return coupons.where(~is_earlier).select("coupon_code", "redeemed", score.alias("score"))

@@ -53,7 +53,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None
     """The frame has the columns and rows that DuckDB computes from the feeds in a folder."""
     with duckdb.connect() as database:
         for feed in FEEDS:
-            database.execute(f"CREATE VIEW {feed} AS SELECT * FROM '{data_dir}/{feed}.parquet'")
+            path = Path(data_dir, f"{feed}.parquet")
+            database.execute(f"CREATE VIEW {feed} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.execute(sql)
         assert frame.columns == [column[0] for column in result.description]
         assert_rows(frame, result.fetchall())
