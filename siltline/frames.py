@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_TASKS_PER_SPLIT = 4
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under the shared folder that the cluster sets in `spark.checkpoint.dir`."""
@@ -49,6 +51,15 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to more tasks if most cores would be idle while they are parsed.
+
+    That is so for small files and for topics with few partitions. Larger inputs are left as they are.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, splits * MAX_TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

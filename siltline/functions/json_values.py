@@ -7,53 +7,68 @@ last counts. Paths use dots and zero-based positions, as in `entry[0].id` or `_i
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siltline.functions.times import instant, iso_instant
+from siltline.functions.types import literal, quoted
 
 # Spark's parser stops after the first value and would accept `{} junk`. Parsing `[text, marker]`
 # and finding the marker in second place proves that the text holds one value and nothing else.
-_END_MARKER = "end-of-document-5b0e7c19"
-_WHITESPACE = " \t\r\n"
+_MARKER = "end_5b0e7c19"
+_STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _DIGITS = r"^[0-9]+\z"
 
-# The kind of JSON value, by the first three letters of the type name that Spark gives it.
-_KINDS = {
-    "STR": "string",
-    "BIG": "integer",
-    "DEC": "double",
-    "DOU": "double",
-    "BOO": "boolean",
-    "OBJ": "object",
-    "ARR": "array",
-    "VOI": "null",
-}
+# The kind of a JSON scalar, by the first three letters of the type name that Spark gives it.
+_SCALAR_KINDS = {"STR": "string", "BIG": "integer", "DEC": "double", "DOU": "double", "BOO": "boolean", "VOI": "null"}
 
 
-def with_object(rows: DataFrame, name: str, text: Column | str, *, on_demand: bool = False) -> DataFrame:
+def with_object(
+    rows: DataFrame, name: str, text: Column | str, only: Iterable[str] = (), *, on_demand: bool = False
+) -> DataFrame:
     """Add the column `name`: `text` parsed as a variant if it is one JSON object, else null.
 
+    Naming the paths that will be read in `only` halves the cost: the whole text is still checked, but
+    other top-level fields are not kept, and an absent one cannot be told from a null.
+
     The parse is the output of a generator, so it runs exactly once per row. With `on_demand` it is a
     plain projection, which Catalyst drops if no field is used but copies into each filter on one.
+    Spark only accepts repeated names under a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.when(
-        F.ltrim(text, F.lit(_WHITESPACE)).startswith("{"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))),
-    )
-    is_whole = F.try_variant_get("_framed", "$[1]", "string") == _END_MARKER
-    return (
-        rows.withColumn("_framed", framed if on_demand else F.explode(F.array(framed)))
-        .withColumn(name, F.when(is_whole, F.try_variant_get("_framed", "$[0]", "variant")))
-        .drop("_framed")
-    )
+    fields = dict.fromkeys(re.split(r"[.\[]", path)[0] for path in only)
+    framed, document = _some_fields(fields) if fields else _all_fields()
+    parsed = F.expr(f"transform(array({framed}), framed -> {document})")
+    # The text goes first because a generator remembers its input by position, even when Catalyst later
+    # replaces a struct before it by several of its fields.
+    with_text = rows.select((F.col(text) if isinstance(text, str) else text).alias("_text"), "*")
+    return with_text.withColumn(name, parsed[0] if on_demand else F.explode(parsed)).drop("_text")
+
+
+def _all_fields() -> tuple[str, str]:
+    """The SQL that parses `_text` in its frame, and the SQL that takes the document out of `framed`."""
+    framed = f"""from_json(concat('[', _text, ',"{_MARKER}"]'), 'array<variant>', map({_STANDARD_JSON}))"""
+    is_whole = f"try_cast(get(framed, 1) AS string) = '{_MARKER}' AND isnotnull(try_cast(get(framed, 0) AS struct<>))"
+    return framed, f"if({is_whole}, get(framed, 0), NULL)"
+
 
+def _some_fields(fields: Iterable[str]) -> tuple[str, str]:
+    """Like `_all_fields`. The parser of structs carries on after errors, so it is asked to report them."""
+    kept = "".join(f"{quoted(field)} variant, " for field in fields)
+    schema = f"{_MARKER} array<struct<{kept}{_MARKER} boolean>>, malformed string"
+    text = f"""concat('{{"{_MARKER}":[', _text, ',{{"{_MARKER}":true}}]}}')"""
+    framed = f"from_json({text}, {literal(schema)}, map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"
+    is_whole = f"isnull(framed.malformed) AND get(framed.{_MARKER}, 1).{_MARKER}"
+    return framed, f"if({is_whole}, to_variant_object(get(framed.{_MARKER}, 0)), NULL)"
 
-def only_objects(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+
+def only_objects(rows: DataFrame, name: str, text: Column | str, only: Iterable[str] = ()) -> DataFrame:
     """Like `with_object`, but leave out the rows whose text is no JSON object."""
-    return with_object(rows, name, text).where(F.col(name).isNotNull())
+    return with_object(rows, name, text, only).where(F.col(name).isNotNull())
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -71,19 +86,21 @@ def elements_of(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def _kind(value: Column, kinds: dict[str, str]) -> Column:
-    pairs = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in kinds.items())
-    return F.try_element_at(F.expr(f"map({pairs})"), F.substring(F.schema_of_variant(value), 1, 3))
+def _kind(value: Column, scalar_kinds: dict[str, str]) -> Column:
+    pairs = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in scalar_kinds.items())
+    scalar = F.try_element_at(F.expr(f"map({pairs})"), F.substring(F.schema_of_variant(value), 1, 3))
+    # Containers are told apart first, since naming their type would walk all of their content.
+    return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(scalar)
 
 
 def kind_of(value: Column) -> Column:
     """'string', 'integer' (64-bit), 'double', 'boolean', 'object', 'array' or 'null'."""
-    return _kind(value, _KINDS)
+    return _kind(value, _SCALAR_KINDS)
 
 
 def json_kind_of(value: Column) -> Column:
     """Like `kind_of`, with one kind 'number' for all numbers, as JSON itself has it."""
-    return _kind(value, {**_KINDS, "BIG": "number", "DEC": "number", "DOU": "number"})
+    return _kind(value, {**_SCALAR_KINDS, "BIG": "number", "DEC": "number", "DOU": "number"})
 
 
 def is_present(value: Column) -> Column:
@@ -93,7 +110,12 @@ def is_present(value: Column) -> Column:
 
 def is_object(value: Column) -> Column:
     """Whether a value is a JSON object; never null."""
-    return fields_of(value).isNotNull()
+    return value.try_cast("struct<>").isNotNull()
+
+
+def is_array(value: Column) -> Column:
+    """Whether a value is a JSON array; never null."""
+    return value.try_cast("array<struct<>>").isNotNull()
 
 
 def _if_typed(value: Column, type_name: str, target: str | T.DataType) -> Column:
@@ -169,10 +191,15 @@ def integer_at(document: Column | str, path: str) -> Column:
     return as_integer(value_at(document, path))
 
 
-def as_declared(value: Column, data_type: T.DataType) -> Column:
-    """Read a value by a declared type. A part of the wrong JSON type is null and spoils nothing else."""
+def as_declared(root: Column, data_type: T.DataType, path: str = "") -> Column:
+    """Read a value, or its part at `path`, by a declared type.
+
+    A part of the wrong JSON type is null and spoils nothing else.
+    """
+    value = value_at(root, path) if path else root
     if isinstance(data_type, T.StructType):
-        parts = [as_declared(value_at(value, f.name), f.dataType).alias(f.name) for f in data_type]
+        # Each field is found from the root, since taking out an object copies it.
+        parts = [as_declared(root, f.dataType, f"{path}.{f.name}".lstrip(".")).alias(f.name) for f in data_type]
         return F.when(is_object(value), F.struct(*parts))
     if isinstance(data_type, T.ArrayType):
         return F.transform(elements_of(value), lambda element: as_declared(element, data_type.elementType))
@@ -193,22 +220,20 @@ def as_declared(value: Column, data_type: T.DataType) -> Column:
     return as_string(value)
 
 
-def with_string_map(rows: DataFrame, name: str, text: Column | str, document: str) -> DataFrame:
-    """Add a document's top-level fields as a string-to-string map, nested values as compact JSON.
-
-    `document` is the column that `with_object` made from the same text.
-    """
-    parsed = F.col("_entries")
-    # from_json is several times faster than rendering the variant, but keeps repeated names.
-    has_repeats = F.size(F.array_distinct(F.map_keys(parsed))) < F.size(parsed)
+def with_string_map(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add the top-level fields of a valid JSON object as a string-to-string map, nested values as compact JSON."""
+    # from_json keeps repeated names. Reversed, a lookup finds the last of each.
+    last_value = "element_at(reverse(map_values(_entries)), int(array_position(reverse(map_keys(_entries)), name)))"
+    names = "array_distinct(map_keys(_entries))"
+    without_repeats = f"map_from_arrays({names}, transform({names}, name -> {last_value}))"
     return (
-        rows.withColumn("_entries", F.when(F.col(document).isNotNull(), F.from_json(text, "map<string,string>")))
-        .withColumn(name, F.when(has_repeats, F.col(document).try_cast("map<string,string>")).otherwise(parsed))
+        rows.withColumn("_entries", F.from_json(text, "map<string,string>"))
+        .withColumn(name, F.expr(f"if(size({names}) < size(_entries), {without_repeats}, _entries)"))
         .drop("_entries")
     )
 
 
 def with_strings(rows: DataFrame, text: Column | str, *fields: str) -> DataFrame:
     """Add the named top-level string fields of JSON text as columns."""
-    parsed = with_object(rows, "_document", text)
+    parsed = with_object(rows, "_document", text, fields)
     return parsed.withColumns({name: string_at("_document", name) for name in fields}).drop("_document")

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from siltline.frames import persisted
 from siltline.functions import json_values as js
@@ -62,7 +62,7 @@ def load_json_change_log(
 
     Lines that do not fit the declared `envelope` go to quarantine whole, as do changes that cannot be unwrapped.
     """
-    line = StructType([StructField("seq", LongType()), StructField("arrived_at", TimestampType())]).add("msg_key", "string")
+    line = StructType.fromDDL("seq bigint, arrived_at timestamp, msg_key string")
 
     def unwrap(lines: DataFrame) -> DataFrame:
         readable = reject(lines, F.when(F.col(UNREADABLE_LINE).isNotNull(), "unreadable_line"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from siltline.frames import spread
 from siltline.functions.types import widen
 from siltline.operators.flatten import Extract, FlatLayout, flatten
 from siltline.operators.inference import infer_schema
@@ -25,11 +25,9 @@ META_ADS_ID = Extract("meta_ads_id", f"{FIRST_REFERRAL}.source_id", "identifier"
 REPLACED_FIELDS = ("__v", "phone_number", "_id", "createdAt", "updatedAt")
 
 # Reports join and group on these, so one stray value must not widen their types.
-PINNED_FIELDS = (
-    Extract("coupon_code", "coupon_code"),
-    Extract("campaign_id", "campaign_id", "integer"),
-    Extract("status", "status"),
-)
+COUPON_CODE = Extract("coupon_code", "coupon_code")
+CAMPAIGN_ID = Extract("campaign_id", "campaign_id", "integer")
+PINNED_FIELDS = (COUPON_CODE, CAMPAIGN_ID, Extract("status", "status"))
 
 RELEASE_LAYOUT = FlatLayout(
     extracts=(*PINNED_FIELDS, USER_PHONE_NUMBER, CREATED_AT, UPDATED_AT, RELEASE_DATE, MESSAGE_BODY, META_ADS_ID),
@@ -45,18 +43,22 @@ def flat_spec(path: str, name: str | None = None) -> TableSpec:
     return TableSpec(path, name, key=("oid",), order_by=("ts",), partition_by=("ts_date",))
 
 
-def upsert_flattened(
-    documents: DataFrame, flat: Table, layout: FlatLayout = RELEASE_LAYOUT, properties: Mapping[str, Any] | None = None
-) -> int:
+def _flattened(documents: DataFrame, flat: Table, layout: FlatLayout) -> tuple[DataFrame, dict[str, Any]]:
+    """The documents as rows of the flat table, and the merged document schema as a property for its commit."""
+    documents = spread(documents)
+    known = StructType.fromJson(flat.properties.get(_DOCUMENT_SCHEMA, StructType().jsonValue()))
+    schema = widen(known, infer_schema(documents, layout.text))
+    return flatten(documents, schema, layout), {_DOCUMENT_SCHEMA: schema.jsonValue()}
+
+
+def upsert_flattened(documents: DataFrame, flat: Table, layout: FlatLayout = RELEASE_LAYOUT) -> int:
     """Infer the schema of all given documents, merge it with the table's, and upsert them as typed columns.
 
     Columns are added but never dropped, and conflicting types widen, so loading in parts gives the
     table that one load would.
     """
-    known = StructType.fromJson(flat.properties.get(_DOCUMENT_SCHEMA, StructType().jsonValue()))
-    schema = widen(known, infer_schema(documents, layout.text))
-    recorded = {_DOCUMENT_SCHEMA: schema.jsonValue(), **(properties or {})}
-    return flat.upsert(flatten(documents, schema, layout), properties=recorded, adopt_types=True)
+    rows, properties = _flattened(documents, flat, layout)
+    return flat.upsert(rows, properties=properties, adopt_types=True)
 
 
 def flatten_table(
@@ -72,10 +74,18 @@ def refresh_flat(bronze: Table, flat: Table, layout: FlatLayout = RELEASE_LAYOUT
     """Flatten only the bronze rows written since the last refresh, and return the flat table's version.
 
     The bronze version that was reached is part of the same commit as the rows, so a refresh that fails
-    is simply repeated and one with nothing to do writes nothing. Rows that were removed from bronze
-    by a purge or a backfill are not followed; flatten into a new table after those.
+    is simply repeated and one with nothing to do writes nothing. If bronze may have lost rows meanwhile,
+    as through a purge or a backfill, the partitions that changed are flattened anew as a whole.
     """
     reached, latest = flat.properties.get(_REFRESHED_TO, 0), bronze.version
     if reached >= latest:
         return flat.version
-    return upsert_flattened(bronze.changes(reached, latest), flat, layout, {_REFRESHED_TO: latest})
+    if bronze.only_advanced(reached, latest):
+        rows, properties = _flattened(bronze.changes(reached, latest), flat, layout)
+        return flat.upsert(rows, properties=properties | {_REFRESHED_TO: latest}, adopt_types=True)
+
+    if bronze.spec.partition_by != flat.spec.partition_by:
+        raise ValueError("removals can only be followed between tables that are partitioned alike")
+    changed = bronze.changed_partitions(reached, latest).__contains__
+    rows, properties = _flattened(bronze.read(latest, partitions=changed), flat, layout)
+    return flat.overwrite(rows, partitions=changed, properties=properties | {_REFRESHED_TO: latest}, adopt_types=True)

@@ -38,7 +38,8 @@ def document_checksums() -> list[Column]:
 
 def verify_reads(reads: Mapping[str, DataFrame], partition: str = "ts_date") -> DataFrame:
     """Summarize each named read per partition, and raise unless they agree in every measure."""
-    tagged = union_all(rows.select(F.lit(name).alias("read_by"), partition, "oid", "ts", "values") for name, rows in reads.items())
+    measured = (partition, "oid", "ts", "values")
+    tagged = union_all(rows.select(F.lit(name).alias("read_by"), *measured) for name, rows in reads.items())
     summary = materialize(tagged.groupBy("read_by", partition).agg(*document_checksums()), "verification")
     agreeing = summary.groupBy(*summary.columns[1:]).count()
     differing = agreeing.where(F.col("count") < len(reads)).select(partition).distinct().collect()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from siltline.frames import empty_frame, persisted, union_all
+from siltline.frames import empty_frame, persisted, spread, union_all
 from siltline.functions.types import conform
 from siltline.operators.rejects import REJECTED, accepted, reject_unaddressable, rejected
 from siltline.tables.commits import BatchId
@@ -74,7 +74,7 @@ class Loader:
 
     def prepare(self, message_schema: StructType) -> None:
         """Before any data is read, check that the table's columns survive the transforms, and create it."""
-        rows, set_aside = self._transform(empty_frame(self.spark, message_schema), lambda frame: frame)
+        rows, set_aside = self.split(empty_frame(self.spark, message_schema), lambda frame: frame)
         self.table.create(rows)
         self.quarantine.create(set_aside)
 
@@ -85,7 +85,8 @@ class Loader:
         crash at any point the batch can be run again without losing or doubling a row.
         """
         with ExitStack() as caches:
-            rows, set_aside = self._transform(messages, lambda frame: caches.enter_context(persisted(frame)))
+            dealt = spread(messages) if self.load.transforms else messages
+            rows, set_aside = self.split(dealt, lambda frame: caches.enter_context(persisted(frame)))
             is_rejected = messages.select(F.lit(False).alias("flag")).union(set_aside.select(F.lit(True)))
             counts = Counts(*is_rejected.agg(F.count_if(~F.col("flag")), F.count_if("flag")).first())
             if counts.rejected or not self.quarantine.version:
@@ -96,17 +97,21 @@ class Loader:
             self.table.upsert(rows, batch=batch, properties={"messages": totals})
         return counts
 
-    def _transform(self, messages: DataFrame, cache: Transform) -> tuple[DataFrame, DataFrame]:
-        """The rows for the table, and the rejected messages. Frames are cached where the two part."""
-        spec, rows, marked = self.load.table, messages, []
+    def split(self, messages: DataFrame, hold: Transform) -> tuple[DataFrame, DataFrame]:
+        """The rows for the table, and the rejected messages.
+
+        Wherever the two part, the frame is given to `hold` to be cached or stored, so that each
+        transform runs once.
+        """
+        spec, rows, marked, is_held = self.load.table, messages, [], False
         for transform in self.load.transforms:
             rows = rows.transform(transform)
-            if REJECTED in rows.columns:
-                marked.append(cache(rows))
+            if is_held := REJECTED in rows.columns:
+                marked.append(hold(rows))
                 rows = accepted(marked[-1])
         self.table.check(rows)
         checked = reject_unaddressable(rows, spec.key, spec.partition_by, self.load.required)
-        marked.append(checked if marked else cache(checked))
+        marked.append(checked if is_held else hold(checked))
 
         rows = accepted(marked[-1]).drop("msg_value")
         if self.load.target_schema:

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from siltline.frames import materialize
 from siltline.functions.types import conform
-from siltline.jobs.loading import Transform
-from siltline.operators.rejects import accepted, rejected
-from siltline.tables.table import Table
+from siltline.jobs.loading import Load, Loader
+from siltline.tables.commits import BatchId
 
 
-def replay(quarantine: Table, table: Table, transform: Transform) -> DataFrame:
-    """Run a more lenient transform over a quarantine and return the rows that it recovered.
+def replay(spark: SparkSession, load: Load) -> DataFrame:
+    """Run a corrected or more lenient load over its quarantine, and return the rows that it recovered.
 
     They are upserted by the table's own policy, so under event time they never replace newer rows.
     Only then is the quarantine cut down to what still fails: a crash in between loses nothing, and
     replaying again does no harm. Run it while the table's ingest is stopped.
     """
-    messages = quarantine.read().drop("rejected_for").dropDuplicates(["seq"])
-    retried = materialize(transform(messages), "replay")
-    recovered = accepted(retried)
-    table.upsert(conform(recovered, table.read().schema))
-    quarantine.overwrite(rejected(retried))
+    loader = Loader(spark, replace(load, target_schema=None))
+    messages = loader.quarantine.read().drop("rejected_for")
+    recovered, still_rejected = loader.split(messages, partial(materialize, label="replay"))
+    rows = conform(recovered, load.target_schema) if load.target_schema else recovered
+    if loader.audit_log:
+        loader.audit_log.append(rows, batch=BatchId("replay", loader.quarantine.version))
+    loader.table.upsert(rows)
+    loader.quarantine.overwrite(still_rejected)
     return recovered

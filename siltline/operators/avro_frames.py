@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from siltline.functions.avro import read_avro
 from siltline.functions.types import convert
 from siltline.operators.rejects import reject
-from siltline.sources.avro_schemas import AvroType, SchemaVersion, spark_type
+from siltline.sources.avro_schemas import AvroType, spark_type
+from siltline.sources.registry import SchemaVersion
 
 _HEADER_BYTES = 5
 
@@ -30,11 +31,11 @@ def decode_frames(messages: DataFrame, versions: Sequence[SchemaVersion]) -> Dat
     schema_id = F.when(is_framed, F.conv(F.hex(F.substring(frame, 2, _HEADER_BYTES - 1)), 16, 10).cast("bigint"))
     version_by_id = F.create_map(*[F.lit(n).cast("bigint") for v in versions for n in (v.schema_id, v.version)])
 
-    body = F.substr(frame, F.lit(_HEADER_BYTES + 1))
-    records = {
-        f"_written_{v.schema_id}": read_avro(F.when(F.col("_schema_id") == v.schema_id, body), v.schema, spark_type(v.schema))
-        for v in versions
-    }
+    def record(writer: SchemaVersion) -> Column:
+        body = F.when(F.col("_schema_id") == writer.schema_id, F.substr(frame, F.lit(_HEADER_BYTES + 1)))
+        return read_avro(body, writer.schema, spark_type(writer.schema))
+
+    records = {f"_written_{writer.version}": record(writer) for writer in versions}
     decoded = (
         messages.where(frame.isNotNull())
         .withColumn("_schema_id", schema_id)

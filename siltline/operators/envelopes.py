@@ -48,7 +48,7 @@ def decode_json(messages: DataFrame, schema: StructType, *, open_payload: bool =
         js.with_object(messages, "_message", F.col("msg_value").cast("string"))
         .withColumn("form", form)
         .withColumn("_message", F.when(F.col("form") == "wrapped", payload).otherwise(F.col("_message")))
-        .withColumns({f.name: js.as_declared(js.value_at("_message", f.name), f.dataType) for f in schema})
+        .withColumns({f.name: js.as_declared(F.col("_message"), f.dataType, f.name) for f in schema})
         .drop("_message")
     )
 
@@ -70,7 +70,8 @@ def unwrap_documents(
     oid = js.string_at("_document", OBJECT_ID_PATH)
     if plain_ids:
         oid = F.coalesce(oid, js.string_at("_document", "_id"))
-    keyed = js.with_object(changes, "_document", text).withColumns({"oid": oid, "ts_date": utc_day("ts_ms")})
+    parsed = js.with_object(changes, "_document", text, [OBJECT_ID_PATH])
+    keyed = parsed.withColumns({"oid": oid, "ts_date": utc_day("ts_ms")})
     reason = (
         F.when(F.col("ts_date").isNull(), "bad_time")
         .when(text.isNull(), "no_document")
@@ -78,7 +79,7 @@ def unwrap_documents(
         .when(F.col("oid").isNull(), "no_key")
     )
     marked = reject(keyed, reason, changes.columns)
-    filled = js.with_string_map(marked, "values", text, "_document") if as_map else marked.withColumn("values", text)
+    filled = js.with_string_map(marked, "values", text) if as_map else marked.withColumn("values", text)
     return filled.withColumnRenamed("ts_ms", "ts").drop("before", "after", "_document")
 
 

@@ -31,7 +31,8 @@ _CLASH_PREFIX = "doc_"
 # Extended JSON wraps ids and exact numbers in objects of one field, as in {"$oid": "67b7..."}.
 # Quotes inside a JSON string are escaped, so these patterns cannot match within one.
 _WRAPPED_TEXT = r'\{\s*"\$(?:oid|uuid|symbol)"\s*:\s*("[^"\\]*")\s*\}'
-_WRAPPED_NUMBER = r'\{\s*"\$number(?:Int|Long|Double|Decimal)"\s*:\s*"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"\s*\}'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_WRAPPED_NUMBER = rf'\{{\s*"\$number(?:Int|Long|Double|Decimal)"\s*:\s*"({_JSON_NUMBER})"\s*\}}'
 _DATE_WRAPPER = "$date"
 
 
@@ -62,6 +63,12 @@ class FlatLayout:
     text: str = "values"
 
 
+def extract_columns(rows: DataFrame, text: str, extracts: Sequence[Extract], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns `keep` and the extracts, of the rows whose text is a JSON object."""
+    documents = js.only_objects(rows, "_document", text, [extract.path for extract in extracts])
+    return documents.select(*keep, *[extract.read("_document").alias(extract.name) for extract in extracts])
+
+
 def storable(data_type: T.DataType) -> T.DataType:
     """An inferred type that Parquet can hold.
 

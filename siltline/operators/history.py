@@ -104,7 +104,8 @@ class Histories:
 
         near = self.sliced.withColumns({name: r.aggregate(r.value).over(passed_rows) for name, r in columns.items()})
         if not self.has_slices:
-            return replace(self, sliced=near.withColumns({n: r.combine(F.col(n), F.lit(None)) for n, r in columns.items()}))
+            whole = {name: r.combine(F.col(name), F.lit(None)) for name, r in columns.items()}
+            return replace(self, sliced=near.withColumns(whole))
 
         # One row per slice of a hot key, so at most two per probe: safe to broadcast.
         carried = (
@@ -154,8 +155,5 @@ def versions_with_validity(changes: DataFrame, key: str, time: str, state: str)
     )
     boundaries = Histories.of(periods.rows().drop("previous"), [key], [time])
     numbered = boundaries.look_back(opened=total(exists.cast("int"))).look_ahead(valid_to=nearest(F.col(time)))
-    return (
-        numbered.rows()
-        .where(exists)
-        .select(key, state, (F.col("opened") + 1).cast("int").alias("version_no"), F.col(time).alias("valid_from"), "valid_to")
-    )
+    version_no = (F.col("opened") + 1).cast("int").alias("version_no")
+    return numbered.rows().where(exists).select(key, state, version_no, F.col(time).alias("valid_from"), "valid_to")

@@ -120,7 +120,7 @@ def field_drift(rows: DataFrame, text: str, period: str) -> DataFrame:
     steps = steps.where(F.col("previous").isNotNull())
     new = kinds.withColumnRenamed("kinds", "new_kinds").join(steps, period)
     old = kinds.withColumnsRenamed({"kinds": "old_kinds", period: "previous"}).join(steps, "previous")
-    drift = F.when(F.col("old_kinds").isNull(), "added").when(F.col("new_kinds").isNull(), "removed").otherwise("retyped")
+    drift = F.when(F.isnull("old_kinds"), "added").when(F.isnull("new_kinds"), "removed").otherwise("retyped")
     return (
         new.join(old, [period, "field", "previous"], "full")
         .where(~F.col("old_kinds").eqNullSafe(F.col("new_kinds")))

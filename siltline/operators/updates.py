@@ -26,9 +26,10 @@ def with_edits(changes: DataFrame) -> DataFrame:
             (F.lit(None).cast("variant") if value is None else value).alias("value"),
         )
 
+    set_fields = F.map_entries(js.fields_of(F.col("_set")))
     groups = [
         F.transform("updateDescription.truncatedArrays", lambda cut: edit(TRUNCATE, cut["field"], size=cut["size"])),
-        F.transform(F.map_entries(js.fields_of(F.col("_set"))), lambda entry: edit(SET, entry["key"], value=entry["value"])),
+        F.transform(set_fields, lambda entry: edit(SET, entry["key"], value=entry["value"])),
         F.transform("updateDescription.removedFields", lambda path: edit(REMOVE, path)),
     ]
     edits = F.filter(F.flatten(F.array_compact(F.array(*groups))), lambda e: e["path"].isNotNull())
@@ -47,7 +48,7 @@ def rebuild_documents(changes: DataFrame, key: str = "msg_key") -> DataFrame:
     however often it was updated.
     """
     placed = changes.withColumn("position", position(_LOG_ORDER))
-    images = js.with_object(placed.where(F.col("op").isin("c", "r", "d")), "_image", "after")
+    images = js.with_object(placed.where(F.col("op").isin("c", "r", "d")), "_image", "after", ["_id"])
     starts = images.where(is_delete() | F.col("_image").isNotNull()).select(key, "position", "op", "after")
     bases = materialize(newest(starts, [key], ["position"]).where(~is_delete()), "base-images")
 

@@ -19,7 +19,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every plan by its name: the public functions of this package that take `spark` and `data_dir` alone."""
+    """Every plan by its name: the public functions of this package that need `spark` and `data_dir` alone."""
     modules = [import_module(module.name) for module in walk_packages(__path__, f"{__name__}.")]
     return {
         name: function
@@ -27,7 +27,7 @@ def all_plans() -> dict[str, Plan]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
 
 

@@ -68,8 +68,8 @@ def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the coupons created from `SCORING_START` on by their chance of being redeemed, learnt from earlier ones."""
     redemptions = feeds.read(spark, data_dir, "redeem_rows").where(F.col("status") == "redeemed")
     used = redemptions.select("coupon_code", F.lit(True).alias("redeemed")).distinct()
-    coupons = released_coupons(feeds.read(spark, data_dir, "release_changes")).join(used, "coupon_code", "left")
-    coupons = materialize(coupons.fillna(False, "redeemed"), "coupons")
+    released = released_coupons(feeds.read_for_parsing(spark, data_dir, "release_changes"))
+    coupons = materialize(released.join(used, "coupon_code", "left").fillna(False, "redeemed"), "coupons")
     is_earlier = F.col("created_ms") < midnight_ms(SCORING_START)
     score = fit_score(coupons.where(is_earlier))
     return coupons.where(~is_earlier).select("coupon_code", "redeemed", score.alias("score"))

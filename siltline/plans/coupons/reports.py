@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.frames import materialize
-from siltline.functions import json_values as js
-from siltline.jobs.flat import META_ADS_ID
+from siltline.jobs.flat import CAMPAIGN_ID, COUPON_CODE, META_ADS_ID, USER_PHONE_NUMBER
 from siltline.operators.chains import chain_roots
 from siltline.operators.envelopes import is_delete
+from siltline.operators.flatten import Extract, extract_columns
 from siltline.operators.history import as_of_join
 from siltline.operators.latest import newest
 from siltline.operators.skew import lookup
@@ -27,17 +27,16 @@ def _redeemed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: its current requests, those that got a release, and those whose release was redeemed."""
-    request_ref = js.string_at("document", "request_ref").alias("request_ref")
-    releases = feeds.current_documents(feeds.read(spark, data_dir, "release_changes"))
-    releases = materialize(releases.select(request_ref, js.string_at("document", "coupon_code").alias("coupon_code")).distinct(), "releases")
+    request_ref = Extract("request_ref", "request_ref")
+    releases = feeds.current_documents(feeds.read(spark, data_dir, "release_changes"), request_ref, COUPON_CODE)
     used_codes = _redeemed(spark, data_dir).select("coupon_code", F.lit(True).alias("used")).distinct()
-    served = lookup(releases, used_codes, "coupon_code", row_id=["request_ref"]).groupBy("request_ref").agg(
-        F.bool_or(F.col("used").isNotNull()).alias("was_redeemed")
-    )
+    releases = lookup(materialize(releases.distinct(), "releases"), used_codes, "coupon_code", row_id=["request_ref"])
+    served = releases.groupBy("request_ref").agg(F.bool_or(F.col("used").isNotNull()).alias("was_redeemed"))
 
-    requests = feeds.current_documents(feeds.read(spark, data_dir, "request_changes"))
-    requests = requests.groupBy(js.integer_at("document", "campaign_id").alias("campaign_id"), request_ref).count()
-    funnel = lookup(materialize(requests, "requests"), served, "request_ref", row_id=["campaign_id"]).groupBy("campaign_id").agg(
+    requests = feeds.current_documents(feeds.read(spark, data_dir, "request_changes"), CAMPAIGN_ID, request_ref)
+    requests = materialize(requests.groupBy("campaign_id", "request_ref").count(), "requests")
+    requests = lookup(requests, served, "request_ref", row_id=["campaign_id"])
+    funnel = requests.groupBy("campaign_id").agg(
         F.sum("count").alias("requests"),
         F.sum(F.when(F.col("was_redeemed").isNotNull(), F.col("count")).otherwise(0)).alias("released"),
         F.sum(F.when(F.col("was_redeemed"), F.col("count")).otherwise(0)).alias("redeemed"),
@@ -45,23 +44,19 @@ def coupon_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     names = feeds.current_campaigns(feeds.read(spark, data_dir, "campaign_changes")).select(
         F.col("campaign_key").alias("campaign_id"), F.col("after.name").alias("campaign_name")
     )
-    return funnel.join(names, "campaign_id", "left").select("campaign_id", "campaign_name", "requests", "released", "redeemed")
+    named = funnel.join(names, "campaign_id", "left")
+    return named.select("campaign_id", "campaign_name", "requests", "released", "redeemed")
 
 
 def ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad that led to a release: the releases, the people reached, and what their coupons were redeemed for."""
-    releases = materialize(
-        feeds.current_documents(feeds.read(spark, data_dir, "release_changes")).select(
-            META_ADS_ID.read("document").alias("meta_ads_id"),
-            js.as_whole_number(js.value_at("document", "phone_number")).alias("person"),
-            js.string_at("document", "coupon_code").alias("coupon_code"),
-        ),
-        "releases",
-    )
-    reach = releases.groupBy("meta_ads_id").agg(F.count("*").alias("releases"), F.count_distinct("person").alias("people"))
-    per_code = _redeemed(spark, data_dir).groupBy("coupon_code").agg(
-        F.count("*").alias("redemptions"), F.sum("amount").alias("redeemed_amount")
+    changes = feeds.read(spark, data_dir, "release_changes")
+    releases = materialize(feeds.current_documents(changes, META_ADS_ID, USER_PHONE_NUMBER, COUPON_CODE), "releases")
+    reach = releases.groupBy("meta_ads_id").agg(
+        F.count("*").alias("releases"), F.count_distinct("user_phone_number").alias("people")
     )
+    by_code = _redeemed(spark, data_dir).groupBy("coupon_code")
+    per_code = by_code.agg(F.count("*").alias("redemptions"), F.sum("amount").alias("redeemed_amount"))
     ad_codes = releases.select("meta_ads_id", "coupon_code").distinct()
     revenue = lookup(ad_codes, per_code, "coupon_code", row_id=["meta_ads_id"]).drop("coupon_code")
     # A union and a sum instead of a join, which also keeps the releases without an ad together.
@@ -75,7 +70,8 @@ def ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redemption_campaign_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redemption with the campaign terms that were in force when it was made."""
-    redemptions = feeds.current_redemptions(feeds.read(spark, data_dir, "redeem_rows")).select("_id", "campaign_id", "createdAt", "seq")
+    redemptions = feeds.current_redemptions(feeds.read(spark, data_dir, "redeem_rows"))
+    redemptions = redemptions.select("_id", "campaign_id", "createdAt", "seq")
     changes = feeds.read(spark, data_dir, "campaign_changes").where(is_delete() | F.col("after").isNotNull())
     terms = changes.select(
         F.col("campaign_key").alias("campaign_id"),
@@ -102,15 +98,17 @@ def redemption_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redemptions of a code that was never released, not released yet, or already redeemed."""
     turn = F.struct(F.col("createdAt").isNull().alias("undated"), "createdAt", "_id")
     checked = materialize(_redeemed(spark, data_dir).select("_id", "coupon_code", "createdAt"), "redeemed")
-    released = js.only_objects(feeds.read(spark, data_dir, "release_changes"), "document", "after").select(
-        js.string_at("document", "coupon_code").alias("coupon_code"),
-        js.integer_at("document", "createdAt.$date").alias("released_ms"),
-        F.lit(True).alias("known"),
-    )
+    changes = feeds.read_for_parsing(spark, data_dir, "release_changes")
+    released_ms = Extract("released_ms", "createdAt.$date", "integer")
+    released = extract_columns(changes, "after", [COUPON_CODE, released_ms]).withColumn("known", F.lit(True))
     codes = (
         released.unionByName(checked.select("coupon_code", turn.alias("turn")), allowMissingColumns=True)
         .groupBy("coupon_code")
-        .agg(F.min("released_ms").alias("released_ms"), F.bool_or("known").alias("known"), F.min("turn").alias("first_turn"))
+        .agg(
+            F.min("released_ms").alias("released_ms"),
+            F.bool_or("known").alias("known"),
+            F.min("turn").alias("first_turn"),
+        )
         .where(F.col("first_turn").isNotNull())
     )
     flags = {
@@ -128,9 +126,9 @@ def redemption_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reissue_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each coupon back through the coupons that it replaces, so that a chain of reissues can count as one."""
-    changes = js.with_strings(feeds.read(spark, data_dir, "release_changes"), "after", "coupon_code", "replaces")
-    coupons = changes.where(F.col("coupon_code").isNotNull()).select("coupon_code", "replaces", *feeds.DOCUMENT_ORDER)
-    links = newest(coupons, ["coupon_code"], feeds.DOCUMENT_ORDER)
+    changes = feeds.read_for_parsing(spark, data_dir, "release_changes")
+    coupons = extract_columns(changes, "after", [COUPON_CODE, Extract("replaces", "replaces")], feeds.DOCUMENT_ORDER)
+    links = newest(coupons.where(F.col("coupon_code").isNotNull()), ["coupon_code"], feeds.DOCUMENT_ORDER)
     roots = chain_roots(links.select(F.col("coupon_code").alias("node"), F.col("replaces").alias("parent")))
     sizes = roots.groupBy("root").agg(F.count("*").alias("chain_size"))
     return lookup(roots, sizes, "root", row_id=["node"]).select(

@@ -15,7 +15,9 @@ from siltline.operators.latest import newest
 from siltline.plans import feeds
 from siltline.sources.avro_schemas import read_schema_file
 
-REQUEST_COLUMNS = "request_ref string, campaign_id bigint, quantity int, opt_in boolean, referrer string, device_build int"
+REQUEST_COLUMNS = (
+    "request_ref string, campaign_id bigint, quantity int, opt_in boolean, referrer string, device_build int"
+)
 REQUEST_PATHS = {"device_build": "device.build"}
 
 
@@ -35,22 +37,22 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def target_schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force request documents into the declared `REQUEST_COLUMNS`, naming per row the columns that lost a value."""
-    changes = feeds.read(spark, data_dir, "request_changes")
+def target_schema_conform(spark: SparkSession, data_dir: str, *, columns: str = REQUEST_COLUMNS) -> DataFrame:
+    """Force request documents into the declared `columns`, naming per row those that lost a value."""
+    changes = feeds.read_for_parsing(spark, data_dir, "request_changes")
     # Copies of a message convert alike, so they can be dropped after the documents have shrunk to a few columns.
-    return conform_documents(changes, "after", StructType.fromDDL(REQUEST_COLUMNS), ["seq"], REQUEST_PATHS).distinct()
+    return conform_documents(changes, "after", StructType.fromDDL(columns), ["seq"], REQUEST_PATHS).distinct()
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the merged schema of the stored releases, with its type."""
-    schema = inference.infer_schema(feeds.read(spark, data_dir, "release_stored"), "values")
+    schema = inference.infer_schema(feeds.read_for_parsing(spark, data_dir, "release_stored"), "values")
     return report_frame(spark, list(inference.schema_paths(schema)), "path string, data_type string")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release fields that appear, disappear or change type from one day of changes to the next."""
-    changes = feeds.read(spark, data_dir, "release_changes").where(F.col("ts_ms").isNotNull())
+    changes = feeds.read_for_parsing(spark, data_dir, "release_changes").where(F.col("ts_ms").isNotNull())
     drift = inference.field_drift(changes.withColumn("ts_date", utc_day("ts_ms")), "after", "ts_date")
     return drift.withColumnRenamed("previous", "previous_date")
 

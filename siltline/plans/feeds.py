@@ -21,10 +21,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.frames import union_all
-from siltline.functions import json_values as js
+from siltline.frames import spread, union_all
 from siltline.functions.times import midnight
 from siltline.operators.envelopes import is_delete, unwrap_documents
+from siltline.operators.flatten import Extract, extract_columns
 from siltline.operators.latest import newest
 from siltline.operators.rejects import accepted, is_blank
 from siltline.sources.topics import FileTopic
@@ -48,6 +48,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole feed, in enough tasks to keep the cores busy while its documents are parsed."""
+    return spread(read(spark, data_dir, name))
+
+
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed as a stream, read in place."""
     return FileTopic(path(data_dir, name)).stream(spark)
@@ -76,7 +81,7 @@ def split_by_arrival(messages: DataFrame, *cuts: date) -> list[DataFrame]:
 
 def bronze_rows(changes: DataFrame) -> DataFrame:
     """The usable changes of a document feed, with the columns of `release_stored` and `seq`."""
-    return accepted(unwrap_documents(changes)).select("oid", "ts_date", "ts", "op", "values", "seq")
+    return accepted(unwrap_documents(spread(changes))).select("oid", "ts_date", "ts", "op", "values", "seq")
 
 
 def current_changes(changes: DataFrame) -> DataFrame:
@@ -84,10 +89,10 @@ def current_changes(changes: DataFrame) -> DataFrame:
     return newest(changes, ["msg_key"], DOCUMENT_ORDER).where(~is_delete())
 
 
-def current_documents(changes: DataFrame) -> DataFrame:
-    """The readable documents that exist now, as the variant `document`. Only these are parsed."""
+def current_documents(changes: DataFrame, *extracts: Extract) -> DataFrame:
+    """Extracts of the readable documents that exist now. Only these documents are parsed."""
     latest = current_changes(changes.select("msg_key", *DOCUMENT_ORDER, "op", "after"))
-    return js.only_objects(latest, "document", "after").select("document")
+    return extract_columns(latest, "after", extracts)
 
 
 def current_redemptions(rows: DataFrame) -> DataFrame:

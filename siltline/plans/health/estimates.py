@@ -22,10 +22,11 @@ HOT_KEY_SHARE = 0.0075
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the documents changed on each day, in the week up to it, and in all days up to it."""
     changes = feeds.combined(spark, data_dir, feeds.DOCUMENT_FEEDS, utc_day("ts_ms").alias("ts_date"), "msg_key")
+    sketch = F.hll_sketch_agg(F.xxhash64("msg_key"), HLL_LOG_REGISTERS)
     days = (
         changes.where(F.col("ts_date").isNotNull())
         .groupBy("feed", "ts_date")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("msg_key"), HLL_LOG_REGISTERS).alias("sketch"))
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
     so_far = Window.partitionBy("feed").orderBy(F.unix_date("ts_date"))
     return days.select(

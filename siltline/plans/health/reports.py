@@ -26,7 +26,8 @@ def _distinct(*columns: Column | str) -> Column:
 
 def op_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and record keys per feed, day of change and operation, with the operation's share of the day."""
-    changes = feeds.combined(spark, data_dir, feeds.ENVELOPE_FEEDS, utc_day("ts_ms").alias("ts_date"), "op", "seq", "record_key")
+    ts_date = utc_day("ts_ms").alias("ts_date")
+    changes = feeds.combined(spark, data_dir, feeds.ENVELOPE_FEEDS, ts_date, "op", "seq", "record_key")
     counts = changes.groupBy("feed", "ts_date", "op").agg(
         F.count_distinct("seq").alias("messages"), F.count_distinct("record_key").alias("record_keys")
     )
@@ -54,7 +55,8 @@ def source_metadata_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many messages and documents each path is set, removed or truncated."""
     changes = feeds.combined(spark, data_dir, feeds.DOCUMENT_FEEDS, "seq", "msg_key", "updateDescription")
-    edits = with_edits(changes.where(F.col("updateDescription").isNotNull())).select("feed", "seq", "msg_key", F.inline("edits"))
+    updates = changes.where(F.col("updateDescription").isNotNull())
+    edits = with_edits(updates).select("feed", "seq", "msg_key", F.inline("edits"))
     action = F.when(F.col("action") == SET, "set").when(F.col("action") == REMOVE, "removed").otherwise("truncated")
     return edits.groupBy("feed", action.alias("action"), "path").agg(
         F.count_distinct("seq").alias("messages"), F.count_distinct("msg_key").alias("documents")
@@ -163,7 +165,7 @@ def campaign_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redeem_feeds_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The redemptions on which the JSON route and the flat route disagree, with what each of them says."""
-    messages = feeds.read(spark, data_dir, "redeem_messages")
+    messages = feeds.read_for_parsing(spark, data_dir, "redeem_messages")
     envelopes = decode_json(messages, read_schema_file("document_envelope"), open_payload=False)
     changes = accepted(unwrap_documents(envelopes.select("seq", "op", "ts_ms", "before", "after")))
     by_messages = js.with_object(newest(changes, ["oid"], ["ts", "seq"]), "document", "values").select(

@@ -26,7 +26,8 @@ def campaign_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     state = F.when(~is_delete(), F.struct(*[f"after.{name}" for name in TRACKED_CAMPAIGN_FIELDS]))
     usable = changes.where(F.col("source.ts_ms").isNotNull() & (is_delete() | F.col("after").isNotNull()))
     states = usable.select("campaign_key", "source.ts_ms", "seq", state.alias("state"))
-    versions = versions_with_validity(newest(states, ["campaign_key", "ts_ms"], ["seq"]), "campaign_key", "ts_ms", "state")
+    last_at_each_time = newest(states, ["campaign_key", "ts_ms"], ["seq"])
+    versions = versions_with_validity(last_at_each_time, "campaign_key", "ts_ms", "state")
 
     history = Workspace(spark, "campaign_history_scd2").table("campaign_history")
     history.overwrite(
@@ -44,9 +45,9 @@ def campaign_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often releases move from one status to another, and how long they had stayed in the first."""
-    changes = feeds.read(spark, data_dir, "release_changes").where(F.col("source.ts_ms").isNotNull())
-    state = F.when(is_delete(), "deleted").otherwise(F.col("status"))
-    states = js.with_strings(changes, "after", "status").select("msg_key", "source.ts_ms", "source.ord", "seq", state.alias("state"))
+    changes = feeds.read_for_parsing(spark, data_dir, "release_changes").where(F.col("source.ts_ms").isNotNull())
+    state = F.when(is_delete(), "deleted").otherwise(F.col("status")).alias("state")
+    states = js.with_strings(changes, "after", "status").select("msg_key", "source.ts_ms", "source.ord", "seq", state)
     stays = (
         Histories.of(states.where(F.col("state").isNotNull()).distinct(), ["msg_key"], ["ts_ms", "ord", "seq"])
         .look_back(state_before=nearest(F.col("state")))
@@ -67,26 +68,28 @@ def release_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The releases as they stood when `AS_OF_DAY` began; `arrived_later` marks what was not yet known then."""
-    changes = feeds.read(spark, data_dir, "release_changes").where(F.col("ts_ms") < midnight_ms(AS_OF_DAY))
+def table_as_of(spark: SparkSession, data_dir: str, *, day: date = AS_OF_DAY) -> DataFrame:
+    """The releases as they stood when `day` began; `arrived_later` marks what was not yet known then."""
+    changes = feeds.read(spark, data_dir, "release_changes").where(F.col("ts_ms") < midnight_ms(day))
     releases = js.with_strings(feeds.current_changes(changes), "after", "coupon_code", "status")
-    arrived_later = (F.col("arrived_at") >= midnight(AS_OF_DAY)).alias("arrived_later")
+    arrived_later = (F.col("arrived_at") >= midnight(day)).alias("arrived_later")
     return releases.select("msg_key", "seq", "ts_ms", "coupon_code", "status", arrived_later)
 
 
-def net_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_changes_between(
+    spark: SparkSession, data_dir: str, *, old_day: date = OLD_STATE_DAY, new_day: date = NEW_STATE_DAY
+) -> DataFrame:
     """The inserts, updates and deletes that take the release mirror from one day's state to a later one's.
 
     Both states come out of one aggregate, and only the documents that differ are parsed.
     """
-    changes = feeds.read(spark, data_dir, "release_changes").where(F.col("arrived_at") < midnight(NEW_STATE_DAY))
+    changes = feeds.read(spark, data_dir, "release_changes").where(F.col("arrived_at") < midnight(new_day))
     row = F.when(~is_delete(), F.struct("ts_ms", "after"))
 
     def state_before(day: date) -> Column:
         return F.max_by(row, F.when(F.col("arrived_at") < midnight(day), position(feeds.DOCUMENT_ORDER)))
 
-    states = changes.groupBy("msg_key").agg(state_before(OLD_STATE_DAY).alias("old"), state_before(NEW_STATE_DAY).alias("new"))
+    states = changes.groupBy("msg_key").agg(state_before(old_day).alias("old"), state_before(new_day).alias("new"))
     old, new = F.col("old"), F.col("new")
     net_change = (
         F.when(old.isNull(), F.when(new.isNotNull(), "insert"))

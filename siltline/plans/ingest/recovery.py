@@ -20,6 +20,9 @@ from siltline.streaming.ingest import drain, drain_all
 from siltline.tables.commits import BatchId
 from siltline.tables.table import Table
 
+# The days on which a drill's topic gets its second and third delivery.
+DELIVERY_CUTS = (date(2025, 3, 6), date(2025, 3, 11))
+
 
 class DrillFailure(RuntimeError):
     """The failure that a drill causes on purpose."""
@@ -44,7 +47,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = feeds.read(spark, data_dir, "request_changes")
     ingest = work.ingest("requested", files=work.path("topic"), **DOCUMENT_INGEST)
     lines = []
-    for run, arrivals in enumerate([*feeds.split_by_arrival(requests, date(2025, 3, 6), date(2025, 3, 11)), None], 1):
+    for run, arrivals in enumerate([*feeds.split_by_arrival(requests, *DELIVERY_CUTS), None], 1):
         if arrivals is not None:
             deliver(arrivals, work.path("topic"))
         outcome = drain(spark, ingest)
@@ -62,7 +65,7 @@ def stream_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "stream_crash_replay")
     topic = work.path("topic")
-    for arrivals in feeds.split_by_arrival(feeds.read(spark, data_dir, "redeem_rows"), date(2025, 3, 6), date(2025, 3, 11)):
+    for arrivals in feeds.split_by_arrival(feeds.read(spark, data_dir, "redeem_rows"), *DELIVERY_CUTS):
         deliver(arrivals, topic)
     a_third = _file_count(spark, topic) // 3
     ingest = work.ingest("redemption", files=topic, max_files_per_batch=a_third, audit_log=True, **REDEMPTION_INGEST)
@@ -103,6 +106,9 @@ def multi_table_failure_restart(spark: SparkSession, data_dir: str) -> DataFrame
     for run, ingests in enumerate([[release, replace(requested, load=faulty_load)], [release, healthy]], 1):
         for name, table, counts, error in drain_all(spark, ingests):
             _raise_unless_planned(error)
-            lines.append((run, name, "failed" if error else "ok", counts.read, table.read().count(), len(table.commit().partitions)))
-    columns = "run int, table_name string, outcome string, rows_committed bigint, table_rows bigint, partition_count bigint"
+            size = (table.read().count(), len(table.commit().partitions))
+            lines.append((run, name, "failed" if error else "ok", counts.read, *size))
+    columns = (
+        "run int, table_name string, outcome string, rows_committed bigint, table_rows bigint, partition_count bigint"
+    )
     return report_frame(spark, lines, columns)

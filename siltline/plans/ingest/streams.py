@@ -20,6 +20,9 @@ BRONZE_TABLE = {"key": "oid", "order_by": ("ts", "seq"), "partition_by": "ts_dat
 DOCUMENT_INGEST = {**BRONZE_TABLE, "shape": "document", "target_schema": "bronze_text"}
 REDEMPTION_INGEST = {"key": "_id", "order_by": feeds.REDEMPTION_ORDER, "required": ["_id"]}
 
+_DECISION_TEXTS = ("request_ref", "status", "reason")
+_DECISION_TIMES = ("createdAt.$date", "updatedAt.$date")
+
 
 def ingested(work: Workspace, table: str, **settings: Any) -> DataFrame:
     """Drain one topic into the workspace and read the table by its catalog name."""
@@ -141,13 +144,13 @@ def _unwrap_after(changes: DataFrame) -> DataFrame:
 
 
 def _keep_decided(requests: DataFrame) -> DataFrame:
-    parsed = js.with_object(requests, "document", "values")
+    parsed = js.with_object(requests, "document", "values", [*_DECISION_TEXTS, *_DECISION_TIMES])
     return parsed.where(js.string_at("document", "status").isin("approved", "rejected"))
 
 
 def _describe_decision(requests: DataFrame) -> DataFrame:
-    created, updated = (js.integer_at("document", f"{name}.$date") for name in ("createdAt", "updatedAt"))
-    texts = [js.string_at("document", name).alias(name) for name in ("request_ref", "status", "reason")]
+    created, updated = (js.integer_at("document", path) for path in _DECISION_TIMES)
+    texts = [js.string_at("document", name).alias(name) for name in _DECISION_TEXTS]
     return requests.select("ts_date", "oid", "ts", "seq", *texts, F.try_subtract(updated, created).alias("decision_ms"))
 
 
@@ -171,5 +174,7 @@ def live_ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ingests = document_ingests(Workspace(spark, "live_ingest_progress"), data_dir)
     batches = sorted(follow(spark, ingests, "2 minutes", until_caught_up=True))
-    columns = "table_name string, batch bigint, rows_read bigint, rows_rejected bigint, duration_ms bigint, backlog bigint"
+    columns = (
+        "table_name string, batch bigint, rows_read bigint, rows_rejected bigint, duration_ms bigint, backlog bigint"
+    )
     return report_frame(spark, batches, columns)

@@ -31,26 +31,29 @@ def read_back_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = feeds.read(spark, data_dir, "release_stored")
     spec = Workspace(spark, "read_back_verify").bronze_from(stored, registered=True).spec
-    return verify_reads({"input": stored, "path": Table.open(spark, spec.path).read(), "catalog": spark.table(spec.name)})
+    by_path, by_name = Table.open(spark, spec.path).read(), spark.table(spec.name)
+    return verify_reads({"input": stored, "path": by_path, "catalog": by_name})
 
 
-def partition_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the releases in both styles of day folders and read one week back from each."""
+def partition_range_read(
+    spark: SparkSession, data_dir: str, *, first: date = RANGE_FIRST, last: date = RANGE_LAST
+) -> DataFrame:
+    """Store the releases in both styles of day folders and read the days `first` to `last` back from each."""
     work = Workspace(spark, "partition_range_read")
     stored = feeds.read(spark, data_dir, "release_stored")
-    weeks = []
+    reads = []
     for style in FolderStyle:
         write_day_folders(stored, work.path(style), "ts_date", style)
-        week = read_day_folders(spark, work.path(style), stored.schema, "ts_date", style, RANGE_FIRST, RANGE_LAST)
+        days = read_day_folders(spark, work.path(style), stored.schema, "ts_date", style, first, last)
         length = F.length("values").cast("bigint").alias("document_length")
-        weeks.append(week.select(F.lit(style.value).alias("layout"), "ts_date", "oid", "ts", length))
-    return union_all(weeks)
+        reads.append(days.select(F.lit(style.value).alias("layout"), "ts_date", "oid", "ts", length))
+    return union_all(reads)
 
 
 def _listed_partitions(spark: SparkSession, name: str, count_column: str) -> DataFrame:
     """The partitions that the catalog lists now, with the rows that SQL readers find in each."""
     listed = spark.sql(f"SHOW PARTITIONS {name}").toDF("partition_name")
-    counts = spark.sql(f"SELECT concat('ts_date=', ts_date) AS partition_name, count(*) AS n FROM {name} GROUP BY ts_date")
+    counts = spark.sql(f"SELECT 'ts_date=' || ts_date AS partition_name, count(*) AS n FROM {name} GROUP BY ts_date")
     counted = listed.join(counts, "partition_name", "left")
     return counted.select("partition_name", F.coalesce("n", F.lit(0)).alias(count_column))
 
@@ -73,16 +76,18 @@ def catalog_partition_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("partition_name", added, F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after")
 
 
-def local_time_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_time_partitions(
+    spark: SparkSession, data_dir: str, *, pattern: str = LOCAL_PATTERN, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """Store current campaigns in year/month/day folders of their local creation time, and summarize each folder.
 
     `shifted` counts the campaigns whose UTC day is another one.
     """
     work = Workspace(spark, "local_time_partitions")
-    campaigns = feeds.current_campaigns(feeds.read(spark, data_dir, "campaign_changes")).select("campaign_key", "after.*")
-    dated = campaigns.where(F.col("created_on").isNotNull())
+    campaigns = feeds.current_campaigns(feeds.read(spark, data_dir, "campaign_changes"))
+    dated = campaigns.select("campaign_key", "after.*").where(F.col("created_on").isNotNull())
     table = Table(spark, TableSpec(work.path("campaign"), work.name("campaign"), partition_by=LOCAL_LEVELS))
-    table.overwrite(with_time_partition(dated, "created_on", LOCAL_LEVELS, LOCAL_PATTERN, LOCAL_ZONE))
+    table.overwrite(with_time_partition(dated, "created_on", LOCAL_LEVELS, pattern, zone))
 
     numbers = [F.col(level).cast("int").alias(level) for level in LOCAL_LEVELS]
     return (

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.frames import union_all
-from siltline.functions import json_values as js
 from siltline.functions.times import MINUTE_MS, utc_day
+from siltline.operators.flatten import Extract, extract_columns
 from siltline.operators.rejects import is_blank
 from siltline.plans import feeds
 from siltline.plans.ingest.streams import REDEMPTION_INGEST, ingested
@@ -47,21 +47,19 @@ def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _creations(changes: DataFrame) -> DataFrame:
-    return (
-        js.with_object(changes.where(F.col("op") == "c"), "document", "after")
-        .select(
-            js.string_at("document", "request_ref").alias("ref"),
-            js.integer_at("document", "createdAt.$date").alias("at_ms"),
-            js.string_at("document", "coupon_code").alias("detail"),
-        )
-        .dropna(subset=["ref", "at_ms"])
-    )
+    event = [
+        Extract("ref", "request_ref"),
+        Extract("at_ms", "createdAt.$date", "integer"),
+        Extract("detail", "coupon_code"),
+    ]
+    return extract_columns(changes.where(F.col("op") == "c"), "after", event).dropna(subset=["ref", "at_ms"])
 
 
 def stream_request_release_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the releases that served it within ten minutes, or with nulls if none did."""
     work = Workspace(spark, "stream_request_release_match")
-    requests, releases = (_creations(feeds.stream(spark, data_dir, name)) for name in ("request_changes", "release_changes"))
+    requests = _creations(feeds.stream(spark, data_dir, "request_changes"))
+    releases = _creations(feeds.stream(spark, data_dir, "release_changes"))
     start_matching(requests, releases, work.path("state"), work.path("checkpoint"), SERVICE_TIME_MS).awaitTermination()
     names = {"ref": "request_ref", "answered_ms": "released_ms", "detail": "coupon_code"}
     return read_matches(spark, work.path("state")).withColumnsRenamed(names)
@@ -71,7 +69,8 @@ def stream_enrich_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the campaign table, then ingest redemptions with their campaign's name, merchant and discount."""
     work = Workspace(spark, "stream_enrich_redemptions")
     campaigns = work.table("campaign", key="campaign_key")
-    campaigns.append(feeds.current_campaigns(feeds.read(spark, data_dir, "campaign_changes")).select("campaign_key", "after.*"))
+    current = feeds.current_campaigns(feeds.read(spark, data_dir, "campaign_changes"))
+    campaigns.append(current.select("campaign_key", "after.*"))
     added = {
         "campaign_found": F.lit(True),
         "campaign_name": F.col("name"),

@@ -43,9 +43,13 @@ def hard_delete_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def soft_delete_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the releases so that deleted ones stay, flagged, with their last readable content."""
     table = Workspace(spark, "soft_delete_apply").table(
-        "release", key="msg_key", order_by=feeds.DOCUMENT_ORDER, delete_policy=DeletePolicy.SOFT, content_when="readable"
+        "release",
+        key="msg_key",
+        order_by=feeds.DOCUMENT_ORDER,
+        delete_policy=DeletePolicy.SOFT,
+        content_when="readable",
     )
-    changes = js.with_object(feeds.read(spark, data_dir, "release_changes"), "document", "after")
+    changes = js.with_object(feeds.read_for_parsing(spark, data_dir, "release_changes"), "document", "after", ["_id"])
     table.upsert(changes.select(*_MIRRORED_COLUMNS, F.col("document").isNotNull().alias("readable")))
     return js.with_strings(table.read(), "after", "coupon_code", "status").select(
         "msg_key",
@@ -100,5 +104,5 @@ def snapshot_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     table = drain(spark, ingest).table
 
     origin = F.when(~F.col("streamed"), "snapshot").when(F.col("in_snapshot"), "changed").otherwise("new")
-    rows = table.read().join(in_snapshot, "campaign_key", "left")
-    return rows.select("campaign_key", "after.name", "after.status", "after.budget", "source_ts_ms", origin.alias("origin"))
+    rows = table.read().join(in_snapshot, "campaign_key", "left").withColumn("origin", origin)
+    return rows.select("campaign_key", "after.name", "after.status", "after.budget", "source_ts_ms", "origin")

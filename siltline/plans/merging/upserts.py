@@ -159,11 +159,12 @@ def upsert_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     All commits are worked out in one pass, without writing them. After the first aggregate a key has
     at most one row per day, so the windows stay short.
     """
-    changes = accepted(unwrap_documents(feeds.read(spark, data_dir, "release_changes")))
+    changes = accepted(unwrap_documents(feeds.read_for_parsing(spark, data_dir, "release_changes")))
     offers = changes.groupBy("ts_date", "oid", utc_day_of("arrived_at").alias("batch_date")).agg(
         F.count("*").alias("rows"), F.max("ts").alias("ts")
     )
-    earlier_commits = Window.partitionBy("ts_date", "oid").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy("batch_date")
+    earlier_commits = in_order.partitionBy("ts_date", "oid").rowsBetween(Window.unboundedPreceding, -1)
     ts, stored_ts = F.col("ts"), F.col("stored_ts")
     commits = (
         offers.withColumn("stored_ts", F.max("ts").over(earlier_commits))
@@ -175,4 +176,4 @@ def upsert_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(ts < stored_ts).alias("ignored"),
         )
     )
-    return commits.withColumn("partition_rows", F.sum("inserted").over(Window.partitionBy("ts_date").orderBy("batch_date")))
+    return commits.withColumn("partition_rows", F.sum("inserted").over(in_order.partitionBy("ts_date")))

@@ -1,15 +1,12 @@
-"""Avro schemas, from `.avsc` files or a registry table, as Spark types."""
+"""Avro schemas as Spark types."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AvroType = dict[str, Any]
@@ -89,20 +86,3 @@ def read_schema_file(name: str) -> T.StructType:
     """The record in an `.avsc` file, given by its local path or by its name in `siltline/schemas`."""
     file = Path(name) if name.endswith(".avsc") else resources.files("siltline") / "schemas" / f"{name}.avsc"
     return spark_type(parse_schema(file.read_text(encoding="utf-8")))
-
-
-@dataclass(frozen=True)
-class SchemaVersion:
-    """One registered schema of a subject."""
-
-    schema_id: int
-    version: int
-    schema: AvroType
-
-
-def registered_versions(registry: DataFrame, subject: str) -> list[SchemaVersion]:
-    """A subject's schemas, oldest first, from a table of `schema_id`, `subject`, `version` and `schema_text`."""
-    rows = registry.where(F.col("subject") == subject).select("version", "schema_id", "schema_text").collect()
-    if not rows:
-        raise LookupError(f"the registry has no subject {subject!r}")
-    return [SchemaVersion(schema_id, version, parse_schema(text)) for version, schema_id, text in sorted(rows)]

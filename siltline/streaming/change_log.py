@@ -23,8 +23,9 @@ def start_change_log(changes: DataFrame, path: str, checkpoint: str, interval: s
     """
     spec = TableSpec(path, key=("msg_key", "source_ts_ms", "source_ord"), order_by="seq", partition_by="source_date")
     log = Table(changes.sparkSession, spec)
+    source = F.col("source")
     placed = changes.withColumns(
-        {"source_ts_ms": F.col("source.ts_ms"), "source_ord": F.col("source.ord"), "source_date": utc_day("source.ts_ms")}
+        {"source_ts_ms": source["ts_ms"], "source_ord": source["ord"], "source_date": utc_day(source["ts_ms"])}
     )
 
     def write(rows: DataFrame, batch: BatchId) -> None:

@@ -114,7 +114,7 @@ def drain_all(spark: SparkSession, ingests: Sequence[Ingest]) -> list[Outcome]:
     outcomes = [run.finish() if isinstance(run, Run) else run for run in started]
     for outcome in outcomes:
         if outcome.error:
-            log.error("%s failed: %s", outcome.name, outcome.error)
+            log.error("%s failed after %d messages", outcome.name, outcome.counts.read)
     return outcomes
 
 

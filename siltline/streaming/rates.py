@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siltline.functions.times import instant
+from siltline.session import temporary_setting
 from siltline.streaming.batches import start_batches
 from siltline.tables.commits import BatchId
 from siltline.tables.spec import MergePolicy, TableSpec
 from siltline.tables.table import Table
 
 _OPERATIONS = {"creates": "c", "updates": "u", "deletes": "d", "snapshot_reads": "r"}
+# Map tasks send one row per window, so a few state stores are enough on a cluster of any size.
+_STATE_PARTITIONS = 4
 
 
 def start_change_rates(
@@ -47,4 +50,5 @@ def start_change_rates(
         # skipped. It holds whole counts, not increments, so that changes nothing.
         rates.upsert(rows)
 
-    return start_batches(windows, checkpoint, write, interval=interval, output_mode="update")
+    with temporary_setting(changes.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return start_batches(windows, checkpoint, write, interval=interval, output_mode="update")

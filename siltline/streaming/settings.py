@@ -9,7 +9,7 @@ from __future__ import annotations
 import pkgutil
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,8 @@ from siltline.jobs.loading import Load, Transform
 from siltline.operators import envelopes
 from siltline.operators.avro_frames import decode_frames
 from siltline.operators.rejects import reject
-from siltline.sources.avro_schemas import read_schema_file, registered_versions
+from siltline.sources.avro_schemas import read_schema_file
+from siltline.sources.registry import registered_versions
 from siltline.sources.topics import FileTopic, KafkaTopic, Topic
 from siltline.streaming.ingest import Ingest
 from siltline.tables.spec import TableSpec
@@ -37,8 +38,9 @@ class IngestSettings:
         checkpoint: The name of the stream's checkpoint, by default the table's. A new name starts over.
         topic: A Kafka topic on `kafka_servers`. The alternative is `files`, a Parquet folder or file.
         encoding: 'columns' if messages are decoded already; 'json' to decode `msg_value` by
-            `source_schema`; 'avro' to decode it by `subject` of the Parquet table at `registry`.
+            `source_schema`; 'avro' to decode it by `subject` of `registry`, a URL or a Parquet table.
         shape: 'document' or 'relational' for change envelopes, 'flat' for plain rows.
+        lenient: For JSON document topics, accept wrapped envelopes, missing times and plain string ids.
         target_schema: A schema file that rows are converted to. Its type for `values` decides whether
             documents are stored as a map or as JSON text.
         time_partition: The `column` of epoch milliseconds that gives the partition columns, with an
@@ -62,12 +64,18 @@ class IngestSettings:
     registry: str | None = None
     subject: str | None = None
     shape: str = "flat"
+    lenient: bool = False
     target_schema: str | None = None
     time_partition: Mapping[str, str] | None = None
     transforms: Sequence[Transform | str] = ()
     required: Sequence[str] = ()
     audit_log: bool = False
 
+    @property
+    def arrives_as_rows(self) -> bool:
+        """Whether messages need no decoding, unwrapping or partition column."""
+        return (self.encoding, self.shape, self.time_partition) == ("columns", "flat", None)
+
     def need(self, name: str) -> Any:
         """A setting that the others make necessary."""
         if getattr(self, name) is None:
@@ -95,10 +103,12 @@ def build_ingest(spark: SparkSession, table: str, **settings: Any) -> Ingest:
     if not spec.key:
         raise ValueError(f"the setting 'key' is missing for {table}")
     target = read_schema_file(own.target_schema) if own.target_schema else None
+    built_in = [] if own.arrives_as_rows else [_built_in_steps(spark, own, spec, target)]
+    further_steps = [pkgutil.resolve_name(step) if isinstance(step, str) else step for step in own.transforms]
     load = Load(
         spec,
         quarantine=f"{folder}/_quarantine/{table}",
-        transforms=_transforms(spark, own, spec, target),
+        transforms=[*built_in, *further_steps],
         target_schema=target,
         required=own.required,
         audit_log=f"{folder}/_audit/{table}" if own.audit_log else None,
@@ -113,20 +123,19 @@ def _topic(own: IngestSettings) -> Topic:
     return KafkaTopic(servers, name, own.starting_offsets, own.max_messages_per_batch, own.kafka_options)
 
 
-def _transforms(spark: SparkSession, own: IngestSettings, spec: TableSpec, target: StructType | None) -> list[Transform]:
+def _built_in_steps(spark: SparkSession, own: IngestSettings, spec: TableSpec, target: StructType | None) -> Transform:
+    """Decoding, unwrapping and partitioning as one transform, so that a rejected message is kept as it arrived."""
     as_map = bool(target) and "values" in target.names and isinstance(target["values"].dataType, MapType)
     if (own.encoding, own.shape) == ("json", "document"):
         schema = read_schema_file(own.need("source_schema"))
-        steps = [partial(envelopes.unwrap_json_messages, schema=schema, as_map=as_map)]
+        steps = [partial(envelopes.unwrap_json_messages, schema=schema, as_map=as_map, lenient=own.lenient)]
     else:
-        decode, unwrap = _decoder(spark, own), _unwrapper(own, spec, as_map)
-        # One step for both, so that whichever rejects a message keeps it as it arrived.
-        steps = [lambda messages: unwrap(decode(messages))]
+        steps = [_decoder(spark, own), _unwrapper(own, spec, as_map)]
     if own.time_partition:
         options = dict(own.time_partition)
         column = options.pop("column")
         steps.append(partial(envelopes.with_time_partition, epoch_ms=column, levels=spec.partition_by, **options))
-    return steps + [pkgutil.resolve_name(step) if isinstance(step, str) else step for step in own.transforms]
+    return lambda messages: reduce(lambda rows, step: step(rows), steps, messages)
 
 
 def _decoder(spark: SparkSession, own: IngestSettings) -> Transform:
@@ -136,7 +145,7 @@ def _decoder(spark: SparkSession, own: IngestSettings) -> Transform:
         case "json":
             return partial(_decode_json, schema=read_schema_file(own.need("source_schema")))
         case "avro":
-            versions = registered_versions(spark.read.parquet(own.need("registry")), own.need("subject"))
+            versions = registered_versions(spark, own.need("registry"), own.need("subject"))
             return partial(decode_frames, versions=versions)
     raise ValueError(f"unknown encoding {own.encoding!r}; choose 'columns', 'json' or 'avro'")
 

@@ -53,7 +53,8 @@ def start_totals(
                 held = table.read().join(arrived.select(*key), key, "left_semi")
                 current = newest(held.unionByName(arrived), key, records.order_by)
                 parts = [totals.read(), contributions(held, -1), contributions(current, 1)]
-            summed = union_all(parts).groupBy(*group_by).agg(F.sum("records").alias("records"), F.sum("amount").alias("amount"))
+            sums = [F.sum(name).alias(name) for name in ("records", "amount")]
+            summed = union_all(parts).groupBy(*group_by).agg(*sums)
             totals.overwrite(summed.where("records > 0"), batch=batch)
             table.upsert(arrived, batch=batch)
 

@@ -12,7 +12,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from siltline.functions.types import quoted
+from siltline.functions.types import literal, quoted
 from siltline.tables.commits import Commit, Partition, partition_values
 from siltline.tables.merging import DELETED, VERSION
 from siltline.tables.spec import DeletePolicy
@@ -58,14 +58,16 @@ def sync(table: Table, name: str) -> Sync:
     changed = entry.point_at(commit, synced)
     if hides_deletes:
         columns = ", ".join(quoted(c) for c in commit.schema.names if c not in (VERSION, DELETED))
-        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS SELECT {columns} FROM {entry.name} WHERE NOT {DELETED}")
+        visible = f"SELECT {columns} FROM {entry.name} WHERE NOT {DELETED}"
+        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS {visible}")
     spark.sql(f"ALTER TABLE {entry.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{commit.version}')")
     return changed
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}" + (f" LOCATION {_literal(location)}" if location else ""))
+    placement = f"LOCATION {literal(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {placement}")
 
 
 def partition_names(spark: SparkSession, name: str) -> list[str]:
@@ -77,10 +79,6 @@ def _identifier(name: str) -> str:
     return ".".join(quoted(part) for part in name.split("."))
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class _Entry:
     """The statements that keep one external table in step with a `Table`."""
 
@@ -111,7 +109,7 @@ class _Entry:
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet {partitioning} "
             f"LOCATION {self._table_location(commit)} "
-            f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {_literal(self.table.storage.root)})"
+            f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {literal(self.table.storage.root)})"
         )
 
     def extend_columns(self, old: StructType, new: StructType) -> bool:
@@ -150,14 +148,14 @@ class _Entry:
             self.spark.sql(f"ALTER TABLE {self.name} {action} {some}")
 
     def _clause(self, partition: Partition) -> str:
-        values = ("null" if value is None else _literal(value) for value in partition)
+        values = ("null" if value is None else literal(value) for value in partition)
         return f"PARTITION ({', '.join(f'{quoted(level)} = {value}' for level, value in zip(self.levels, values))})"
 
     def _location(self, folder: str) -> str:
-        return _literal(self.table.storage.locate(folder))
+        return literal(self.table.storage.locate(folder))
 
     def _table_location(self, commit: Commit) -> str:
         """An unpartitioned table is its one folder. While it has none, a folder that is never written."""
         if self.levels:
-            return _literal(self.table.storage.root)
+            return literal(self.table.storage.root)
         return self._location(next(iter(commit.folders), "empty"))

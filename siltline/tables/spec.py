@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from enum import StrEnum
 from itertools import pairwise
 from urllib.parse import urlsplit
@@ -90,6 +90,15 @@ class TableSpec:
             return self.key
         return tuple(dict.fromkeys(self.partition_by + self.key))
 
+    @property
+    def shared_settings(self) -> dict[str, str | list[str]]:
+        """The settings that all readers and writers of the table must agree on, as JSON values."""
+        return {
+            name: list(value) if isinstance(value, tuple) else str(value)
+            for name, value in asdict(self).items()
+            if name not in ("path", "name", "keep_commits")
+        }
+
     @property
     def addressing_columns(self) -> tuple[str, ...]:
         """The top-level columns that hold the key, the partition and the ordering."""

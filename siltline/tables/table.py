@@ -27,7 +27,7 @@ from siltline.tables.commits import (
     version_of,
 )
 from siltline.tables.merging import DELETED, VERSION, as_versions, merge_small_batch, merge_versions
-from siltline.tables.spec import DeletePolicy, KeyScope, TableSpec
+from siltline.tables.spec import DeletePolicy, KeyScope, MergePolicy, TableSpec
 
 PartitionFilter = Callable[[Partition], bool]
 
@@ -40,8 +40,6 @@ SMALL_BATCH_ROWS = 5_000_000
 MAX_SMALL_FOLDERS = 64
 SMALL_FOLDER_BYTES = 1 << 30
 
-_SHARED_SETTINGS = ("key", "order_by", "partition_by", "key_scope", "merge_policy", "delete_policy")
-
 
 class Table:
     """Reads and writes one table. It takes any number of readers and one writer at a time.
@@ -100,6 +98,18 @@ class Table:
         folders = [folder for folder in commit.folders if version_of(folder) > after]
         return self._visible(self._scan(commit, folders).where(F.col(VERSION) > after))
 
+    def changed_partitions(self, after: int, until: int) -> set[Partition]:
+        """The partitions that were written or dropped between two versions."""
+        earlier = self.commit(after).folders if after else {}
+        return set(map(partition_of, earlier.keys() ^ self.commit(until).folders.keys()))
+
+    def only_advanced(self, after: int, until: int) -> bool:
+        """Whether rows were only added or replaced by newer ones, so that `changes` tells all that happened."""
+        policies = (self.spec.key_scope, self.spec.merge_policy, self.spec.delete_policy)
+        if policies != (KeyScope.PARTITION, MergePolicy.EVENT_TIME, DeletePolicy.KEEP):
+            return False
+        return all(self.commit(v).operation not in ("overwrite", "delete") for v in range(after + 1, until + 1))
+
     def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of the rows fall in each partition."""
         values = [F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by]
@@ -185,7 +195,13 @@ class Table:
         return self._append(base, unseen, schema, batch)
 
     def overwrite(
-        self, rows: DataFrame, *, partitions: PartitionFilter | None = None, batch: BatchId | None = None
+        self,
+        rows: DataFrame,
+        *,
+        partitions: PartitionFilter | None = None,
+        batch: BatchId | None = None,
+        properties: Mapping[str, Any] | None = None,
+        adopt_types: bool = False,
     ) -> int:
         """Replace the chosen partitions, by default all, with rows. Those that get none are dropped.
 
@@ -194,9 +210,9 @@ class Table:
         base = self._base()
         if done := base.version_holding(batch):
             return self._published(done)
-        incoming, schema = self._prepare(base, rows)
+        incoming, schema = self._prepare(base, rows, adopt_types)
         merged = merge_versions(incoming, self.spec) if self.spec.key else incoming
-        return self._write(base, "overwrite", merged, schema, self._folders_in(base, partitions), batch)
+        return self._write(base, "overwrite", merged, schema, self._folders_in(base, partitions), batch, properties)
 
     def delete_keys(self, keys: DataFrame) -> int:
         """Remove, from every partition, the rows that equal one of `keys` in all its columns.
@@ -223,8 +239,7 @@ class Table:
 
     def _base(self) -> Commit:
         """The latest commit, or an empty version 0, after checking that it was written under this spec."""
-        values = {name: getattr(self.spec, name) for name in _SHARED_SETTINGS}
-        settings = {name: list(value) if isinstance(value, tuple) else str(value) for name, value in values.items()}
+        settings = self.spec.shared_settings
         commit = self.log.latest() or Commit(0, "none", StructType(), settings)
         if commit.settings != settings:
             raise ValueError(f"{self.spec.path} was written with other settings: {commit.settings}")
@@ -277,10 +292,15 @@ class Table:
         return conform(incoming, schema), schema
 
     def _append(self, base: Commit, rows: DataFrame, schema: StructType, batch: BatchId | None) -> int:
-        small = [[f for f in folders if base.folders[f] < SMALL_FOLDER_BYTES] for folders in base.partitions.values()]
-        merged = [folder for folders in small if len(folders) >= MAX_SMALL_FOLDERS for folder in folders]
+        if self.spec.name:
+            # The catalog can only point a partition at one folder.
+            merged = self._folders_concerned(base, rows)[0]
+        else:
+            small = [[f for f in group if base.folders[f] < SMALL_FOLDER_BYTES] for group in base.partitions.values()]
+            merged = [folder for group in small if len(group) >= MAX_SMALL_FOLDERS for folder in group]
         if merged:
-            rows = rows.unionByName(conform(self._scan(base, merged), schema)).hint("rebalance", *self.spec.partition_by)
+            stored = conform(self._scan(base, merged), schema)
+            rows = rows.unionByName(stored).hint("rebalance", *self.spec.partition_by)
         return self._write(base, "append", rows, schema, merged, batch)
 
     def _data_folders(self, commit_folder: str) -> list[str]:

@@ -45,7 +45,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple], *columns: str) -> N
     got, wanted = Counter(rows_of(frame, *columns)), Counter(map(_comparable, expected))
     missing, extra = list((wanted - got).elements()), list((got - wanted).elements())
     assert not missing and not extra, (
-        f"{len(missing)} rows are missing, like {str(missing[:3])[:1500]}; {len(extra)} are extra, like {str(extra[:3])[:1500]}"
+        f"{len(missing)} rows are missing, like {missing[:3]!s:.1500}; "
+        f"{len(extra)} are extra, like {extra[:3]!s:.1500}"
     )
 
 
