@@ -25,6 +25,7 @@ _DIGITS = r"^[0-9]+\z"
 
 # The kind of a JSON scalar, by the first three letters of the type name that Spark gives it.
 _SCALAR_KINDS = {"STR": "string", "BIG": "integer", "DEC": "double", "DOU": "double", "BOO": "boolean", "VOI": "null"}
+_NUMBER_TYPES = ("BIG", "DEC", "DOU")
 
 
 def with_object(
@@ -86,9 +87,13 @@ def elements_of(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def _type_prefix(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
 def _kind(value: Column, scalar_kinds: dict[str, str]) -> Column:
     pairs = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in scalar_kinds.items())
-    scalar = F.try_element_at(F.expr(f"map({pairs})"), F.substring(F.schema_of_variant(value), 1, 3))
+    scalar = F.try_element_at(F.expr(f"map({pairs})"), _type_prefix(value))
     # Containers are told apart first, since naming their type would walk all of their content.
     return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(scalar)
 
@@ -100,7 +105,7 @@ def kind_of(value: Column) -> Column:
 
 def json_kind_of(value: Column) -> Column:
     """Like `kind_of`, with one kind 'number' for all numbers, as JSON itself has it."""
-    return _kind(value, {**_SCALAR_KINDS, "BIG": "number", "DEC": "number", "DOU": "number"})
+    return _kind(value, _SCALAR_KINDS | dict.fromkeys(_NUMBER_TYPES, "number"))
 
 
 def is_present(value: Column) -> Column:
@@ -124,7 +129,8 @@ def _if_typed(value: Column, type_name: str, target: str | T.DataType) -> Column
 
 def as_string(value: Column) -> Column:
     """A JSON string's content."""
-    return _if_typed(value, "STRING", "string")
+    # Any value can be cast to text, but only a string to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def as_integer(value: Column, target: str | T.DataType = "bigint") -> Column:
@@ -139,7 +145,7 @@ def as_boolean(value: Column) -> Column:
 
 def as_number(value: Column, target: str | T.DataType = "double") -> Column:
     """Any JSON number."""
-    return F.when(json_kind_of(value) == "number", value.try_cast(target))
+    return F.when(_type_prefix(value).isin(*_NUMBER_TYPES), value.try_cast(target))
 
 
 def as_digits(value: Column) -> Column:
@@ -157,8 +163,7 @@ def as_identifier(value: Column) -> Column:
 
 def digit_string_value(value: Column, target: str | T.DataType = "bigint") -> Column:
     """The number that a JSON string of digits spells, if it fits the target type."""
-    text = as_string(value)
-    return F.when(text.rlike(_DIGITS), text.try_cast(target))
+    return F.regexp_substr(as_string(value), F.lit(_DIGITS)).try_cast(target)
 
 
 def as_whole_number(value: Column) -> Column:

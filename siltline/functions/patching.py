@@ -27,9 +27,10 @@ def patched(document: Column, edits: Column) -> Column:
     @F.arrow_udf("string")
     def patch(documents: pa.Array, edit_lists: pa.Array) -> pa.Array:
         pairs = zip(documents.to_pylist(), edit_lists.to_pylist())
-        return pa.array([apply_edits(text, edits) if edits else text for text, edits in pairs], pa.string())
+        return pa.array([apply_edits(text, json.loads(steps)) if steps else text for text, steps in pairs], pa.string())
 
-    return patch(document, edits)
+    # Python reads JSON several times faster than it converts nested Arrow values.
+    return patch(document, F.to_json(edits))
 
 
 def apply_edits(text: str, edits: list[dict]) -> str:

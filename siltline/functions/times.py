@@ -13,7 +13,6 @@ DAY_MS = 24 * HOUR_MS
 
 _ISO_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
 _ISO_DATE_TIME = rf"^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?{_ISO_OFFSET}?\z"
-_MINUTE_PREFIX_LENGTH = len("2025-01-01T00:00")
 
 
 def _column(value: Column | str) -> Column:
@@ -60,11 +59,7 @@ def format_millis(epoch_ms: Column | str, pattern: str, zone: str = "UTC") -> Co
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text of a real date and time as a timestamp, UTC unless it has an offset; else null."""
-    rest = F.substr(text, F.lit(_MINUTE_PREFIX_LENGTH + 1))
-    complete = F.concat(
-        F.substring(text, 1, _MINUTE_PREFIX_LENGTH),
-        F.when(rest.startswith(":"), "").otherwise(":00"),
-        rest,
-        F.when(rest.rlike(_ISO_OFFSET), "").otherwise("Z"),
-    )
-    return F.when(text.rlike(_ISO_DATE_TIME), complete.try_cast("timestamp"))
+    valid = F.regexp_substr(text, F.lit(_ISO_DATE_TIME))
+    with_seconds = F.regexp_replace(valid, r"T\d{2}:\d{2}(?!:)", "$0:00")
+    with_offset = F.regexp_replace(with_seconds, r"T[\d:.]+\z", "$0Z")
+    return with_offset.try_cast("timestamp")

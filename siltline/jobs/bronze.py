@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from siltline.frames import persisted
 from siltline.functions import json_values as js
@@ -80,10 +80,12 @@ def backfill(table: Table, changes: DataFrame, first: date, last: date) -> int:
     other partitions are neither read nor written. The range reaches the scan of the changes.
     """
     in_range = (F.col("ts_ms") >= midnight_ms(first)) & (F.col("ts_ms") < midnight_ms(last + timedelta(days=1)))
-    rows = accepted(unwrap_documents(changes.where(in_range)))
-    stored = table.read().columns
+    stored = table.read().schema
+    as_map = isinstance(stored["values"].dataType, MapType)
+    # Tables that were loaded from landing files have the time as `ts_ms`.
+    rows = accepted(unwrap_documents(changes.where(in_range), as_map=as_map)).withColumn("ts_ms", F.col("ts"))
     return table.overwrite(
-        rows.select(*[name for name in rows.columns if name in (*stored, *table.spec.addressing_columns)]),
+        rows.select(*[name for name in rows.columns if name in stored.names]),
         partitions=lambda partition: partition[0] is not None and str(first) <= partition[0] <= str(last),
     )
 

@@ -9,6 +9,8 @@ from enum import StrEnum
 from itertools import pairwise
 from urllib.parse import urlsplit
 
+KEPT_COMMITS = 10
+
 
 class KeyScope(StrEnum):
     """Where a record key is unique."""
@@ -65,7 +67,7 @@ class TableSpec:
     delete_policy: DeletePolicy = DeletePolicy.KEEP
     delete_when: str = "op = 'd'"
     content_when: str = "true"
-    keep_commits: int = 10
+    keep_commits: int = KEPT_COMMITS
 
     def __post_init__(self) -> None:
         def normalize(name: str, value: object) -> None:

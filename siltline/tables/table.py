@@ -27,7 +27,7 @@ from siltline.tables.commits import (
     version_of,
 )
 from siltline.tables.merging import DELETED, VERSION, as_versions, merge_small_batch, merge_versions
-from siltline.tables.spec import DeletePolicy, KeyScope, MergePolicy, TableSpec
+from siltline.tables.spec import KEPT_COMMITS, DeletePolicy, KeyScope, MergePolicy, TableSpec
 
 PartitionFilter = Callable[[Partition], bool]
 
@@ -58,12 +58,12 @@ class Table:
         self._superseded_at: dict[str, int] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, name: str | None = None) -> Table:
+    def open(cls, spark: SparkSession, path: str, name: str | None = None, keep_commits: int = KEPT_COMMITS) -> Table:
         """An existing table, by its path alone."""
         commit = CommitLog(Storage(spark, path)).latest()
         if commit is None:
             raise LookupError(f"there is no table at {path}")
-        return cls(spark, TableSpec(path=path, name=name, **commit.settings))
+        return cls(spark, TableSpec(path, name, keep_commits=keep_commits, **commit.settings))
 
     # Reading
 
