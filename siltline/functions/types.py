@@ -102,16 +102,17 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return value.try_cast(target)
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Project rows onto a schema: convert by name, add missing columns as nulls, drop the others."""
-    present = {f.name: plain(f.dataType) for f in rows.schema}
-    wanted = {f.name: plain(f.dataType) for f in schema}
-    if list(present.items()) == list(wanted.items()):
-        return rows
+def conformed_columns(present: T.StructType, wanted: T.StructType) -> list[Column]:
+    """The wanted columns, converted from the present ones of the same name, and null where there is none."""
+
+    def column(f: T.StructField) -> Column:
+        if f.name not in present.names:
+            return F.lit(None).cast(f.dataType)
+        return convert(F.col(quoted(f.name)), present[f.name].dataType, f.dataType)
 
-    def column(name: str) -> Column:
-        if name not in present:
-            return F.lit(None).cast(wanted[name])
-        return convert(F.col(quoted(name)), present[name], wanted[name])
+    return [column(f).alias(f.name) for f in plain(wanted)]
 
-    return rows.select(*[column(name).alias(name) for name in wanted])
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Project rows onto a schema: convert by name, add missing columns as nulls, drop the others."""
+    return rows if plain(rows.schema) == plain(schema) else rows.select(*conformed_columns(rows.schema, schema))

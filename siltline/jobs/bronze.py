@@ -13,11 +13,12 @@ from siltline.frames import persisted
 from siltline.functions import json_values as js
 from siltline.functions.times import midnight_ms
 from siltline.jobs.loading import Load, load_batch
-from siltline.operators.envelopes import is_delete, unwrap_documents
+from siltline.operators.envelopes import is_delete, unwrap_documents, values_as_map
 from siltline.operators.latest import newest
 from siltline.operators.rejects import accepted, reject
 from siltline.session import apply_storage_settings
 from siltline.sources.landing import UNREADABLE_LINE, read_json_landing, read_parquet_landing
+from siltline.tables.merging import contenders
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
@@ -33,6 +34,11 @@ def quarantine_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_quarantine"
 
 
+def _unwrap_landed(envelopes: DataFrame) -> DataFrame:
+    unwrapped = unwrap_documents(envelopes, before_on_delete=False)
+    return unwrapped.withColumnRenamed("ts", "ts_ms").drop("updateDescription", "source")
+
+
 def load_parquet_landing(
     spark: SparkSession,
     landing_folder: str,
@@ -46,13 +52,9 @@ def load_parquet_landing(
     description and the source metadata are dropped. Rows without an object id or a time go to quarantine.
     """
     apply_storage_settings(spark, storage_settings)
-
-    def unwrap(envelopes: DataFrame) -> DataFrame:
-        unwrapped = unwrap_documents(envelopes, as_map=True, before_on_delete=False)
-        return unwrapped.withColumnRenamed("ts", "ts_ms").drop("updateDescription", "source")
-
     table = bronze_spec(table_path, table_name, order_by=("ts_ms", "seq"))
-    return load_batch(read_parquet_landing(spark, landing_folder), Load(table, quarantine_path(table_path), [unwrap]))
+    load = Load(table, quarantine_path(table_path), [_unwrap_landed], finish=values_as_map)
+    return load_batch(read_parquet_landing(spark, landing_folder), load)
 
 
 def load_json_change_log(
@@ -81,9 +83,11 @@ def backfill(table: Table, changes: DataFrame, first: date, last: date) -> int:
     """
     in_range = (F.col("ts_ms") >= midnight_ms(first)) & (F.col("ts_ms") < midnight_ms(last + timedelta(days=1)))
     stored = table.read().schema
-    as_map = isinstance(stored["values"].dataType, MapType)
-    # Tables that were loaded from landing files have the time as `ts_ms`.
-    rows = accepted(unwrap_documents(changes.where(in_range), as_map=as_map)).withColumn("ts_ms", F.col("ts"))
+    # A table that has its time as `ts_ms` was loaded from landing files, and is rebuilt by the same rules.
+    unwrap = _unwrap_landed if "ts_ms" in stored.names else unwrap_documents
+    rows = accepted(unwrap(changes.where(in_range)))
+    if isinstance(stored["values"].dataType, MapType):
+        rows = values_as_map(contenders(rows, table.spec))
     return table.overwrite(
         rows.select(*[name for name in rows.columns if name in stored.names]),
         partitions=lambda partition: partition[0] is not None and str(first) <= partition[0] <= str(last),

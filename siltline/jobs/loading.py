@@ -15,6 +15,7 @@ from siltline.frames import empty_frame, persisted, spread, union_all
 from siltline.functions.types import conform
 from siltline.operators.rejects import REJECTED, accepted, reject_unaddressable, rejected
 from siltline.tables.commits import BatchId
+from siltline.tables.merging import contenders
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
@@ -31,6 +32,8 @@ class Load:
         target_schema: If declared, rows are converted to it: missing columns added, others dropped.
         required: Columns that may be neither null nor empty. Partition columns never may.
         audit_log: The path of a log that takes every accepted row, not only the newest.
+        finish: A costly last step, such as parsing documents, that keeps every row and its key, partition
+            and ordering. It is spared for the versions that newer ones of the same batch replace.
     """
 
     table: TableSpec
@@ -39,6 +42,7 @@ class Load:
     target_schema: StructType | None = None
     required: Sequence[str] = ()
     audit_log: str | None = None
+    finish: Transform | None = None
 
     @property
     def paths(self) -> list[str]:
@@ -75,8 +79,8 @@ class Loader:
     def prepare(self, message_schema: StructType) -> None:
         """Before any data is read, check that the table's columns survive the transforms, and create it."""
         rows, set_aside = self.split(empty_frame(self.spark, message_schema), lambda frame: frame)
-        self.table.create(rows)
-        self.quarantine.create(set_aside)
+        self.table.create(self.as_stored(rows))
+        self.quarantine.create(set_aside[0])
 
     def write(self, messages: DataFrame, batch: BatchId | None = None) -> Counts:
         """Transform messages, quarantine the rejected and upsert the rest.
@@ -87,37 +91,40 @@ class Loader:
         with ExitStack() as caches:
             dealt = spread(messages) if self.load.transforms else messages
             rows, set_aside = self.split(dealt, lambda frame: caches.enter_context(persisted(frame)))
-            is_rejected = messages.select(F.lit(False).alias("flag")).union(set_aside.select(F.lit(True)))
-            counts = Counts(*is_rejected.agg(F.count_if(~F.col("flag")), F.count_if("flag")).first())
+            # Counting the parts in turn fills each cache before the next one reads it.
+            counts = Counts(messages.count(), sum(part.count() for part in set_aside))
             if counts.rejected or not self.quarantine.version:
-                self.quarantine.append(set_aside, batch=batch)
+                self.quarantine.append(union_all(set_aside).hint("rebalance"), batch=batch)
             if self.audit_log:
-                self.audit_log.append(rows, batch=batch)
+                self.audit_log.append(self.as_stored(rows), batch=batch)
+            changes = contenders(rows, self.load.table) if self.load.finish else rows
             totals = [before + added for before, added in zip(self.totals, counts)]
-            self.table.upsert(rows, batch=batch, properties={"messages": totals})
+            self.table.upsert(self.as_stored(changes), batch=batch, properties={"messages": totals})
         return counts
 
-    def split(self, messages: DataFrame, hold: Transform) -> tuple[DataFrame, DataFrame]:
-        """The rows for the table, and the rejected messages.
+    def split(self, messages: DataFrame, hold: Transform) -> tuple[DataFrame, list[DataFrame]]:
+        """The accepted rows, and the messages that each step rejected.
 
         Wherever the two part, the frame is given to `hold` to be cached or stored, so that each
         transform runs once.
         """
-        spec, rows, marked, is_held = self.load.table, messages, [], False
+        spec, rows, marked = self.load.table, messages, []
         for transform in self.load.transforms:
-            rows = rows.transform(transform)
-            if is_held := REJECTED in rows.columns:
+            if REJECTED in rows.columns:
                 marked.append(hold(rows))
                 rows = accepted(marked[-1])
+            rows = rows.transform(transform)
         self.table.check(rows)
         checked = reject_unaddressable(rows, spec.key, spec.partition_by, self.load.required)
-        marked.append(checked if is_held else hold(checked))
+        marked.append(hold(checked.drop("msg_value")))
 
-        rows = accepted(marked[-1]).drop("msg_value")
-        if self.load.target_schema:
-            rows = conform(rows, self.load.target_schema)
         quarantine_schema = StructType([*messages.schema, StructField("rejected_for", StringType())])
-        return rows, union_all(conform(rejected(frame), quarantine_schema) for frame in marked)
+        return accepted(marked[-1]), [conform(rejected(frame), quarantine_schema) for frame in marked]
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Accepted rows after the finishing step, in the target schema."""
+        finished = rows.transform(self.load.finish) if self.load.finish else rows
+        return conform(finished, self.load.target_schema) if self.load.target_schema else finished
 
 
 def load_batch(messages: DataFrame, load: Load) -> Table:

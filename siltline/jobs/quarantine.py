@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltline.frames import materialize
-from siltline.functions.types import conform
+from siltline.frames import materialize, union_all
 from siltline.jobs.loading import Load, Loader
-from siltline.tables.commits import BatchId
+from siltline.tables.merging import match_keys
 
 
 def replay(spark: SparkSession, load: Load) -> DataFrame:
@@ -20,12 +18,13 @@ def replay(spark: SparkSession, load: Load) -> DataFrame:
     Only then is the quarantine cut down to what still fails: a crash in between loses nothing, and
     replaying again does no harm. Run it while the table's ingest is stopped.
     """
-    loader = Loader(spark, replace(load, target_schema=None))
+    loader = Loader(spark, load)
     messages = loader.quarantine.read().drop("rejected_for")
     recovered, still_rejected = loader.split(messages, partial(materialize, label="replay"))
-    rows = conform(recovered, load.target_schema) if load.target_schema else recovered
-    if loader.audit_log:
-        loader.audit_log.append(rows, batch=BatchId("replay", loader.quarantine.version))
+    rows = loader.as_stored(recovered)
+    if log := loader.audit_log:
+        log.create(rows)
+        log.append(match_keys(rows, log.read(), load.table.addressing_columns, "left_anti"))
     loader.table.upsert(rows)
-    loader.quarantine.overwrite(still_rejected)
+    loader.quarantine.overwrite(union_all(still_rejected))
     return recovered

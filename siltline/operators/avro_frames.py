@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from siltline.functions.avro import read_avro
+from siltline.functions.avro import MICROS_PER_UNIT, read_avro
 from siltline.functions.types import convert
 from siltline.operators.rejects import reject
 from siltline.sources.avro_schemas import AvroType, spark_type
@@ -55,15 +56,37 @@ def decode_frames(messages: DataFrame, versions: Sequence[SchemaVersion]) -> Dat
 def _resolve(value: Column, writer: AvroType, reader: AvroType) -> Column:
     """A value as the reader's schema has it: fields match by name, and missing ones take their default."""
     writer, reader = writer.get("of", writer), reader.get("of", reader)
-    if not writer["type"] == reader["type"] == "record":
-        return convert(value, spark_type(writer), spark_type(reader))
+    match writer["type"], reader["type"]:
+        case "record", "record":
+            fields = [_resolve_field(value, writer, f).alias(f["name"]) for f in reader["fields"]]
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case "array", "array":
+            return F.transform(value, lambda item: _resolve(item, writer["items"], reader["items"]))
+        case "map", "map":
+            return F.transform_values(value, lambda _, entry: _resolve(entry, writer["values"], reader["values"]))
+    return convert(value, spark_type(writer), spark_type(reader))
+
+
+def _resolve_field(record: Column, writer: AvroType, declared: AvroType) -> Column:
     written = {f["name"]: f["type"] for f in writer["fields"]}
+    for name in (declared["name"], *declared.get("aliases", ())):
+        if name in written:
+            return _resolve(record[name], written[name], declared["type"])
+    return _default(declared.get("default"), declared["type"].get("of", declared["type"]))
 
-    def field(declared: AvroType) -> Column:
-        for name in (declared["name"], *declared.get("aliases", ())):
-            if name in written:
-                return _resolve(value[name], written[name], declared["type"])
-        holder = StructType().add("default", spark_type(declared["type"]))
-        return F.from_json(F.lit(json.dumps({"default": declared.get("default")})), holder)["default"]
 
-    return F.when(value.isNotNull(), F.struct(*[field(f).alias(f["name"]) for f in reader["fields"]]))
+def _default(value: Any, declared: AvroType) -> Column:
+    """A field's default. Schemas spell dates and times as numbers, and bytes and decimals as Latin-1 text."""
+    target = spark_type(declared)
+    if value is None:
+        return F.lit(None).cast(target)
+    match target:
+        case T.DateType():
+            return F.date_from_unix_date(F.lit(value))
+        case T.TimestampType():
+            return F.timestamp_micros(F.lit(value * MICROS_PER_UNIT[declared["logicalType"]]))
+        case T.DecimalType():
+            return F.lit(f"{int.from_bytes(value.encode('latin-1'), signed=True)}e-{target.scale}").cast(target)
+        case T.BinaryType():
+            return F.lit(value.encode("latin-1"))
+    return F.parse_json(F.lit(json.dumps(value))).cast(target)

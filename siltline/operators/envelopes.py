@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from siltline.functions import json_values as js
 from siltline.functions.times import format_millis, utc_day
@@ -53,18 +53,12 @@ def decode_json(messages: DataFrame, schema: StructType, *, open_payload: bool =
     )
 
 
-def unwrap_documents(
-    changes: DataFrame,
-    *,
-    as_map: bool = False,
-    before_on_delete: bool = True,
-    plain_ids: bool = False,
-) -> DataFrame:
+def unwrap_documents(changes: DataFrame, *, before_on_delete: bool = True, plain_ids: bool = False) -> DataFrame:
     """Reduce document envelopes to `oid`, `ts`, `ts_date` and `values`, carrying all metadata along.
 
-    `values` is the document as JSON text, or with `as_map` as a string-to-string map. Changes
-    without a time, a readable document or an object id are marked as rejected. `before_on_delete`
-    lets a delete supply its document from `before`; `plain_ids` also accepts a string as `_id`.
+    `values` is the document as JSON text. Changes without a time, a readable document or an object id
+    are marked as rejected. `before_on_delete` lets a delete supply its document from `before`;
+    `plain_ids` also accepts a string as `_id`.
     """
     text = image() if before_on_delete else F.col("after")
     oid = js.string_at("_document", OBJECT_ID_PATH)
@@ -78,14 +72,17 @@ def unwrap_documents(
         .when(F.col("_document").isNull(), "bad_document")
         .when(F.col("oid").isNull(), "no_key")
     )
-    marked = reject(keyed, reason, changes.columns)
-    filled = js.with_string_map(marked, "values", text) if as_map else marked.withColumn("values", text)
-    return filled.withColumnRenamed("ts_ms", "ts").drop("before", "after", "_document")
+    marked = reject(keyed, reason, changes.columns).withColumn("values", text)
+    return marked.withColumnRenamed("ts_ms", "ts").drop("before", "after", "_document")
 
 
-def unwrap_json_messages(
-    messages: DataFrame, schema: StructType, *, as_map: bool = True, lenient: bool = False
-) -> DataFrame:
+def values_as_map(rows: DataFrame) -> DataFrame:
+    """Turn the JSON text `values` into a string-to-string map, with nested values as JSON text."""
+    is_text = isinstance(rows.schema["values"].dataType, StringType)
+    return js.with_string_map(rows, "values", "values") if is_text else rows
+
+
+def unwrap_json_messages(messages: DataFrame, schema: StructType, *, lenient: bool = False) -> DataFrame:
     """Decode and unwrap raw JSON messages of a document topic. Tombstones are skipped.
 
     Rejected messages keep their original text. The `lenient` rules open `payload` wrappers, do
@@ -101,7 +98,7 @@ def unwrap_json_messages(
     else:
         reason = reason.when(F.col("source").isNull(), "no_source")
     checked = reject(envelopes, reason, messages.columns)
-    return unwrap_documents(checked, as_map=as_map, plain_ids=lenient).drop("msg_value", "form")
+    return unwrap_documents(checked, plain_ids=lenient).drop("msg_value", "form")
 
 
 def unwrap_rows(changes: DataFrame, required: Sequence[str] = ()) -> DataFrame:

@@ -15,6 +15,8 @@ from siltline.session import temporary_setting
 
 _QUOTED_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|OBJECT<")
 _HASH_RANGE = 1 << 53
+# Up to this many drawn ids are broadcast, so that only their documents are shuffled.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def infer_schema(rows: DataFrame, text: str) -> T.StructType:
@@ -23,6 +25,8 @@ def infer_schema(rows: DataFrame, text: str) -> T.StructType:
     Integers are bigint, other numbers double, and places with mixed kinds string. A place that has
     only ever been null keeps the null type, so that it can still take any type in a later merge.
     """
+    if not isinstance(rows.schema[text].dataType, T.StringType):
+        raise ValueError(f"{text!r} must hold JSON text, not {rows.schema[text].dataType.simpleString()}")
     documents = js.with_object(rows.select(text), "_document", text)
     # Names that differ only in case are different fields, which Spark's type merging must be told.
     with temporary_setting(rows.sparkSession, "spark.sql.caseSensitive", "true"):
@@ -128,6 +132,12 @@ def field_drift(rows: DataFrame, text: str, period: str) -> DataFrame:
     )
 
 
+def _one_copy_each(messages: DataFrame, drawn: DataFrame, message_id: str) -> DataFrame:
+    if drawn.count() <= MAX_BROADCAST_IDS:
+        return messages.join(F.broadcast(drawn), message_id).dropDuplicates([message_id])
+    return messages.dropDuplicates([message_id]).join(drawn, message_id)
+
+
 def estimate_field_shares(rows: DataFrame, text: str, message_id: str, sample_size: int = 20_000) -> DataFrame:
     """Estimate, per top-level `field` and `kind`, the share of documents that have it, parsing only a sample.
 
@@ -136,14 +146,13 @@ def estimate_field_shares(rows: DataFrame, text: str, message_id: str, sample_si
     error small even if one message was delivered very often. If few rows turn out to be JSON objects,
     the sample is enlarged until it holds enough of them.
     """
-    candidates = rows.where(F.col(text).isNotNull())
-    copies = candidates.groupBy(message_id).agg(F.count("*").alias("copies"))
+    copies = rows.groupBy(message_id).agg(F.count("*").alias("copies"))
     draw = F.pmod(F.xxhash64(message_id), F.lit(_HASH_RANGE)) / _HASH_RANGE
     rate = min(sample_size / max(rows.count(), 1), 1.0)
     while True:
         chance = F.least(F.col("copies") * rate, F.lit(1.0))
         drawn = copies.where(draw < chance).select(message_id, (F.col("copies") / chance).alias("weight"))
-        sample = candidates.select(message_id, text).join(drawn, message_id).dropDuplicates([message_id])
+        sample = _one_copy_each(rows.select(message_id, text), materialize(drawn, "drawn"), message_id)
         seen = materialize(
             field_rows(sample, text, "weight")
             .groupBy("field", js.json_kind_of(F.col("value")).alias("kind"))

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltline.functions.types import quoted
+from siltline.functions.types import conformed_columns, quoted
 
 REJECTED = "_rejected"
 
@@ -21,12 +21,13 @@ REJECTED = "_rejected"
 def reject(rows: DataFrame, reason: Column, original: Sequence[str] | None = None) -> DataFrame:
     """Mark the rows whose `reason` is not null, keeping their `original` columns (default: all).
 
-    Rows that are marked already keep their first reason, and new marks keep the same columns.
+    Rows that are marked already keep their first reason, and new marks keep what is left of the same columns.
     """
     already_marked = REJECTED in rows.columns
     if already_marked:
-        original = rows.schema[REJECTED].dataType["row"].dataType.names
-    row = F.struct(*[quoted(name) for name in original or rows.columns])
+        row = F.struct(*conformed_columns(rows.schema, rows.schema[REJECTED].dataType["row"].dataType))
+    else:
+        row = F.struct(*map(quoted, original or rows.columns))
     mark = F.when(reason.isNotNull(), F.struct(reason.alias("reason"), row.alias("row")))
     return rows.withColumn(REJECTED, F.coalesce(REJECTED, mark) if already_marked else mark)
 

@@ -58,22 +58,21 @@ def parse_schema(text: str) -> AvroType:
     return resolve(json.loads(text))
 
 
-def spark_type(avro: AvroType, *, logical: bool = True) -> T.DataType:
-    """The Spark type of a parsed Avro type; without `logical`, that of the plain values beneath."""
-    if logical and avro.get("logicalType") == "decimal":
+def spark_type(avro: AvroType) -> T.DataType:
+    """The Spark type of a parsed Avro type."""
+    if avro.get("logicalType") == "decimal":
         return T.DecimalType(avro["precision"], avro.get("scale", 0))
-    if logical and avro.get("logicalType") in _LOGICAL_TYPES:
+    if avro.get("logicalType") in _LOGICAL_TYPES:
         return _LOGICAL_TYPES[avro["logicalType"]]
     match avro["type"]:
         case "optional":
-            return spark_type(avro["of"], logical=logical)
+            return spark_type(avro["of"])
         case "record":
-            fields = avro["fields"]
-            return T.StructType([T.StructField(f["name"], spark_type(f["type"], logical=logical)) for f in fields])
+            return T.StructType([T.StructField(f["name"], spark_type(f["type"])) for f in avro["fields"]])
         case "array":
-            return T.ArrayType(spark_type(avro["items"], logical=logical))
+            return T.ArrayType(spark_type(avro["items"]))
         case "map":
-            return T.MapType(T.StringType(), spark_type(avro["values"], logical=logical))
+            return T.MapType(T.StringType(), spark_type(avro["values"]))
         case "enum":
             return T.StringType()
         case "fixed":

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ MAX_KAFKA_PARTITIONS = 1 << 14
 class Topic(Protocol):
     """A source that a stream can read from its earliest message and resume from a checkpoint."""
 
+    is_remote: ClassVar[bool]
+    """Whether every pass over a batch, even a count, would fetch all its messages again."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a streaming frame."""
 
@@ -33,6 +36,8 @@ class FileTopic:
     the rest follows in the next batches. Parquet files can do without a declared `schema`.
     """
 
+    is_remote: ClassVar[bool] = False
+
     path: str
     format: str = "parquet"
     schema: StructType | None = None
@@ -65,6 +70,8 @@ class KafkaTopic:
     Needs Spark's `spark-sql-kafka` package on the class path. `options` go to that connector as they are.
     """
 
+    is_remote: ClassVar[bool] = True
+
     servers: str
     name: str
     starting_offsets: str = "earliest"

@@ -6,11 +6,13 @@ import logging
 import time
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siltline.frames import persisted
 from siltline.jobs.loading import Counts, Load, Loader
 from siltline.sources.topics import Topic
 from siltline.streaming.batches import start_batches
@@ -72,7 +74,8 @@ class Run:
         self.query = start_batches(stream, ingest.checkpoint, self._write, interval=interval)
 
     def _write(self, messages: DataFrame, batch: BatchId) -> None:
-        counts = self.loader.write(messages, batch)
+        with persisted(messages) if self.ingest.topic.is_remote else nullcontext():
+            counts = self.loader.write(messages, batch)
         log.info("%s: batch %d read %d messages and rejected %d", self.ingest.name, batch.number, *counts)
         self._written.append((batch.number, counts, self.loader.totals))
         if self.ingest.after_batch:

@@ -45,7 +45,7 @@ class IngestSettings:
             documents are stored as a map or as JSON text.
         time_partition: The `column` of epoch milliseconds that gives the partition columns, with an
             optional `pattern` and `zone`.
-        transforms: Further steps, as functions or as `module:function` names.
+        transforms: Further steps, as functions or as `module:function` names. They see documents as text.
     """
 
     base_path: str
@@ -103,7 +103,8 @@ def build_ingest(spark: SparkSession, table: str, **settings: Any) -> Ingest:
     if not spec.key:
         raise ValueError(f"the setting 'key' is missing for {table}")
     target = read_schema_file(own.target_schema) if own.target_schema else None
-    built_in = [] if own.arrives_as_rows else [_built_in_steps(spark, own, spec, target)]
+    stores_map = bool(target) and "values" in target.names and isinstance(target["values"].dataType, MapType)
+    built_in = [] if own.arrives_as_rows else [_built_in_steps(spark, own, spec)]
     further_steps = [pkgutil.resolve_name(step) if isinstance(step, str) else step for step in own.transforms]
     load = Load(
         spec,
@@ -112,6 +113,7 @@ def build_ingest(spark: SparkSession, table: str, **settings: Any) -> Ingest:
         target_schema=target,
         required=own.required,
         audit_log=f"{folder}/_audit/{table}" if own.audit_log else None,
+        finish=envelopes.values_as_map if own.shape == "document" and stores_map else None,
     )
     return Ingest(table, _topic(own), load, f"{folder}/_checkpoints/{own.checkpoint or table}")
 
@@ -123,14 +125,13 @@ def _topic(own: IngestSettings) -> Topic:
     return KafkaTopic(servers, name, own.starting_offsets, own.max_messages_per_batch, own.kafka_options)
 
 
-def _built_in_steps(spark: SparkSession, own: IngestSettings, spec: TableSpec, target: StructType | None) -> Transform:
+def _built_in_steps(spark: SparkSession, own: IngestSettings, spec: TableSpec) -> Transform:
     """Decoding, unwrapping and partitioning as one transform, so that a rejected message is kept as it arrived."""
-    as_map = bool(target) and "values" in target.names and isinstance(target["values"].dataType, MapType)
     if (own.encoding, own.shape) == ("json", "document"):
         schema = read_schema_file(own.need("source_schema"))
-        steps = [partial(envelopes.unwrap_json_messages, schema=schema, as_map=as_map, lenient=own.lenient)]
+        steps = [partial(envelopes.unwrap_json_messages, schema=schema, lenient=own.lenient)]
     else:
-        steps = [_decoder(spark, own), _unwrapper(own, spec, as_map)]
+        steps = [_decoder(spark, own), _unwrapper(own, spec)]
     if own.time_partition:
         options = dict(own.time_partition)
         column = options.pop("column")
@@ -155,12 +156,12 @@ def _decode_json(messages: DataFrame, schema: StructType) -> DataFrame:
     return reject(decoded, F.when(F.col("form") == "invalid", "bad_envelope"), messages.columns).drop("form")
 
 
-def _unwrapper(own: IngestSettings, spec: TableSpec, as_map: bool) -> Transform:
+def _unwrapper(own: IngestSettings, spec: TableSpec) -> Transform:
     match own.shape:
         case "flat":
             return lambda rows: rows
         case "document":
-            return partial(envelopes.unwrap_documents, as_map=as_map)
+            return envelopes.unwrap_documents
         case "relational":
             partition_source = [own.time_partition["column"]] if own.time_partition else []
             return partial(envelopes.unwrap_rows, required=[*spec.key, *partition_source])

@@ -12,6 +12,7 @@ from siltline.frames import persisted, union_all
 from siltline.operators.latest import newest
 from siltline.streaming.batches import start_batches
 from siltline.tables.commits import BatchId
+from siltline.tables.merging import match_keys
 from siltline.tables.spec import DeletePolicy, MergePolicy, TableSpec
 from siltline.tables.table import Table
 
@@ -50,7 +51,7 @@ def start_totals(
         with persisted(newest(rows, key, records.order_by)) as arrived:
             parts = [contributions(arrived, 1)]
             if table.version:
-                held = table.read().join(arrived.select(*key), key, "left_semi")
+                held = match_keys(table.read(), arrived, key, "left_semi")
                 current = newest(held.unionByName(arrived), key, records.order_by)
                 parts = [totals.read(), contributions(held, -1), contributions(current, 1)]
             sums = [F.sum(name).alias(name) for name in ("records", "amount")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,19 @@ def _ranking(spec: TableSpec, order_by: tuple[str, ...]) -> tuple[str, ...]:
     return (VERSION, *order_by) if spec.merge_policy is MergePolicy.COMMIT_TIME else (*order_by, VERSION)
 
 
+def match_keys(rows: DataFrame, keys: DataFrame, columns: Collection[str], how: str) -> DataFrame:
+    """Semi- or anti-join on columns in which null equals null. Repeats of a key are merged map-side."""
+    distinct = keys.select(F.struct(*columns).alias("_key")).distinct()
+    return rows.join(distinct, F.struct(*columns) == F.col("_key"), how)
+
+
+def contenders(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes of one batch that can leave a trace in the table."""
+    if spec.delete_policy is DeletePolicy.SOFT:
+        return changes
+    return newest(changes, spec.identity, spec.order_by or spec.key)
+
+
 def merge_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Reduce stored and incoming versions to one row per record, in one pre-aggregated shuffle."""
     if spec.delete_policy is not DeletePolicy.SOFT:

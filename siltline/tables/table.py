@@ -26,7 +26,7 @@ from siltline.tables.commits import (
     partition_of,
     version_of,
 )
-from siltline.tables.merging import DELETED, VERSION, as_versions, merge_small_batch, merge_versions
+from siltline.tables.merging import DELETED, VERSION, as_versions, match_keys, merge_small_batch, merge_versions
 from siltline.tables.spec import KEPT_COMMITS, DeletePolicy, KeyScope, MergePolicy, TableSpec
 
 PartitionFilter = Callable[[Partition], bool]
@@ -36,6 +36,10 @@ PartitionFilter = Callable[[Partition], bool]
 LARGE_STORED_BYTES = 1 << 30
 SMALL_BATCH_ROWS = 5_000_000
 
+# A shuffle by key leaves rows of every partition in every task, which writes a file for each. With more
+# tasks and partitions than this, a second shuffle by partition costs less than those small files would.
+MANY_TASKS, MANY_PARTITIONS = 200, 16
+
 # Appends merge a partition's small folders once there are this many, so that commits stay small.
 MAX_SMALL_FOLDERS = 64
 SMALL_FOLDER_BYTES = 1 << 30
@@ -168,11 +172,11 @@ class Table:
         replaced, incoming_rows = self._folders_concerned(base, incoming)
         stored = conform(self._scan(base, replaced), schema) if replaced else None
         if stored is None:
-            merged = merge_versions(incoming, self.spec)
+            merged = self._merge(incoming)
         elif self._is_large(base, replaced) and (incoming_rows or incoming.count()) <= SMALL_BATCH_ROWS:
             merged = merge_small_batch(stored, incoming, self.spec)
         else:
-            merged = merge_versions(stored.unionByName(incoming), self.spec)
+            merged = self._merge(stored.unionByName(incoming))
         return self._write(base, "upsert", merged, schema, replaced, batch, properties)
 
     def append(self, rows: DataFrame, *, batch: BatchId | None = None) -> int:
@@ -191,7 +195,7 @@ class Table:
         incoming, schema = self._prepare(base, rows)
         unseen = oldest(incoming, self.spec.identity, self.spec.order_by or self.spec.key)
         if folders := self._folders_concerned(base, incoming)[0]:
-            unseen = _match_keys(unseen, self._scan(base, folders), self.spec.identity, "left_anti")
+            unseen = match_keys(unseen, self._scan(base, folders), self.spec.identity, "left_anti")
         return self._append(base, unseen, schema, batch)
 
     def overwrite(
@@ -211,7 +215,7 @@ class Table:
         if done := base.version_holding(batch):
             return self._published(done)
         incoming, schema = self._prepare(base, rows, adopt_types)
-        merged = merge_versions(incoming, self.spec) if self.spec.key else incoming
+        merged = self._merge(incoming) if self.spec.key else incoming
         return self._write(base, "overwrite", merged, schema, self._folders_in(base, partitions), batch, properties)
 
     def delete_keys(self, keys: DataFrame) -> int:
@@ -223,7 +227,7 @@ class Table:
         replaced = self._folders_in(base, self._partitions_holding(base, keys).__contains__)
         if not replaced:
             return base.version
-        remaining = _match_keys(self._scan(base, replaced), keys, keys.columns, "left_anti")
+        remaining = match_keys(self._scan(base, replaced), keys, keys.columns, "left_anti")
         return self._write(base, "delete", remaining, base.schema, replaced)
 
     def compact(self) -> int:
@@ -263,7 +267,7 @@ class Table:
 
     def _partitions_holding(self, base: Commit, keys: DataFrame) -> set[Partition]:
         """Found by a scan of the key columns alone."""
-        return set(self.partitions_of(_match_keys(self._scan(base, base.folders), keys, keys.columns, "left_semi")))
+        return set(self.partitions_of(match_keys(self._scan(base, base.folders), keys, keys.columns, "left_semi")))
 
     def _folders_concerned(self, base: Commit, incoming: DataFrame) -> tuple[list[str], int | None]:
         """The stored folders that may hold the records of `incoming`, and its row count if that was taken."""
@@ -291,6 +295,13 @@ class Table:
         schema = widen(plain(stored), plain(incoming.schema))
         return conform(incoming, schema), schema
 
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        merged = merge_versions(versions, self.spec)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.spec.partition_by and tasks > MANY_TASKS and len(self.partitions_of(versions)) > MANY_PARTITIONS:
+            return merged.hint("rebalance", *self.spec.partition_by)
+        return merged
+
     def _append(self, base: Commit, rows: DataFrame, schema: StructType, batch: BatchId | None) -> int:
         if self.spec.name:
             # The catalog can only point a partition at one folder.
@@ -371,9 +382,3 @@ class Table:
         for folder in [f for f, superseded in self._superseded_at.items() if superseded <= oldest_kept]:
             self.storage.remove(folder)
             del self._superseded_at[folder]
-
-
-def _match_keys(rows: DataFrame, keys: DataFrame, columns: Collection[str], how: str) -> DataFrame:
-    """Semi- or anti-join on columns in which null equals null. Repeats of a key are merged map-side."""
-    distinct = keys.select(F.struct(*columns).alias("_key")).distinct()
-    return rows.join(distinct, F.struct(*columns) == F.col("_key"), how)
