@@ -8,7 +8,9 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from siltline.frames import report_frame
 
 FEEDS = (
     "release_changes",
@@ -34,6 +36,11 @@ def _comparable(value):
     return value
 
 
+def frame_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small frame with the columns of a DDL string."""
+    return report_frame(spark, list(rows), columns)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows as plain tuples, with timestamps in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()
