@@ -15,9 +15,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from siltline.jobs import bronze, flat, inspection, quarantine
-from siltline.operators.flatten import Extract, FlatLayout
+from siltline.operators.flatten import FlatLayout
 from siltline.plans import all_plans
-from siltline.session import apply_storage_settings, build_session
+from siltline.session import build_session
 from siltline.sources.avro_schemas import read_schema_file
 from siltline.sources.landing import read_parquet_landing
 from siltline.streaming.ingest import Ingest, drain_all, follow
@@ -32,8 +32,7 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(arguments)
-    spark = build_session(f"siltline {args.name}", metastore_uri=args.metastore)
-    apply_storage_settings(spark, dict(args.storage))
+    spark = build_session(f"siltline {args.name}", metastore_uri=args.metastore, storage_settings=dict(args.storage))
     return args.command(spark, args) or 0
 
 
@@ -105,6 +104,12 @@ def preview(spark: SparkSession, args: argparse.Namespace) -> None:
     inspection.preview(table.read(args.version), newest_first, args.rows).show(args.rows, truncate=False)
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that a bronze table of JSON text shows the same rows by its path and by its catalog name."""
+    reads = {"path": Table.open(spark, args.path).read(), "catalog": spark.table(args.table)}
+    _report(agreeing_partitions=inspection.verify_reads(reads).count() // len(reads))
+
+
 def expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a table that its latest commits no longer use."""
     for folder in Table.open(spark, args.path, keep_commits=args.keep_commits).expired_folders():
@@ -145,9 +150,7 @@ def _toml(path: str) -> dict[str, Any]:
 
 
 def _layout(path: str) -> FlatLayout:
-    settings = _toml(path)
-    extracts = [Extract(name, **source) for name, source in settings.pop("extracts", {}).items()]
-    return FlatLayout(extracts=extracts, **settings)
+    return FlatLayout.from_settings(_toml(path))
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -189,6 +192,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     purge: ("--landing", "--table", "--path"),
     sync: ("--table", "--path"),
     preview: ("--path", "--version", "--rows"),
+    verify: ("--table", "--path"),
     expired: ("--path", "--keep-commits"),
     run: ("plan", "--feeds", "--set", "--output", "--rows"),
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,11 @@ def value_at(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "variant")
 
 
+def value_under(document: str, names: Iterable[str]) -> Column:
+    """Like `value_at`, for a path of field names that may hold any character."""
+    return reduce(lambda value, name: fields_of(value)[name], names, F.col(document))
+
+
 def fields_of(value: Column) -> Column:
     """An object's fields as a map of variants; null for other values."""
     return value.try_cast("map<string,variant>")

@@ -45,16 +45,18 @@ def load_parquet_landing(
     table_name: str,
     table_path: str,
     storage_settings: Mapping[str, str] | None = None,
+    schema: StructType | None = None,
 ) -> Table:
     """Upsert the envelopes in a Parquet landing area, or in one of its days, into a registered table.
 
     Only `after` is read, and stored as the string-to-string map `values`. The images, the update
     description and the source metadata are dropped. Rows without an object id or a time go to quarantine.
+    Without a declared `schema` the files' own is taken, so there must be at least one.
     """
     apply_storage_settings(spark, storage_settings)
     table = bronze_spec(table_path, table_name, order_by=("ts_ms", "seq"))
     load = Load(table, quarantine_path(table_path), [_unwrap_landed], finish=values_as_map)
-    return load_batch(read_parquet_landing(spark, landing_folder), load)
+    return load_batch(read_parquet_landing(spark, landing_folder, schema), load)
 
 
 def load_json_change_log(

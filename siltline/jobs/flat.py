@@ -80,6 +80,10 @@ def refresh_flat(bronze: Table, flat: Table, layout: FlatLayout = RELEASE_LAYOUT
     reached, latest = flat.properties.get(_REFRESHED_TO, 0), bronze.version
     if reached >= latest:
         return flat.version
+    if not flat.version and bronze.spec.key and set(bronze.spec.identity) <= set(flat.spec.identity):
+        # Bronze has one row per record already, so the first copy needs no shuffle.
+        rows, properties = _flattened(bronze.read(latest), flat, layout)
+        return flat.append(rows, properties=properties | {_REFRESHED_TO: latest})
     if bronze.only_advanced(reached, latest):
         rows, properties = _flattened(bronze.changes(reached, latest), flat, layout)
         return flat.upsert(rows, properties=properties | {_REFRESHED_TO: latest}, adopt_types=True)

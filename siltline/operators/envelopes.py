@@ -19,6 +19,7 @@ from siltline.operators.rejects import REJECTED, reject
 
 OBJECT_ID_PATH = "_id.$oid"
 ORIGIN_TIME = "_event_origin_ts_ms"
+ORIGIN = "_event_origin"
 
 
 def is_delete(op: Column | str = "op") -> Column:
@@ -104,13 +105,15 @@ def unwrap_json_messages(messages: DataFrame, schema: StructType, *, lenient: bo
 def unwrap_rows(changes: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Reduce relational envelopes to the image's columns, `op`, `seq` and the database's time.
 
+    The source metadata is kept as `_event_origin`, so that a table can be ordered by the place in the log.
     Changes without an image, or with a null in one of its `required` columns, are marked as rejected.
     """
     reason = F.when(image().isNull(), "no_image")
     for name in required:
         reason = reason.when(image()[name].isNull(), f"no_{name}")
     marked = reject(changes, reason).withColumn("_image", image())
-    return marked.select("_image.*", "op", F.col("source.ts_ms").alias(ORIGIN_TIME), "seq", REJECTED)
+    origin = [F.col("source.ts_ms").alias(ORIGIN_TIME), F.col("source").alias(ORIGIN)]
+    return marked.select("_image.*", "op", *origin, "seq", REJECTED)
 
 
 def with_time_partition(

@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siltline.frames import materialize
 from siltline.functions import json_values as js
 from siltline.functions.times import instant, iso_instant
-from siltline.operators.inference import infer_schema
+from siltline.operators.inference import infer_nested_fields
 
 CONVERSIONS: Mapping[str, Callable[[Column], Column]] = {
     "string": js.as_string,
@@ -62,6 +64,12 @@ class FlatLayout:
     drop: Sequence[str] = ()
     text: str = "values"
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> FlatLayout:
+        """A layout from plain values, in which `extracts` maps each column to its `path` and `conversion`."""
+        extracts = [Extract(name, **source) for name, source in settings.get("extracts", {}).items()]
+        return cls(**{**settings, "extracts": extracts})
+
 
 def extract_columns(rows: DataFrame, text: str, extracts: Sequence[Extract], keep: Sequence[str] = ()) -> DataFrame:
     """The columns `keep` and the extracts, of the rows whose text is a JSON object."""
@@ -118,23 +126,24 @@ def flatten_nested(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame
     """Flatten documents of any shape into a column per nested field, named by its path, like `device_kind`.
 
     Wrapped ids and numbers become plain values and `$date` wrappers timestamps, at any depth. Arrays
-    stay typed arrays, so there is one row per input row.
+    stay typed arrays, so there is one row per JSON object; rows with other text are left out. A field that
+    is an object in only some documents gets a column for its other values too.
     """
     unwrapped = F.regexp_replace(F.regexp_replace(text, _WRAPPED_TEXT, "$1"), _WRAPPED_NUMBER, "$1")
-    documents = rows.select(*keep, unwrapped.alias(text))
-    expanded = flatten(documents, infer_schema(documents, text), FlatLayout(keep=keep, text=text))
+    documents = materialize(js.only_objects(rows, "_document", unwrapped).select(*keep, "_document"), "documents")
 
-    def leaves(path: str, value: Column, data_type: T.DataType) -> Iterator[tuple[str, Column]]:
-        if isinstance(data_type, T.StructType) and data_type.names != [_DATE_WRAPPER]:
-            for f in data_type:
-                yield from leaves(f"{path}_{f.name}", value[f.name], f.dataType)
+    dates, others = [], []
+    for path, data_type in infer_nested_fields(documents, "_document").items():
+        value, stored_type = js.value_under("_document", path), storable(data_type)
+        if path[-1] == _DATE_WRAPPER:
+            dates.append((path[:-1], F.coalesce(js.as_epoch_instant(value), js.as_iso_instant(value))))
         else:
-            yield re.sub(r"\W", "_", path), _resolve_dates(value, data_type)
-
-    row = F.struct("*")
-    columns = [leaf for f in expanded.schema if f.name not in keep for leaf in leaves(f.name, row[f.name], f.dataType)]
-    names = _free_names([name for name, _ in columns], keep)
-    return expanded.select(*keep, *[value.alias(name) for name, (_, value) in zip(names, columns)])
+            typed = _resolve_dates(value.try_cast(stored_type), stored_type)
+            others.append((path, F.when(~js.is_object(value), typed)))
+    # Dates come first, so that they keep their names if a few documents have a bare value in their place.
+    columns = dates + others
+    names = _free_names([re.sub(r"\W", "_", "_".join(path)) for path, _ in columns], keep)
+    return documents.select(*keep, *[value.alias(name) for name, (_, value) in zip(names, columns)])
 
 
 def _resolve_dates(value: Column, data_type: T.DataType) -> Column:

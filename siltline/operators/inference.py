@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,8 @@ from siltline.frames import materialize
 from siltline.functions import json_values as js
 from siltline.session import temporary_setting
 
+FieldPath = tuple[str, ...]
+
 _QUOTED_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|OBJECT<")
 _HASH_RANGE = 1 << 53
 # Up to this many drawn ids are broadcast, so that only their documents are shuffled.
@@ -27,13 +29,45 @@ def infer_schema(rows: DataFrame, text: str) -> T.StructType:
     """
     if not isinstance(rows.schema[text].dataType, T.StringType):
         raise ValueError(f"{text!r} must hold JSON text, not {rows.schema[text].dataType.simpleString()}")
-    documents = js.with_object(rows.select(text), "_document", text)
+    (schema,) = _merged_types(js.with_object(rows.select(text), "_document", text), [F.col("_document")])
+    return _json_type(schema) if isinstance(schema, T.StructType) else T.StructType()
+
+
+def infer_nested_fields(documents: DataFrame, document: str) -> dict[FieldPath, T.DataType]:
+    """The type of every field of parsed documents that holds something other than an object, at any depth.
+
+    A stray scalar or array does not hide the fields that other documents have below the same name. Each
+    level of such mixed places takes one more pass, so the documents should be stored.
+    """
+
+    def fields(path: FieldPath, schema: T.DataType) -> Iterator[tuple[FieldPath, T.DataType]]:
+        for f in schema if isinstance(schema, T.StructType) else ():
+            if isinstance(f.dataType, T.StructType):
+                yield from fields((*path, f.name), f.dataType)
+            else:
+                yield (*path, f.name), f.dataType
+
+    found: dict[FieldPath, T.DataType] = {}
+    mixed: list[FieldPath] = [()]
+    while mixed:
+        values = [js.value_under(document, path) for path in mixed]
+        schemas = _merged_types(documents, [F.when(js.is_object(value), value) for value in values])
+        below = dict(field for path, schema in zip(mixed, schemas) for field in fields(path, schema))
+        found |= {path: _json_type(data_type) for path, data_type in below.items()}
+        mixed = [path for path, data_type in below.items() if isinstance(data_type, T.VariantType)]
+    return found
+
+
+def _merged_types(rows: DataFrame, values: Sequence[Column]) -> list[T.DataType]:
+    """For each variant column, the type that holds all its values, with variants where kinds are mixed."""
+
+    def as_ddl(found: re.Match) -> str:
+        return "STRUCT<" if found[0] == "OBJECT<" else found[0]
+
     # Names that differ only in case are different fields, which Spark's type merging must be told.
     with temporary_setting(rows.sparkSession, "spark.sql.caseSensitive", "true"):
-        merged = documents.agg(F.schema_of_variant_agg("_document")).first()[0]
-    as_ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda found: "STRUCT<" if found[0] == "OBJECT<" else found[0], merged)
-    schema = _json_type(T.DataType.fromDDL(as_ddl))
-    return schema if isinstance(schema, T.StructType) else T.StructType()
+        merged = rows.agg(*map(F.schema_of_variant_agg, values)).first()
+    return [T.DataType.fromDDL(_QUOTED_NAME_OR_OBJECT.sub(as_ddl, described)) for described in merged]
 
 
 def _json_type(data_type: T.DataType) -> T.DataType:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from siltline.functions import json_values as js
 from siltline.functions.patching import REMOVE, SET
 from siltline.functions.times import MINUTE_MS, period_number, utc_day, utc_day_of
+from siltline.operators.avro_frames import decode_frames
 from siltline.operators.envelopes import decode_json, is_delete, unwrap_documents
 from siltline.operators.history import Histories, highest, nearest
 from siltline.operators.latest import newest, oldest
-from siltline.operators.rejects import accepted
+from siltline.operators.rejects import REJECTED, accepted
 from siltline.operators.updates import with_edits
 from siltline.plans import feeds
 from siltline.sources.avro_schemas import read_schema_file
+from siltline.sources.registry import registered_versions
 
 RUN_INTERVAL_MS = 2 * MINUTE_MS
 
@@ -56,7 +58,8 @@ def update_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many messages and documents each path is set, removed or truncated."""
     changes = feeds.combined(spark, data_dir, feeds.DOCUMENT_FEEDS, "seq", "msg_key", "updateDescription")
     updates = changes.where(F.col("updateDescription").isNotNull())
-    edits = with_edits(updates).select("feed", "seq", "msg_key", F.inline("edits"))
+    # A plain inline would make Catalyst build the edits a second time, to filter out empty lists.
+    edits = with_edits(updates).select("feed", "seq", "msg_key", F.inline_outer("edits")).dropna(subset="path")
     action = F.when(F.col("action") == SET, "set").when(F.col("action") == REMOVE, "removed").otherwise("truncated")
     return edits.groupBy("feed", action.alias("action"), "path").agg(
         F.count_distinct("seq").alias("messages"), F.count_distinct("msg_key").alias("documents")
@@ -194,6 +197,19 @@ def redeem_feeds_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def frame_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day and writer schema, the binary redemption messages and how many of them cannot be read.
+
+    It shows how far a new schema has spread and when an old one can be retired. Messages that name no
+    registered schema have a null `writer_version`.
+    """
+    versions = registered_versions(spark, feeds.path(data_dir, "schema_versions"), "redeem_frames")
+    frames = decode_frames(feeds.read(spark, data_dir, "redeem_frames").distinct(), versions)
+    return frames.groupBy(utc_day_of("arrived_at").alias("arrival_date"), "writer_version").agg(
+        F.count("*").alias("messages"), F.count(REJECTED).alias("unreadable")
+    )
+
+
 def scheduled_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run of a two-minute schedule would take from the release topic, and the partitions it would rewrite."""
     run_at = F.timestamp_millis((period_number(F.unix_millis("arrived_at"), RUN_INTERVAL_MS) + 1) * RUN_INTERVAL_MS)

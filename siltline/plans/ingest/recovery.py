@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltline.frames import report_frame
 from siltline.functions import json_values as js
-from siltline.functions.times import midnight
 from siltline.jobs.loading import Counts
 from siltline.plans import feeds
 from siltline.plans.ingest.streams import DOCUMENT_INGEST, REDEMPTION_INGEST, document_ingests
@@ -22,6 +22,7 @@ from siltline.tables.table import Table
 
 # The days on which a drill's topic gets its second and third delivery.
 DELIVERY_CUTS = (date(2025, 3, 6), date(2025, 3, 11))
+FAILURE_DAY = date(2025, 3, 8)
 
 
 class DrillFailure(RuntimeError):
@@ -89,21 +90,26 @@ def multi_table_failure_restart(spark: SparkSession, data_dir: str) -> DataFrame
     Returns per run and table the outcome, the messages committed, and the table's rows and partitions.
     """
     work = Workspace(spark, "multi_table_failure_restart")
-    topic, failure_day = work.path("request_topic"), date(2025, 3, 8)
-    first_week, rest = feeds.split_by_arrival(feeds.read(spark, data_dir, "request_changes"), failure_day)
+    topic = work.path("request_topic")
+    first_week, rest = feeds.split_by_arrival(feeds.read(spark, data_dir, "request_changes"), FAILURE_DAY)
     deliver(first_week, topic)
-    release, requested = document_ingests(work, data_dir, files=topic, max_files_per_batch=_file_count(spark, topic))
-    deliver(rest, topic)
+    release, requested = document_ingests(work, data_dir, files=topic)
+    first_batch_written = Event()
 
-    def fail_in_second_week(messages: DataFrame) -> DataFrame:
-        if not messages.where(F.col("arrived_at") >= midnight(failure_day)).isEmpty():
-            raise DrillFailure("failed on a message of the second week")
+    def fail_after_first_batch(messages: DataFrame) -> DataFrame:
+        if first_batch_written.is_set():
+            raise DrillFailure("failed on the second week")
         return messages
 
-    faulty_load = replace(requested.load, transforms=[fail_in_second_week, *requested.load.transforms])
-    healthy = replace(requested, topic=FileTopic(topic))
+    faulty = replace(
+        requested,
+        topic=FileTopic(topic, max_files_per_batch=_file_count(spark, topic)),
+        load=replace(requested.load, transforms=[fail_after_first_batch, *requested.load.transforms]),
+        after_batch=lambda *_: first_batch_written.set(),
+    )
+    deliver(rest, topic)
     lines = []
-    for run, ingests in enumerate([[release, replace(requested, load=faulty_load)], [release, healthy]], 1):
+    for run, ingests in enumerate([[release, faulty], [release, requested]], 1):
         for name, table, counts, error in drain_all(spark, ingests):
             _raise_unless_planned(error)
             size = (table.read().count(), len(table.commit().partitions))

@@ -10,15 +10,33 @@ from pyspark.sql import functions as F
 from siltline.frames import report_frame, union_all
 from siltline.functions import json_values as js
 from siltline.jobs.flat import flatten_table
-from siltline.operators.envelopes import ORIGIN_TIME, unwrap_documents
+from siltline.operators.envelopes import ORIGIN, ORIGIN_TIME, unwrap_documents
 from siltline.plans import feeds
 from siltline.plans.workspace import Workspace
 from siltline.streaming.ingest import Ingest, drain, drain_all, follow
 from siltline.streaming.settings import ingests_from_settings
+from siltline.tables.spec import DeletePolicy, KeyScope
 
 BRONZE_TABLE = {"key": "oid", "order_by": ("ts", "seq"), "partition_by": "ts_date"}
 DOCUMENT_INGEST = {**BRONZE_TABLE, "shape": "document", "target_schema": "bronze_text"}
 REDEMPTION_INGEST = {"key": "_id", "order_by": feeds.REDEMPTION_ORDER, "required": ["_id"]}
+CAMPAIGN_INGEST = {
+    "shape": "relational",
+    "key": "campaign_id",
+    "partition_by": "created_date",
+    "time_partition": {"column": "created_on", "pattern": "yyyy-MM-dd"},
+}
+REQUEST_LAYOUT = {
+    "drop": ["_id", "__v", "status", "campaign_id", "phone_number", "createdAt", "updatedAt"],
+    "extracts": {
+        "status": {"path": "status"},
+        "campaign_id": {"path": "campaign_id", "conversion": "integer"},
+        "device_kind": {"path": "device.kind"},
+        "user_phone_number": {"path": "phone_number", "conversion": "whole_number_text"},
+        "created_at_ts": {"path": "createdAt.$date", "conversion": "epoch_instant"},
+        "updated_at_ts": {"path": "updatedAt.$date", "conversion": "epoch_instant"},
+    },
+}
 
 _DECISION_TEXTS = ("request_ref", "status", "reason")
 _DECISION_TIMES = ("createdAt.$date", "updatedAt.$date")
@@ -90,13 +108,28 @@ def campaign_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         Workspace(spark, "campaign_stream_ingest"),
         "campaign",
         files=feeds.path(data_dir, "campaign_changes"),
-        shape="relational",
-        key="campaign_id",
         order_by=(ORIGIN_TIME, "seq"),
-        partition_by="created_date",
-        time_partition={"column": "created_on", "pattern": "yyyy-MM-dd"},
+        **CAMPAIGN_INGEST,
     )
-    return table.select("created_date", *[name for name in table.columns if name not in ("created_date", "seq")])
+    return table.select("created_date", *table.drop("created_date", ORIGIN, "seq").columns)
+
+
+def campaign_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the campaigns as the database has them: one row each, by the order of its log, without deleted ones.
+
+    The log also orders the changes of one second, and a campaign whose creation day is corrected moves
+    to that day's partition.
+    """
+    table = ingested(
+        Workspace(spark, "campaign_mirror"),
+        "campaign",
+        files=feeds.path(data_dir, "campaign_changes"),
+        order_by=(f"{ORIGIN}.file", f"{ORIGIN}.pos", f"{ORIGIN}.row", "seq"),
+        key_scope=KeyScope.GLOBAL,
+        delete_policy=DeletePolicy.HARD,
+        **CAMPAIGN_INGEST,
+    )
+    return table.select("campaign_id", "created_date", "name", "merchant", "status", "discount_pct", "quota", "budget")
 
 
 def multi_table_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +172,15 @@ def release_stream_to_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_stream_with_flat_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream requests into bronze and refresh their typed copy after each batch, so that it needs no job of its own."""
+    work = Workspace(spark, "request_stream_with_flat_copy")
+    copy = {"flat_table": "flat_request", "flat_layout": REQUEST_LAYOUT}
+    drain(spark, work.ingest("requested", files=feeds.path(data_dir, "request_changes"), **DOCUMENT_INGEST, **copy))
+    flat = spark.table(work.name("flat_request"))
+    return flat.select("ts_date", "oid", "ts", "status", "campaign_id", "device_kind", "created_at_ts")
+
+
 def _unwrap_after(changes: DataFrame) -> DataFrame:
     return unwrap_documents(changes, before_on_delete=False)
 

@@ -141,7 +141,8 @@ def partial_update_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild current releases from their last full image and the descriptions of the updates since."""
     rebuilt = rebuild_documents(feeds.read(spark, data_dir, "release_changes"))
     tags = js.elements_of(js.value_at("_document", "tags"))
-    return js.with_object(rebuilt, "_document", "document", ["status", "attempts", "note", "last_error", "tags"]).select(
+    parsed = js.with_object(rebuilt, "_document", "document", ["status", "attempts", "note", "last_error", "tags"])
+    return parsed.select(
         "msg_key",
         js.string_at("_document", "status").alias("status"),
         js.integer_at("_document", "attempts").alias("attempts"),

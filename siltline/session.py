@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     app_name: str = "siltline",
@@ -27,13 +30,17 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
     metastore_uri: str | None = None,
+    storage_settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session.
 
     With `metastore_uri` tables are registered in that Hive metastore; without it they go to
-    whatever catalog the deployment configures. The library also works on sessions built elsewhere.
+    whatever catalog the deployment configures. `storage_settings` are Hadoop file-system settings, such
+    as `fs.s3a.endpoint`. The library also works on sessions built elsewhere.
     """
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    for name, value in (storage_settings or {}).items():
+        builder = builder.config(f"spark.hadoop.{name}", value)
     if master:
         builder = builder.master(master)
     if metastore_uri:
@@ -41,14 +48,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def object_store_settings(endpoint: str, *, path_style_access: bool = True) -> dict[str, str]:
-    """Settings that point `s3a://` paths at an S3-compatible store.
-
-    Credentials are left to Hadoop's provider chain, so that they stay out of job definitions.
-    """
-    return {"fs.s3a.endpoint": endpoint, "fs.s3a.path.style.access": str(path_style_access).lower()}
-
-
 def apply_storage_settings(spark: SparkSession, settings: Mapping[str, str] | None) -> None:
     """Hand Hadoop file-system settings, such as `fs.s3a.endpoint`, to this session's reads and writes."""
     for name, value in (settings or {}).items():
@@ -57,10 +56,14 @@ def apply_storage_settings(spark: SparkSession, settings: Mapping[str, str] | No
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Run a block under another value of one SQL setting."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    """Run a block under another value of one SQL setting.
+
+    Such blocks take turns, since the streams of one job share a session and would undo each other's value.
+    """
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

@@ -13,11 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from siltline.frames import persisted
+from siltline.jobs.flat import refresh_flat
 from siltline.jobs.loading import Counts, Load, Loader
+from siltline.operators.flatten import FlatLayout
 from siltline.sources.topics import Topic
 from siltline.streaming.batches import start_batches
 from siltline.tables.commits import BatchId
-from siltline.tables.spec import check_disjoint
+from siltline.tables.spec import TableSpec, check_disjoint
 from siltline.tables.table import Table
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,13 @@ log = logging.getLogger(__name__)
 _BATCHES_REMEMBERED = 100
 
 
+class FlatCopy(NamedTuple):
+    """A typed table that follows an ingested table of documents, batch by batch."""
+
+    table: TableSpec
+    layout: FlatLayout
+
+
 @dataclass(frozen=True)
 class Ingest:
     """A topic, how it is loaded, and the folder in which the stream's position is kept.
@@ -37,8 +46,14 @@ class Ingest:
     topic: Topic
     load: Load
     checkpoint: str
+    flat_copy: FlatCopy | None = None
     after_batch: Callable[[BatchId, Counts], None] | None = None
 
+    @property
+    def paths(self) -> list[str]:
+        """The folders that it writes to."""
+        return [*self.load.paths, self.checkpoint, *([self.flat_copy.table.path] if self.flat_copy else [])]
+
 
 class Outcome(NamedTuple):
     """How one table's run ended, and the messages in the batches that it committed."""
@@ -67,6 +82,7 @@ class Run:
         self.spark = spark
         self.ingest = ingest
         self.loader = Loader(spark, ingest.load)
+        self._flat = Table(spark, ingest.flat_copy.table) if ingest.flat_copy else None
         self._written: deque[tuple[int, Counts, Counts]] = deque(maxlen=_BATCHES_REMEMBERED)
         stream = ingest.topic.stream(spark)
         self.loader.prepare(stream.schema)
@@ -76,6 +92,8 @@ class Run:
     def _write(self, messages: DataFrame, batch: BatchId) -> None:
         with persisted(messages) if self.ingest.topic.is_remote else nullcontext():
             counts = self.loader.write(messages, batch)
+        if self._flat:
+            refresh_flat(self.loader.table, self._flat, self.ingest.flat_copy.layout)
         log.info("%s: batch %d read %d messages and rejected %d", self.ingest.name, batch.number, *counts)
         self._written.append((batch.number, counts, self.loader.totals))
         if self.ingest.after_batch:
@@ -159,7 +177,7 @@ def follow(
 
 def _start_all(spark: SparkSession, ingests: Sequence[Ingest], interval: str | None) -> list[Run | Outcome]:
     """A run for each ingest, or the outcome of one that could not be started."""
-    check_disjoint(path for ingest in ingests for path in (*ingest.load.paths, ingest.checkpoint))
+    check_disjoint(path for ingest in ingests for path in ingest.paths)
     started: list[Run | Outcome] = []
     for ingest in ingests:
         try:

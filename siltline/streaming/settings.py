@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
+from siltline.jobs.flat import flat_spec
 from siltline.jobs.loading import Load, Transform
 from siltline.operators import envelopes
 from siltline.operators.avro_frames import decode_frames
+from siltline.operators.flatten import FlatLayout
 from siltline.operators.rejects import reject
 from siltline.sources.avro_schemas import read_schema_file
 from siltline.sources.registry import registered_versions
 from siltline.sources.topics import FileTopic, KafkaTopic, Topic
-from siltline.streaming.ingest import Ingest
+from siltline.streaming.ingest import FlatCopy, Ingest
 from siltline.tables.spec import TableSpec
 
 _TABLE_SETTINGS = {f.name for f in fields(TableSpec)} - {"path", "name"}
@@ -46,6 +48,11 @@ class IngestSettings:
         time_partition: The `column` of epoch milliseconds that gives the partition columns, with an
             optional `pattern` and `zone`.
         transforms: Further steps, as functions or as `module:function` names. They see documents as text.
+        required: Columns that may be neither null nor empty.
+        audit_log: Whether every accepted row is also kept in a log.
+        flat_table: The name of a typed copy of the documents, in the same database, that is refreshed
+            after each batch.
+        flat_layout: Its `extracts` and the fields to `drop`; every other top-level field becomes a column.
     """
 
     base_path: str
@@ -70,6 +77,8 @@ class IngestSettings:
     transforms: Sequence[Transform | str] = ()
     required: Sequence[str] = ()
     audit_log: bool = False
+    flat_table: str | None = None
+    flat_layout: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def arrives_as_rows(self) -> bool:
@@ -115,7 +124,11 @@ def build_ingest(spark: SparkSession, table: str, **settings: Any) -> Ingest:
         audit_log=f"{folder}/_audit/{table}" if own.audit_log else None,
         finish=envelopes.values_as_map if own.shape == "document" and stores_map else None,
     )
-    return Ingest(table, _topic(own), load, f"{folder}/_checkpoints/{own.checkpoint or table}")
+    flat_copy = None
+    if own.flat_table:
+        flat = flat_spec(f"{folder}/{own.flat_table}", f"{own.database}.{own.flat_table}")
+        flat_copy = FlatCopy(flat, FlatLayout.from_settings(own.flat_layout))
+    return Ingest(table, _topic(own), load, f"{folder}/_checkpoints/{own.checkpoint or table}", flat_copy)
 
 
 def _topic(own: IngestSettings) -> Topic:

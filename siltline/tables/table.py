@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from siltline.frames import empty_frame
+from siltline.frames import empty_frame, persisted
 from siltline.functions.types import conform, only_adds_fields, plain, widen
 from siltline.operators.latest import oldest
 from siltline.storage import Storage
@@ -179,13 +179,15 @@ class Table:
             merged = self._merge(stored.unionByName(incoming))
         return self._write(base, "upsert", merged, schema, replaced, batch, properties)
 
-    def append(self, rows: DataFrame, *, batch: BatchId | None = None) -> int:
+    def append(
+        self, rows: DataFrame, *, batch: BatchId | None = None, properties: Mapping[str, Any] | None = None
+    ) -> int:
         """Add rows as they are, without a shuffle or a look at their keys: for logs and bulk loads."""
         base = self._base()
         if done := base.version_holding(batch):
             return self._published(done)
         incoming, schema = self._prepare(base, rows)
-        return self._append(base, incoming, schema, batch)
+        return self._append(base, incoming, schema, batch, properties)
 
     def append_unseen(self, rows: DataFrame, *, batch: BatchId | None = None) -> int:
         """Add, for each key that the table does not hold yet, its first row by the table's ordering."""
@@ -193,10 +195,12 @@ class Table:
         if done := base.version_holding(batch):
             return self._published(done)
         incoming, schema = self._prepare(base, rows)
-        unseen = oldest(incoming, self.spec.identity, self.spec.order_by or self.spec.key)
-        if folders := self._folders_concerned(base, incoming)[0]:
-            unseen = match_keys(unseen, self._scan(base, folders), self.spec.identity, "left_anti")
-        return self._append(base, unseen, schema, batch)
+        first_rows = oldest(incoming, self.spec.identity, self.spec.order_by or self.spec.key)
+        if not base.folders:
+            return self._append(base, first_rows, schema, batch)
+        with persisted(incoming):
+            seen = self._scan(base, self._folders_concerned(base, incoming)[0])
+            return self._append(base, match_keys(first_rows, seen, self.spec.identity, "left_anti"), schema, batch)
 
     def overwrite(
         self,
@@ -302,7 +306,14 @@ class Table:
             return merged.hint("rebalance", *self.spec.partition_by)
         return merged
 
-    def _append(self, base: Commit, rows: DataFrame, schema: StructType, batch: BatchId | None) -> int:
+    def _append(
+        self,
+        base: Commit,
+        rows: DataFrame,
+        schema: StructType,
+        batch: BatchId | None,
+        properties: Mapping[str, Any] | None = None,
+    ) -> int:
         if self.spec.name:
             # The catalog can only point a partition at one folder.
             merged = self._folders_concerned(base, rows)[0]
@@ -312,7 +323,7 @@ class Table:
         if merged:
             stored = conform(self._scan(base, merged), schema)
             rows = rows.unionByName(stored).hint("rebalance", *self.spec.partition_by)
-        return self._write(base, "append", rows, schema, merged, batch)
+        return self._write(base, "append", rows, schema, merged, batch, properties)
 
     def _data_folders(self, commit_folder: str) -> list[str]:
         return self.storage.matching(commit_folder + "/*=*" * len(self.spec.partition_by))

@@ -52,7 +52,8 @@ def frame(spark):
         decoder = avro.io.DecoderFactory.get().jsonDecoder(parsed, json.dumps(value))
         body = spark._jvm.java.io.ByteArrayOutputStream()
         encoder = avro.io.EncoderFactory.get().directBinaryEncoder(body, None)
-        avro.generic.GenericDatumWriter(parsed).write(avro.generic.GenericDatumReader(parsed).read(None, decoder), encoder)
+        datum = avro.generic.GenericDatumReader(parsed).read(None, decoder)
+        avro.generic.GenericDatumWriter(parsed).write(datum, encoder)
         return b"\x00" + schema_id.to_bytes(4) + bytes(body.toByteArray())
 
     return encode
@@ -67,7 +68,8 @@ def test_every_type_comes_back_and_every_cut_is_rejected(spark, frame):
     schema = record("all", **{name: case[0] for name, case in EVERY_TYPE.items()})
     whole = frame(1, schema, {name: case[1] for name, case in EVERY_TYPE.items()})
     broken = {whole[:length]: "bad_frame" if length < 5 else "bad_record" for length in range(len(whole))}
-    broken |= {whole + b"\x00": "bad_record", b"\x01" + whole[1:]: "bad_frame", b"\x00\xff" + whole[2:]: "unknown_schema"}
+    broken |= {whole + b"\x00": "bad_record", b"\x01" + whole[1:]: "bad_frame"}
+    broken[b"\x00\xff" + whole[2:]] = "unknown_schema"
 
     rows = decoded(spark, [whole, None, *broken, whole], schema)
     assert_rows(accepted(rows), [tuple(case[2] for case in EVERY_TYPE.values())] * 2, *EVERY_TYPE)

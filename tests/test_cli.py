@@ -47,10 +47,12 @@ def test_a_topic_becomes_a_flat_table_that_follows_backfills_and_purges(spark, r
     land(requests.where("op != 'u'"), f"{tmp_path}/landing")
     bronze = f"--table {database}.requested --path {tmp_path}/{database}/requested"
     layout = f"--layout {EXAMPLES}/request_layout.toml"
-    refresh = f"refresh --bronze {tmp_path}/{database}/requested --table {database}.flat --path {tmp_path}/flat {layout}"
+    flat = f"--table {database}.flat --path {tmp_path}/flat"
+    refresh = f"refresh --bronze {tmp_path}/{database}/requested {flat} {layout}"
 
     assert json.loads(run(f"ingest {tmp_path}/topics.toml"))["read"] == requests.count()
     assert json.loads(run(f"replay {tmp_path}/topics.toml"))["recovered"] == 0
+    assert json.loads(run(f"verify {bronze}"))["agreeing_partitions"] >= 14
     run(refresh)
     rows_at_first = spark.table(f"{database}.flat").count()
     run(f"backfill --landing {tmp_path}/landing {bronze} --first 2025-03-02 --last 2025-03-09")

@@ -64,6 +64,15 @@ def test_wrappers_are_resolved_at_any_depth(documents):
     assert_rows(flatten_nested(rows, "values", ["ts"]), expected, "_id", "pay_at", "pay_sum", "note", "log")
 
 
+def test_stray_values_hide_no_nested_field(documents):
+    rows = documents(
+        {"a": {"b": {"it's \"c\"?": 1}}, "at": {"$date": 0}}, {"a": {"b": "none"}, "at": 5}, {"a": []}, {}, "[]"
+    )
+    expected = [(0, None, None, 1, datetime(1970, 1, 1), None), (1, None, "none", None, None, "5")]
+    expected += [(2, "[]", None, None, None, None), (3, *[None] * 5)]
+    assert_rows(flatten_nested(rows, "values", ["ts"]), expected, "ts", "a", "a_b", "a_b_it_s__c__", "at", "doc_at")
+
+
 def test_leaves_are_found_below_the_depth_of_one_pass(documents):
     rows = leaf_rows(documents({"a": [{"~/": [[{"z": 1}]]}], "b": []}, {}), "values", ["ts"], levels_per_pass=2)
     assert_rows(rows, [(0, "/a/0/~0~1/0/0/z", 6, "number", "1", 1.0), (0, "/b", 1, "empty_array", None, None)])

@@ -47,7 +47,8 @@ def test_lag_quantiles_are_near_their_rank(spark, large_feeds):
         for share, estimate in zip((0.5, 0.95, 0.99), quantiles):
             slack = 0.005 * count + 1
             assert estimate in ordered
-            assert bisect_left(ordered, estimate) + 1 - slack <= share * count <= bisect_right(ordered, estimate) + slack
+            first_rank, last_rank = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+            assert first_rank - slack <= share * count <= last_rank + slack
 
 
 def test_hot_keys_are_found_and_rare_ones_are_not(spark, large_feeds):

@@ -52,7 +52,8 @@ def test_chains_are_followed_to_their_roots(spark):
     chain = [(f"c{n}", f"c{n - 1}" if n else None) for n in range(20)]
     fans = [(f"f{n}", "c9") for n in range(100)]
     odd = [("orphan", "lost"), ("self", "self"), ("x", "y"), ("y", "x"), ("into", "x")]
-    expected = [(node, "c0", n, True) for n, (node, _) in enumerate(chain)] + [(node, "c0", 10, True) for node, _ in fans]
+    expected = [(node, "c0", n, True) for n, (node, _) in enumerate(chain)]
+    expected += [(node, "c0", 10, True) for node, _ in fans]
     expected += [("orphan", "lost", 1, False)] + [(node, None, None, None) for node, _ in odd[1:]]
     assert_rows(chain_roots(frame_of(spark, "node string, parent string", chain + fans + odd)), expected)
 

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -43,7 +44,7 @@ def topic(tmp_path):
 
 @pytest.fixture
 def make_ingest(spark, tmp_path, database, topic):
-    return lambda **settings: build_ingest(spark, "t", base_path=str(tmp_path), database=database, files=topic, **settings)
+    return partial(build_ingest, spark, "t", base_path=str(tmp_path), database=database, files=topic)
 
 
 def envelope(document_id, ts_ms, **fields):
@@ -52,7 +53,8 @@ def envelope(document_id, ts_ms, **fields):
 
 def deliver_json(spark, topic, *messages):
     texts = [json.dumps(message) if isinstance(message, dict) else message for message in messages]
-    deliver(frame_of(spark, "seq bigint, msg_value binary", [(n, t and t.encode()) for n, t in enumerate(texts)]), topic)
+    rows = [(seq, text and text.encode()) for seq, text in enumerate(texts)]
+    deliver(frame_of(spark, "seq bigint, msg_value binary", rows), topic)
 
 
 def fail(*_, **__):
@@ -131,6 +133,20 @@ def test_a_replay_that_crashed_can_be_repeated_under_other_rules(spark, make_ing
     assert_rows(Table.open(spark, ingest.load.audit_log).read(), [("plain",)], "oid")
 
 
+def test_a_flat_copy_follows_each_batch_and_catches_up_after_a_crash(spark, make_ingest, topic, monkeypatch):
+    layout = {"drop": ["_id"], "extracts": {"first_tag": {"path": "tags[0]"}}}
+    ingest = make_ingest(flat_table="flat", flat_layout=layout, **JSON_DOCUMENTS | {"target_schema": "bronze_text"})
+    deliver_json(spark, topic, envelope({"$oid": "a"}, 1, size=1, fee=None), envelope({"$oid": "b"}, 1, size=2))
+    drain(spark, ingest)
+    deliver_json(spark, topic, envelope({"$oid": "a"}, 2, size="XL", fee=1.5, tags=["new"]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is down"):
+        patch.setattr("siltline.streaming.ingest.refresh_flat", fail)
+        drain(spark, ingest)
+    drain(spark, ingest)
+    expected = [("a", "XL", 1.5, "new"), ("b", "2", None, None)]
+    assert_rows(spark.table(ingest.flat_copy.table.name), expected, "oid", "size", "fee", "first_tag")
+
+
 def test_relational_json_changes_are_partitioned_by_local_time(spark, make_ingest, topic, tmp_path):
     def record(name, **fields):
         return {"type": "record", "name": name, "fields": [{"name": n, "type": t} for n, t in fields.items()]}

@@ -76,7 +76,8 @@ def test_requests_find_their_answers_whichever_comes_first(spark, run_in_parts,
 
     expected, answers = [], {row[1:] for row in rows if row[0]}
     for ref, asked in {row[1:3] for row in rows if not row[0]}:
-        found = [(at, detail, at - asked) for r, at, detail in answers if r == ref and 0 <= at - asked <= 10 * MINUTE_MS]
+        candidates = [(at, detail, at - asked) for answered, at, detail in answers if answered == ref]
+        found = [answer for answer in candidates if 0 <= answer[2] <= 10 * MINUTE_MS]
         expected += [(ref, asked, *answer) for answer in found or [(None, None, None)]]
     assert_rows(read_matches(spark, state), expected)
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from siltline.plans.documents import flattening, schemas
+from siltline.plans.health import reports
 from siltline.plans.ingest import streams
 from siltline.plans.layout import tables
 from siltline.plans.merging import upserts
@@ -151,20 +152,33 @@ def read_avro_value(stream, avro_type):
     return bytes(stream.read(1)[0] for _ in range(number)).decode() if avro_type == "string" else number
 
 
-def test_redeem_avro_registry_ingest(spark, odd_feeds):
+@pytest.fixture(scope="module")
+def frames(odd_feeds):
+    """Each binary message with its `writer_version` and `fields`, None where they cannot be read."""
     registry = {s["schema_id"]: s for s in read_feed(odd_feeds, "schema_versions") if s["subject"] == "redeem_frames"}
-    records = []
-    for message in read_feed(odd_feeds, "redeem_frames"):
-        frame = io.BytesIO(message["msg_value"] or b"")
-        if frame.read(1) != b"\x00" or not (writer := registry.get(int.from_bytes(frame.read(4)))):
-            continue
+
+    def decode(frame):
+        header = frame.read(5)
+        if len(header) < 5 or header[0] or not (writer := registry.get(int.from_bytes(header))):
+            return {"writer_version": None, "fields": None}
         try:
             fields = {f["name"]: read_avro_value(frame, f["type"]) for f in json.loads(writer["schema_text"])["fields"]}
         except IndexError:
-            continue
-        if fields["_id"] and not frame.read():
-            records.append({"channel": "till", "writer_version": writer["version"], "seq": message["seq"]} | fields)
+            fields = None
+        return {"writer_version": writer["version"], "fields": None if frame.read() else fields}
+
+    messages = {m["seq"]: m for m in read_feed(odd_feeds, "redeem_frames") if m["msg_value"] is not None}
+    return [message | decode(io.BytesIO(message["msg_value"])) for message in messages.values()]
+
+
+def test_frame_version_usage(spark, odd_feeds, frames):
+    groups = grouped(frames, lambda frame: (frame["arrived_at"].date(), frame["writer_version"]))
+    expected = [(*key, len(group), sum(not frame["fields"] for frame in group)) for key, group in groups.items()]
+    assert_rows(reports.frame_version_usage(spark, odd_feeds), expected)
+
 
+def test_redeem_avro_registry_ingest(spark, odd_feeds, frames):
+    records = [{"channel": "till"} | f | f["fields"] for f in frames if f["fields"] and f["fields"]["_id"]]
     table = streams.redeem_avro_registry_ingest(spark, odd_feeds)
     by_id = grouped(records, lambda record: record["_id"]).values()
     winners = [max(versions, key=lambda r: nulls_lowest(r["updatedAt"], r["seq"])) for versions in by_id]

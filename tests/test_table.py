@@ -102,8 +102,9 @@ def test_a_repeated_batch_is_skipped_but_another_writers_is_not(make_table, chan
 def test_a_failed_write_leaves_the_last_commit_and_no_files(make_table, changes, tmp_path):
     table = make_table()
     table.upsert(changes(("d1", "a", 1, 1, "c", "kept")))
+    failure = F.raise_error(F.lit("lost")).cast("string")
     with pytest.raises(PySparkException):
-        table.upsert(changes(("d1", "a", 2, 2, "u", None)).withColumn("note", F.raise_error(F.lit("lost")).cast("string")))
+        table.upsert(changes(("d1", "a", 2, 2, "u", None)).withColumn("note", failure))
     assert_rows(table.read(), [("kept",)], "note")
     assert len(list((tmp_path / "table").glob("_commit=*"))) == 1
 
@@ -175,7 +176,7 @@ def test_missing_columns_and_other_settings_are_refused(make_table, changes):
         make_table(key="note").upsert(changes())
 
 
-@pytest.mark.parametrize("paths", [("/lake/a", "/lake/a/b"), ("file:/lake/a", "/lake/x/../a/"), ("s3a://b", "s3a://b/t")])
+@pytest.mark.parametrize("paths", [("/a", "/a/b"), ("file:/lake/a", "/lake/x/../a/"), ("s3a://b", "s3a://b/t")])
 def test_overlapping_paths_are_refused(paths):
     check_disjoint(["/lake/a", "/lake/a-b", "s3a://lake/a"])
     with pytest.raises(ValueError, match="overlap"):
