@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siltline.functions.types import conform, widen
+
 MAX_TASKS_PER_SPLIT = 4
 
 
@@ -65,6 +67,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_widened(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of frames with any columns, in types that hold all values. Names match without case, as in SQL."""
+    spelling = {name.lower(): name for rows in reversed(frames) for name in rows.columns}
+    aligned = [rows.toDF(*[spelling[name.lower()] for name in rows.columns]) for rows in frames]
+    schema = reduce(widen, [rows.schema for rows in aligned])
+    return union_all(conform(rows, schema) for rows in aligned)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

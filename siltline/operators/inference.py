@@ -41,7 +41,7 @@ def infer_nested_fields(documents: DataFrame, document: str) -> dict[FieldPath,
     """
 
     def fields(path: FieldPath, schema: T.DataType) -> Iterator[tuple[FieldPath, T.DataType]]:
-        for f in schema if isinstance(schema, T.StructType) else ():
+        for f in _by_name(schema) if isinstance(schema, T.StructType) else ():
             if isinstance(f.dataType, T.StructType):
                 yield from fields((*path, f.name), f.dataType)
             else:
@@ -70,9 +70,14 @@ def _merged_types(rows: DataFrame, values: Sequence[Column]) -> list[T.DataType]
     return [T.DataType.fromDDL(_QUOTED_NAME_OR_OBJECT.sub(as_ddl, described)) for described in merged]
 
 
+def _by_name(schema: T.StructType) -> list[T.StructField]:
+    """Lower case comes first, so that a stray `Status` does not take the column name from `status`."""
+    return sorted(schema, key=lambda f: (f.name.lower(), f.name.swapcase()))
+
+
 def _json_type(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(f.name, _json_type(f.dataType)) for f in data_type])
+        return T.StructType([T.StructField(f.name, _json_type(f.dataType)) for f in _by_name(data_type)])
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_json_type(data_type.elementType))
     if isinstance(data_type, T.DecimalType):

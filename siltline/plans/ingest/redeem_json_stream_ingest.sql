@@ -11,7 +11,9 @@ WITH envelopes AS (
 )
 SELECT epoch_ms(ts)::DATE AS ts_date, oid, ts, op,
     CASE WHEN json_type(envelope, '$.source.ts_ms') LIKE '%BIGINT' THEN TRY_CAST(envelope ->> '$.source.ts_ms' AS BIGINT) END AS source_ts_ms,
-    envelope ->> '$.transaction.id' AS transaction_id, envelope ->> '$.updateDescription.updatedFields' AS updated_fields,
+    CASE WHEN json_type(envelope, '$.transaction.id') = 'VARCHAR' THEN envelope ->> '$.transaction.id' END AS transaction_id,
+    CASE WHEN json_type(envelope, '$.updateDescription.updatedFields') = 'VARCHAR'
+        THEN envelope ->> '$.updateDescription.updatedFields' END AS updated_fields,
     doc ->> '$.coupon_code' AS coupon_code, doc ->> '$.status' AS status, doc ->> '$.amount' AS amount
 FROM changes
 WHERE json_type(envelope, '$.source') = 'OBJECT' AND ts IS NOT NULL AND oid IS NOT NULL

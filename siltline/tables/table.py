@@ -197,10 +197,11 @@ class Table:
         incoming, schema = self._prepare(base, rows)
         first_rows = oldest(incoming, self.spec.identity, self.spec.order_by or self.spec.key)
         if not base.folders:
-            return self._append(base, first_rows, schema, batch)
+            return self._append(base, self._gather(first_rows, incoming), schema, batch)
         with persisted(incoming):
             seen = self._scan(base, self._folders_concerned(base, incoming)[0])
-            return self._append(base, match_keys(first_rows, seen, self.spec.identity, "left_anti"), schema, batch)
+            unseen = match_keys(first_rows, seen, self.spec.identity, "left_anti")
+            return self._append(base, self._gather(unseen, incoming), schema, batch)
 
     def overwrite(
         self,
@@ -300,11 +301,14 @@ class Table:
         return conform(incoming, schema), schema
 
     def _merge(self, versions: DataFrame) -> DataFrame:
-        merged = merge_versions(versions, self.spec)
+        return self._gather(merge_versions(versions, self.spec), versions)
+
+    def _gather(self, shuffled: DataFrame, source: DataFrame) -> DataFrame:
+        """Bring each partition's rows together again after a shuffle of `source` by key, where that pays."""
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if self.spec.partition_by and tasks > MANY_TASKS and len(self.partitions_of(versions)) > MANY_PARTITIONS:
-            return merged.hint("rebalance", *self.spec.partition_by)
-        return merged
+        if self.spec.partition_by and tasks > MANY_TASKS and len(self.partitions_of(source)) > MANY_PARTITIONS:
+            return shuffled.hint("rebalance", *self.spec.partition_by)
+        return shuffled
 
     def _append(
         self,

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from siltline.frames import union_widened
 from siltline.functions.patching import REMOVE, SET, TRUNCATE, apply_edits
 from siltline.operators import inference
 from siltline.operators.flatten import FlatLayout, flatten, flatten_nested
@@ -44,7 +45,7 @@ def test_fields_never_replace_kept_columns_or_each_other(documents, tmp_path):
     rows = documents({"ts": "own", "Ts": 1, "a.b": 2, "_version": 3, "hollow": {}, "values": 4}, "[]")
     flat = flatten(rows, inference.infer_schema(rows, "values"), FlatLayout(keep=["ts"]))
     flat.write.parquet(str(tmp_path / "flat"))
-    columns = ("ts", "doc_Ts", "doc_doc_ts", "`a.b`", "doc__version", "hollow", "values")
+    columns = ("ts", "doc_doc_Ts", "doc_ts", "`a.b`", "doc__version", "hollow", "values")
     assert_rows(flat, [(0, 1, "own", 2, 3, "{}", 4), (1, *[None] * 6)], *columns)
 
 
@@ -73,6 +74,11 @@ def test_stray_values_hide_no_nested_field(documents):
     assert_rows(flatten_nested(rows, "values", ["ts"]), expected, "ts", "a", "a_b", "a_b_it_s__c__", "at", "doc_at")
 
 
+def test_tables_are_united_across_types_and_spellings(spark):
+    one, other = frame_of(spark, "size int, note string", [(1, "a")]), frame_of(spark, "SIZE string", [("XL",)])
+    assert_rows(union_widened([one, other]), [("1", "a"), ("XL", None)])
+
+
 def test_leaves_are_found_below_the_depth_of_one_pass(documents):
     rows = leaf_rows(documents({"a": [{"~/": [[{"z": 1}]]}], "b": []}, {}), "values", ["ts"], levels_per_pass=2)
     assert_rows(rows, [(0, "/a/0/~0~1/0/0/z", 6, "number", "1", 1.0), (0, "/b", 1, "empty_array", None, None)])
