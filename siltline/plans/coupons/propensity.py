@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.frames import materialize, persisted
+from siltline.frames import materialize
 from siltline.functions import json_values as js
 from siltline.functions.times import midnight_ms
 from siltline.jobs.flat import META_ADS_ID
 from siltline.operators.latest import oldest
+from siltline.operators.skew import lookup
 from siltline.plans import feeds
 
 SCORING_START = date(2025, 3, 10)
-# The most frequent channels get a weight each; all rarer ones share the intercept.
-WEIGHTED_CHANNELS = 32
-MAX_DISCOUNT = 100
+
+# A channel's rate is drawn towards that of all channels as if by this many further coupons.
+_PRIOR_COUPONS = 2
+# How strongly the weights of the standardised features are drawn towards zero.
+_RIDGE = 10.0
+_MAX_STEPS, _LEAST_STEP = 20, 1e-3
 
 
 def released_coupons(changes: DataFrame) -> DataFrame:
@@ -31,37 +34,60 @@ def released_coupons(changes: DataFrame) -> DataFrame:
         js.string_at("document", "coupon_code").alias("coupon_code"),
         js.integer_at("document", "createdAt.$date").alias("created_ms"),
         js.string_at("document", "channel").alias("channel"),
-        F.regexp_extract(spelled, r"^\s*(\d+)", 1).try_cast("int").alias("discount"),
+        F.rtrim(spelled, F.lit("% ")).try_cast("double").alias("discount"),
         META_ADS_ID.read("document").isNotNull().alias("from_ad"),
     )
     return oldest(creations.dropna(subset=["coupon_code", "created_ms"]), ["coupon_code"], ["seq"]).drop("seq")
 
 
-def fit_score(training: DataFrame) -> Column:
-    """Fit a logistic regression of `redeemed` to coupons, and return its probability as an expression.
+def score_coupons(coupons: DataFrame, is_training: Column) -> DataFrame:
+    """Add to the other coupons a `score`: their probability of being `redeemed`, learnt from the training ones.
 
-    Every feature has a fixed number of values, so Spark first counts the training rows per combination.
-    Fitting to these counts, in a fixed order, gives the model of all rows at a cost that does not grow
-    with them, and the same model on every run.
+    It is a logistic regression on the discount and the ad referral that starts from the log-odds of the coupon's
+    channel, of which there may be any number. The coupons are read several times, so they should be stored.
     """
-    by_channel = training.groupBy("channel").count().orderBy(F.desc("count"), "channel")
-    channels = [row.channel for row in by_channel.take(WEIGHTED_CHANNELS)]
-    if not channels:
-        return F.lit(0.5)
-    discount = F.col("discount")
-    terms = [
-        F.least(F.coalesce(discount, F.lit(0)), F.lit(MAX_DISCOUNT)),
-        discount.isNull(),
-        F.col("from_ad"),
-        *[F.col("channel").eqNullSafe(channel) for channel in channels],
-    ]
-    features = [term.cast("double") for term in terms]
-    counts = training.groupBy(F.array(*features).alias("x"), F.col("redeemed").cast("double").alias("label")).count()
-    in_order = counts.repartition(1).sortWithinPartitions("x", "label")
-    with persisted(in_order.withColumn("features", array_to_vector("x"))) as cases:
-        model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, family="binomial").fit(cases)
-    log_odds = sum((float(w) * x for w, x in zip(model.coefficients.toArray(), features)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    keyed = coupons.withColumn("channel_key", F.struct("channel"))
+    outcomes = [F.count_if("redeemed").alias("hits"), F.count("*").alias("tries")]
+    hits, tries = keyed.where(is_training).agg(*outcomes).first()
+    channels = keyed.where(is_training).groupBy("channel_key").agg(*outcomes)
+    counted = lookup(keyed, channels, "channel_key", row_id=["coupon_code"]).fillna(0, ["hits", "tries"])
+    rate = (F.col("hits") + _PRIOR_COUPONS * (hits + 1) / (tries + 2)) / (F.col("tries") + _PRIOR_COUPONS)
+
+    # The inverse hyperbolic sine keeps a stray huge discount from outweighing all others.
+    discount = F.when(F.abs("discount") < float("inf"), F.asinh("discount"))
+    features = F.array(F.coalesce(discount, F.lit(0.0)), discount.isNull().cast("int"), F.col("from_ad").cast("int"))
+    described = counted.select(*coupons.columns, F.log(rate / (1 - rate)).alias("offset"), features.alias("features"))
+    described = materialize(described, "features")
+    return described.where(~is_training).select(*coupons.columns, _fit(described.where(is_training), 3).alias("score"))
+
+
+def _fit(training: DataFrame, width: int) -> Column:
+    """The probability under the weights that Newton's method finds. Each step is one aggregate over all rows."""
+    raw = [F.col("features")[number] for number in range(width)]
+    count, *sums = _sums(training, [F.lit(1), *raw, *(x * x for x in raw)])
+    means, squares = np.reshape(sums, (2, width)) / max(count, 1)
+    deviations = np.sqrt(np.maximum(squares - means**2, 1e-6))
+    terms = [F.lit(1.0), *((x - mean) / spread for x, mean, spread in zip(raw, means.tolist(), deviations.tolist()))]
+
+    def probability(weights: np.ndarray) -> Column:
+        return 1 / (1 + F.exp(-sum((x * weight for x, weight in zip(terms, weights.tolist())), F.col("offset"))))
+
+    weights, p = np.zeros(len(terms)), F.col("p")
+    slopes = [(F.col("redeemed").cast("int") - p) * x for x in terms]
+    curvatures = [p * (1 - p) * x * y for x in terms for y in terms]
+    for _ in range(_MAX_STEPS):
+        totals = _sums(training.withColumn("p", probability(weights)), slopes + curvatures)
+        gradient, *hessian = np.reshape(totals, (-1, len(terms)))
+        step = np.linalg.solve(hessian + _RIDGE * np.eye(len(terms)), gradient - _RIDGE * weights)
+        weights = weights + step / max(np.abs(step).max(), 1)
+        if np.abs(step).max() < _LEAST_STEP:
+            break
+    return probability(weights)
+
+
+def _sums(rows: DataFrame, values: list[Column]) -> list[float]:
+    """Sums of decimals, which unlike those of doubles do not depend on the order of the rows."""
+    return [float(total or 0) for total in rows.agg(*(F.sum(x.cast("decimal(28,10)")) for x in values)).first()]
 
 
 def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +96,5 @@ def redemption_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     used = redemptions.select("coupon_code", F.lit(True).alias("redeemed")).distinct()
     released = released_coupons(feeds.read_for_parsing(spark, data_dir, "release_changes"))
     coupons = materialize(released.join(used, "coupon_code", "left").fillna(False, "redeemed"), "coupons")
-    is_earlier = F.col("created_ms") < midnight_ms(SCORING_START)
-    score = fit_score(coupons.where(is_earlier))
-    return coupons.where(~is_earlier).select("coupon_code", "redeemed", score.alias("score"))
+    scored = score_coupons(coupons, is_training=F.col("created_ms") < midnight_ms(SCORING_START))
+    return scored.select("coupon_code", "redeemed", "score")

@@ -1,17 +1,20 @@
 """Sketches, samples and models stay within their stated errors on the largest feeds."""
 
+import json
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from siltline.functions.times import midnight_ms
 from siltline.plans.coupons import propensity
 from siltline.plans.documents.schemas import sampled_schema_inference
 from siltline.plans.health import estimates, forecast
-from tests.comparing import rows_of
+from tests.comparing import frame_of, rows_of
 from tests.plain import day_of, document, grouped, json_kind, read_feed, typed
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -98,6 +101,24 @@ def test_propensity_ranks_held_out_coupons_as_well_as_their_channel_does(spark,
     assert scores == sorted(rows_of(propensity.redemption_propensity(spark, large_feeds)))
 
 
+@pytest.mark.parametrize("cause", ["channel", "discount"])
+def test_propensity_learns_from_many_channels_and_from_fractional_discounts(spark, cause):
+    # Made-up coupons, whose chance of being redeemed follows one of their fields.
+    chance, changes, truth = random.Random(5), [], {}
+    for number in range(6000):
+        channel, discount = chance.randrange(120), chance.randrange(1, 20) / 20
+        fields = {"coupon_code": str(number), "channel": f"c{channel}", "discount": discount}
+        changes.append((number, "c", json.dumps(fields | {"createdAt": {"$date": number}})))
+        rate = channel / 120 if cause == "channel" else discount
+        truth[str(number)] = (rate, chance.random() < rate)
+    labels = frame_of(spark, "coupon_code string, redeemed boolean", [(code, hit) for code, (_, hit) in truth.items()])
+    coupons = propensity.released_coupons(frame_of(spark, "seq bigint, op string, after string", changes))
+
+    scored = propensity.score_coupons(coupons.join(labels, "coupon_code").cache(), F.col("created_ms") < 5000)
+    best_possible = area_under_roc(list(truth.values())[5000:])
+    assert area_under_roc(rows_of(scored, "score", "redeemed")) >= best_possible - 0.02
+
+
 def test_volume_forecast_beats_the_mean_and_flags_the_stall(spark, large_feeds):
     report = grouped(rows_of(forecast.change_volume_anomalies(spark, large_feeds)), lambda row: row[0])
     for feed, name in forecast.WATCHED_FEEDS.items():
