@@ -1,7 +1,8 @@
 -- Documents with fewer distinct version numbers than their lowest and highest one span.
-WITH documents AS (
-    SELECT 'release' AS feed, msg_key, TRY_CAST(after AS JSON) AS doc FROM release_changes
-    UNION ALL SELECT 'request', msg_key, TRY_CAST(after AS JSON) FROM request_changes
+WITH changes AS (
+    SELECT 'release' AS feed, * FROM release_changes UNION ALL BY NAME SELECT 'request' AS feed, * FROM request_changes
+), documents AS (
+    SELECT feed, msg_key, TRY_CAST(unnest([after, updateDescription.updatedFields]) AS JSON) AS doc FROM changes
 ), versions AS (
     SELECT feed, msg_key, TRY_CAST(doc ->> '$.__v' AS BIGINT) AS version
     FROM documents WHERE json_type(doc, '$.__v') LIKE '%BIGINT'

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltline.frames import spread
+from siltline.frames import spread, union_all
 from siltline.functions.times import MINUTE_MS, period_number
 from siltline.operators.flatten import Extract, extract_columns
 from siltline.plans import feeds
 
 
 def document_version_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The releases and requests whose version counter `__v` skips numbers, with how many versions never arrived."""
-    changes = spread(feeds.combined(spark, data_dir, feeds.DOCUMENT_FEEDS, "msg_key", "after"))
+    """The releases and requests whose version counter `__v` skips numbers, with how many versions never arrived.
+
+    A change can state its version in the document, among the fields that it updated, or both.
+    """
+    texts = F.explode(F.array("after", "updateDescription.updatedFields")).alias("text")
+    changes = spread(feeds.combined(spark, data_dir, feeds.DOCUMENT_FEEDS, "msg_key", texts))
     first, last, seen = F.min("version"), F.max("version"), F.count_distinct("version")
     return (
-        extract_columns(changes, "after", [Extract("version", "__v", "integer")], ["feed", "msg_key"])
+        extract_columns(changes, "text", [Extract("version", "__v", "integer")], ["feed", "msg_key"])
         .groupBy("feed", "msg_key")
         .agg(
             first.alias("first_version"),
@@ -34,7 +38,9 @@ def connector_silences(spark: SparkSession, data_dir: str, *, minutes: int = 30)
     first and last arrival of each period, and only those are put in order.
     """
     length_ms = minutes * MINUTE_MS
-    arrivals = feeds.combined(spark, data_dir, feeds.ENVELOPE_FEEDS, F.unix_millis("arrived_at").alias("at_ms"))
+    at_ms = F.unix_millis("arrived_at").alias("at_ms")
+    others = [feeds.read(spark, data_dir, feed).select(F.lit(feed).alias("feed"), at_ms) for feed in feeds.OTHER_FEEDS]
+    arrivals = union_all([feeds.combined(spark, data_dir, feeds.ENVELOPE_FEEDS, at_ms), *others])
     periods = arrivals.groupBy("feed", period_number("at_ms", length_ms).alias("period")).agg(
         F.min("at_ms").alias("first_ms"), F.max("at_ms").alias("last_ms")
     )

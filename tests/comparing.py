@@ -21,6 +21,8 @@ FEEDS = (
     "redeem_frames",
     "campaign_changes",
     "schema_versions",
+    "campaign_frames",
+    "envelope_schemas",
 )
 
 
