@@ -17,8 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TRUNCATE, SET, REMOVE = 0, 1, 2
 """The kinds of edits, in the order in which those of one update apply."""
 
-# Document databases refuse to pad an array beyond this, so a higher position is no valid edit.
-_MAX_POSITION = 1_500_000
+# An edit that would pad an array with more nulls than this fails the job, rather than exhaust an executor's memory.
+_MAX_PADDING = 20_000_000
 
 
 def patched(document: Column, edits: Column) -> Column:
@@ -51,7 +51,7 @@ def apply_edits(text: str, edits: list[dict]) -> str:
 
 
 def _is_position(part: str) -> bool:
-    return part.isascii() and part.isdigit() and len(part) < 10 and int(part) <= _MAX_POSITION
+    return part.isascii() and part.isdigit()
 
 
 def _find(node: Any, parts: list[str]) -> Any:
@@ -72,6 +72,8 @@ def _with_value(node: Any, parts: list[str], value: Any) -> Any:
     if isinstance(node, dict):
         node[part] = _with_value(node.get(part), parts[1:], value)
     elif isinstance(node, list) and _is_position(part):
+        if int(part) - len(node) > _MAX_PADDING:
+            raise ValueError(f"setting position {part} would pad an array with more than {_MAX_PADDING} nulls")
         node.extend([None] * (int(part) + 1 - len(node)))
         node[int(part)] = _with_value(node[int(part)], parts[1:], value)
     return node
