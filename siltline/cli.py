@@ -20,7 +20,7 @@ from siltline.plans import all_plans
 from siltline.session import build_session
 from siltline.sources.avro_schemas import read_schema_file
 from siltline.sources.landing import read_parquet_landing
-from siltline.streaming.ingest import Ingest, drain_all, follow
+from siltline.streaming.ingest import Failure, Ingest, drain_all, follow
 from siltline.streaming.settings import ingests_from_settings
 from siltline.tables import catalog
 from siltline.tables.spec import KEPT_COMMITS
@@ -40,8 +40,12 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stream the topics of a settings file into their tables."""
     ingests = _ingests(spark, args)
     if args.every:
-        for progress in follow(spark, ingests, args.every):
-            _report(**progress._asdict())
+        for event in follow(spark, ingests, args.every):
+            if isinstance(event, Failure):
+                _report(name=event.name, outcome="failed")
+                print(f"{event.name}: {event.error}", file=sys.stderr)
+            else:
+                _report(**event._asdict())
         return 0
     outcomes = drain_all(spark, ingests)
     for name, _, counts, error in outcomes:
@@ -93,7 +97,7 @@ def purge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create or update a table's entry in the catalog."""
-    changed = catalog.sync(Table.open(spark, args.path), args.table)
+    changed = catalog.sync(Table.open(spark, args.path).snapshot(), args.table)
     _report(added=len(changed.added), moved=len(changed.moved), dropped=len(changed.dropped))
 
 
@@ -101,7 +105,7 @@ def preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a table's schema and its newest rows."""
     table = Table.open(spark, args.path)
     newest_first = [F.desc(name) for name in table.spec.order_by] or [F.lit(True)]
-    inspection.preview(table.read(args.version), newest_first, args.rows).show(args.rows, truncate=False)
+    inspection.preview(table.read(), newest_first, args.rows).show(args.rows, truncate=False)
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,9 +115,9 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of a table that its latest commits no longer use."""
-    for folder in Table.open(spark, args.path, keep_commits=args.keep_commits).expired_folders():
-        print(folder)
+    """List the folders and files of a table that its latest commits no longer use."""
+    for path in Table.open(spark, args.path, keep_commits=args.keep_commits).expired_paths():
+        print(path)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +177,6 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--layout": {"type": _layout, "default": flat.RELEASE_LAYOUT, "help": "TOML file of columns"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first day, included"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "last day, included"},
-    "--version": {"type": int, "help": "a commit to read, by default the latest"},
     "--rows": {"type": int, "default": 10, "help": "how many rows to show"},
     "--keep-commits": {"type": int, "default": KEPT_COMMITS, "help": "how many commits must stay readable"},
     "--feeds": {"required": True, "help": "folder with the feeds as NAME.parquet"},
@@ -191,7 +194,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     backfill: ("--landing", "--table", "--path", "--first", "--last"),
     purge: ("--landing", "--table", "--path"),
     sync: ("--table", "--path"),
-    preview: ("--path", "--version", "--rows"),
+    preview: ("--path", "--rows"),
     verify: ("--table", "--path"),
     expired: ("--path", "--keep-commits"),
     run: ("plan", "--feeds", "--set", "--output", "--rows"),

@@ -17,11 +17,13 @@ from pyspark.sql import types as T
 
 from siltline.functions.times import instant, iso_instant
 from siltline.functions.types import literal, quoted
+from siltline.session import REPEATED_JSON_NAMES
 
 # Spark's parser stops after the first value and would accept `{} junk`. Parsing `[text, marker]`
 # and finding the marker in second place proves that the text holds one value and nothing else.
 _MARKER = "end_5b0e7c19"
 _STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_LOOKS_LIKE_JSON = r"(?s)^(?:\[.*\]|\{.*\}|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false)\z"
 _DIGITS = r"^[0-9]+\z"
 
 # The kind of a JSON scalar, by the first three letters of the type name that Spark gives it.
@@ -39,9 +41,11 @@ def with_object(
 
     The parse is the output of a generator, so it runs exactly once per row. With `on_demand` it is a
     plain projection, which Catalyst drops if no field is used but copies into each filter on one.
-    Spark only accepts repeated names under a session setting, which this turns on.
+    Spark only accepts repeated names under a session setting. `build_session` makes it; in any other session
+    this does, unless the session has a value of its own.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_JSON_NAMES, None) is None:
+        rows.sparkSession.conf.set(REPEATED_JSON_NAMES, "true")
     fields = dict.fromkeys(re.split(r"[.\[]", path)[0] for path in only)
     framed, document = _some_fields(fields) if fields else _all_fields()
     parsed = F.expr(f"transform(array({framed}), framed -> {document})")
@@ -54,8 +58,8 @@ def with_object(
 def _all_fields() -> tuple[str, str]:
     """The SQL that parses `_text` in its frame, and the SQL that takes the document out of `framed`."""
     framed = f"""from_json(concat('[', _text, ',"{_MARKER}"]'), 'array<variant>', map({_STANDARD_JSON}))"""
-    is_whole = f"try_cast(get(framed, 1) AS string) = '{_MARKER}' AND isnotnull(try_cast(get(framed, 0) AS struct<>))"
-    return framed, f"if({is_whole}, get(framed, 0), NULL)"
+    is_whole = f"size(framed) = 2 AND try_cast(get(framed, 1) AS string) = '{_MARKER}'"
+    return framed, f"if({is_whole} AND isnotnull(try_cast(get(framed, 0) AS struct<>)), get(framed, 0), NULL)"
 
 
 def _some_fields(fields: Iterable[str]) -> tuple[str, str]:
@@ -64,7 +68,7 @@ def _some_fields(fields: Iterable[str]) -> tuple[str, str]:
     schema = f"{_MARKER} array<struct<{kept}{_MARKER} boolean>>, malformed string"
     text = f"""concat('{{"{_MARKER}":[', _text, ',{{"{_MARKER}":true}}]}}')"""
     framed = f"from_json({text}, {literal(schema)}, map({_STANDARD_JSON}, 'columnNameOfCorruptRecord', 'malformed'))"
-    is_whole = f"isnull(framed.malformed) AND get(framed.{_MARKER}, 1).{_MARKER}"
+    is_whole = f"isnull(framed.malformed) AND size(framed.{_MARKER}) = 2 AND get(framed.{_MARKER}, 1).{_MARKER}"
     return framed, f"if({is_whole}, to_variant_object(get(framed.{_MARKER}, 0)), NULL)"
 
 
@@ -244,6 +248,36 @@ def with_string_map(rows: DataFrame, name: str, text: Column | str) -> DataFrame
     )
 
 
+def lookalike_fields(text: str) -> Column:
+    """The top-level fields of a JSON object that are strings, but whose content would pass for other JSON."""
+    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    return F.filter(entries, lambda entry: as_string(entry["value"]).rlike(_LOOKS_LIKE_JSON))["key"]
+
+
+def string_in_map(entries: str, text_fields: str, name: str) -> Column:
+    """A field of a string-to-string map if it was a JSON string, given the map's `lookalike_fields`."""
+    text = F.col(entries)[name]
+    return F.when(~text.rlike(_LOOKS_LIKE_JSON) | F.array_contains(text_fields, name), text)
+
+
+def string_map_as_json(entries: Column, text_fields: Column) -> Column:
+    """The JSON object that a string-to-string map stands for.
+
+    A value that is valid JSON other than a string is taken as such, unless its field is among `text_fields`.
+    """
+
+    def as_json_string(text: Column) -> Column:
+        return F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]\z", "")
+
+    def member(entry: Column) -> Column:
+        name, text = entry["key"], entry["value"]
+        may_be_json = text.rlike(_LOOKS_LIKE_JSON) & ~F.array_contains(text_fields, name)
+        is_json = may_be_json & F.try_parse_json(text).isNotNull()
+        return F.concat(as_json_string(name), F.lit(":"), F.when(is_json, text).otherwise(as_json_string(text)))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(entries), member), ","), F.lit("}"))
+
+
 def with_strings(rows: DataFrame, text: Column | str, *fields: str) -> DataFrame:
     """Add the named top-level string fields of JSON text as columns."""
     parsed = with_object(rows, "_document", text, fields)

@@ -10,6 +10,9 @@ _INTEGERS = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())
 _CONTAINERS = (T.StructType, T.ArrayType, T.MapType)
 _MAX_DECIMAL_DIGITS = 38
 
+DEFAULT_VALUE = "default_sql"
+"""The key in a column's metadata for the value, as SQL, that it has in rows from before it was added."""
+
 
 def quoted(name: str) -> str:
     """A name as a SQL identifier, so that dots and other signs in it mean nothing."""
@@ -21,6 +24,17 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_type(data_type: T.DataType) -> str:
+    """A type as SQL, with the names of its fields quoted."""
+    if isinstance(data_type, T.StructType):
+        return f"struct<{', '.join(f'{quoted(f.name)}: {sql_type(f.dataType)}' for f in data_type)}>"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{sql_type(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<{sql_type(data_type.keyType)}, {sql_type(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
 def _both(kind: type, left: T.DataType, right: T.DataType) -> bool:
     return isinstance(left, kind) and isinstance(right, kind)
 
@@ -74,43 +88,41 @@ def only_adds_fields(old: T.DataType, new: T.DataType) -> bool:
     return old == new
 
 
-def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    """Convert a value to the target type; parts that are missing or do not fit become null.
+def conversion(value: str, source: T.DataType, target: T.DataType) -> str:
+    """The SQL that converts a value to the target type; parts that are missing or do not fit become null.
 
-    Containers become JSON text in a string, and JSON text in a string becomes a container.
+    Containers become JSON text in a string, and JSON text in a string becomes a container. A whole double
+    becomes a string without a fraction, since it may have been an integer before its column was widened.
     """
     if plain(source) == plain(target):
         return value
     if _both(T.StructType, source, target):
-        parts = [
-            convert(value[f.name], source[f.name].dataType, f.dataType).alias(f.name)
-            if f.name in source.names
-            else F.lit(None).cast(plain(f.dataType)).alias(f.name)
-            for f in target
-        ]
-        return F.when(value.isNotNull(), F.struct(*parts))
+        parts = ", ".join(f"{literal(f.name)}, {_field(f'{value}.', source, f)}" for f in target)
+        return f"if({value} IS NULL, NULL, named_struct({parts}))"
     if _both(T.ArrayType, source, target):
-        return F.transform(value, lambda element: convert(element, source.elementType, target.elementType))
+        return f"transform({value}, element -> {conversion('element', source.elementType, target.elementType)})"
     if _both(T.MapType, source, target):
-        return F.transform_values(value, lambda _, entry: convert(entry, source.valueType, target.valueType))
+        return f"transform_values({value}, (name, entry) -> {conversion('entry', source.valueType, target.valueType)})"
     if isinstance(source, _CONTAINERS) and isinstance(target, T.StringType):
-        return F.to_json(value)
+        return f"to_json({value})"
     if isinstance(source, T.StringType) and isinstance(target, _CONTAINERS):
-        return F.try_parse_json(value).try_cast(plain(target))
+        return f"try_cast(try_parse_json({value}) AS {sql_type(target)})"
     if isinstance(source, _CONTAINERS) or isinstance(target, _CONTAINERS):
-        return F.lit(None).cast(plain(target))
-    return value.try_cast(target)
+        return f"CAST(NULL AS {sql_type(target)})"
+    if isinstance(source, T.DoubleType) and isinstance(target, T.StringType):
+        return f"if({value} % 1 = 0 AND abs({value}) <= {2**53}, string(bigint({value})), string({value}))"
+    return f"try_cast({value} AS {sql_type(target)})"
 
 
-def conformed_columns(present: T.StructType, wanted: T.StructType) -> list[Column]:
-    """The wanted columns, converted from the present ones of the same name, and null where there is none."""
+def _field(parent: str, present: T.StructType, wanted: T.StructField) -> str:
+    if wanted.name not in present.names:
+        return f"CAST(NULL AS {sql_type(wanted.dataType)})"
+    return conversion(parent + quoted(wanted.name), present[wanted.name].dataType, wanted.dataType)
 
-    def column(f: T.StructField) -> Column:
-        if f.name not in present.names:
-            return F.lit(None).cast(f.dataType)
-        return convert(F.col(quoted(f.name)), present[f.name].dataType, f.dataType)
 
-    return [column(f).alias(f.name) for f in plain(wanted)]
+def conformed_columns(present: T.StructType, wanted: T.StructType) -> list[Column]:
+    """The wanted columns, converted from the present ones of the same name, and null where there is none."""
+    return [F.expr(_field("", present, f)).alias(f.name) for f in wanted]
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -12,16 +12,19 @@ from pyspark.sql.types import MapType, StructType
 from siltline.frames import persisted
 from siltline.functions import json_values as js
 from siltline.functions.times import midnight_ms
-from siltline.jobs.loading import Load, load_batch
+from siltline.jobs.loading import Load, Loader, load_batch, quarantine_once
 from siltline.operators.envelopes import is_delete, unwrap_documents, values_as_map
 from siltline.operators.latest import newest
-from siltline.operators.rejects import accepted, reject
+from siltline.operators.rejects import accepted, reject, rejected
 from siltline.session import apply_storage_settings
-from siltline.sources.landing import UNREADABLE_LINE, read_json_landing, read_parquet_landing
+from siltline.sources.landing import UNREADABLE_LINE, folder_runs, read_json_landing, read_parquet_landing
 from siltline.tables.merging import contenders
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
+# A landing area is loaded in runs of days of this size, which bounds what is cached and what a failure repeats.
+RUN_BYTES = 256 << 30
+
 
 def bronze_spec(path: str, name: str | None = None, **settings) -> TableSpec:
     """A table with the newest version of each document per day of change; `settings` override that."""
@@ -55,8 +58,10 @@ def load_parquet_landing(
     """
     apply_storage_settings(spark, storage_settings)
     table = bronze_spec(table_path, table_name, order_by=("ts_ms", "seq"))
-    load = Load(table, quarantine_path(table_path), [_unwrap_landed], finish=values_as_map)
-    return load_batch(read_parquet_landing(spark, landing_folder, schema), load)
+    loader = Loader(spark, Load(table, quarantine_path(table_path), [_unwrap_landed], finish=values_as_map))
+    for folders in folder_runs(spark, landing_folder, RUN_BYTES):
+        loader.write(read_parquet_landing(spark, folders, schema))
+    return loader.table
 
 
 def load_json_change_log(
@@ -74,26 +79,29 @@ def load_json_change_log(
 
     log = bronze_spec(table_path, table_name, key=("seq",), order_by=())
     lines = read_json_landing(spark, landing_folder, StructType([*line, *envelope]))
-    return load_batch(lines, Load(log, quarantine_path(table_path), [unwrap]))
+    return load_batch(lines, Load(log, quarantine_path(table_path), [unwrap], message_key=("seq", UNREADABLE_LINE)))
 
 
-def backfill(table: Table, changes: DataFrame, first: date, last: date) -> int:
+def backfill(table: Table, changes: DataFrame, first: date, last: date, quarantine: str | None = None) -> int:
     """Rebuild the partitions `first` to `last`, both included, from change envelopes alone.
 
     What was stored in the range goes, even if it is newer; days left without rows are dropped, and
-    other partitions are neither read nor written. The range reaches the scan of the changes.
+    other partitions are neither read nor written. The range reaches the scan of the changes. Those in it that
+    cannot be used go to the `quarantine`, by default the one beside the table.
     """
     in_range = (F.col("ts_ms") >= midnight_ms(first)) & (F.col("ts_ms") < midnight_ms(last + timedelta(days=1)))
     stored = table.read().schema
     # A table that has its time as `ts_ms` was loaded from landing files, and is rebuilt by the same rules.
     unwrap = _unwrap_landed if "ts_ms" in stored.names else unwrap_documents
-    rows = accepted(unwrap(changes.where(in_range)))
-    if isinstance(stored["values"].dataType, MapType):
-        rows = values_as_map(contenders(rows, table.spec))
-    return table.overwrite(
-        rows.select(*[name for name in rows.columns if name in stored.names]),
-        partitions=lambda partition: partition[0] is not None and str(first) <= partition[0] <= str(last),
-    )
+    with persisted(unwrap(changes.where(in_range))) as marked:
+        quarantine_once(Table(table.spark, TableSpec(quarantine or quarantine_path(table.spec.path))), rejected(marked))
+        rows = accepted(marked)
+        if isinstance(stored["values"].dataType, MapType):
+            rows = values_as_map(contenders(rows, table.spec))
+        return table.overwrite(
+            rows.select(*[name for name in rows.columns if name in stored.names]),
+            partitions=lambda partition: partition[0] is not None and str(first) <= partition[0] <= str(last),
+        )
 
 
 def purge_deleted(table: Table, changes: DataFrame) -> int:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siltline.frames import spread
-from siltline.functions.types import widen
-from siltline.operators.flatten import Extract, FlatLayout, flatten
-from siltline.operators.inference import infer_schema
+from siltline.operators.envelopes import TEXT_FIELDS, values_as_text
+from siltline.operators.flatten import Extract, FlatLayout, column_names, flatten
+from siltline.operators.inference import DocumentTypes
+from siltline.tables.manifest import partition_of
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
@@ -34,7 +35,7 @@ RELEASE_LAYOUT = FlatLayout(
     drop=(*REPLACED_FIELDS, *(extract.path for extract in PINNED_FIELDS)),
 )
 
-_DOCUMENT_SCHEMA = "document_schema"
+_DOCUMENT_TYPES = "document_types"
 _REFRESHED_TO = "refreshed_to"
 
 
@@ -43,22 +44,38 @@ def flat_spec(path: str, name: str | None = None) -> TableSpec:
     return TableSpec(path, name, key=("oid",), order_by=("ts",), partition_by=("ts_date",))
 
 
-def _flattened(documents: DataFrame, flat: Table, layout: FlatLayout) -> tuple[DataFrame, dict[str, Any]]:
-    """The documents as rows of the flat table, and the merged document schema as a property for its commit."""
-    documents = spread(documents)
-    known = StructType.fromJson(flat.properties.get(_DOCUMENT_SCHEMA, StructType().jsonValue()))
-    schema = widen(known, infer_schema(documents, layout.text))
-    return flatten(documents, schema, layout), {_DOCUMENT_SCHEMA: schema.jsonValue()}
+class _Flattened(NamedTuple):
+    """Documents as rows of a flat table, what its commit must note, and what its stored columns are now called."""
+
+    rows: DataFrame
+    properties: dict[str, Any]
+    redefined: dict[str, str]
+
+
+def _flattened(documents: DataFrame, flat: Table, layout: FlatLayout, **properties: Any) -> _Flattened:
+    if "ts" in layout.keep and "ts" not in documents.columns:
+        documents = documents.withColumnRenamed("ts_ms", "ts")
+    needed = [*layout.keep, layout.text, *({TEXT_FIELDS} & set(documents.columns))]
+    documents = values_as_text(spread(documents.select(*needed)), layout.text)
+
+    known = DocumentTypes(*map(StructType.fromJson, flat.properties.get(_DOCUMENT_TYPES, ())))
+    types = known.merge(DocumentTypes.infer(documents, layout.text))
+    names = column_names(types.schema, layout)
+    return _Flattened(
+        flatten(documents, types.lossless, layout),
+        properties | {_DOCUMENT_TYPES: [schema.jsonValue() for schema in types]},
+        {column: names[field] for field, column in column_names(known.schema, layout).items()},
+    )
 
 
 def upsert_flattened(documents: DataFrame, flat: Table, layout: FlatLayout = RELEASE_LAYOUT) -> int:
     """Infer the schema of all given documents, merge it with the table's, and upsert them as typed columns.
 
-    Columns are added but never dropped, and conflicting types widen, so loading in parts gives the
-    table that one load would.
+    The documents may be JSON text or string-to-string maps, and their time `ts` or `ts_ms`. Columns are added but
+    never dropped, and conflicting types widen without loss, so loading in parts gives the table that one load would.
     """
-    rows, properties = _flattened(documents, flat, layout)
-    return flat.upsert(rows, properties=properties, adopt_types=True)
+    rows, properties, redefined = _flattened(documents, flat, layout)
+    return flat.upsert(rows, properties=properties, redefined=redefined)
 
 
 def flatten_table(
@@ -66,30 +83,32 @@ def flatten_table(
 ) -> Table:
     """Flatten a whole catalog table of documents into a registered, date-partitioned table."""
     flat = Table(spark, flat_spec(target_path, target_name))
-    upsert_flattened(spark.table(source_table).select(*layout.keep, layout.text), flat, layout)
+    upsert_flattened(spark.table(source_table), flat, layout)
     return flat
 
 
-def refresh_flat(bronze: Table, flat: Table, layout: FlatLayout = RELEASE_LAYOUT) -> int:
+def refresh_flat(bronze_table: Table, flat: Table, layout: FlatLayout = RELEASE_LAYOUT) -> int:
     """Flatten only the bronze rows written since the last refresh, and return the flat table's version.
 
     The bronze version that was reached is part of the same commit as the rows, so a refresh that fails
     is simply repeated and one with nothing to do writes nothing. If bronze may have lost rows meanwhile,
     as through a purge or a backfill, the partitions that changed are flattened anew as a whole.
     """
-    reached, latest = flat.properties.get(_REFRESHED_TO, 0), bronze.version
-    if reached >= latest:
-        return flat.version
-    if not flat.version and bronze.spec.key and set(bronze.spec.identity) <= set(flat.spec.identity):
+    bronze, copy = bronze_table.snapshot(), flat.snapshot()
+    reached, position = copy.manifest.properties.get(_REFRESHED_TO, 0), {_REFRESHED_TO: bronze.version}
+    if reached >= bronze.version:
+        return copy.version
+    if not copy.version and bronze.spec.key and set(bronze.spec.identity) <= set(flat.spec.identity):
         # Bronze has one row per record already, so the first copy needs no shuffle.
-        rows, properties = _flattened(bronze.read(latest), flat, layout)
-        return flat.append(rows, properties=properties | {_REFRESHED_TO: latest})
-    if bronze.only_advanced(reached, latest):
-        rows, properties = _flattened(bronze.changes(reached, latest), flat, layout)
-        return flat.upsert(rows, properties=properties | {_REFRESHED_TO: latest}, adopt_types=True)
-
-    if bronze.spec.partition_by != flat.spec.partition_by:
-        raise ValueError("removals can only be followed between tables that are partitioned alike")
-    changed = bronze.changed_partitions(reached, latest).__contains__
-    rows, properties = _flattened(bronze.read(latest, partitions=changed), flat, layout)
-    return flat.overwrite(rows, partitions=changed, properties=properties | {_REFRESHED_TO: latest}, adopt_types=True)
+        rows, properties, _ = _flattened(bronze.read(), flat, layout, **position)
+        return flat.append(rows, properties=properties)
+    if bronze.only_advanced(reached):
+        rows, properties, redefined = _flattened(bronze.changes(reached), flat, layout, **position)
+        return flat.upsert(rows, properties=properties, redefined=redefined)
+
+    if bronze.spec.partition_by != flat.spec.partition_by or not flat.spec.partition_by:
+        raise ValueError("removals can only be followed between tables that have the same partition columns")
+    dropped = copy.manifest.partitions.keys() - bronze.manifest.partitions.keys()
+    changed = (dropped | set(map(partition_of, bronze.folders_since(reached)))).__contains__
+    rows, properties, redefined = _flattened(bronze.read(changed), flat, layout, **position)
+    return flat.overwrite(rows, partitions=changed, properties=properties, redefined=redefined)

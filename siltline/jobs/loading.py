@@ -7,14 +7,15 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from siltline.frames import empty_frame, persisted, spread, union_all
 from siltline.functions.types import conform
 from siltline.operators.rejects import REJECTED, accepted, reject_unaddressable, rejected
-from siltline.tables.commits import BatchId
-from siltline.tables.merging import contenders
+from siltline.tables.manifest import BatchId, Partition
+from siltline.tables.merging import contenders, match_keys
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
@@ -33,6 +34,7 @@ class Load:
         audit_log: The path of a log that takes every accepted row, not only the newest.
         finish: A costly last step, such as parsing documents, that keeps every row and its key, partition
             and ordering. It is spared for the versions that newer ones of the same batch replace.
+        message_key: The columns by which a batch job knows the messages that are in quarantine already.
     """
 
     table: TableSpec
@@ -42,6 +44,7 @@ class Load:
     required: Sequence[str] = ()
     audit_log: str | None = None
     finish: Transform | None = None
+    message_key: Sequence[str] = ("seq",)
 
     @property
     def paths(self) -> list[str]:
@@ -75,11 +78,16 @@ class Loader:
         """The messages in all batches that the table has committed."""
         return Counts(*self.table.properties.get("messages", ()))
 
-    def prepare(self, message_schema: StructType) -> None:
-        """Before any data is read, check that the table's columns survive the transforms, and create it."""
-        rows, set_aside = self.split(empty_frame(self.spark, message_schema), lambda frame: frame)
-        self.table.create(self.as_stored(rows))
-        self.quarantine.create(set_aside[0])
+    def rehearse(self, message_schema: StructType) -> tuple[DataFrame, DataFrame]:
+        """`split` no messages, which checks that the table's columns survive the transforms before any are read."""
+        return self.split(empty_frame(self.spark, message_schema), lambda frame: frame)
+
+    def create(self, message_schema: StructType) -> None:
+        """Make the table and its quarantine, empty, if no batch has made them."""
+        if not self.table.version:
+            rows, set_aside = self.rehearse(message_schema)
+            self.quarantine.create(set_aside)
+            self.table.create(self.as_stored(rows))
 
     def write(self, messages: DataFrame, batch: BatchId | None = None) -> Counts:
         """Transform messages, quarantine the rejected and upsert the rest.
@@ -89,24 +97,38 @@ class Loader:
         """
         with ExitStack() as caches:
             dealt = spread(messages) if self.load.transforms else messages
-            rows, set_aside = self.split(dealt, lambda frame: caches.enter_context(persisted(frame)))
-            # Counting the parts in turn fills each cache before the next one reads it.
-            counts = Counts(messages.count(), sum(part.count() for part in set_aside))
-            if counts.rejected or not self.quarantine.version:
-                self.quarantine.append(union_all(set_aside).hint("rebalance"), batch=batch)
+            marked = self._mark(dealt, lambda frame: caches.enter_context(persisted(frame)))
+            counts, by_partition = self._tally(messages, marked)
+            rows, set_aside = accepted(marked[-1]), _rejected_messages(marked, messages.schema)
+            if not counts.rejected:
+                self.quarantine.create(set_aside)
+            elif batch:
+                self.quarantine.append(set_aside.hint("rebalance"), batch=batch)
+            else:
+                quarantine_once(self.quarantine, set_aside, self.load.message_key)
             if self.audit_log:
                 self.audit_log.append(self.as_stored(rows), batch=batch)
-            changes = contenders(rows, self.load.table) if self.load.finish else rows
+            changes = self.as_stored(contenders(rows, self.load.table) if self.load.finish else rows)
             totals = [before + added for before, added in zip(self.totals, counts)]
-            self.table.upsert(self.as_stored(changes), batch=batch, properties={"messages": totals})
+            self.table.upsert(changes, batch=batch, properties={"messages": totals}, counts=by_partition)
         return counts
 
-    def split(self, messages: DataFrame, hold: Transform) -> tuple[DataFrame, list[DataFrame]]:
-        """The accepted rows, and the messages that each step rejected.
+    def split(self, messages: DataFrame, hold: Transform) -> tuple[DataFrame, DataFrame]:
+        """The accepted rows, and the rejected messages.
 
         Wherever the two part, the frame is given to `hold` to be cached or stored, so that each
         transform runs once.
         """
+        marked = self._mark(messages, hold)
+        return accepted(marked[-1]), _rejected_messages(marked, messages.schema)
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Accepted rows after the finishing step, in the target schema."""
+        finished = rows.transform(self.load.finish) if self.load.finish else rows
+        return conform(finished, self.load.target_schema) if self.load.target_schema else finished
+
+    def _mark(self, messages: DataFrame, hold: Transform) -> list[DataFrame]:
+        """The rows after each step that can reject some. Each next step goes on with the accepted ones."""
         spec, rows, marked = self.load.table, messages, []
         for transform in self.load.transforms:
             if REJECTED in rows.columns:
@@ -115,19 +137,44 @@ class Loader:
             rows = rows.transform(transform)
         self.table.check(rows)
         checked = reject_unaddressable(rows, spec.key, spec.partition_by, self.load.required)
-        marked.append(hold(checked.drop("msg_value")))
+        return [*marked, hold(checked.drop("msg_value"))]
 
-        quarantine_schema = StructType([*messages.schema, StructField("rejected_for", StringType())])
-        return accepted(marked[-1]), [conform(rejected(frame), quarantine_schema) for frame in marked]
+    def _tally(self, messages: DataFrame, marked: list[DataFrame]) -> tuple[Counts, dict[Partition, int]]:
+        """From one aggregate: the messages read and rejected, and the accepted rows of each partition."""
+        *earlier, last = marked
+        if self.load.target_schema:
+            addressing = [f for f in self.load.target_schema if f.name in self.load.table.addressing_columns]
+            last = conform(last, StructType([*addressing, last.schema[REJECTED]]))
+        is_accepted = F.col(REJECTED).isNull()
 
-    def as_stored(self, rows: DataFrame) -> DataFrame:
-        """Accepted rows after the finishing step, in the target schema."""
-        finished = rows.transform(self.load.finish) if self.load.finish else rows
-        return conform(finished, self.load.target_schema) if self.load.target_schema else finished
+        def tagged(rows: DataFrame, outcome: Column, partition: Column = F.lit(None)) -> DataFrame:
+            return rows.select(outcome.alias("outcome"), partition.cast("array<string>").alias("partition"))
+
+        outcome = F.when(is_accepted, "accepted").otherwise("rejected")
+        parts = [
+            tagged(messages, F.lit("read")),
+            *(tagged(rows.where(~is_accepted), outcome) for rows in earlier),
+            tagged(last, outcome, F.when(is_accepted, self.table.snapshot().partition_for(last))),
+        ]
+        tally = union_all(parts).groupBy("outcome", "partition").count().collect()
+        totals = {outcome: count for outcome, partition, count in tally if partition is None}
+        return Counts(**totals), {tuple(partition): count for _, partition, count in tally if partition is not None}
+
+
+def _rejected_messages(marked: list[DataFrame], message_schema: StructType) -> DataFrame:
+    columns = StructType([*message_schema, StructField("rejected_for", StringType())])
+    return union_all(conform(rejected(rows), columns) for rows in marked)
+
+
+def quarantine_once(quarantine: Table, messages: DataFrame, message_key: Sequence[str] = ("seq",)) -> None:
+    """Add those of the rejected messages that a quarantine does not hold yet."""
+    held = quarantine.snapshot()
+    unseen = match_keys(messages, held.read(), message_key, "left_anti") if held.manifest.folders else messages
+    quarantine.append(unseen.hint("rebalance"))
 
 
 def load_batch(messages: DataFrame, load: Load) -> Table:
-    """Carry out a load once, on a batch frame. Loading the same messages again leaves the table as it is."""
+    """Carry out a load on a batch frame. Loading the same messages again changes neither table nor quarantine."""
     loader = Loader(messages.sparkSession, load)
     loader.write(messages)
     return loader.table

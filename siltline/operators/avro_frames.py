@@ -2,91 +2,125 @@
 
 from __future__ import annotations
 
-import json
+import sys
 from collections.abc import Sequence
-from typing import Any
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from siltline.functions.avro import MICROS_PER_UNIT, read_avro
-from siltline.functions.types import convert
+from siltline.functions.avro import decode_records
+from siltline.functions.types import plain
 from siltline.operators.rejects import reject
 from siltline.sources.avro_schemas import AvroType, spark_type
 from siltline.sources.registry import SchemaVersion
 
-_HEADER_BYTES = 5
+# Ship this module with the function, so that executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_HEADER_BYTES = 5
+# The other types that Avro lets each type be read as.
+_PROMOTIONS = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "enum": ("string",),
+}
+
+
+def schema_id(frame: str = "msg_value") -> Column:
+    """The id in a frame's header; null if there is no header."""
+    is_framed = (F.length(frame) >= _HEADER_BYTES) & (F.substring(frame, 1, 1) == F.lit(b"\x00"))
+    return F.when(is_framed, F.conv(F.hex(F.substring(frame, 2, _HEADER_BYTES - 1)), 16, 10).cast("bigint"))
 
-def decode_frames(messages: DataFrame, versions: Sequence[SchemaVersion]) -> DataFrame:
-    """Add the fields of the record in the bytes `msg_value`, as the last of `versions` declares them.
 
-    Each record is decoded with the schema that its frame names, whose version is added as
-    `writer_version`. Tombstones are skipped. Messages that cannot be read are marked as rejected,
-    with their bytes.
-    """
-    reader = versions[-1].schema
-    frame = F.col("msg_value")
-    is_framed = (F.length(frame) >= _HEADER_BYTES) & (F.substring(frame, 1, 1) == F.lit(b"\x00"))
-    schema_id = F.when(is_framed, F.conv(F.hex(F.substring(frame, 2, _HEADER_BYTES - 1)), 16, 10).cast("bigint"))
+def writer_version(versions: Sequence[SchemaVersion], frame: str = "msg_value") -> Column:
+    """The one of the versions that a frame's header names, else null."""
     version_by_id = F.create_map(*[F.lit(n).cast("bigint") for v in versions for n in (v.schema_id, v.version)])
+    return F.try_element_at(version_by_id, schema_id(frame)).cast("int")
 
-    def record(writer: SchemaVersion) -> Column:
-        body = F.when(F.col("_schema_id") == writer.schema_id, F.substr(frame, F.lit(_HEADER_BYTES + 1)))
-        return read_avro(body, writer.schema, spark_type(writer.schema))
 
-    records = {f"_written_{writer.version}": record(writer) for writer in versions}
+def decode_frames(messages: DataFrame, versions: Sequence[SchemaVersion], reader: AvroType | None = None) -> DataFrame:
+    """Add the fields of the record in the bytes `msg_value`, as `reader` or else the last version declares them.
+
+    Each record is decoded with the schema that its frame names, whose version is added as `writer_version`. One
+    function sees each record once, and spends nothing on versions that a batch lacks. Tombstones are skipped.
+    Messages that cannot be read, or not as the reader's types, are marked as rejected, with their bytes.
+    """
+    reader = reader or versions[-1].schema
+    record_type = spark_type(reader)
+    arrow_type = to_arrow_type(record_type)
+    writers = {each.version: each.schema for each in versions if _can_read(each.schema, reader)}
+
+    @F.arrow_udf(plain(record_type))
+    def decode(written_with: pa.Array, bodies: pa.Array) -> pa.Array:
+        numbers = written_with.fill_null(-1).to_numpy()
+        groups = []
+        for number in np.unique(numbers):
+            own, writer = bodies.filter(numbers == number), writers.get(number)
+            read = _resolve(decode_records(own, writer), writer, reader, arrow_type) if writer else None
+            groups.append(pa.nulls(len(own), arrow_type) if read is None else read)
+        return pa.concat_arrays(groups).take(np.argsort(np.argsort(numbers, kind="stable")))
+
     decoded = (
-        messages.where(frame.isNotNull())
-        .withColumn("_schema_id", schema_id)
-        .withColumns({"writer_version": F.try_element_at(version_by_id, "_schema_id").cast("int"), **records})
-        .withColumn("_record", F.coalesce(*[_resolve(F.col(c), v.schema, reader) for c, v in zip(records, versions)]))
+        messages.where(F.col("msg_value").isNotNull())
+        .withColumn("writer_version", writer_version(versions))
+        .withColumn("_record", decode("writer_version", F.substr("msg_value", F.lit(_HEADER_BYTES + 1))))
     )
     reason = (
-        F.when(F.col("_schema_id").isNull(), "bad_frame")
+        F.when(schema_id().isNull(), "bad_header")
         .when(F.col("writer_version").isNull(), "unknown_schema")
         .when(F.col("_record").isNull(), "bad_record")
     )
-    fields = {f["name"]: F.col("_record")[f["name"]] for f in reader["fields"]}
-    marked = reject(decoded, reason, messages.columns)
-    return marked.withColumns(fields).drop("_schema_id", "_record", *records)
+    # The cast only adds the fields' defaults, which a table needs for the rows that it has already.
+    marked = reject(decoded, reason, messages.columns).withColumn("_record", F.col("_record").cast(record_type))
+    return marked.drop(*record_type.names).select("*", "_record.*").drop("_record")
+
+
+def _written_as(declared: AvroType, writer: AvroType) -> AvroType | None:
+    """The writer's field that has the name, or else an alias, of a reader's field."""
+    written = {f["name"]: f for f in writer["fields"]}
+    return next((written[name] for name in (declared["name"], *declared.get("aliases", ())) if name in written), None)
 
 
-def _resolve(value: Column, writer: AvroType, reader: AvroType) -> Column:
-    """A value as the reader's schema has it: fields match by name, and missing ones take their default."""
+def _can_read(writer: AvroType, reader: AvroType) -> bool:
     writer, reader = writer.get("of", writer), reader.get("of", reader)
     match writer["type"], reader["type"]:
         case "record", "record":
-            fields = [_resolve_field(value, writer, f).alias(f["name"]) for f in reader["fields"]]
-            return F.when(value.isNotNull(), F.struct(*fields))
+            pairs = ((_written_as(declared, writer), declared) for declared in reader["fields"])
+            return all(_can_read(written["type"], declared["type"]) for written, declared in pairs if written)
         case "array", "array":
-            return F.transform(value, lambda item: _resolve(item, writer["items"], reader["items"]))
+            return _can_read(writer["items"], reader["items"])
         case "map", "map":
-            return F.transform_values(value, lambda _, entry: _resolve(entry, writer["values"], reader["values"]))
-    return convert(value, spark_type(writer), spark_type(reader))
-
-
-def _resolve_field(record: Column, writer: AvroType, declared: AvroType) -> Column:
-    written = {f["name"]: f["type"] for f in writer["fields"]}
-    for name in (declared["name"], *declared.get("aliases", ())):
-        if name in written:
-            return _resolve(record[name], written[name], declared["type"])
-    return _default(declared.get("default"), declared["type"].get("of", declared["type"]))
-
-
-def _default(value: Any, declared: AvroType) -> Column:
-    """A field's default. Schemas spell dates and times as numbers, and bytes and decimals as Latin-1 text."""
-    target = spark_type(declared)
-    if value is None:
-        return F.lit(None).cast(target)
-    match target:
-        case T.DateType():
-            return F.date_from_unix_date(F.lit(value))
-        case T.TimestampType():
-            return F.timestamp_micros(F.lit(value * MICROS_PER_UNIT[declared["logicalType"]]))
-        case T.DecimalType():
-            return F.lit(f"{int.from_bytes(value.encode('latin-1'), signed=True)}e-{target.scale}").cast(target)
-        case T.BinaryType():
-            return F.lit(value.encode("latin-1"))
-    return F.parse_json(F.lit(json.dumps(value))).cast(target)
+            return _can_read(writer["values"], reader["values"])
+    written, declared = spark_type(writer), spark_type(reader)
+    if writer.get("logicalType") == reader.get("logicalType") == "decimal":
+        return 0 <= declared.scale - written.scale <= declared.precision - written.precision
+    is_plain = not (writer.get("logicalType") or reader.get("logicalType"))
+    return written == declared or (is_plain and reader["type"] in _PROMOTIONS.get(writer["type"], ()))
+
+
+def _resolve(values: pa.Array, writer: AvroType, reader: AvroType, target: pa.DataType) -> pa.Array:
+    """Values as the reader's schema has them: fields match by name, and missing ones take their default."""
+    writer, reader, nulls = writer.get("of", writer), reader.get("of", reader), values.is_null()
+
+    def field(declared: AvroType, field_type: pa.DataType) -> pa.Array:
+        if written := _written_as(declared, writer):
+            return _resolve(values.field(written["name"]), written["type"], declared["type"], field_type)
+        return pa.array([declared["default"]], field_type).take(np.zeros(len(values), np.int32))
+
+    match reader["type"]:
+        case "record":
+            fields = [field(declared, f.type) for declared, f in zip(reader["fields"], target, strict=True)]
+            return pa.StructArray.from_arrays(fields, fields=list(target), mask=nulls)
+        case "array":
+            items = _resolve(values.values, writer["items"], reader["items"], target.value_type)
+            return pa.ListArray.from_arrays(values.offsets, items, target, mask=nulls)
+        case "map":
+            items = _resolve(values.items, writer["values"], reader["values"], target.item_type)
+            return pa.MapArray.from_arrays(values.offsets, values.keys, items, target, mask=nulls)
+    return values.cast(target, safe=False)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from siltline.functions import json_values as js
 from siltline.functions.times import format_millis, utc_day
@@ -20,6 +20,7 @@ from siltline.operators.rejects import REJECTED, reject
 OBJECT_ID_PATH = "_id.$oid"
 ORIGIN_TIME = "_event_origin_ts_ms"
 ORIGIN = "_event_origin"
+TEXT_FIELDS = "text_fields"
 
 
 def is_delete(op: Column | str = "op") -> Column:
@@ -78,9 +79,21 @@ def unwrap_documents(changes: DataFrame, *, before_on_delete: bool = True, plain
 
 
 def values_as_map(rows: DataFrame) -> DataFrame:
-    """Turn the JSON text `values` into a string-to-string map, with nested values as JSON text."""
-    is_text = isinstance(rows.schema["values"].dataType, StringType)
-    return js.with_string_map(rows, "values", "values") if is_text else rows
+    """Turn the JSON text `values` into a string-to-string map, with nested values as JSON text.
+
+    The map spells `"7"` and `7` alike, so `text_fields` lists the strings that could be mistaken.
+    """
+    if not isinstance(rows.schema["values"].dataType, StringType):
+        return rows
+    return js.with_string_map(rows.withColumn(TEXT_FIELDS, js.lookalike_fields("values")), "values", "values")
+
+
+def values_as_text(rows: DataFrame, column: str = "values") -> DataFrame:
+    """Undo `values_as_map`. In a map that came without `text_fields`, whatever looks like JSON is taken as such."""
+    if not isinstance(rows.schema[column].dataType, MapType):
+        return rows
+    text_fields = F.coalesce(*([TEXT_FIELDS] if TEXT_FIELDS in rows.columns else []), F.array().cast("array<string>"))
+    return rows.withColumn(column, js.string_map_as_json(F.col(column), text_fields))
 
 
 def unwrap_json_messages(messages: DataFrame, schema: StructType, *, lenient: bool = False) -> DataFrame:
@@ -103,7 +116,7 @@ def unwrap_json_messages(messages: DataFrame, schema: StructType, *, lenient: bo
 
 
 def unwrap_rows(changes: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """Reduce relational envelopes to the image's columns, `op`, `seq` and the database's time.
+    """Reduce relational envelopes to the image's columns, `op`, `seq`, any `writer_version` and the database's time.
 
     The source metadata is kept as `_event_origin`, so that a table can be ordered by the place in the log.
     Changes without an image, or with a null in one of its `required` columns, are marked as rejected.
@@ -113,7 +126,8 @@ def unwrap_rows(changes: DataFrame, required: Sequence[str] = ()) -> DataFrame:
         reason = reason.when(image()[name].isNull(), f"no_{name}")
     marked = reject(changes, reason).withColumn("_image", image())
     origin = [F.col("source.ts_ms").alias(ORIGIN_TIME), F.col("source").alias(ORIGIN)]
-    return marked.select("_image.*", "op", *origin, "seq", REJECTED)
+    carried = [name for name in ("seq", "writer_version") if name in changes.columns]
+    return marked.select("_image.*", "op", *origin, *carried, REJECTED)
 
 
 def with_time_partition(

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from siltline.frames import materialize
 from siltline.functions import json_values as js
 from siltline.functions.times import instant, iso_instant
-from siltline.operators.inference import infer_nested_fields
+from siltline.operators.inference import infer_nested_fields, name_order
 
 CONVERSIONS: Mapping[str, Callable[[Column], Column]] = {
     "string": js.as_string,
@@ -27,7 +27,7 @@ CONVERSIONS: Mapping[str, Callable[[Column], Column]] = {
     "iso_instant": js.as_iso_instant,
 }
 
-_RESERVED_COLUMNS = ("_version", "_deleted", "_content_order", "_commit", "_rank", "_key", "_key_hash")
+_RESERVED_COLUMNS = ("_version", "_deleted", "_content_order", "_write", "_range", "_rank", "_key", "_key_hash")
 _CLASH_PREFIX = "doc_"
 
 # Extended JSON wraps ids and exact numbers in objects of one field, as in {"$oid": "67b7..."}.
@@ -94,7 +94,7 @@ def storable(data_type: T.DataType) -> T.DataType:
 
 
 def _free_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
-    """Column names for fields, prefixed where they clash. Earlier ones never change when more are added."""
+    """Column names for fields, prefixed where they clash with earlier ones."""
     used = {name.lower() for name in (*taken, *_RESERVED_COLUMNS, "")}
     for name in wanted:
         while name.lower() in used:
@@ -103,6 +103,12 @@ def _free_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
         yield name
 
 
+def column_names(schema: T.StructType, layout: FlatLayout) -> dict[str, str]:
+    """The column of each top-level field. It depends on which fields there are, not on the order in which they came."""
+    fields = sorted((name for name in schema.names if name not in layout.drop), key=name_order)
+    return dict(zip(fields, _free_names(fields, [*layout.keep, *(extract.name for extract in layout.extracts)])))
+
+
 def flatten(rows: DataFrame, schema: T.StructType, layout: FlatLayout) -> DataFrame:
     """One row per input row, with a typed column for each top-level field of the document `schema`.
 
@@ -110,10 +116,10 @@ def flatten(rows: DataFrame, schema: T.StructType, layout: FlatLayout) -> DataFr
     another column gets the prefix `doc_` instead of replacing it.
     """
     fields = T.StructType([T.StructField(f.name, storable(f.dataType)) for f in schema if f.name not in layout.drop])
-    names = list(_free_names(fields.names, [*layout.keep, *(extract.name for extract in layout.extracts)]))
+    names = column_names(schema, layout)
     parsed = js.with_object(rows.select(*layout.keep, layout.text), "_document", layout.text, on_demand=True)
     # The first cast finds fields by their exact names; the second renames them by position.
-    renamed = T.StructType([T.StructField(name, f.dataType) for name, f in zip(names, fields)])
+    renamed = T.StructType([T.StructField(names[f.name], f.dataType) for f in fields])
     typed = parsed.select(
         *layout.keep,
         F.col("_document").try_cast(fields).cast(renamed).alias("_fields"),

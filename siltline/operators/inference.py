@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from pyspark.sql import types as T
 
 from siltline.frames import materialize
 from siltline.functions import json_values as js
-from siltline.session import temporary_setting
+from siltline.functions.types import widen
+from siltline.session import in_own_session
 
 FieldPath = tuple[str, ...]
 
 _QUOTED_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|OBJECT<")
+# An integer in JSON text that is so long that a double may not hold it exactly.
+_LONG_INTEGER = r"(?<=[:\[,\s])-?\d{16,}(?=\s*[,\]}])"
 _HASH_RANGE = 1 << 53
 # Up to this many drawn ids are broadcast, so that only their documents are shuffled.
 MAX_BROADCAST_IDS = 1_000_000
@@ -27,10 +31,52 @@ def infer_schema(rows: DataFrame, text: str) -> T.StructType:
     Integers are bigint, other numbers double, and places with mixed kinds string. A place that has
     only ever been null keeps the null type, so that it can still take any type in a later merge.
     """
+    return _document_schemas(rows, text, [F.col("_document")])[0]
+
+
+class DocumentTypes(NamedTuple):
+    """What a table has to remember of its documents' types, so that the order of its loads does not matter.
+
+    Attributes:
+        schema: As from `infer_schema`.
+        long_integers: A schema in which the places that have held a very long integer are not numeric.
+    """
+
+    schema: T.StructType = T.StructType()
+    long_integers: T.StructType = T.StructType()
+
+    @classmethod
+    def infer(cls, rows: DataFrame, text: str) -> DocumentTypes:
+        """The types of all JSON objects in a column, from one partially aggregated pass."""
+        has_long_number = F.col("_document").isNotNull() & F.col(text).rlike(r"\d{16}")
+        masked = F.when(has_long_number, F.try_parse_json(F.regexp_replace(text, _LONG_INTEGER, "true")))
+        return cls(*_document_schemas(rows, text, [F.col("_document"), masked]))
+
+    def merge(self, other: DocumentTypes) -> DocumentTypes:
+        """The types of both sets of documents."""
+        return DocumentTypes(*map(widen, self, other))
+
+    @property
+    def lossless(self) -> T.StructType:
+        """The schema, with strings where doubles would round long integers."""
+        return _without_rounding(self.schema, self.long_integers)
+
+
+def _without_rounding(inferred: T.DataType, masked: T.DataType | None) -> T.DataType:
+    if isinstance(inferred, T.StructType) and isinstance(masked, T.StructType):
+        below = {f.name: f.dataType for f in masked}
+        return T.StructType([T.StructField(f.name, _without_rounding(f.dataType, below.get(f.name))) for f in inferred])
+    if isinstance(inferred, T.ArrayType) and isinstance(masked, T.ArrayType):
+        return T.ArrayType(_without_rounding(inferred.elementType, masked.elementType))
+    rounds = isinstance(inferred, T.DoubleType) and isinstance(masked, T.BooleanType | T.StringType)
+    return T.StringType() if rounds else inferred
+
+
+def _document_schemas(rows: DataFrame, text: str, documents: Sequence[Column]) -> list[T.StructType]:
     if not isinstance(rows.schema[text].dataType, T.StringType):
         raise ValueError(f"{text!r} must hold JSON text, not {rows.schema[text].dataType.simpleString()}")
-    (schema,) = _merged_types(js.with_object(rows.select(text), "_document", text), [F.col("_document")])
-    return _json_type(schema) if isinstance(schema, T.StructType) else T.StructType()
+    merged = _merged_types(js.with_object(rows.select(text), "_document", text), documents)
+    return [_json_type(schema) if isinstance(schema, T.StructType) else T.StructType() for schema in merged]
 
 
 def infer_nested_fields(documents: DataFrame, document: str) -> dict[FieldPath, T.DataType]:
@@ -65,14 +111,18 @@ def _merged_types(rows: DataFrame, values: Sequence[Column]) -> list[T.DataType]
         return "STRUCT<" if found[0] == "OBJECT<" else found[0]
 
     # Names that differ only in case are different fields, which Spark's type merging must be told.
-    with temporary_setting(rows.sparkSession, "spark.sql.caseSensitive", "true"):
-        merged = rows.agg(*map(F.schema_of_variant_agg, values)).first()
+    with in_own_session(rows, {"spark.sql.caseSensitive": "true"}) as exact:
+        merged = exact.agg(*map(F.schema_of_variant_agg, values)).first()
     return [T.DataType.fromDDL(_QUOTED_NAME_OR_OBJECT.sub(as_ddl, described)) for described in merged]
 
 
+def name_order(name: str) -> tuple[str, str]:
+    """A sort key. Lower case comes first, so that a stray `Status` does not take the column name from `status`."""
+    return name.lower(), name.swapcase()
+
+
 def _by_name(schema: T.StructType) -> list[T.StructField]:
-    """Lower case comes first, so that a stray `Status` does not take the column name from `status`."""
-    return sorted(schema, key=lambda f: (f.name.lower(), f.name.swapcase()))
+    return sorted(schema, key=lambda f: name_order(f.name))
 
 
 def _json_type(data_type: T.DataType) -> T.DataType:

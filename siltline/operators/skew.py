@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_PROBES = 65_536
@@ -37,27 +37,35 @@ def probe(rows: DataFrame, columns: Sequence[str], row_count: int | None = None)
     return candidates.orderBy(fingerprint, *columns).limit(probes)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, *, row_id: Sequence[str], row_count: int | None = None
-) -> DataFrame:
-    """Left-join `rows` to a `table` that has one row per key, however uneven the keys of `rows` are.
+def salt_hot_keys(
+    rows: DataFrame, partners: DataFrame, key: str, row_id: Sequence[str], probes: DataFrame, salt: str = "_salt"
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a `salt` column that spreads the hot keys of `rows` over several tasks.
 
-    The rows of a hot key, null included, are salted over as many tasks as it has probes, by the
-    columns `row_id` that tell them apart; only the table's rows for those keys are copied. The list
-    of hot keys is broadcast, and has at most `MAX_PROBES` rows of two numbers.
+    The rows of a hot key, null included, get as many salts as it has `probes`, by the columns `row_id` that tell
+    them apart; only the partners with those keys are copied. The list of hot keys is broadcast, and has at most
+    `MAX_PROBES` rows of two numbers.
     """
-    probes = probe(rows, [key, *row_id], row_count)
-    if probes is None:
-        return rows.join(table, key, "left")
     key_hash = F.xxhash64(key)
     hits = probes.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias("_salts"))
     hot_keys = F.broadcast(hits.where(F.col("_salts") >= HOT_KEY_PROBES))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        counted = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return counted.select(*side.columns, value.alias(salt))
+
+    partners = partners.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(rows, F.pmod(F.xxhash64(*row_id), salts)), with_salt(partners, every_salt)
 
-    spread = with_salt_count(rows).select(*rows.columns, F.pmod(F.xxhash64(*row_id), salts).alias("_salt"))
-    table = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
-    copied = with_salt_count(table).select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, *, row_id: Sequence[str], row_count: int | None = None
+) -> DataFrame:
+    """Left-join `rows` to a `table` that has one row per key, however uneven the keys of `rows` are."""
+    probes = probe(rows, [key, *row_id], row_count)
+    if probes is None:
+        return rows.join(table, key, "left")
+    spread, copied = salt_hot_keys(rows, table, key, row_id, probes)
     return spread.join(copied, [key, "_salt"], "left").drop("_salt")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltline.functions.times import period_number
+from siltline.operators.skew import probe, salt_hot_keys
 
 
 def merge_spans(spans: DataFrame, key: str, gap_ms: int, counts: Sequence[str]) -> DataFrame:
@@ -38,13 +39,26 @@ def join_followers(
     """Left-join to each leader the followers with its key that come 0 to `within_ms` later, ends included.
 
     The join is on key and time period, so a busy key is spread over its periods and a leader only meets
-    followers from its own period and the next.
+    followers from its own period and the next. Where either side is still crowded in one period, it is salted.
+    Both are read more than once, so they should be stored or cached.
     """
-    period = period_number(follower_ms, within_ms)
-    candidates = followers.withColumn("_period", F.explode(F.array(period, period - 1))).withColumnRenamed(key, "_key")
-    matches = (
-        (F.col(key) == F.col("_key"))
-        & (period_number(leader_ms, within_ms) == F.col("_period"))
-        & (F.col(follower_ms) - F.col(leader_ms)).between(0, within_ms)
-    )
-    return leaders.join(candidates, matches, "left").drop("_key", "_period")
+
+    def cell(period: Column) -> Column:
+        return F.when(F.col(key).isNotNull(), F.struct(key, period.alias("period")))
+
+    own_period = period_number(follower_ms, within_ms)
+    asking = leaders.withColumn("_cell", cell(period_number(leader_ms, within_ms)))
+    offered = followers.withColumn("_cell", F.explode(F.array(cell(own_period), cell(own_period - 1)))).drop(key)
+    details, on = followers.drop(key).columns, ["_cell"]
+    leader_probes, follower_probes = probe(asking, ["_cell", *leaders.columns]), probe(offered, ["_cell", *details])
+    if leader_probes:
+        asking, offered = salt_hot_keys(asking, offered, "_cell", leaders.columns, leader_probes, "_leader_salt")
+        on.append("_leader_salt")
+    if follower_probes:
+        offered, asking = salt_hot_keys(offered, asking, "_cell", details, follower_probes, "_follower_salt")
+        on.append("_follower_salt")
+
+    in_time = (F.col(follower_ms) - F.col(leader_ms)).between(0, within_ms)
+    pairs = asking.join(offered, on).where(in_time).select(*leaders.columns, *details)
+    alone = leaders.join(pairs.select(key, leader_ms).distinct(), [key, leader_ms], "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)

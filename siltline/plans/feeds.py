@@ -9,6 +9,7 @@ its topic; rows with equal `seq` are copies) and `arrived_at`.
     redeem_messages                    redemption envelopes as raw JSON
     redeem_rows                        the same redemptions through a connector that sends flat rows
     redeem_frames, schema_versions     redemptions as framed Avro, and the registry of their schemas
+    campaign_frames, envelope_schemas  the campaigns of partners as framed Avro envelopes, and their registry
     release_stored                     no feed, but the bronze release table as an earlier loader left it
 """
 
@@ -23,14 +24,18 @@ from pyspark.sql import functions as F
 
 from siltline.frames import spread, union_all
 from siltline.functions.times import midnight
-from siltline.operators.envelopes import is_delete, unwrap_documents
+from siltline.operators.envelopes import is_delete
 from siltline.operators.flatten import Extract, extract_columns
 from siltline.operators.latest import newest
-from siltline.operators.rejects import accepted, is_blank
+from siltline.operators.rejects import is_blank
 from siltline.sources.topics import FileTopic
 
 DOCUMENT_FEEDS = ("release", "request")
 ENVELOPE_FEEDS = (*DOCUMENT_FEEDS, "campaign")
+OTHER_FEEDS = ("redeem_messages", "redeem_rows", "redeem_frames", "campaign_frames")
+
+# The days on which a feed that is replayed in parts gets its second and third delivery.
+DELIVERY_CUTS = (date(2025, 3, 6), date(2025, 3, 11))
 
 # What makes one version of a record newer than another.
 DOCUMENT_ORDER = ("ts_ms", "seq")
@@ -79,11 +84,6 @@ def split_by_arrival(messages: DataFrame, *cuts: date) -> list[DataFrame]:
     return [messages.where(~before_start & before_end) for before_start, before_end in pairwise(earlier)]
 
 
-def bronze_rows(changes: DataFrame) -> DataFrame:
-    """The usable changes of a document feed, with the columns of `release_stored` and `seq`."""
-    return accepted(unwrap_documents(spread(changes))).select("oid", "ts_date", "ts", "op", "values", "seq")
-
-
 def current_changes(changes: DataFrame) -> DataFrame:
     """The newest change of each document, unless that is a delete."""
     return newest(changes, ["msg_key"], DOCUMENT_ORDER).where(~is_delete())

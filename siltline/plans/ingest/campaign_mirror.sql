@@ -1,15 +1,12 @@
--- Each campaign's last image in the database's log, unless that is a delete.
-WITH changes AS (
-    SELECT unnest(CASE WHEN op = 'd' THEN before ELSE after END), op, source, seq FROM campaign_changes
-), newest AS (
-    SELECT * FROM changes
-    WHERE campaign_id IS NOT NULL AND created_on IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY campaign_id
-        ORDER BY source.file DESC NULLS LAST, source.pos DESC NULLS LAST, source.row DESC NULLS LAST, seq DESC
-    ) = 1
+-- The campaigns whose last image in the database's log has no delete after it.
+WITH placed AS (
+    SELECT *, (coalesce(source.file, ''), coalesce(source.pos, -1), coalesce(source.row, -1), seq) AS place
+    FROM campaign_changes
+), images AS (
+    SELECT campaign_key, arg_max(after, place) AS image, max(place) AS place
+    FROM placed WHERE op IS DISTINCT FROM 'd' AND after IS NOT NULL GROUP BY campaign_key
 )
-SELECT campaign_id, strftime(epoch_ms(created_on), '%Y-%m-%d') AS created_date,
-       name, merchant, status, discount_pct, quota, budget
-FROM newest
-WHERE op IS DISTINCT FROM 'd'
+SELECT campaign_key AS campaign_id, strftime(epoch_ms(image.created_on), '%Y-%m-%d') AS created_date,
+       image.name, image.merchant, image.status, image.discount_pct, image.quota, image.budget
+FROM images
+WHERE NOT EXISTS (FROM placed d WHERE d.op = 'd' AND d.campaign_key = images.campaign_key AND d.place > images.place)

@@ -17,11 +17,9 @@ from siltline.plans.ingest.streams import DOCUMENT_INGEST, REDEMPTION_INGEST, do
 from siltline.plans.workspace import Workspace
 from siltline.sources.topics import FileTopic, deliver
 from siltline.streaming.ingest import drain, drain_all
-from siltline.tables.commits import BatchId
+from siltline.tables.manifest import BatchId
 from siltline.tables.table import Table
 
-# The days on which a drill's topic gets its second and third delivery.
-DELIVERY_CUTS = (date(2025, 3, 6), date(2025, 3, 11))
 FAILURE_DAY = date(2025, 3, 8)
 
 
@@ -29,10 +27,6 @@ class DrillFailure(RuntimeError):
     """The failure that a drill causes on purpose."""
 
 
-def _file_count(spark: SparkSession, topic: str) -> int:
-    return len(FileTopic(topic).snapshot(spark).inputFiles())
-
-
 def _raise_unless_planned(error: Exception | None) -> None:
     """A stream reports the error of a batch as text within its own."""
     if error and DrillFailure.__name__ not in str(error):
@@ -48,7 +42,7 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = feeds.read(spark, data_dir, "request_changes")
     ingest = work.ingest("requested", files=work.path("topic"), **DOCUMENT_INGEST)
     lines = []
-    for run, arrivals in enumerate([*feeds.split_by_arrival(requests, *DELIVERY_CUTS), None], 1):
+    for run, arrivals in enumerate([*feeds.split_by_arrival(requests, *feeds.DELIVERY_CUTS), None], 1):
         if arrivals is not None:
             deliver(arrivals, work.path("topic"))
         outcome = drain(spark, ingest)
@@ -66,9 +60,9 @@ def stream_crash_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "stream_crash_replay")
     topic = work.path("topic")
-    for arrivals in feeds.split_by_arrival(feeds.read(spark, data_dir, "redeem_rows"), *DELIVERY_CUTS):
+    for arrivals in feeds.split_by_arrival(feeds.read(spark, data_dir, "redeem_rows"), *feeds.DELIVERY_CUTS):
         deliver(arrivals, topic)
-    a_third = _file_count(spark, topic) // 3
+    a_third = FileTopic(topic).file_count(spark) // 3
     ingest = work.ingest("redemption", files=topic, max_files_per_batch=a_third, audit_log=True, **REDEMPTION_INGEST)
 
     def crash(batch: BatchId, _: Counts) -> None:
@@ -103,7 +97,7 @@ def multi_table_failure_restart(spark: SparkSession, data_dir: str) -> DataFrame
 
     faulty = replace(
         requested,
-        topic=FileTopic(topic, max_files_per_batch=_file_count(spark, topic)),
+        topic=FileTopic(topic, max_files_per_batch=FileTopic(topic).file_count(spark)),
         load=replace(requested.load, transforms=[fail_after_first_batch, *requested.load.transforms]),
         after_batch=lambda *_: first_batch_written.set(),
     )
@@ -112,7 +106,7 @@ def multi_table_failure_restart(spark: SparkSession, data_dir: str) -> DataFrame
     for run, ingests in enumerate([[release, faulty], [release, requested]], 1):
         for name, table, counts, error in drain_all(spark, ingests):
             _raise_unless_planned(error)
-            size = (table.read().count(), len(table.commit().partitions))
+            size = (table.read().count(), len(table.snapshot().manifest.partitions))
             lines.append((run, name, "failed" if error else "ok", counts.read, *size))
     columns = (
         "run int, table_name string, outcome string, rows_committed bigint, table_rows bigint, partition_count bigint"

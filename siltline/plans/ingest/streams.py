@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from siltline.frames import report_frame, union_all
 from siltline.functions import json_values as js
 from siltline.jobs.flat import flatten_table
-from siltline.operators.envelopes import ORIGIN, ORIGIN_TIME, unwrap_documents
+from siltline.operators.envelopes import ORIGIN, ORIGIN_TIME, is_delete, unwrap_documents, with_time_partition
+from siltline.operators.rejects import REJECTED, reject
 from siltline.plans import feeds
 from siltline.plans.workspace import Workspace
+from siltline.sources.topics import FileTopic, deliver
 from siltline.streaming.ingest import Ingest, drain, drain_all, follow
 from siltline.streaming.settings import ingests_from_settings
-from siltline.tables.spec import DeletePolicy, KeyScope
+from siltline.tables.spec import DeletePolicy
 
 BRONZE_TABLE = {"key": "oid", "order_by": ("ts", "seq"), "partition_by": "ts_date"}
 DOCUMENT_INGEST = {**BRONZE_TABLE, "shape": "document", "target_schema": "bronze_text"}
@@ -37,6 +40,10 @@ REQUEST_LAYOUT = {
         "updated_at_ts": {"path": "updatedAt.$date", "conversion": "epoch_instant"},
     },
 }
+FLAT_SUMMARY = (
+    *("ts_date", "oid", "ts", "status", "user_phone_number", "created_at_ts", "updated_at_ts", "release_date"),
+    *("message_body", "meta_ads_id"),
+)
 
 _DECISION_TEXTS = ("request_ref", "status", "reason")
 _DECISION_TIMES = ("createdAt.$date", "updatedAt.$date")
@@ -48,6 +55,13 @@ def ingested(work: Workspace, table: str, **settings: Any) -> DataFrame:
     return work.spark.table(work.name(table))
 
 
+def all_ingested(work: Workspace, ingests: list[Ingest]) -> DataFrame:
+    """Drain several topics side by side and read their tables by name, as one frame with each row's `table_name`."""
+    if errors := [outcome.error for outcome in drain_all(work.spark, ingests) if outcome.error]:
+        raise ExceptionGroup("ingests failed", errors)
+    return union_all(work.spark.table(work.name(i.name)).withColumn("table_name", F.lit(i.name)) for i in ingests)
+
+
 def document_ingests(work: Workspace, data_dir: str, **requested: Any) -> list[Ingest]:
     """The ingests of the tables `release` and `requested`; the latter may have further settings."""
     tables = {
@@ -114,20 +128,25 @@ def campaign_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("created_date", *table.drop("created_date", ORIGIN, "seq").columns)
 
 
+def _campaign_images(changes: DataFrame) -> DataFrame:
+    marked = reject(changes, F.when(F.col("after").isNull() & ~is_delete(), "no_image"))
+    images = marked.select("campaign_key", "after.*", "op", "source", "seq", REJECTED).drop("campaign_id")
+    return with_time_partition(images.withColumnRenamed("campaign_key", "campaign_id"), "created_on", ["created_date"])
+
+
 def campaign_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the campaigns as the database has them: one row each, by the order of its log, without deleted ones.
 
-    The log also orders the changes of one second, and a campaign whose creation day is corrected moves
-    to that day's partition.
+    The table goes by the message key alone, so a delete needs no image and a campaign no creation time.
     """
     table = ingested(
         Workspace(spark, "campaign_mirror"),
         "campaign",
         files=feeds.path(data_dir, "campaign_changes"),
-        order_by=(f"{ORIGIN}.file", f"{ORIGIN}.pos", f"{ORIGIN}.row", "seq"),
-        key_scope=KeyScope.GLOBAL,
+        transforms=[_campaign_images],
+        key="campaign_id",
+        order_by=("source.file", "source.pos", "source.row", "seq"),
         delete_policy=DeletePolicy.HARD,
-        **CAMPAIGN_INGEST,
     )
     return table.select("campaign_id", "created_date", "name", "merchant", "status", "discount_pct", "quota", "budget")
 
@@ -135,10 +154,7 @@ def campaign_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_table_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the release and request topics side by side from one set of settings. Returns both tables."""
     work = Workspace(spark, "multi_table_stream_ingest")
-    outcomes = drain_all(spark, document_ingests(work, data_dir))
-    if errors := [outcome.error for outcome in outcomes if outcome.error]:
-        raise ExceptionGroup("ingests failed", errors)
-    tables = union_all(spark.table(work.name(o.name)).withColumn("table_name", F.lit(o.name)) for o in outcomes)
+    tables = all_ingested(work, document_ingests(work, data_dir))
     return js.with_object(tables, "document", "values").select(
         "table_name",
         "ts_date",
@@ -158,18 +174,7 @@ def release_stream_to_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "release_stream_to_flat")
     drain(spark, work.ingest("release", files=feeds.path(data_dir, "release_changes"), **DOCUMENT_INGEST))
     flatten_table(spark, work.name("release"), work.name("flat_release"), work.path("flat_release"))
-    return spark.table(work.name("flat_release")).select(
-        "ts_date",
-        "oid",
-        "ts",
-        "status",
-        "user_phone_number",
-        "created_at_ts",
-        "updated_at_ts",
-        "release_date",
-        "message_body",
-        "meta_ads_id",
-    )
+    return spark.table(work.name("flat_release")).select(*FLAT_SUMMARY)
 
 
 def request_stream_with_flat_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,14 +214,26 @@ def transform_chain_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both document ingests on a two-minute trigger until they have caught up, and list their batches.
+    """Start both document ingests behind their topics, and list their batches until they have caught up.
 
-    Each line has the messages that the batch read and rejected, how long it took, and how many
-    messages were still waiting after it.
+    They first work off the backlog of ten days, batch upon batch. Then they go on with a two-minute trigger, under
+    which the other messages come. Each line has the messages that the batch read and rejected, how long it took,
+    and how many messages were still waiting after it.
     """
-    ingests = document_ingests(Workspace(spark, "live_ingest_progress"), data_dir)
-    batches = sorted(follow(spark, ingests, "2 minutes", until_caught_up=True))
+    work, behind, live = Workspace(spark, "live_ingest_progress"), [], {}
+    for ingest in document_ingests(work, data_dir):
+        topic = FileTopic(work.path(f"topics/{ingest.name}"))
+        *backlog, live[topic] = feeds.split_by_arrival(ingest.topic.snapshot(spark), *feeds.DELIVERY_CUTS)
+        for messages in backlog:
+            deliver(messages, topic.path)
+        behind.append(replace(ingest, topic=replace(topic, max_files_per_batch=topic.file_count(spark) // 2)))
+    batches = list(follow(spark, behind, interval=None))
+
+    for topic, messages in live.items():
+        deliver(messages, topic.path)
+    current = [replace(ingest, topic=topic) for ingest, topic in zip(behind, live, strict=True)]
+    batches += follow(spark, current, "2 minutes", until_caught_up=True)
     columns = (
         "table_name string, batch bigint, rows_read bigint, rows_rejected bigint, duration_ms bigint, backlog bigint"
     )
-    return report_frame(spark, batches, columns)
+    return report_frame(spark, sorted(batches), columns)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.frames import materialize, persisted, union_all
+from siltline.frames import materialize, report_frame, union_all
 from siltline.functions.times import utc_day
 from siltline.jobs.inspection import document_checksums, preview, verify_reads
 from siltline.operators.envelopes import with_time_partition
@@ -52,7 +52,7 @@ def partition_range_read(
 
 def _listed_partitions(spark: SparkSession, name: str, count_column: str) -> DataFrame:
     """The partitions that the catalog lists now, with the rows that SQL readers find in each."""
-    listed = spark.sql(f"SHOW PARTITIONS {name}").toDF("partition_name")
+    listed = report_frame(spark, list(zip(catalog.partition_names(spark, name))), "partition_name string")
     counts = spark.sql(f"SELECT 'ts_date=' || ts_date AS partition_name, count(*) AS n FROM {name} GROUP BY ts_date")
     counted = listed.join(counts, "partition_name", "left")
     return counted.select("partition_name", F.coalesce("n", F.lit(0)).alias(count_column))
@@ -65,11 +65,11 @@ def catalog_partition_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "catalog_partition_sync")
     table, name = work.bronze_from(feeds.read(spark, data_dir, "release_stored")), work.name("release")
-    catalog.sync(table, name)
+    catalog.publish(table.snapshot(), name)
     before = materialize(_listed_partitions(spark, name, "rows_before"), "partitions")
-    with persisted(feeds.bronze_rows(feeds.read(spark, data_dir, "release_changes"))) as changes:
+    with work.bronze_rows(feeds.read(spark, data_dir, "release_changes")) as changes:
         table.upsert(changes)
-    catalog.sync(table, name)
+    catalog.publish(table.snapshot(), name)
 
     both = _listed_partitions(spark, name, "rows_after").join(before, "partition_name", "left")
     added = F.col("rows_before").isNull().alias("added")
@@ -111,34 +111,30 @@ def preview_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reads_during_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the release table while each of two upserts rewrites it, and check that every read saw one whole commit.
+    """Query the release table by its name, again and again, while each of two upserts rewrites it.
 
-    Returns per commit and day the rows and checksum that the reader saw during the next upsert, and
-    whether that equals what the commit holds when it is read with no writer at work.
+    Returns per commit and day the rows and their checksum. `whole_commit` tells whether every query that ran
+    during the commit's upsert saw exactly this commit or exactly the one before.
     """
-    writer = Workspace(spark, "reads_during_upsert").bronze_from(feeds.read(spark, data_dir, "release_stored"))
-    reader = Table.open(spark, writer.spec.path)
+    work = Workspace(spark, "reads_during_upsert")
+    table = work.bronze_from(feeds.read(spark, data_dir, "release_stored"), registered=True)
 
-    def upsert(changes: DataFrame) -> None:
-        with persisted(feeds.bronze_rows(changes)) as rows:
-            writer.upsert(rows)
+    def upsert(changes: DataFrame) -> int:
+        with work.bronze_rows(changes) as rows:
+            return table.upsert(rows)
 
-    def summary(version: int) -> DataFrame:
-        rows = reader.read(version).withColumn("version", F.lit(version))
-        return rows.groupBy("version", "ts_date").agg(*document_checksums())
+    def query() -> frozenset[Row]:
+        days = spark.table(table.spec.name).groupBy("ts_date").agg(*document_checksums())
+        return frozenset(days.select("ts_date", "row_count", "checksum").collect())
 
-    seen = {}
+    settled = query()
+    lines = [(table.version, *day, True) for day in settled]
     with ThreadPoolExecutor(max_workers=1) as background:
         for changes in feeds.split_by_arrival(feeds.read(spark, data_dir, "release_changes"), date(2025, 3, 2)):
-            version = reader.version
-            writing = background.submit(upsert, changes)
-            seen[version] = materialize(summary(version), "read")
-            writing.result()
-
-    during, settled = union_all(seen.values()), union_all(map(summary, seen))
-    measures = F.struct(*during.columns[2:])
-    compared = during.withColumn("seen", measures).join(
-        settled.select("version", "ts_date", measures.alias("settled")), ["version", "ts_date"], "full"
-    )
-    whole = F.col("seen").eqNullSafe(F.col("settled")).alias("whole_commit")
-    return compared.select("version", "ts_date", "row_count", "checksum", whole)
+            writing, seen = background.submit(upsert, changes), set()
+            while not writing.done():
+                seen.add(query())
+            before, settled = settled, query()
+            lines += [(writing.result(), *day, seen <= {before, settled}) for day in settled]
+    columns = "version int, ts_date date, row_count bigint, checksum bigint, whole_commit boolean"
+    return report_frame(spark, sorted(lines), columns)

@@ -12,7 +12,7 @@ from siltline.operators.rejects import is_blank
 from siltline.plans import feeds
 from siltline.plans.ingest.streams import REDEMPTION_INGEST, ingested
 from siltline.plans.workspace import Workspace
-from siltline.sources.topics import FileTopic
+from siltline.sources.topics import FileTopic, deliver_in_order
 from siltline.streaming.bursts import read_bursts, start_bursts
 from siltline.streaming.change_log import start_change_log
 from siltline.streaming.enrichment import enrich_from
@@ -28,9 +28,11 @@ SERVICE_TIME_MS = 10 * MINUTE_MS
 def stream_dedup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log each release change once, as its first copy, however often and late the connector repeats it."""
     work = Workspace(spark, "stream_dedup_changes")
-    # The files of a capture are in no order, so only a batch of all of them is sure to see first copies first.
-    changes = FileTopic(feeds.path(data_dir, "release_changes"), max_bytes_per_batch=None).stream(spark)
-    start_change_log(changes, work.path("log"), work.path("checkpoint")).awaitTermination()
+    captured = feeds.read(spark, data_dir, "release_changes")
+    topic = FileTopic(work.path("topic"), schema=captured.schema)
+    # The files of a capture are in no order, whereas a topic gives out first copies first.
+    for _ in deliver_in_order(captured, topic.path):
+        start_change_log(topic.stream(spark), work.path("log"), work.path("checkpoint")).awaitTermination()
     log = Table.open(spark, work.path("log")).read()
     return log.select("msg_key", "source_ts_ms", "source_ord", "seq", "op", "ts_ms", "arrived_at")
 

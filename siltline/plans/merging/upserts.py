@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltline.frames import materialize, persisted
+from siltline.frames import materialize
 from siltline.functions import json_values as js
 from siltline.functions.times import utc_day_of
 from siltline.jobs.loading import Load, Loader
@@ -32,9 +32,8 @@ def upsert_into_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, "upsert_into_stored")
     stored = feeds.read(spark, data_dir, "release_stored")
-    changes = feeds.bronze_rows(feeds.read(spark, data_dir, "release_changes"))
     table, key = work.bronze_from(stored), ["ts_date", "oid"]
-    with persisted(changes):
+    with work.bronze_rows(feeds.read(spark, data_dir, "release_changes")) as changes:
         table.upsert(changes)
         contested = materialize(changes.select(*key).distinct().withColumn("contested", F.lit(True)), "contested")
 
@@ -92,7 +91,7 @@ def upsert_global_key(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = feeds.read(spark, data_dir, "release_stored")
     settings = {"key_scope": KeyScope.GLOBAL, "order_by": ("ts", "seq", "ts_date"), "keep_commits": 1}
     table = work.bronze_from(stored, registered=True, **settings)
-    with persisted(feeds.bronze_rows(feeds.read(spark, data_dir, "release_changes"))) as changes:
+    with work.bronze_rows(feeds.read(spark, data_dir, "release_changes")) as changes:
         table.upsert(changes)
 
     last_stored = stored.groupBy("oid").agg(F.max("ts_date").alias("last_stored"))

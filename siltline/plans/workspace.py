@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltline.frames import scratch_folder
-from siltline.jobs.bronze import bronze_spec
+from siltline.frames import persisted, scratch_folder, spread
+from siltline.jobs.bronze import bronze_spec, quarantine_path
+from siltline.jobs.loading import quarantine_once
+from siltline.operators.envelopes import unwrap_documents
+from siltline.operators.rejects import REJECTED, accepted, rejected
 from siltline.streaming.ingest import Ingest
 from siltline.streaming.settings import build_ingest
 from siltline.tables.catalog import create_database
@@ -64,3 +69,11 @@ class Workspace:
         else:
             table.overwrite(rows)
         return table
+
+    @contextmanager
+    def bronze_rows(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """The usable changes of a document feed as cached rows for `bronze_from`. The others go to quarantine."""
+        unwrapped = unwrap_documents(spread(changes)).select("oid", "ts_date", "ts", "op", "values", "seq", REJECTED)
+        with persisted(unwrapped):
+            quarantine_once(self.table(quarantine_path("release")), rejected(unwrapped))
+            yield accepted(unwrapped)

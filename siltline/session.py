@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+REPEATED_JSON_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 DEFAULT_SETTINGS = {
+    REPEATED_JSON_NAMES: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -67,3 +71,17 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
             yield
         finally:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The rows in a copy of their session with other settings, which no other thread can notice."""
+    shared, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
+    for name, value in (shared.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    # Dropping a view uncaches its plan, so the view gets a plan of its own.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        yield own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from importlib import resources
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import types as T
 
+from siltline.functions.avro import MICROS_PER_UNIT
+from siltline.functions.types import DEFAULT_VALUE, literal
+
 AvroType = dict[str, Any]
 
 _PRIMITIVES = {
@@ -27,6 +32,7 @@ def parse_schema(text: str) -> AvroType:
     """Read an Avro schema so that every type is a dict with a `type` name and named types are filled in.
 
     A union must be of null and one other type. It becomes `{"type": "optional", "of": ..., "null_branch": n}`.
+    Every field gets a `default`, as the Python value that it stands for.
     """
     named: dict[str, AvroType] = {}
 
@@ -43,7 +49,7 @@ def parse_schema(text: str) -> AvroType:
             return {"type": "optional", "of": resolve(node[1 - node.index("null")]), "null_branch": node.index("null")}
         match node["type"]:
             case "record":
-                node = {**node, "fields": [{**f, "type": resolve(f["type"])} for f in node["fields"]]}
+                node = {**node, "fields": [_with_default({**f, "type": resolve(f["type"])}) for f in node["fields"]]}
             case "array":
                 return {**node, "items": resolve(node["items"])}
             case "map":
@@ -58,6 +64,27 @@ def parse_schema(text: str) -> AvroType:
     return resolve(json.loads(text))
 
 
+def _with_default(field: AvroType) -> AvroType:
+    """Schemas spell dates and times as numbers, and bytes and decimals as Latin-1 text."""
+    value, declared = field.get("default"), field["type"].get("of", field["type"])
+    logical = declared.get("logicalType")
+    if value is not None and declared["type"] in ("bytes", "fixed"):
+        value = value.encode("latin-1")
+    if value is not None and logical == "decimal":
+        value = Decimal(f"{int.from_bytes(value, signed=True)}e-{declared.get('scale', 0)}")
+    if value is not None and logical == "date":
+        value = date(1970, 1, 1) + timedelta(days=value)
+    if value is not None and logical in MICROS_PER_UNIT:
+        value = datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=value * MICROS_PER_UNIT[logical])
+    return {**field, "default": value}
+
+
+def _spark_field(field: AvroType) -> T.StructField:
+    value = field["default"]
+    sql = f"X'{value.hex()}'" if isinstance(value, bytes) else f"parse_json({literal(json.dumps(value, default=str))})"
+    return T.StructField(field["name"], spark_type(field["type"]), True, {} if value is None else {DEFAULT_VALUE: sql})
+
+
 def spark_type(avro: AvroType) -> T.DataType:
     """The Spark type of a parsed Avro type."""
     if avro.get("logicalType") == "decimal":
@@ -68,7 +95,7 @@ def spark_type(avro: AvroType) -> T.DataType:
         case "optional":
             return spark_type(avro["of"])
         case "record":
-            return T.StructType([T.StructField(f["name"], spark_type(f["type"])) for f in avro["fields"]])
+            return T.StructType([_spark_field(f) for f in avro["fields"]])
         case "array":
             return T.ArrayType(spark_type(avro["items"]))
         case "map":
@@ -81,7 +108,12 @@ def spark_type(avro: AvroType) -> T.DataType:
             return _PRIMITIVES[primitive]
 
 
-def read_schema_file(name: str) -> T.StructType:
+def parse_schema_file(name: str) -> AvroType:
     """The record in an `.avsc` file, given by its local path or by its name in `siltline/schemas`."""
     file = Path(name) if name.endswith(".avsc") else resources.files("siltline") / "schemas" / f"{name}.avsc"
-    return spark_type(parse_schema(file.read_text(encoding="utf-8")))
+    return parse_schema(file.read_text(encoding="utf-8"))
+
+
+def read_schema_file(name: str) -> T.StructType:
+    """The Spark type of `parse_schema_file`."""
+    return spark_type(parse_schema_file(name))

@@ -33,8 +33,24 @@ def landed_days(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name.partition("=")[2]) for name in Storage(spark, root).matching(f"{DAY_FOLDER}=*")]
 
 
-def read_parquet_landing(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """The messages under a folder, which may be a whole landing area or one of its days."""
+def folder_runs(spark: SparkSession, folder: str, max_bytes: int) -> list[list[str]]:
+    """The days of a landing area in runs of about `max_bytes` at most. Any other folder is one run by itself."""
+    storage = Storage(spark, folder)
+    names = storage.matching(f"{DAY_FOLDER}=*")
+    if not names or names != storage.matching("[!_.]*"):
+        return [[folder]]
+    runs, room = [], 0
+    for name in names:
+        if (size := storage.size(name)) > room or not runs:
+            runs.append([])
+            room = max_bytes
+        runs[-1].append(storage.locate(name))
+        room -= size
+    return runs
+
+
+def read_parquet_landing(spark: SparkSession, folder: str | list[str], schema: StructType | None = None) -> DataFrame:
+    """The messages under a folder or several, which may be a whole landing area or some of its days."""
     return spark.read.load(folder, "parquet", schema, recursiveFileLookup=True)
 
 

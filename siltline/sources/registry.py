@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -43,8 +44,14 @@ def _from_table(registry: DataFrame, subject: str) -> list[SchemaVersion]:
 
 def _from_service(url: str, subject: str) -> list[SchemaVersion]:
     listing = f"{url.rstrip('/')}/subjects/{quote(subject, safe='')}/versions"
-    entries = [_get_json(f"{listing}/{version}") for version in _get_json(listing)]
-    return [SchemaVersion(entry["id"], entry["version"], parse_schema(entry["schema"])) for entry in entries]
+    return [_fetch_version(f"{listing}/{version}") for version in _get_json(listing)]
+
+
+@cache
+def _fetch_version(url: str) -> SchemaVersion:
+    """A registered version never changes, so each is fetched once."""
+    entry = _get_json(url)
+    return SchemaVersion(entry["id"], entry["version"], parse_schema(entry["schema"]))
 
 
 def _get_json(url: str) -> Any:

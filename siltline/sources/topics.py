@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import math
+import uuid
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import StructType
 
+from siltline.storage import Storage
+
 MAX_KAFKA_PARTITIONS = 1 << 14
 
 
@@ -32,8 +37,8 @@ class Topic(Protocol):
 class FileTopic:
     """A topic captured in Parquet or JSON-lines files. Files that are added later are new messages.
 
-    A batch takes up to `max_files_per_batch` files if that is set, else up to `max_bytes_per_batch`;
-    the rest follows in the next batches. Parquet files can do without a declared `schema`.
+    A batch takes all new files, unless `max_files_per_batch` or else `max_bytes_per_batch` is set; the rest
+    then follows in the next batches, oldest file first. Parquet files can do without a declared `schema`.
     """
 
     is_remote: ClassVar[bool] = False
@@ -42,7 +47,8 @@ class FileTopic:
     format: str = "parquet"
     schema: StructType | None = None
     max_files_per_batch: int | None = None
-    max_bytes_per_batch: int | None = 1 << 40
+    max_bytes_per_batch: int | None = None
+    _counted: dict[frozenset[str], int] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now, as a batch frame."""
@@ -50,6 +56,10 @@ class FileTopic:
             raise ValueError(f"a {self.format} topic needs a declared schema")
         return spark.read.load(self.path, self.format, self.schema, recursiveFileLookup=True)
 
+    def file_count(self, spark: SparkSession) -> int:
+        """How many files the topic holds now."""
+        return len(self.snapshot(spark).inputFiles())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         batch_size = {}
         if self.max_files_per_batch:
@@ -60,12 +70,16 @@ class FileTopic:
         return spark.readStream.load(self.path, self.format, schema, recursiveFileLookup=True, **batch_size)
 
     def backlog(self, spark: SparkSession, progress: SourceProgress, consumed: int) -> int:
-        return self.snapshot(spark).count() - consumed
+        """Each file is counted once, when it is first seen."""
+        messages = self.snapshot(spark)
+        if files := frozenset(messages.inputFiles()).difference(*self._counted):
+            self._counted[files] = spark.read.load(list(map(unquote, files)), self.format, messages.schema).count()
+        return sum(self._counted.values()) - consumed
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic, as `seq`, `arrived_at`, the text `msg_key` and the bytes `msg_value`.
+    """A Kafka topic, as `seq`, `arrived_at`, `topic_partition`, the text `msg_key` and the bytes `msg_value`.
 
     Needs Spark's `spark-sql-kafka` package on the class path. `options` go to that connector as they are.
     """
@@ -97,11 +111,15 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Name Kafka's columns as a topic's.
 
-    `seq` is unique in the topic and rises within a partition, which is where a key's messages are.
+    `seq` is unique in the topic and rises within a partition, which is where a key's messages are. A topic
+    with too many partitions for that fails.
     """
+    too_many = F.raise_error(F.lit(f"a topic may have at most {MAX_KAFKA_PARTITIONS} partitions"))
+    partition = F.when(F.col("partition") < MAX_KAFKA_PARTITIONS, F.col("partition")).otherwise(too_many)
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        (F.col("offset") * MAX_KAFKA_PARTITIONS + partition).alias("seq"),
         F.col("timestamp").alias("arrived_at"),
+        F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
@@ -110,3 +128,23 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def deliver(messages: DataFrame, path: str) -> None:
     """Add messages to the Parquet topic at `path`, for replaying a captured feed piece by piece."""
     messages.write.mode("append").parquet(path)
+
+
+def deliver_in_order(messages: DataFrame, path: str, *, parts: int = 3, max_messages: int = 10**9) -> Iterator[None]:
+    """Add a captured feed to a Parquet topic in rising ranges of `seq`, pausing after each for the caller to read it.
+
+    There are as many ranges as `parts`, or more if they would hold over about `max_messages`. The feed is
+    written once, to a folder beside the topic, and the ranges are moved from there in turn.
+    """
+    parent, _, topic = path.rstrip("/").rpartition("/")
+    storage, staged = Storage(messages.sparkSession, parent), f"staged-{uuid.uuid4().hex[:12]}"
+    deliver(messages.limit(0), path)
+    parts = max(parts, math.ceil(messages.count() / max_messages))
+    cuts = messages.approxQuantile("seq", [part / parts for part in range(1, parts)], 0.1 / parts)
+    part = F.size(F.filter(F.lit([int(cut) for cut in cuts]).cast("array<bigint>"), lambda cut: cut < F.col("seq")))
+    messages.withColumn("part", part).write.partitionBy("part").parquet(storage.locate(staged))
+    for number in range(len(cuts) + 1):
+        if storage.exists(f"{staged}/part={number}"):
+            storage.rename(f"{staged}/part={number}", f"{topic}/{staged}-{number}")
+        yield
+    storage.remove(staged)

@@ -32,8 +32,15 @@ class Storage:
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        found = self._files.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.root}/") for status in found)
+        return sorted(map(self._name, self._files.globStatus(self._path(pattern)) or []))
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last of the `matching` names, without fetching the others."""
+        found = self._files.globStatus(self._path(pattern))
+        return self._name(found[len(found) - 1]) if found else None
+
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.root}/")
 
     def size(self, name: str) -> int:
         """The bytes in all files under a name."""
@@ -47,13 +54,13 @@ class Storage:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if the name is taken."""
         folder, _, file = name.rpartition("/")
         draft = f"{folder}/.{file}.{uuid.uuid4().hex}".lstrip("/")
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:
@@ -63,7 +70,7 @@ class Storage:
             raise
 
     def rename(self, name: str, new_name: str) -> None:
-        """Move a file or folder to a name that is free."""
+        """Move a file or folder to a name that is free. Object stores do not make the two steps one."""
         if self.exists(new_name):
             raise FileExistsError(self.locate(new_name))
         if not self._files.rename(self._path(name), self._path(new_name)):

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from siltline.tables.commits import BatchId
+from siltline.tables.manifest import BatchId
 
 
 def start_batches(

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from siltline.frames import persisted
 from siltline.functions.times import DAY_MS, MINUTE_MS, utc_day
 from siltline.operators.spans import merge_spans
 from siltline.streaming.batches import start_batches
-from siltline.tables.commits import BatchId, Partition
+from siltline.tables.manifest import BatchId
+from siltline.tables.merging import match_keys
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
@@ -22,8 +24,8 @@ def start_bursts(
     """Track each key's runs of messages that follow each other by less than `gap_ms`.
 
     The state is two tables in `folder`: the messages seen, so that repeats count once, and all runs,
-    partitioned by the day on which they end. A late message can so extend or merge runs at any time,
-    and a batch rewrites only the days that its messages can reach.
+    partitioned by the day on which they end. A late message can so extend or merge runs at any time.
+    A batch merges anew only the runs of its own keys that it can reach, and rewrites only their days.
     """
     spark = changes.sparkSession
     seen = Table(spark, TableSpec(f"{folder}/seen", key="seq", partition_by="day"))
@@ -32,30 +34,42 @@ def start_bursts(
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         version = seen.append_unseen(rows, batch=batch)
-        fresh = seen.changes(version - 1, version)
+        fresh = seen.snapshot().changes(after=version - 1)
         spans = fresh.select(
             "msg_key",
             F.col("ts_ms").alias("first_ms"),
             F.col("ts_ms").alias("last_ms"),
             F.lit(1).cast("bigint").alias("messages"),
             F.col("op").eqNullSafe("u").cast("bigint").alias("updates"),
+            F.col("day").alias("last_day"),
         )
-        earliest_ms = fresh.agg(F.min("ts_ms")).first()[0]
-        if earliest_ms is None and runs.version:
-            return
-        first_day = str(date(1970, 1, 1) + timedelta(days=((earliest_ms or 0) - gap_ms) // DAY_MS))
-
-        def within_reach(partition: Partition) -> bool:
-            return partition[0] >= first_day
-
         if runs.version:
-            spans = spans.unionByName(runs.read(partitions=within_reach).drop("last_day"))
-        merged = merge_spans(spans, "msg_key", gap_ms, ["messages", "updates"])
-        runs.overwrite(merged.withColumn("last_day", utc_day("last_ms")), partitions=within_reach, batch=batch)
+            _extend_runs(runs, spans, gap_ms, batch)
+        else:
+            runs.append(_merged(spans, gap_ms), batch=batch)
 
     return start_batches(messages, checkpoint, write, interval=interval)
 
 
+def _merged(spans: DataFrame, gap_ms: int) -> DataFrame:
+    return merge_spans(spans, "msg_key", gap_ms, ["messages", "updates"]).withColumn("last_day", utc_day("last_ms"))
+
+
+def _extend_runs(runs: Table, spans: DataFrame, gap_ms: int, batch: BatchId) -> None:
+    earliest_ms = spans.agg(F.min("first_ms")).first()[0]
+    if earliest_ms is None:
+        return
+    first_day = str(date(1970, 1, 1) + timedelta(days=(earliest_ms - gap_ms) // DAY_MS))
+    reach = spans.groupBy("msg_key").agg(F.min("first_ms").alias("from_ms"), F.max("last_ms").alias("to_ms"))
+    in_reach = (F.col("last_ms") > F.col("from_ms") - gap_ms) & (F.col("first_ms") < F.col("to_ms") + gap_ms)
+    reached = runs.read(lambda day: day[0] >= first_day).join(reach, "msg_key").where(in_reach).select(*spans.columns)
+
+    with persisted(reached), persisted(_merged(spans.unionByName(reached), gap_ms)) as merged:
+        days = runs.snapshot().partitions_of(merged.unionByName(reached)).__contains__
+        others = match_keys(runs.read(days), reached, ["msg_key", "first_ms"], "left_anti")
+        runs.overwrite(others.unionByName(merged), partitions=days, batch=batch)
+
+
 def read_bursts(spark: SparkSession, folder: str, min_messages: int = 4) -> DataFrame:
     """The runs of at least `min_messages`, including those that are still going on."""
     runs = Table.open(spark, f"{folder}/runs").read().where(F.col("messages") >= min_messages)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siltline.functions.times import utc_day
 from siltline.streaming.batches import start_batches
-from siltline.tables.commits import BatchId
+from siltline.tables.manifest import BatchId
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
@@ -18,7 +18,7 @@ def start_change_log(changes: DataFrame, path: str, checkpoint: str, interval: s
 
     The log is its own memory, so a copy is recognized however late it comes and no watermark drops
     anything. It is partitioned by the day of the change, and a batch reads only the key columns of
-    its own days.
+    its own days. A key's changes must come in the order of their `seq`, as they do from a topic.
     """
     spec = TableSpec(path, key=("msg_key", "source_ts_ms", "source_ord"), order_by="seq", partition_by="source_date")
     log = Table(changes.sparkSession, spec)

@@ -26,11 +26,11 @@ def enrich_from(
         raise ValueError("enriching needs a table that has one row per value of a single key column")
 
     def enrich(rows: DataFrame) -> DataFrame:
-        commit = table.commit()
-        added = table.read(commit.version).select(
+        snapshot = table.snapshot()
+        added = snapshot.read().select(
             F.col(table.spec.key[0]).alias(on), *[value.alias(name) for name, value in columns.items()]
         )
-        if sum(commit.folders.values()) <= max_broadcast_bytes:
+        if snapshot.size(snapshot.manifest.folders) <= max_broadcast_bytes:
             return rows.join(F.broadcast(added), on, "left")
         return lookup(rows, added, on, row_id=["seq"])
 

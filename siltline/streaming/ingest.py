@@ -18,14 +18,12 @@ from siltline.jobs.loading import Counts, Load, Loader
 from siltline.operators.flatten import FlatLayout
 from siltline.sources.topics import Topic
 from siltline.streaming.batches import start_batches
-from siltline.tables.commits import BatchId
+from siltline.tables.manifest import BatchId
 from siltline.tables.spec import TableSpec, check_disjoint
 from siltline.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-_BATCHES_REMEMBERED = 100
-
 
 class FlatCopy(NamedTuple):
     """A typed table that follows an ingested table of documents, batch by batch."""
@@ -75,6 +73,13 @@ class BatchProgress(NamedTuple):
     backlog: int
 
 
+class Failure(NamedTuple):
+    """A table whose stream has failed while the others go on."""
+
+    name: str
+    error: Exception
+
+
 class Run:
     """A started ingest. Without an `interval` it stops by itself once the topic is drained."""
 
@@ -83,39 +88,45 @@ class Run:
         self.ingest = ingest
         self.loader = Loader(spark, ingest.load)
         self._flat = Table(spark, ingest.flat_copy.table) if ingest.flat_copy else None
-        self._written: deque[tuple[int, Counts, Counts]] = deque(maxlen=_BATCHES_REMEMBERED)
+        self._unreported: deque[tuple[int, Counts, Counts, int]] = deque()
         stream = ingest.topic.stream(spark)
-        self.loader.prepare(stream.schema)
+        self._message_schema = stream.schema
+        self.loader.rehearse(stream.schema)
         self._totals_at_start = self.loader.totals
         self.query = start_batches(stream, ingest.checkpoint, self._write, interval=interval)
 
     def _write(self, messages: DataFrame, batch: BatchId) -> None:
+        started = time.monotonic()
         with persisted(messages) if self.ingest.topic.is_remote else nullcontext():
             counts = self.loader.write(messages, batch)
         if self._flat:
             refresh_flat(self.loader.table, self._flat, self.ingest.flat_copy.layout)
         log.info("%s: batch %d read %d messages and rejected %d", self.ingest.name, batch.number, *counts)
-        self._written.append((batch.number, counts, self.loader.totals))
+        self._unreported.append((batch.number, counts, self.loader.totals, round(1000 * (time.monotonic() - started))))
         if self.ingest.after_batch:
             self.ingest.after_batch(batch, counts)
 
     def finish(self) -> Outcome:
-        """Wait for the stream to end. A failure is returned, not raised."""
+        """Wait for the stream to end. A failure is returned, not raised. An empty topic leaves an empty table."""
         error = None
         try:
             self.query.awaitTermination()
+            self.loader.create(self._message_schema)
         except Exception as failure:
             error = failure
         return Outcome(self.ingest.name, self.loader.table, self.loader.totals.since(self._totals_at_start), error)
 
     def new_progress(self) -> Iterator[BatchProgress]:
         """The batches that have finished since this was last called."""
-        finished = {p.batchId: p for p in self.query.recentProgress if "addBatch" in p.durationMs}
-        while finished and self._written and self._written[0][0] <= max(finished):
-            number, counts, totals = self._written.popleft()
-            if progress := finished.get(number):
-                backlog = self.ingest.topic.backlog(self.spark, progress.sources[0], totals.read)
-                yield BatchProgress(self.ingest.name, number, *counts, progress.durationMs["triggerExecution"], backlog)
+        while self._unreported:
+            number, counts, totals, duration_ms = self._unreported[0]
+            # Spark forgets old progress reports; a later one then serves to tell the backlog.
+            reports = (p for p in self.query.recentProgress if "addBatch" in p.durationMs and p.batchId >= number)
+            if (progress := next(reports, None)) is None:
+                return
+            self._unreported.popleft()
+            backlog = self.ingest.topic.backlog(self.spark, progress.sources[0], totals.read)
+            yield BatchProgress(self.ingest.name, number, *counts, duration_ms, backlog)
 
 
 def drain(spark: SparkSession, ingest: Ingest) -> Outcome:
@@ -142,20 +153,22 @@ def drain_all(spark: SparkSession, ingests: Sequence[Ingest]) -> list[Outcome]:
 def follow(
     spark: SparkSession,
     ingests: Sequence[Ingest],
-    interval: str = "2 minutes",
+    interval: str | None = "2 minutes",
     *,
     until_caught_up: bool = False,
     poll_seconds: float = 0.1,
-) -> Iterator[BatchProgress]:
-    """Keep ingests running on a trigger and yield each batch's progress.
+) -> Iterator[BatchProgress | Failure]:
+    """Keep ingests running on a trigger, and yield each batch's progress and each failure as it happens.
 
-    Ends when the caller stops iterating or all streams have ended; with `until_caught_up` a stream is
-    ended once it has no backlog. A failed table does not stop the others and is raised at the end.
+    Without an `interval`, batches follow each other at once until the topics are drained. It ends when the caller
+    stops iterating or all streams have ended; with `until_caught_up` a stream is ended once it has no backlog.
+    A failed table does not stop the others, and is raised again at the end.
     """
     started = _start_all(spark, ingests, interval)
     runs = [run for run in started if isinstance(run, Run)]
-    errors = [run.error for run in started if not isinstance(run, Run)]
+    failures = [Failure(run.name, run.error) for run in started if not isinstance(run, Run)]
     try:
+        yield from list(failures)
         while runs:
             time.sleep(poll_seconds)
             for run in list(runs):
@@ -167,12 +180,14 @@ def follow(
                 if not is_active or (until_caught_up and caught_up):
                     run.query.stop()
                     runs.remove(run)
-                    errors.append(run.finish().error)
+                    if error := run.finish().error:
+                        failures.append(Failure(run.ingest.name, error))
+                        yield failures[-1]
     finally:
         for run in runs:
             run.query.stop()
-    if any(errors):
-        raise ExceptionGroup("ingests failed", [error for error in errors if error])
+    if failures:
+        raise ExceptionGroup("ingests failed", [failure.error for failure in failures])
 
 
 def _start_all(spark: SparkSession, ingests: Sequence[Ingest], interval: str | None) -> list[Run | Outcome]:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from siltline.frames import persisted
 from siltline.functions.times import DAY_MS, period_number
 from siltline.operators.spans import join_followers
 from siltline.streaming.batches import start_batches
-from siltline.tables.commits import BatchId
+from siltline.tables.manifest import BatchId
+from siltline.tables.merging import match_keys
 from siltline.tables.spec import TableSpec
 from siltline.tables.table import Table
 
@@ -23,7 +25,7 @@ def start_matching(
 
     Spark's stream-stream outer join needs a watermark, which would drop late events and hold back the
     last unmatched requests. So the events are kept in a table in `folder`, by day, and each batch
-    matches anew the days of requests that its events can affect.
+    matches anew only the requests with its own `ref`s, and rewrites only the days that hold those.
     """
     if not 0 < within_ms <= DAY_MS:
         raise ValueError("within_ms must be positive and at most a day")
@@ -36,21 +38,28 @@ def start_matching(
 
     def write(rows: DataFrame, batch: BatchId) -> None:
         version = events.append_unseen(rows, batch=batch)
+        fresh = events.snapshot().changes(after=version - 1)
         reach = F.col("at_ms") - F.when(F.col("is_answer"), within_ms).otherwise(0)
-        affected = events.changes(version - 1, version).select(F.explode(F.array("day", period_number(reach, DAY_MS))))
+        affected = fresh.select(F.explode(F.array("day", period_number(reach, DAY_MS))))
         days = {row[0] for row in affected.distinct().collect()}
+        nearby = events.read(lambda day: int(day[0]) in days or int(day[0]) - 1 in days)
 
-        asked = events.read(partitions=lambda p: int(p[0]) in days).where("NOT is_answer")
-        answered = events.read(partitions=lambda p: int(p[0]) in days or int(p[0]) - 1 in days).where("is_answer")
-        matched = join_followers(
-            asked.select("day", "ref", F.col("at_ms").alias("requested_ms")),
-            answered.select("ref", F.col("at_ms").alias("answered_ms"), "detail"),
-            "ref",
-            "requested_ms",
-            "answered_ms",
-            within_ms,
-        )
-        matches.overwrite(matched, partitions=lambda p: int(p[0]) in days, batch=batch)
+        with persisted(match_keys(nearby, fresh, ["ref"], "left_semi") if matches.version else fresh) as related:
+            asked = related.where(~F.col("is_answer") & F.col("day").isin(*days))
+            matched = join_followers(
+                asked.select("day", "ref", F.col("at_ms").alias("requested_ms")),
+                related.where("is_answer").select("ref", F.col("at_ms").alias("answered_ms"), "detail"),
+                "ref",
+                "requested_ms",
+                "answered_ms",
+                within_ms,
+            )
+            if not matches.version:
+                matches.append(matched, batch=batch)
+                return
+            rewritten = matches.snapshot().partitions_of(asked).__contains__
+            others = match_keys(matches.read(rewritten), asked, ["ref"], "left_anti")
+            matches.overwrite(others.unionByName(matched), partitions=rewritten, batch=batch)
 
     return start_batches(both.withColumn("day", period_number("at_ms", DAY_MS)), checkpoint, write, interval=interval)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siltline.functions.times import instant
 from siltline.session import temporary_setting
 from siltline.streaming.batches import start_batches
-from siltline.tables.commits import BatchId
+from siltline.tables.manifest import BatchId
 from siltline.tables.spec import MergePolicy, TableSpec
 from siltline.tables.table import Table
 

@@ -22,7 +22,7 @@ from siltline.operators import envelopes
 from siltline.operators.avro_frames import decode_frames
 from siltline.operators.flatten import FlatLayout
 from siltline.operators.rejects import reject
-from siltline.sources.avro_schemas import read_schema_file
+from siltline.sources.avro_schemas import parse_schema_file, read_schema_file
 from siltline.sources.registry import registered_versions
 from siltline.sources.topics import FileTopic, KafkaTopic, Topic
 from siltline.streaming.ingest import FlatCopy, Ingest
@@ -40,7 +40,8 @@ class IngestSettings:
         checkpoint: The name of the stream's checkpoint, by default the table's. A new name starts over.
         topic: A Kafka topic on `kafka_servers`. The alternative is `files`, a Parquet folder or file.
         encoding: 'columns' if messages are decoded already; 'json' to decode `msg_value` by
-            `source_schema`; 'avro' to decode it by `subject` of `registry`, a URL or a Parquet table.
+            `source_schema`; 'avro' to decode it by `subject` of `registry`, a URL or a Parquet table. The registry
+            is asked before each batch. Avro is read as `source_schema` if that is set, else as the newest version.
         shape: 'document' or 'relational' for change envelopes, 'flat' for plain rows.
         lenient: For JSON document topics, accept wrapped envelopes, missing times and plain string ids.
         target_schema: A schema file that rows are converted to. Its type for `values` decides whether
@@ -66,6 +67,7 @@ class IngestSettings:
     max_messages_per_batch: int | None = None
     files: str | None = None
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = 1 << 40
     encoding: str = "columns"
     source_schema: str | None = None
     registry: str | None = None
@@ -133,7 +135,7 @@ def build_ingest(spark: SparkSession, table: str, **settings: Any) -> Ingest:
 
 def _topic(own: IngestSettings) -> Topic:
     if own.files:
-        return FileTopic(own.files, max_files_per_batch=own.max_files_per_batch)
+        return FileTopic(own.files, "parquet", None, own.max_files_per_batch, own.max_bytes_per_batch)
     servers, name = own.need("kafka_servers"), own.need("topic")
     return KafkaTopic(servers, name, own.starting_offsets, own.max_messages_per_batch, own.kafka_options)
 
@@ -159,8 +161,9 @@ def _decoder(spark: SparkSession, own: IngestSettings) -> Transform:
         case "json":
             return partial(_decode_json, schema=read_schema_file(own.need("source_schema")))
         case "avro":
-            versions = registered_versions(spark, own.need("registry"), own.need("subject"))
-            return partial(decode_frames, versions=versions)
+            versions_now = partial(registered_versions, spark, own.need("registry"), own.need("subject"))
+            reader = parse_schema_file(own.source_schema) if own.source_schema else None
+            return lambda messages: decode_frames(messages, versions_now(), reader)
     raise ValueError(f"unknown encoding {own.encoding!r}; choose 'columns', 'json' or 'avro'")
 
 

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from siltline.frames import persisted, union_all
 from siltline.operators.latest import newest
 from siltline.streaming.batches import start_batches
-from siltline.tables.commits import BatchId
+from siltline.tables.manifest import BatchId
 from siltline.tables.merging import match_keys
-from siltline.tables.spec import DeletePolicy, MergePolicy, TableSpec
+from siltline.tables.spec import DeletePolicy, KeyScope, MergePolicy, TableSpec
 from siltline.tables.table import Table
 
 
@@ -30,15 +30,16 @@ def start_totals(
 ) -> StreamingQuery:
     """Keep the newest version of each record, and per group the `records` that count and their `amount`.
 
-    A batch takes back what its keys had contributed and adds what they contribute now; groups that
-    fall to no records disappear. The totals are committed before the records, so that a repeat of the
-    batch either finds both unchanged or skips the totals.
+    A batch takes back what its keys had contributed and adds what they contribute now, in just the groups
+    concerned; those left without records disappear. The totals are committed before the records, so that a
+    repeat of the batch either finds both unchanged or skips the totals.
     """
     if (records.merge_policy, records.delete_policy) != (MergePolicy.EVENT_TIME, DeletePolicy.KEEP):
         raise ValueError("totals need a table that merges by event time and keeps deletes as versions")
     spark = versions.sparkSession
-    table, totals = Table(spark, records), Table(spark, TableSpec(totals_path))
-    key = list(records.identity)
+    policies = {"merge_policy": MergePolicy.COMMIT_TIME, "delete_policy": DeletePolicy.HARD}
+    totals_spec = TableSpec(totals_path, key=tuple(group_by), order_by="records", delete_when="records = 0", **policies)
+    table, totals, key = Table(spark, records), Table(spark, totals_spec), list(records.identity)
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
         return rows.where(counts_if).select(
@@ -47,16 +48,25 @@ def start_totals(
             (sign * F.coalesce(amount, F.lit(0))).alias("amount"),
         )
 
+    def summed(*parts: DataFrame) -> DataFrame:
+        return union_all(parts).groupBy(*group_by).agg(*[F.sum(name).alias(name) for name in ("records", "amount")])
+
     def write(rows: DataFrame, batch: BatchId) -> None:
         with persisted(newest(rows, key, records.order_by)) as arrived:
-            parts = [contributions(arrived, 1)]
-            if table.version:
-                held = match_keys(table.read(), arrived, key, "left_semi")
-                current = newest(held.unionByName(arrived), key, records.order_by)
-                parts = [totals.read(), contributions(held, -1), contributions(current, 1)]
-            sums = [F.sum(name).alias(name) for name in ("records", "amount")]
-            summed = union_all(parts).groupBy(*group_by).agg(*sums)
-            totals.overwrite(summed.where("records > 0"), batch=batch)
+            held = _stored_for(table, arrived)
+            current = newest(held.unionByName(arrived), key, records.order_by)
+            with persisted(summed(contributions(held, -1), contributions(current, 1))) as differences:
+                totals.upsert(summed(_stored_for(totals, differences), differences), batch=batch)
             table.upsert(arrived, batch=batch)
 
     return start_batches(versions, checkpoint, write, interval=interval)
+
+
+def _stored_for(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's rows with the keys of these, read from only the partitions or key ranges that can hold them."""
+    stored = table.snapshot()
+    if not stored.version:
+        return rows.limit(0)
+    can_move = stored.spec.key_scope is KeyScope.GLOBAL and stored.spec.partition_by
+    candidates = stored.read(None if can_move else stored.partitions_of(rows).__contains__)
+    return match_keys(candidates, rows, stored.spec.identity, "left_semi")

@@ -1,67 +1,95 @@
-"""Publishing a table under a name, so that SQL readers see its latest commit.
+"""Publishing a table under a name, so that SQL readers always see one whole commit.
 
-The entry is an ordinary external Parquet table whose partitions point at the folders in force.
-Readers need nothing from this library, and dropping the entry never removes data.
+The partitions are registered with ordinary external Parquet tables, the entries, which point at the folders in
+force. A catalog changes one partition at a time, so there are two sets of entries, and the name is a view of one
+of them. A commit brings the other set up to date, and then one `ALTER VIEW` turns readers to it. A set has an
+entry for each schema that stored files have, and the view converts the older ones.
+
+Readers need nothing from this library, and dropping an entry never removes data.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from typing import TYPE_CHECKING
+from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
-
-from siltline.functions.types import literal, quoted
-from siltline.tables.commits import Commit, Partition, partition_values
-from siltline.tables.merging import DELETED, VERSION
-from siltline.tables.spec import DeletePolicy
 
-if TYPE_CHECKING:
-    from siltline.tables.table import Table
+from siltline.functions.types import literal, quoted, sql_type
+from siltline.tables.manifest import DATA_FOLDER, Partition, partition_of, partition_values, version_of
+from siltline.tables.merging import DELETED
+from siltline.tables.snapshot import Snapshot
 
-_PATH_PROPERTY = "siltline.path"
+_OWNER_PROPERTY = "siltline.table"
 _VERSION_PROPERTY = "siltline.version"
 _PARTITIONS_PER_STATEMENT = 200
+_SIDES = ("a", "b")
 
 
 @dataclass(frozen=True)
 class Sync:
-    """What a sync changed in the catalog."""
+    """What a sync changed for readers."""
 
     added: list[Partition] = field(default_factory=list)
     moved: list[Partition] = field(default_factory=list)
     dropped: list[Partition] = field(default_factory=list)
 
 
-def sync(table: Table, name: str) -> Sync:
-    """Create or update the entry `database.table`: its database, columns and partitions.
+def publish(snapshot: Snapshot, name: str) -> None:
+    """Make `database.table` show a snapshot, creating the database and the name if need be.
 
-    Only what changed since the last sync is sent to the catalog, and a sync that died halfway is
-    completed by the next. Under hard deletes the name is a view that hides the deleted keys.
+    Only the partitions that changed are sent to the catalog. If this dies halfway, readers keep seeing the
+    commit before, and the next call completes the work.
     """
-    spark, commit = table.spark, table.commit()
-    hides_deletes = table.spec.delete_policy is DeletePolicy.HARD
-    entry = _Entry(table, f"{name}__stored" if hides_deletes else name)
-    synced = entry.synced_commit()
-    if synced and synced.version == commit.version:
-        return Sync()
-    if any(len(folders) > 1 for folders in commit.partitions.values()):
-        raise ValueError(f"a partition of {table.spec.path} lies in several folders; compact the table first")
-
-    if synced is None:
-        entry.create(commit)
-    elif not entry.extend_columns(synced.schema, commit.schema):
-        spark.sql(f"DROP TABLE {entry.name}")
-        entry.create(commit)
-        synced = None
-    changed = entry.point_at(commit, synced)
-    if hides_deletes:
-        columns = ", ".join(quoted(c) for c in commit.schema.names if c not in (VERSION, DELETED))
-        visible = f"SELECT {columns} FROM {entry.name} WHERE NOT {DELETED}"
-        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS {visible}")
-    spark.sql(f"ALTER TABLE {entry.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{commit.version}')")
-    return changed
+    spark, manifest, owner = snapshot.spark, snapshot.manifest, _digest(snapshot.storage.root)
+    view = _describe(spark, name) if spark.catalog.tableExists(_identifier(name)) else None
+    if view and view["table_properties"].get(_OWNER_PROPERTY) != owner:
+        raise ValueError(f"the name {name} belongs to another table")
+    shown = _entries_behind(view, name)
+    if shown and _synced_version(spark, shown[0]) == snapshot.version:
+        return
+    if any(len(folders) > 1 for folders in manifest.partitions.values()):
+        raise ValueError(f"a partition of {snapshot.spec.path} lies in several folders; overwrite it first")
+    if not view and (database := name.rpartition(".")[0]):
+        create_database(spark, database)
+
+    side = next(side for side in _SIDES if not any(entry.startswith(f"{name}__{side}_") for entry in shown))
+    existing = _entries_of_side(spark, name, side)
+    groups = manifest.by_schema(manifest.folders) or {max(manifest.schemas): []}
+    entries = [_Entry(snapshot, f"{name}__{side}", since, folders) for since, folders in groups.items()]
+    for entry in entries:
+        if entry.name in existing:
+            entry.update()
+        else:
+            entry.create()
+    query = " UNION ALL ".join(entry.query for entry in entries)
+    if view:
+        spark.sql(f"ALTER VIEW {_identifier(name)} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {_identifier(name)} TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{owner}') AS {query}")
+    for outdated in existing - {entry.name for entry in entries}:
+        if _describe(spark, outdated)["table_properties"].get(_OWNER_PROPERTY) == owner:
+            spark.sql(f"DROP TABLE {_identifier(outdated)}")
+
+
+def sync(snapshot: Snapshot, name: str) -> Sync:
+    """`publish`, and say what that changed."""
+    spark, wanted = snapshot.spark, snapshot.manifest.partitions
+    shown = entries_of(spark, name) if spark.catalog.tableExists(_identifier(name)) else []
+    synced = _synced_version(spark, shown[0]) if shown else 0
+    listed = [()] * len(shown)
+    if shown and snapshot.spec.levels:
+        listed = [partition_values(partition.split("/")) for partition in partition_names(spark, name)]
+    publish(snapshot, name)
+    return Sync(
+        added=sorted(wanted.keys() - listed, key=str),
+        moved=[p for p in listed if p in wanted and version_of(wanted[p][0]) > synced],
+        dropped=[p for p in listed if p and p not in wanted],
+    )
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -70,92 +98,107 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {placement}")
 
 
+def entries_of(spark: SparkSession, name: str) -> list[str]:
+    """The external tables that a published name shows now."""
+    return _entries_behind(_describe(spark, name), name)
+
+
 def partition_names(spark: SparkSession, name: str) -> list[str]:
-    """The partitions that the catalog lists for a table, like `ts_date=2025-03-01`."""
-    return [row[0] for row in spark.sql(f"SHOW PARTITIONS {_identifier(name)}").collect()]
+    """The partitions that the catalog lists for a published name, like `ts_date=2025-03-01`."""
+    return sorted(partition for entry in entries_of(spark, name) for partition in _listed_partitions(spark, entry))
 
 
 def _identifier(name: str) -> str:
     return ".".join(quoted(part) for part in name.split("."))
 
 
-class _Entry:
-    """The statements that keep one external table in step with a `Table`."""
-
-    def __init__(self, table: Table, name: str) -> None:
-        self.table = table
-        self.spark = table.spark
-        self.plain_name = name
-        self.name = _identifier(name)
-        self.levels = table.spec.partition_by
-
-    def synced_commit(self) -> Commit | None:
-        """The commit that the entry last showed in full; None if there is no entry."""
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(_PATH_PROPERTY) != self.table.storage.root:
-            raise ValueError(f"the name {self.plain_name} belongs to another table")
-        if _VERSION_PROPERTY in properties:
-            return self.table.commit(int(properties[_VERSION_PROPERTY]))
-        self.spark.sql(f"DROP TABLE {self.name}")
-        return None
-
-    def create(self, commit: Commit) -> None:
-        if database := self.plain_name.rpartition(".")[0]:
-            create_database(self.spark, database)
-        columns = StructType([f for f in commit.schema if f.name != VERSION])
-        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, self.levels))})" if self.levels else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {self._table_location(commit)} "
-            f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {literal(self.table.storage.root)})"
-        )
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
+
+
+def _describe(spark: SparkSession, name: str) -> dict[str, Any]:
+    ((description,),) = spark.sql(f"DESCRIBE EXTENDED {_identifier(name)} AS JSON").collect()
+    return {"table_properties": {}} | json.loads(description)
+
 
-    def extend_columns(self, old: StructType, new: StructType) -> bool:
-        """Add new columns. False if a type changed, which only a new entry can express."""
-        if any(new[f.name] != f for f in old):
-            return False
-        if len(new) > len(old):
-            listed = self.spark.table(self.name).columns
-            if added := [f for f in new if f.name not in (*listed, VERSION)]:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
-        return True
-
-    def point_at(self, commit: Commit, synced: Commit | None) -> Sync:
-        """Make the entry show the folders of a commit."""
-        if not self.levels:
-            if synced is not None:
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._table_location(commit)}")
-            return Sync(moved=[()])
-        wanted, shown = commit.partitions, synced.partitions if synced else {}
-        names = partition_names(self.spark, self.plain_name) if synced else []
-        listed = dict.fromkeys(partition_values(name.split("/")) for name in names)
-        changed = Sync(
-            added=[p for p in wanted if p not in listed],
-            moved=[p for p in wanted if p in listed and shown.get(p) != wanted[p]],
-            dropped=[p for p in listed if p not in wanted],
+def _synced_version(spark: SparkSession, entry: str) -> int:
+    return int(_describe(spark, entry)["table_properties"][_VERSION_PROPERTY])
+
+
+def _listed_partitions(spark: SparkSession, entry: str) -> list[str]:
+    return [row[0] for row in spark.sql(f"SHOW PARTITIONS {_identifier(entry)}").collect()]
+
+
+def _entries_behind(view: dict[str, Any] | None, name: str) -> list[str]:
+    pattern = rf"FROM {re.escape(_identifier(name)[:-1])}(__\w+)`"
+    return [name + suffix for suffix in re.findall(pattern, view.get("view_text", ""), re.IGNORECASE)] if view else []
+
+
+def _entries_of_side(spark: SparkSession, name: str, side: str) -> set[str]:
+    database, _, table = name.rpartition(".")
+    within = f"IN {_identifier(database)}" if database else ""
+    found = spark.sql(f"SHOW TABLES {within} LIKE {literal(f'{table}__{side}_*')}").collect()
+    return {name + row["tableName"][len(table) :] for row in found}
+
+
+class _Entry:
+    """The external table for those folders of a snapshot whose files have one schema."""
+
+    def __init__(self, snapshot: Snapshot, prefix: str, since: int, folders: Sequence[str]) -> None:
+        self._snapshot, self._sql, self._levels = snapshot, snapshot.spark.sql, snapshot.spec.levels
+        self._schema = snapshot.manifest.schemas[since]
+        self._folders = {partition_of(folder): folder for folder in folders}
+        self.name = f"{prefix}_{_digest(snapshot.storage.root, since, self._schema.json())}"
+        self._table = _identifier(self.name)
+
+    @property
+    def query(self) -> str:
+        """Its rows as readers see them."""
+        columns, hidden = self._snapshot.manifest.columns_from(self._schema), self._snapshot.hidden_columns
+        visible = ", ".join(value for name, value in columns.items() if name not in hidden)
+        return f"SELECT {visible} FROM {self._table}" + (f" WHERE NOT {DELETED}" if DELETED in hidden else "")
+
+    def create(self) -> None:
+        """Register the entry with all its partitions."""
+        types = dict.fromkeys(self._levels, "string") | {f.name: sql_type(f.dataType) for f in self._schema}
+        columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, self._levels))})" if self._levels else ""
+        owner = _digest(self._snapshot.storage.root)
+        self._sql(
+            f"CREATE TABLE {self._table} ({columns}) USING parquet {partitioning} LOCATION {self._own_location()} "
+            f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{owner}', '{_VERSION_PROPERTY}' = '{self._snapshot.version}')"
         )
-        self._alter("ADD", " ", [f"{self._clause(p)} LOCATION {self._location(wanted[p][0])}" for p in changed.added])
-        for p in changed.moved:
-            self.spark.sql(f"ALTER TABLE {self.name} {self._clause(p)} SET LOCATION {self._location(wanted[p][0])}")
-        self._alter("DROP", ", ", [self._clause(p) for p in changed.dropped])
-        return changed
+        if self._levels:
+            self._add(list(self._folders))
+
+    def update(self) -> None:
+        """Register anew the partitions that were written since the entry was last shown."""
+        spark = self._snapshot.spark
+        if self._levels:
+            synced = _synced_version(spark, self.name)
+            listed = {partition_values(name.split("/")) for name in _listed_partitions(spark, self.name)}
+            current = {p for p in listed & self._folders.keys() if version_of(self._folders[p]) <= synced}
+            self._alter("DROP", ", ", [self._clause(p) for p in listed - current])
+            self._add([p for p in self._folders if p not in current])
+        else:
+            self._sql(f"ALTER TABLE {self._table} SET LOCATION {self._own_location()}")
+        self._sql(f"ALTER TABLE {self._table} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{self._snapshot.version}')")
+
+    def _add(self, partitions: Sequence[Partition]) -> None:
+        self._alter("ADD", " ", [f"{self._clause(p)} LOCATION {self._location(self._folders[p])}" for p in partitions])
 
     def _alter(self, action: str, separator: str, clauses: list[str]) -> None:
         for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
             some = separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self.name} {action} {some}")
+            self._sql(f"ALTER TABLE {self._table} {action} {some}")
 
     def _clause(self, partition: Partition) -> str:
         values = ("null" if value is None else literal(value) for value in partition)
-        return f"PARTITION ({', '.join(f'{quoted(level)} = {value}' for level, value in zip(self.levels, values))})"
+        return f"PARTITION ({', '.join(f'{quoted(level)} = {value}' for level, value in zip(self._levels, values))})"
 
     def _location(self, folder: str) -> str:
-        return literal(self.table.storage.locate(folder))
+        return literal(self._snapshot.storage.locate(folder))
 
-    def _table_location(self, commit: Commit) -> str:
-        """An unpartitioned table is its one folder. While it has none, a folder that is never written."""
-        if self.levels:
-            return literal(self.table.storage.root)
-        return self._location(next(iter(commit.folders), "empty"))
+    def _own_location(self) -> str:
+        """A table without levels is its one folder. While it has none, a folder that is never written."""
+        return self._location(DATA_FOLDER if self._levels else self._folders.get((), f"{DATA_FOLDER}/empty"))

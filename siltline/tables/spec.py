@@ -9,7 +9,10 @@ from enum import StrEnum
 from itertools import pairwise
 from urllib.parse import urlsplit
 
+from siltline.sources.day_folders import FolderStyle
+
 KEPT_COMMITS = 10
+KEY_RANGE = "_range"
 
 
 class KeyScope(StrEnum):
@@ -51,10 +54,12 @@ class TableSpec:
         key: The columns of the record key. Null is a value like any other. Logs need none.
         order_by: The columns or nested fields that rank a key's versions, nulls lowest. End the list
             with the message position to make the winner independent of batch boundaries.
-        partition_by: The columns that name the folders, and so the unit that an upsert rewrites.
+        partition_by: The columns that name the folders, and so the unit that an upsert rewrites. A keyed table
+            without any is divided by ranges of its key, which readers do not see.
+        folder_style: Whether a partition's folder is named `column=value` or by the bare value.
         delete_when: The SQL condition that makes a change a delete.
         content_when: Under soft deletes, the SQL condition that a change must meet to supply content.
-        keep_commits: How many of the latest commits stay readable.
+        keep_commits: For how many commits a running query can go on reading the one that it started on.
     """
 
     path: str
@@ -62,6 +67,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    folder_style: FolderStyle = FolderStyle.NAMED
     key_scope: KeyScope = KeyScope.PARTITION
     merge_policy: MergePolicy = MergePolicy.EVENT_TIME
     delete_policy: DeletePolicy = DeletePolicy.KEEP
@@ -77,6 +83,7 @@ class TableSpec:
         for name in ("key", "order_by", "partition_by"):
             columns = getattr(self, name)
             normalize(name, (columns,) if isinstance(columns, str) else tuple(columns))
+        normalize("folder_style", FolderStyle(self.folder_style))
         normalize("key_scope", KeyScope(self.key_scope))
         normalize("merge_policy", MergePolicy(self.merge_policy))
         normalize("delete_policy", DeletePolicy(self.delete_policy))
@@ -92,6 +99,16 @@ class TableSpec:
             return self.key
         return tuple(dict.fromkeys(self.partition_by + self.key))
 
+    @property
+    def has_key_ranges(self) -> bool:
+        """Whether the table is divided by ranges of its key."""
+        return bool(self.key) and not self.partition_by
+
+    @property
+    def levels(self) -> tuple[str, ...]:
+        """What names the table's levels of folders."""
+        return (KEY_RANGE,) if self.has_key_ranges else self.partition_by
+
     @property
     def shared_settings(self) -> dict[str, str | list[str]]:
         """The settings that all readers and writers of the table must agree on, as JSON values."""

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+import math
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from siltline.frames import empty_frame, persisted
-from siltline.functions.types import conform, only_adds_fields, plain, widen
+from siltline.frames import persisted
+from siltline.functions.types import DEFAULT_VALUE, conform, only_adds_fields, plain, widen
 from siltline.operators.latest import oldest
+from siltline.sources.day_folders import FolderStyle
 from siltline.storage import Storage
-from siltline.tables import catalog
-from siltline.tables.commits import (
-    COMMIT_FOLDER_COLUMN,
+from siltline.tables import catalog, key_ranges
+from siltline.tables.manifest import (
+    DATA_FOLDER,
+    MANIFEST_FILES,
+    WRITE_LEVEL,
     BatchId,
-    Commit,
-    CommitLog,
+    Manifest,
     Partition,
-    new_commit_folder,
+    manifest_file,
+    new_write_folder,
     partition_of,
     version_of,
 )
-from siltline.tables.merging import DELETED, VERSION, as_versions, match_keys, merge_small_batch, merge_versions
-from siltline.tables.spec import KEPT_COMMITS, DeletePolicy, KeyScope, MergePolicy, TableSpec
+from siltline.tables.merging import as_versions, match_keys, merge_small_batch, merge_versions
+from siltline.tables.snapshot import PartitionFilter, Snapshot
+from siltline.tables.spec import KEPT_COMMITS, KEY_RANGE, KeyScope, TableSpec
 
-PartitionFilter = Callable[[Partition], bool]
+Properties = Mapping[str, Any]
 
 # An upsert spares the stored rows their shuffle if they take at least this many bytes and the batch
 # has at most this many rows, which bounds its broadcast key hashes to 40 MB.
@@ -38,97 +42,72 @@ SMALL_BATCH_ROWS = 5_000_000
 
 # A shuffle by key leaves rows of every partition in every task, which writes a file for each. With more
 # tasks and partitions than this, a second shuffle by partition costs less than those small files would.
-MANY_TASKS, MANY_PARTITIONS = 200, 16
+MANY_TASKS, MANY_PARTITIONS = 64, 16
 
-# Appends merge a partition's small folders once there are this many, so that commits stay small.
-MAX_SMALL_FOLDERS = 64
-SMALL_FOLDER_BYTES = 1 << 30
+# A range of keys that has grown to twice this size is cut into pieces of this size when it is next rewritten.
+KEY_RANGE_BYTES = 128 << 20
+
+# The only paths that a table ever removes, once it has replaced them.
+_written_in_this_run: set[str] = set()
 
 
 class Table:
     """Reads and writes one table. It takes any number of readers and one writer at a time.
 
-    Every write is one atomic commit and returns its version. A write that names a `batch` is skipped
-    if the table already holds that batch, which makes the retries of a stream harmless. New columns
-    are added and conflicting types widened as they come.
+    Every write is one atomic commit and returns the table's version. A write that names a `batch` is skipped
+    if the table already holds that batch, which makes the retries of a stream harmless. New columns are added and
+    conflicting types widened as they come, without rewriting what is stored.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self.storage = Storage(spark, spec.path)
-        self.log = CommitLog(self.storage)
-        self._own_folders: set[str] = set()
-        self._superseded_at: dict[str, int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, name: str | None = None, keep_commits: int = KEPT_COMMITS) -> Table:
         """An existing table, by its path alone."""
-        commit = CommitLog(Storage(spark, path)).latest()
-        if commit is None:
+        manifest = Manifest.load(Storage(spark, path))
+        if manifest is None:
             raise LookupError(f"there is no table at {path}")
-        return cls(spark, TableSpec(path, name, keep_commits=keep_commits, **commit.settings))
+        return cls(spark, TableSpec(path, name, keep_commits=keep_commits, **manifest.settings))
 
     # Reading
 
+    def snapshot(self) -> Snapshot:
+        """The table as it is now, after checking that it was written under this spec."""
+        settings = self.spec.shared_settings
+        manifest = Manifest.load(self.storage) or Manifest(settings)
+        if manifest.settings != settings:
+            raise ValueError(f"{self.spec.path} was written with other settings: {manifest.settings}")
+        return Snapshot(self.spark, self.storage, self.spec, manifest)
+
     @property
     def version(self) -> int:
         """The number of the latest commit, 0 before the first."""
-        return self._base().version
+        return self.snapshot().version
 
     @property
-    def properties(self) -> Mapping[str, Any]:
+    def properties(self) -> Properties:
         """The values that writers have recorded with their commits."""
-        return self._base().properties
+        return self.snapshot().manifest.properties
 
-    def commit(self, version: int | None = None) -> Commit:
-        """The commit of a version, by default the latest."""
-        commit = self.log.get(version) if version else self.log.latest()
-        if commit is None:
-            raise LookupError(f"there is no table at {self.spec.path}")
-        return commit
+    def read(self, partitions: PartitionFilter | None = None) -> DataFrame:
+        """The rows of the latest commit; see `Snapshot.read`."""
+        return self.snapshot().read(partitions)
 
-    def read(self, version: int | None = None, *, partitions: PartitionFilter | None = None) -> DataFrame:
-        """The rows of one whole commit. The frame keeps showing that commit while later ones are made.
+    def expired_paths(self) -> list[str]:
+        """What no reader needs any more, for the store's own clean-up to remove.
 
-        Filters on partition columns prune as usual; `partitions` also spares listing the others.
-        """
-        commit = self.commit(version)
-        return self._visible(self._scan(commit, self._folders_in(commit, partitions)))
-
-    def changes(self, after: int, until: int | None = None) -> DataFrame:
-        """The rows of version `until` that were written since version `after`; older folders stay closed."""
-        commit = self.commit(until)
-        folders = [folder for folder in commit.folders if version_of(folder) > after]
-        return self._visible(self._scan(commit, folders).where(F.col(VERSION) > after))
-
-    def changed_partitions(self, after: int, until: int) -> set[Partition]:
-        """The partitions that were written or dropped between two versions."""
-        earlier = self.commit(after).folders if after else {}
-        return set(map(partition_of, earlier.keys() ^ self.commit(until).folders.keys()))
-
-    def only_advanced(self, after: int, until: int) -> bool:
-        """Whether rows were only added or replaced by newer ones, so that `changes` tells all that happened."""
-        policies = (self.spec.key_scope, self.spec.merge_policy, self.spec.delete_policy)
-        if policies != (KeyScope.PARTITION, MergePolicy.EVENT_TIME, DeletePolicy.KEEP):
-            return False
-        return all(self.commit(v).operation not in ("overwrite", "delete") for v in range(after + 1, until + 1))
-
-    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
-        """How many of the rows fall in each partition."""
-        values = [F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.spec.partition_by]
-        return {tuple(row[:-1]): row[-1] for row in rows.groupBy(*values).count().collect() if row[-1]}
-
-    def expired_folders(self) -> list[str]:
-        """The paths of data that no kept commit uses, for the store's own clean-up to remove.
-
-        A writer removes the expired folders that it wrote itself, but never those of other runs.
+        A run removes the expired paths that it wrote itself, but never those of other runs.
         """
-        latest = self.version
-        kept = range(max(latest - self.spec.keep_commits, 0) + 1, latest + 1)
-        in_use = {folder for version in kept for folder in self.log.get(version).folders}
-        on_disk = self._data_folders(f"{COMMIT_FOLDER_COLUMN}=*")
-        return [self.storage.locate(f) for f in on_disk if f not in in_use and version_of(f) <= latest]
+        manifest = self.snapshot().manifest
+        needed = manifest.folders.keys() | self._still_read(manifest.replaced, manifest.version).keys()
+        on_disk = self._data_folders(f"{DATA_FOLDER}/{WRITE_LEVEL}=*")
+        folders = [folder for folder in on_disk if folder not in needed and version_of(folder) <= manifest.version]
+        oldest_read = manifest_file(max(manifest.version - self.spec.keep_commits + 1, 0))
+        manifests = [file for file in self.storage.matching(MANIFEST_FILES) if file < oldest_read]
+        return [self.storage.locate(name) for name in folders + manifests]
 
     # Writing
 
@@ -144,64 +123,60 @@ class Table:
 
     def create(self, like: DataFrame) -> int:
         """Make an empty table with the columns of `like`, unless the table exists."""
-        self.check(like)
-        base = self._base()
-        if base.version:
-            return self._published(base.version)
-        return self._commit(base, "create", plain(as_versions(like, self.spec, 0).schema), {}, ())
+        base = self.snapshot()
+        return self._publish(base) if base.version else self._commit(self._prepare(base, like)[0], {}, ())
 
     def upsert(
         self,
         changes: DataFrame,
         *,
         batch: BatchId | None = None,
-        properties: Mapping[str, Any] | None = None,
-        adopt_types: bool = False,
+        properties: Properties | None = None,
+        counts: Mapping[Partition, int] | None = None,
+        redefined: Mapping[str, str] | None = None,
     ) -> int:
-        """Merge changes into the table, rewriting only the partitions that they concern.
+        """Merge changes into the table, rewriting only the partitions or key ranges that they concern.
 
-        The changes are read twice, so cache them if they are costly. With `adopt_types` their column
-        types replace the stored ones instead of being widened with them.
+        The changes are read twice, unless their `counts` by partition are given. `redefined` maps stored columns
+        to those of the changes whose name and type they take, instead of being widened with them.
         """
         if not self.spec.key:
             raise ValueError("an upsert needs a table with a key")
-        base = self._base()
-        if done := base.version_holding(batch):
-            return self._published(done)
-        incoming, schema = self._prepare(base, changes, adopt_types)
-        replaced, incoming_rows = self._folders_concerned(base, incoming)
-        stored = conform(self._scan(base, replaced), schema) if replaced else None
-        if stored is None:
-            merged = self._merge(incoming)
-        elif self._is_large(base, replaced) and (incoming_rows or incoming.count()) <= SMALL_BATCH_ROWS:
-            merged = merge_small_batch(stored, incoming, self.spec)
-        else:
-            merged = self._merge(stored.unionByName(incoming))
-        return self._write(base, "upsert", merged, schema, replaced, batch, properties)
-
-    def append(
-        self, rows: DataFrame, *, batch: BatchId | None = None, properties: Mapping[str, Any] | None = None
-    ) -> int:
+        base = self.snapshot()
+        if base.manifest.holds(batch):
+            return self._publish(base)
+        base, incoming = self._prepare(base, changes, batch, properties, redefined)
+        if not base.manifest.folders:
+            return self._write(base, merge_versions(incoming, self.spec), (), counts)
+
+        counts = base.partitions_of(incoming) if counts is None else counts
+        concerned = self._partitions_concerned(base, incoming, counts)
+        replaced = base.folders_in(concerned.__contains__)
+        if base.size(replaced) >= LARGE_STORED_BYTES and sum(counts.values()) <= SMALL_BATCH_ROWS:
+            return self._write(base, merge_small_batch(base.scan(replaced), incoming, self.spec), replaced)
+        merged = merge_versions(base.scan(replaced).unionByName(incoming), self.spec)
+        return self._write(base, merged, replaced, concerned)
+
+    def append(self, rows: DataFrame, *, batch: BatchId | None = None, properties: Properties | None = None) -> int:
         """Add rows as they are, without a shuffle or a look at their keys: for logs and bulk loads."""
-        base = self._base()
-        if done := base.version_holding(batch):
-            return self._published(done)
-        incoming, schema = self._prepare(base, rows)
-        return self._append(base, incoming, schema, batch, properties)
+        base = self.snapshot()
+        if base.manifest.holds(batch):
+            return self._publish(base)
+        return self._append(*self._prepare(base, rows, batch, properties))
 
     def append_unseen(self, rows: DataFrame, *, batch: BatchId | None = None) -> int:
         """Add, for each key that the table does not hold yet, its first row by the table's ordering."""
-        base = self._base()
-        if done := base.version_holding(batch):
-            return self._published(done)
-        incoming, schema = self._prepare(base, rows)
+        base = self.snapshot()
+        if base.manifest.holds(batch):
+            return self._publish(base)
+        base, incoming = self._prepare(base, rows, batch)
         first_rows = oldest(incoming, self.spec.identity, self.spec.order_by or self.spec.key)
-        if not base.folders:
-            return self._append(base, self._gather(first_rows, incoming), schema, batch)
+        if not base.manifest.folders:
+            return self._append(base, first_rows, None)
         with persisted(incoming):
-            seen = self._scan(base, self._folders_concerned(base, incoming)[0])
-            unseen = match_keys(first_rows, seen, self.spec.identity, "left_anti")
-            return self._append(base, self._gather(unseen, incoming), schema, batch)
+            concerned = self._partitions_concerned(base, incoming, base.partitions_of(incoming))
+            seen = base.scan(base.folders_in(concerned.__contains__))
+            return self._append(base, match_keys(first_rows, seen, self.spec.identity, "left_anti"), concerned)
 
     def overwrite(
         self,
@@ -209,191 +184,152 @@ class Table:
         *,
         partitions: PartitionFilter | None = None,
         batch: BatchId | None = None,
-        properties: Mapping[str, Any] | None = None,
-        adopt_types: bool = False,
+        properties: Properties | None = None,
+        redefined: Mapping[str, str] | None = None,
     ) -> int:
         """Replace the chosen partitions, by default all, with rows. Those that get none are dropped.
 
         The rows must lie in these partitions; in a keyed table they are reduced to one per record.
         """
-        base = self._base()
-        if done := base.version_holding(batch):
-            return self._published(done)
-        incoming, schema = self._prepare(base, rows, adopt_types)
-        merged = self._merge(incoming) if self.spec.key else incoming
-        return self._write(base, "overwrite", merged, schema, self._folders_in(base, partitions), batch, properties)
+        base = self.snapshot()
+        if base.manifest.holds(batch):
+            return self._publish(base)
+        base, incoming = self._prepare(base, rows, batch, properties, redefined)
+        base, replaced = _amended(base, last_removal=base.version + 1), base.folders_in(partitions)
+        if self.spec.key:
+            return self._write(base, merge_versions(incoming, self.spec), replaced, None)
+        return self._write(base, incoming, replaced)
 
     def delete_keys(self, keys: DataFrame) -> int:
         """Remove, from every partition, the rows that equal one of `keys` in all its columns.
 
         Only partitions that hold such rows are rewritten; if there are none, nothing is committed.
         """
-        base = self.commit()
-        replaced = self._folders_in(base, self._partitions_holding(base, keys).__contains__)
+        base = self.snapshot()
+        replaced = base.folders_in(base.partitions_holding(keys).__contains__)
         if not replaced:
             return base.version
-        remaining = match_keys(self._scan(base, replaced), keys, keys.columns, "left_anti")
-        return self._write(base, "delete", remaining, base.schema, replaced)
-
-    def compact(self) -> int:
-        """Rewrite the partitions that appends have spread over several folders into well-sized files."""
-        base = self.commit()
-        scattered = [folder for folders in base.partitions.values() if len(folders) > 1 for folder in folders]
-        if not scattered:
-            return base.version
-        rows = self._scan(base, scattered).hint("rebalance", *self.spec.partition_by)
-        return self._write(base, "compact", rows, base.schema, scattered)
+        remaining = match_keys(base.scan(replaced), keys, keys.columns, "left_anti")
+        return self._write(_amended(base, last_removal=base.version + 1), remaining, replaced)
 
-    # Helpers for reading
+    # Steps of a write
 
-    def _base(self) -> Commit:
-        """The latest commit, or an empty version 0, after checking that it was written under this spec."""
-        settings = self.spec.shared_settings
-        commit = self.log.latest() or Commit(0, "none", StructType(), settings)
-        if commit.settings != settings:
-            raise ValueError(f"{self.spec.path} was written with other settings: {commit.settings}")
-        return commit
-
-    @staticmethod
-    def _folders_in(commit: Commit, partitions: PartitionFilter | None) -> list[str]:
-        return [folder for folder in commit.folders if partitions is None or partitions(partition_of(folder))]
-
-    def _scan(self, commit: Commit, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, commit.schema)
-        schema = StructType([*commit.schema, StructField(COMMIT_FOLDER_COLUMN, StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.storage.root)
-        return conform(reader.parquet(*map(self.storage.locate, folders)), commit.schema)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        if self.spec.delete_policy is DeletePolicy.HARD:
-            rows = rows.where(~F.col(DELETED)).drop(DELETED)
-        return rows.drop(VERSION)
-
-    def _partitions_holding(self, base: Commit, keys: DataFrame) -> set[Partition]:
-        """Found by a scan of the key columns alone."""
-        return set(self.partitions_of(match_keys(self._scan(base, base.folders), keys, keys.columns, "left_semi")))
-
-    def _folders_concerned(self, base: Commit, incoming: DataFrame) -> tuple[list[str], int | None]:
-        """The stored folders that may hold the records of `incoming`, and its row count if that was taken."""
-        if not (base.folders and self.spec.partition_by):
-            return list(base.folders), None
-        counts = self.partitions_of(incoming)
-        concerned = set(counts)
-        if self.spec.key_scope is KeyScope.GLOBAL:
-            concerned |= self._partitions_holding(base, incoming.select(*self.spec.key))
-        return self._folders_in(base, concerned.__contains__), sum(counts.values())
-
-    @staticmethod
-    def _is_large(base: Commit, folders: Iterable[str]) -> bool:
-        return sum(base.folders[folder] for folder in folders) >= LARGE_STORED_BYTES
-
-    # Helpers for writing
-
-    def _prepare(self, base: Commit, rows: DataFrame, adopt_types: bool = False) -> tuple[DataFrame, StructType]:
-        """The rows in stored form, and the schema that holds both them and the stored rows."""
-        self.check(rows)
-        incoming = as_versions(rows, self.spec, base.version + 1)
-        stored = base.schema
-        if adopt_types:
-            stored = StructType([incoming.schema[f.name] if f.name in incoming.columns else f for f in stored])
-        schema = widen(plain(stored), plain(incoming.schema))
-        return conform(incoming, schema), schema
-
-    def _merge(self, versions: DataFrame) -> DataFrame:
-        return self._gather(merge_versions(versions, self.spec), versions)
-
-    def _gather(self, shuffled: DataFrame, source: DataFrame) -> DataFrame:
-        """Bring each partition's rows together again after a shuffle of `source` by key, where that pays."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if self.spec.partition_by and tasks > MANY_TASKS and len(self.partitions_of(source)) > MANY_PARTITIONS:
-            return shuffled.hint("rebalance", *self.spec.partition_by)
-        return shuffled
-
-    def _append(
+    def _prepare(
         self,
-        base: Commit,
+        base: Snapshot,
         rows: DataFrame,
-        schema: StructType,
-        batch: BatchId | None,
-        properties: Mapping[str, Any] | None = None,
-    ) -> int:
-        if self.spec.name:
-            # The catalog can only point a partition at one folder.
-            merged = self._folders_concerned(base, rows)[0]
-        else:
-            small = [[f for f in group if base.folders[f] < SMALL_FOLDER_BYTES] for group in base.partitions.values()]
-            merged = [folder for group in small if len(group) >= MAX_SMALL_FOLDERS for folder in group]
-        if merged:
-            stored = conform(self._scan(base, merged), schema)
-            rows = rows.unionByName(stored).hint("rebalance", *self.spec.partition_by)
-        return self._write(base, "append", rows, schema, merged, batch, properties)
-
-    def _data_folders(self, commit_folder: str) -> list[str]:
-        return self.storage.matching(commit_folder + "/*=*" * len(self.spec.partition_by))
+        batch: BatchId | None = None,
+        properties: Properties | None = None,
+        redefined: Mapping[str, str] | None = None,
+    ) -> tuple[Snapshot, DataFrame]:
+        """The table with the columns and notes of the next commit, and the rows as that will store them."""
+        self.check(rows)
+        manifest, version, redefined = base.manifest, base.version + 1, redefined or {}
+        incoming = as_versions(rows, self.spec, version)
+        stored = [incoming.schema[redefined[f.name]] if f.name in redefined else f for f in manifest.schema]
+        schema = widen(plain(StructType(stored)), plain(incoming.schema))
+        added = [incoming.schema[name] for name in schema.names[len(stored) :]]
+        defaults = {f.name: f.metadata[DEFAULT_VALUE] for f in added if DEFAULT_VALUE in f.metadata}
+
+        same_names = schema.names[: len(stored)] == manifest.schema.names
+        files_still_fit = stored and same_names and not defaults and only_adds_fields(manifest.schema, schema)
+        amended = _amended(
+            base,
+            schemas=manifest.schemas | {max(manifest.schemas) if files_still_fit else version: schema},
+            defaults=manifest.defaults | defaults,
+            batches=manifest.batches | ({batch.writer: batch.number} if batch else {}),
+            properties=manifest.properties | dict(properties or {}),
+        )
+        return amended, conform(incoming, schema)
+
+    def _partitions_concerned(self, base: Snapshot, incoming: DataFrame, own: Collection[Partition]) -> set[Partition]:
+        """The partitions that may hold the records of rows which themselves belong in `own`."""
+        if self.spec.key_scope is KeyScope.GLOBAL and self.spec.partition_by:
+            return {*own, *base.partitions_holding(incoming.select(*self.spec.key))}
+        return set(own)
+
+    def _append(self, base: Snapshot, rows: DataFrame, scattered: Collection[Partition] | None = ()) -> int:
+        if not (self.spec.name and base.manifest.folders):
+            return self._write(base, rows, (), scattered, adds_folders=True)
+        # The catalog can only point a partition at one folder.
+        replaced = base.folders_in(base.partitions_of(rows).__contains__)
+        return self._write(base, rows.unionByName(base.scan(replaced)), replaced, scattered)
 
     def _write(
         self,
-        base: Commit,
-        operation: str,
+        base: Snapshot,
         rows: DataFrame,
-        schema: StructType,
         replaced: Collection[str],
-        batch: BatchId | None = None,
-        properties: Mapping[str, Any] | None = None,
+        scattered: Collection[Partition] | None = (),
+        *,
+        adds_folders: bool = False,
     ) -> int:
-        if not only_adds_fields(base.schema, schema):
-            # Parquet files cannot be read under a widened type, so the table is converted once.
-            rows = rows.unionByName(conform(self._scan(base, base.folders.keys() - set(replaced)), schema))
-            replaced = base.folders
-        target = new_commit_folder(base.version + 1)
+        """Write rows and commit them in place of some folders.
+
+        `scattered` are the partitions whose rows a shuffle has spread over all tasks; None if they are not known.
+        """
+        if self.spec.has_key_ranges:
+            cuts = self._new_bounds(base, replaced)
+            bounds = [*cuts, *(bound for (bound,) in base.manifest.partitions)]
+            rows = rows.withColumn(KEY_RANGE, key_ranges.range_of(rows, self.spec.key, bounds))
+            scattered = bounds if scattered is None else [*scattered, *cuts]
+        many_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions")) > MANY_TASKS
+        if self.spec.levels and many_tasks and (scattered is None or len(scattered) > MANY_PARTITIONS):
+            rows = rows.hint("rebalance", *self.spec.levels)
+
+        target = new_write_folder(base.version + 1)
         try:
-            rows.write.partitionBy(*self.spec.partition_by).parquet(self.storage.locate(target))
+            rows.write.partitionBy(*self.spec.levels).parquet(self.storage.locate(target))
+            if self.spec.folder_style is FolderStyle.BARE:
+                self._strip_level_names(target)
             written = {folder: self.storage.size(folder) for folder in self._data_folders(target)}
-            spared = {partition_of(folder) for folder in base.folders.keys() - set(replaced)}
-            if operation != "append" and (clash := spared & set(map(partition_of, written))):
-                raise ValueError(f"rows fall in stored partitions that the {operation} does not cover: {clash}")
+            spared = {partition_of(folder) for folder in base.manifest.folders.keys() - set(replaced)}
+            if not adds_folders and (clash := spared & set(map(partition_of, written))):
+                raise ValueError(f"rows fall in stored partitions that the write does not cover: {clash}")
         except Exception:
             self.storage.remove(target)
             raise
-        return self._commit(base, operation, schema, written, replaced, batch, properties)
-
-    def _commit(
-        self,
-        base: Commit,
-        operation: str,
-        schema: StructType,
-        written: Mapping[str, int],
-        replaced: Collection[str],
-        batch: BatchId | None = None,
-        properties: Mapping[str, Any] | None = None,
-    ) -> int:
-        version, replaced = base.version + 1, set(replaced)
-        self.log.add(
-            replace(
-                base,
-                version=version,
-                operation=operation,
-                schema=schema,
-                folders={f: size for f, size in base.folders.items() if f not in replaced} | dict(written),
-                batches=base.batches | ({batch.writer: [batch.number, version]} if batch else {}),
-                properties=base.properties | dict(properties or {}),
-            )
-        )
-        self._published(version)
-        self._superseded_at |= dict.fromkeys(replaced & self._own_folders, version)
-        self._own_folders = (self._own_folders - replaced) | set(written)
-        self._remove_own_expired(version)
+        return self._commit(base, written, replaced)
+
+    def _new_bounds(self, base: Snapshot, replaced: Collection[str]) -> list[str]:
+        grown = [folder for folder in replaced if base.size([folder]) >= 2 * KEY_RANGE_BYTES]
+        pieces = math.ceil(base.size(grown) / KEY_RANGE_BYTES)
+        return key_ranges.cuts(base.scan(grown), self.spec.key, pieces) if grown else []
+
+    def _strip_level_names(self, write_folder: str) -> None:
+        for depth in reversed(range(len(self.spec.levels))):
+            for folder in self.storage.matching(write_folder + "/*=*" * (depth + 1)):
+                parent, _, name = folder.rpartition("/")
+                self.storage.rename(folder, f"{parent}/{name.partition('=')[2]}")
+
+    def _data_folders(self, write_folder: str) -> list[str]:
+        found = self.storage.matching(write_folder + "/*" * len(self.spec.levels))
+        return [name for name in found if not name.endswith(("/_SUCCESS", "/._SUCCESS.crc"))]
+
+    def _commit(self, base: Snapshot, written: Mapping[str, int], replaced: Collection[str]) -> int:
+        version = base.version + 1
+        retired = base.manifest.replaced | dict.fromkeys(replaced, version)
+        folders = {folder: size for folder, size in base.manifest.folders.items() if folder not in retired}
+        still_read = self._still_read(retired, version)
+        committed = _amended(base, version=version, folders=folders | dict(written), replaced=still_read)
+        committed.manifest.save(self.storage)
+        _written_in_this_run.update(map(self.storage.locate, [*written, manifest_file(version)]))
+        self._publish(committed)
+        for name in [*retired.keys() - still_read.keys(), manifest_file(version - self.spec.keep_commits)]:
+            if self.storage.locate(name) in _written_in_this_run:
+                self.storage.remove(name)
+                _written_in_this_run.discard(self.storage.locate(name))
         return version
 
-    def _published(self, version: int) -> int:
+    def _still_read(self, replaced: Mapping[str, int], version: int) -> dict[str, int]:
+        return {folder: since for folder, since in replaced.items() if since > version - self.spec.keep_commits + 1}
+
+    def _publish(self, snapshot: Snapshot) -> int:
         """Bring the catalog up to date. Repeats of a batch do so too, in case the first try died here."""
         if self.spec.name:
-            catalog.sync(self, self.spec.name)
-        return version
+            catalog.publish(snapshot, self.spec.name)
+        return snapshot.version
+
 
-    def _remove_own_expired(self, version: int) -> None:
-        oldest_kept = version - self.spec.keep_commits + 1
-        for folder in [f for f, superseded in self._superseded_at.items() if superseded <= oldest_kept]:
-            self.storage.remove(folder)
-            del self._superseded_at[folder]
+def _amended(snapshot: Snapshot, **changes: Any) -> Snapshot:
+    return replace(snapshot, manifest=replace(snapshot.manifest, **changes))

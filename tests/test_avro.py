@@ -6,11 +6,15 @@ from decimal import Decimal
 
 import pytest
 
+from siltline import Table
 from siltline.operators.avro_frames import decode_frames
 from siltline.operators.rejects import accepted, rejected
 from siltline.sources import registry
 from siltline.sources.avro_schemas import parse_schema
 from siltline.sources.registry import SchemaVersion
+from siltline.sources.topics import deliver
+from siltline.streaming.ingest import drain
+from siltline.streaming.settings import build_ingest
 from tests.comparing import assert_rows, frame_of
 
 
@@ -67,8 +71,8 @@ def decoded(spark, frames, *schemas):
 def test_every_type_comes_back_and_every_cut_is_rejected(spark, frame):
     schema = record("all", **{name: case[0] for name, case in EVERY_TYPE.items()})
     whole = frame(1, schema, {name: case[1] for name, case in EVERY_TYPE.items()})
-    broken = {whole[:length]: "bad_frame" if length < 5 else "bad_record" for length in range(len(whole))}
-    broken |= {whole + b"\x00": "bad_record", b"\x01" + whole[1:]: "bad_frame"}
+    broken = {whole[:length]: "bad_header" if length < 5 else "bad_record" for length in range(len(whole))}
+    broken |= {whole + b"\x00": "bad_record", b"\x01" + whole[1:]: "bad_header"}
     broken[b"\x00\xff" + whole[2:]] = "unknown_schema"
 
     rows = decoded(spark, [whole, None, *broken, whole], schema)
@@ -92,6 +96,59 @@ def test_old_records_are_read_as_the_newest_schema(spark, frame):
     assert_rows(decoded(spark, [written], old, new), [expected], *[f["name"] for f in new["fields"]])
 
 
+def test_one_pass_reads_all_versions_and_rejects_those_that_the_reader_cannot_hold(spark, frame):
+    schemas = [record("row", amount="string"), record("row", amount="int"), record("row", amount="double")]
+    frames = [frame(3, schemas[2], {"amount": 0.5}), frame(1, schemas[0], {"amount": "x"})]
+    rows = decoded(spark, [*frames, frame(2, schemas[1], {"amount": 2})], *schemas)
+    assert_rows(rows, [(0, 0.5, None), (1, None, "bad_record"), (2, 2.0, None)], "seq", "amount", "_rejected.reason")
+    assert rows._jdf.queryExecution().executedPlan().toString().count("decode(") == 1
+
+
+@pytest.fixture
+def ingest_frames(spark, tmp_path, database):
+    """Register one more schema, deliver frames, and run an ingest that was built before any of that."""
+    paths, ingests = {"files": str(tmp_path / "topic"), "registry": str(tmp_path / "registry")}, []
+
+    def run(version, schema, frames, **settings):
+        if not ingests:
+            common = {"base_path": str(tmp_path), "database": database, "encoding": "avro", "subject": "s"}
+            ingests.append(build_ingest(spark, "t", **common, **paths, **settings))
+        columns = "schema_id bigint, subject string, version int, schema_text string"
+        deliver(frame_of(spark, columns, [(version, "s", version, json.dumps(schema))]), paths["registry"])
+        deliver(frame_of(spark, "seq bigint, msg_value binary", enumerate(frames, 10 * version)), paths["files"])
+        drain(spark, ingests[0])
+        return spark.table(f"{database}.t"), Table.open(spark, ingests[0].load.quarantine).read()
+
+    return run
+
+
+def test_document_envelopes_are_read_through_the_declared_schema(frame, ingest_frames):
+    schema = record("change", after="string", source=record("origin", ts_ms="long"), ts_ms="long", extra="int")
+    change = {"after": '{"_id": {"$oid": "a"}, "n": 1}', "source": {"ts_ms": 4}, "ts_ms": 5, "extra": 1}
+    frames = [frame(1, schema, change), frame(1, schema, change | {"after": "{}"})]
+    settings = {"shape": "document", "source_schema": "document_envelope", "key": "oid", "order_by": ("ts", "seq")}
+    table, quarantine = ingest_frames(1, schema, frames, **settings)
+    assert "extra" not in table.columns
+    assert_rows(table, [("a", 5, "false", None)], "oid", "ts", "source.snapshot", "op")
+    assert_rows(quarantine, [(11, frames[1], "no_key")])
+
+
+def test_relational_envelopes_follow_the_registry_and_stored_rows_take_new_defaults(frame, ingest_frames):
+    def envelope(image):
+        return record("change", before=["null", image], after="image", source=record("s", ts_ms="long"), op="string")
+
+    def created(version, image, **values):
+        return frame(version, envelope(image), {"before": None, "after": values, "source": {"ts_ms": 1}, "op": "c"})
+
+    old, new = record("image", id="long", quota="int"), record("image", id="long", quota="long")
+    new["fields"].append({"name": "audience", "type": ["string", "null"], "default": "it's all"})
+    settings = {"shape": "relational", "key": "id", "order_by": "seq", "partition_by": "id"}
+    ingest_frames(1, envelope(old), [created(1, old, id=1, quota=7)], **settings)
+    table, quarantine = ingest_frames(2, envelope(new), [created(2, new, id=2, quota=2**40, audience=None)])
+    assert_rows(table, [(1, 7, "it's all", 1), (2, 2**40, None, 2)], "id", "quota", "audience", "writer_version")
+    assert_rows(quarantine, [])
+
+
 @pytest.mark.parametrize("schema", [record("node", next=["null", "node"]), record("row", value=["int", "string"])])
 def test_schemas_without_a_spark_type_are_refused(schema):
     with pytest.raises(ValueError):

@@ -1,10 +1,12 @@
 """What SQL readers see of a table under its name."""
 
+from itertools import groupby
+
 import pytest
 
 from siltline import Table, TableSpec
 from siltline.tables import catalog
-from tests.comparing import assert_rows, frame_of
+from tests.comparing import assert_rows, frame_of, rows_of
 
 COLUMNS = "day string, id string, ts bigint, op string"
 
@@ -17,13 +19,34 @@ def name(database):
 def test_sync_adds_moves_and_drops_partitions_once(spark, tmp_path, name):
     table = Table(spark, TableSpec(str(tmp_path), key="id", order_by="ts", partition_by="day", key_scope="global"))
     table.upsert(frame_of(spark, COLUMNS, [("d1", "a", 1, "c"), ("it's 50%/x", "b", 1, "c"), ("d3", "c", 1, "c")]))
-    catalog.sync(table, name)
+    catalog.sync(table.snapshot(), name)
     table.upsert(frame_of(spark, COLUMNS, [("it's 50%/x", "a", 2, "u"), ("d4", "d", 2, "c")]))
 
-    assert catalog.sync(table, name) == catalog.Sync(added=[("d4",)], moved=[("it's 50%/x",)], dropped=[("d1",)])
-    assert catalog.sync(table, name) == catalog.Sync()
+    changed = catalog.sync(table.snapshot(), name)
+    assert changed == catalog.Sync(added=[("d4",)], moved=[("it's 50%/x",)], dropped=[("d1",)])
+    assert catalog.sync(table.snapshot(), name) == catalog.Sync()
     assert_rows(spark.table(name), [("a", "it's 50%/x"), ("b", "it's 50%/x"), ("c", "d3"), ("d", "d4")], "id", "day")
-    assert table.read(1).count() == 3
+    assert catalog.partition_names(spark, name) == ["day=d3", "day=d4", "day=it%27s 50%25%2Fx"]
+
+
+def test_readers_see_only_whole_commits_after_every_statement(spark, tmp_path, name, monkeypatch):
+    table, seen, run = Table(spark, TableSpec(str(tmp_path), name, key="id", partition_by="day")), [], spark.sql
+
+    def upsert(size_type, size, days):
+        table.upsert(frame_of(spark, f"day string, id string, size {size_type}", [(day, "a", size) for day in days]))
+
+    def run_and_read(statement):
+        result = run(statement)
+        if not statement.startswith(("SHOW", "DESCRIBE")):
+            seen.append(tuple(size for _, size in sorted(rows_of(spark.table(name), "day", "size"))))
+        return result
+
+    upsert("int", 1, "xyz")
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    for commit in [("int", 2, "xyz"), ("int", 3, "xy"), ("string", "XL", "yz")]:
+        upsert(*commit)
+    commits = [(1, 1, 1), (2, 2, 2), (3, 3, 2), ("3", "XL", "XL")]
+    assert [state for state, _ in groupby(seen)] == commits
 
 
 def test_a_null_partition_follows_its_commits(spark, tmp_path, name):

@@ -9,7 +9,6 @@ import pytest
 from siltline import cli
 from siltline.plans import feeds
 from siltline.sources.landing import land
-from siltline.sources.registry import SchemaVersion
 from siltline.streaming import settings
 from siltline.tables.table import Table
 from tests.comparing import assert_rows, rows_of
@@ -70,6 +69,7 @@ def test_loading_a_landing_folder_twice_changes_no_row(spark, run, small_feeds,
     table = f"--table {database}.release --path {tmp_path}/release"
     run(f"load-parquet --landing {tmp_path}/landing {table}")
     loaded = rows_of(spark.table(f"{database}.release"))
+    quarantined = rows_of(Table.open(spark, f"{tmp_path}/release_quarantine").read(), "seq")
     run(f"load-parquet --landing {tmp_path}/landing/ts=2025-03-05 {table}")
 
     assert_rows(spark.table(f"{database}.release"), loaded)
@@ -79,6 +79,7 @@ def test_loading_a_landing_folder_twice_changes_no_row(spark, run, small_feeds,
     assert "values: map" in run(f"preview --path {tmp_path}/release --rows 1")
     run(f"backfill --landing {tmp_path}/landing {table} --first 2025-03-01 --last 2025-03-14")
     assert_rows(spark.table(f"{database}.release"), loaded)
+    assert_rows(Table.open(spark, f"{tmp_path}/release_quarantine").read(), quarantined, "seq")
 
 
 def test_unreadable_json_lines_are_quarantined_whole(spark, run, small_feeds, tmp_path, database):
@@ -99,7 +100,6 @@ def test_a_plan_takes_its_parameters_from_the_command_line(spark, run, small_fee
 
 
 @pytest.mark.parametrize("example", sorted(path.name for path in EXAMPLES.glob("*topic*.toml")))
-def test_the_example_settings_are_valid(spark, monkeypatch, example):
-    monkeypatch.setattr(settings, "registered_versions", lambda *_: [SchemaVersion(1, 1, {})])
+def test_the_example_settings_are_valid(spark, example):
     described = tomllib.loads((EXAMPLES / example).read_text())
     assert [ingest.name for ingest in settings.ingests_from_settings(spark, described)] == list(described["tables"])

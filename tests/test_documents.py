@@ -6,9 +6,12 @@ from datetime import datetime
 
 import pytest
 
+from siltline import Table
 from siltline.frames import union_widened
 from siltline.functions.patching import REMOVE, SET, TRUNCATE, apply_edits
+from siltline.jobs.flat import flat_spec, upsert_flattened
 from siltline.operators import inference
+from siltline.operators.envelopes import values_as_map, values_as_text
 from siltline.operators.flatten import FlatLayout, flatten, flatten_nested
 from siltline.operators.unnest import leaf_rows
 from siltline.operators.updates import rebuild_documents
@@ -49,6 +52,40 @@ def test_fields_never_replace_kept_columns_or_each_other(documents, tmp_path):
     assert_rows(flat, [(0, 1, "own", 2, 3, "{}", 4), (1, *[None] * 6)], *columns)
 
 
+def test_three_loads_equal_one_and_leave_earlier_files_alone(spark, documents, tmp_path, database):
+    rows = documents(
+        {"discount": 2**53 + 1, "batch": 5, "Region": "stray", "fee": [{"id": 2**53 + 1}], "later": None},
+        {"discount": 1.5, "batch": 0.5, "region": "north", "fee": [{"id": 0.5}], "later": {"a": 1}},
+        {"discount": "15%", "batch": "old"},
+    ).selectExpr("string(ts) AS oid", "date_from_unix_date(int(ts div 2)) AS ts_date", "ts", "values")
+    layout = FlatLayout()
+    parts, whole = (Table(spark, flat_spec(f"{tmp_path}/{name}", f"{database}.{name}")) for name in ("parts", "whole"))
+    upsert_flattened(rows, whole, layout)
+    for load in range(3):
+        files = set(parts.read().inputFiles()) if load else set()
+        upsert_flattened(rows.where(rows["ts"] == load), parts, layout)
+
+    expected = [
+        ("9007199254740993", "5", None, "stray", [("9007199254740993",)], None),
+        ("1.5", "0.5", "north", None, [("0.5",)], (1,)),
+        ("15%", "old", None, None, None, None),
+    ]
+    for read in (whole.read(), parts.read(), spark.table(parts.spec.name)):
+        assert_rows(read, expected, "discount", "batch", "region", "doc_Region", "fee", "later")
+    assert files < set(parts.read().inputFiles())
+
+
+def test_a_map_gives_its_document_back_with_the_same_types(documents):
+    fields = {"n": 7, "digits": "7", "flag": "true", "list": "[1]", "note": '[a] "b"\n', 'a"b': {"x": [1.5, True]}}
+    restored = dict(rows_of(values_as_text(values_as_map(documents(fields, None, {}))), "ts", "values"))
+    assert [json.loads(restored[0]), restored[1], restored[2]] == [fields, None, "{}"]
+
+
+def test_inference_leaves_the_settings_of_the_shared_session_alone(spark, documents, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
+    assert inference.infer_schema(documents({"a": 1}, {"A": "x"}), "values").names == ["a", "A"]
+
+
 def test_rows_without_any_document_keep_their_columns(documents):
     rows = documents(None, "")
     assert_rows(flatten(rows, inference.infer_schema(rows, "values"), FlatLayout(keep=["ts"])), [(0,), (1,)])
@@ -106,6 +143,13 @@ def test_edits_pad_cut_and_create():
     assert json.loads(edited) == {"tags": ["a", None, "c"], "count": 5, "new": {"inner": 1}}
 
 
+def test_a_far_position_is_set_or_refused_but_never_dropped():
+    tags = json.loads(apply_edits("{}", [{"action": SET, "path": "tags.1500001", "value": "1"}]))["tags"]
+    assert tags == [None] * 1_500_001 + [1]
+    with pytest.raises(ValueError, match="would pad an array"):
+        apply_edits("{}", [{"action": SET, "path": "tags.99999999999", "value": "1"}])
+
+
 def test_keeping_the_last_edit_of_each_path_equals_applying_all(spark, always_probe):
     pick = random.Random(11).choice
     base = json.dumps({"tags": ["x", "y"], "meta": {"a": 0}})

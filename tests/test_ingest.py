@@ -1,22 +1,24 @@
 """Streaming ingests on small topics. All messages are made up for the tests, some corrupted on purpose."""
 
 import json
+from contextlib import closing
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from siltline import Table, TableSpec
 from siltline.jobs.loading import Counts
 from siltline.jobs.quarantine import replay
 from siltline.operators.rejects import reject
-from siltline.sources.topics import FileTopic, KafkaTopic, deliver, from_kafka_records
+from siltline.session import temporary_setting
+from siltline.sources.topics import FileTopic, KafkaTopic, deliver, deliver_in_order, from_kafka_records
 from siltline.streaming.enrichment import enrich_from
-from siltline.streaming.ingest import drain, drain_all
+from siltline.streaming.ingest import Failure, drain, drain_all, follow
 from siltline.streaming.settings import build_ingest, ingests_from_settings
 from tests.comparing import assert_rows, frame_of, rows_of
 
@@ -133,9 +135,10 @@ def test_a_replay_that_crashed_can_be_repeated_under_other_rules(spark, make_ing
     assert_rows(Table.open(spark, ingest.load.audit_log).read(), [("plain",)], "oid")
 
 
-def test_a_flat_copy_follows_each_batch_and_catches_up_after_a_crash(spark, make_ingest, topic, monkeypatch):
+@pytest.mark.parametrize("bronze", ["bronze_text", "bronze_map"])
+def test_a_flat_copy_follows_each_batch_and_catches_up_after_a_crash(spark, make_ingest, topic, monkeypatch, bronze):
     layout = {"drop": ["_id"], "extracts": {"first_tag": {"path": "tags[0]"}}}
-    ingest = make_ingest(flat_table="flat", flat_layout=layout, **JSON_DOCUMENTS | {"target_schema": "bronze_text"})
+    ingest = make_ingest(flat_table="flat", flat_layout=layout, **JSON_DOCUMENTS | {"target_schema": bronze})
     deliver_json(spark, topic, envelope({"$oid": "a"}, 1, size=1, fee=None), envelope({"$oid": "b"}, 1, size=2))
     drain(spark, ingest)
     deliver_json(spark, topic, envelope({"$oid": "a"}, 2, size="XL", fee=1.5, tags=["new"]))
@@ -187,6 +190,40 @@ def test_a_table_that_cannot_start_does_not_stop_the_others(spark, tmp_path, dat
         drain_all(spark, [ingests[1], replace(ingests[0], checkpoint=f"{good.table.spec.path}/inside")])
 
 
+def test_a_failure_is_reported_while_the_other_tables_keep_running(spark, tmp_path, database, topic):
+    deliver(frame_of(spark, ROWS, [(1, "a", 1)]), topic)
+    common = {"base_path": str(tmp_path), "database": database, "files": topic, **FLAT}
+    bad, good = ingests_from_settings(spark, {"common": common, "tables": {"bad": {}, "good": {}}})
+    with closing(follow(spark, [replace(bad, after_batch=fail), good], "1 hour")) as events:
+        assert next(event for event in events if isinstance(event, Failure)).name == "bad"
+        assert len(spark.streams.active) == 1
+
+
+def test_a_slow_reader_gets_every_batch_with_a_falling_backlog(spark, make_ingest, topic):
+    for seq in range(4):
+        deliver(frame_of(spark, ROWS, [(seq, "a", seq)]).coalesce(1), topic)
+    with temporary_setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "2"):
+        events = follow(spark, [make_ingest(max_files_per_batch=1, **FLAT)], interval=None)
+        first = next(events)
+        for stream in spark.streams.active:
+            stream.awaitTermination()
+        assert [(event.batch, event.backlog) for event in (first, *events)] == [(0, 3), (1, 2), (2, 1), (3, 0)]
+
+
+def test_a_topic_without_messages_leaves_an_empty_table(spark, make_ingest, topic, tmp_path):
+    (tmp_path / "topic").mkdir()
+    ingest = replace(make_ingest(**FLAT), topic=FileTopic(topic, schema=frame_of(spark, ROWS, []).schema))
+    drain(spark, ingest)
+    assert_rows(spark.table(ingest.load.table.name), [])
+
+
+def test_a_capture_is_delivered_in_rising_ranges(spark, topic):
+    captured = frame_of(spark, ROWS, [(seq * 7 % 40, "a", 1) for seq in range(40)])
+    delivered = [sorted(rows_of(FileTopic(topic).snapshot(spark), "seq")) for _ in deliver_in_order(captured, topic)]
+    assert 0 < len(delivered[0]) < len(delivered[1]) < len(delivered[2]) == 40
+    assert all(seen == [(seq,) for seq in range(len(seen))] for seen in delivered)
+
+
 @pytest.mark.parametrize(
     ("settings", "complaint"),
     [({"keys": "id"}, "unknown settings"), ({}, "'key' is missing"), (FLAT | {"encoding": "avro"}, "'registry'")],
@@ -212,6 +249,8 @@ def test_kafka_records_get_positions_that_are_unique_and_rise_within_a_partition
     columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     first, second, third, fourth = rows_of(from_kafka_records(frame_of(spark, columns, records)), "seq")
     assert first < third < second < fourth
+    with pytest.raises(PySparkException, match="at most 16384 partitions"):
+        from_kafka_records(frame_of(spark, columns, [(b"k", None, 16384, 0, at)])).collect()
 
 
 def test_a_kafka_topic_starts_at_its_earliest_message_and_knows_its_backlog(spark):

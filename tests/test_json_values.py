@@ -16,6 +16,7 @@ NO_OBJECTS = (
     *(None, "", " ", "null", "1", '"{}"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1}]'),
     *('{"a": 1}, {"a": 1}', '{"a": 1}{"a": 1}', "{'a': 1}", "{a: 1}", '{"a": 01}', '{"a": 1,}', '{"b": NaN, "a": 1}'),
     *('{"a": 1}]}', '{"a": 1, "b": "line\nbreak"}', '{"a": 1, "b": "\\x"}', '{"a": 1, "b": [1,]}'),
+    *('{"a": 1}, "end_5b0e7c19"', '{"a": 1}, {"end_5b0e7c19": true}'),
 )
 
 CONVERTED = {

@@ -1,8 +1,13 @@
 """Loading landing folders, on any file system."""
 
-from siltline.jobs.bronze import load_parquet_landing
+from datetime import date
+
+from siltline import Table
+from siltline.jobs import bronze
+from siltline.jobs.bronze import backfill, load_parquet_landing
 from siltline.plans import feeds
 from siltline.sources.landing import land
+from tests.comparing import assert_rows, frame_of
 
 
 def test_storage_settings_reach_the_files_and_the_catalog(spark, small_feeds, tmp_path, database):
@@ -18,3 +23,21 @@ def test_an_empty_landing_area_gives_an_empty_table(spark, small_feeds, tmp_path
     land(changes, f"{tmp_path}/landing")
     load_parquet_landing(spark, f"{tmp_path}/landing", f"{database}.t", f"{tmp_path}/t", schema=changes.schema)
     assert spark.table(f"{database}.t").isEmpty()
+
+
+def test_days_are_loaded_in_runs_and_a_backfill_quarantines_its_rejects(spark, tmp_path, database, monkeypatch):
+    def changes(*rows):
+        # Made up for the test; all are changes of 1970-01-01 that arrive `seq` days later.
+        made_up = frame_of(spark, "seq bigint, ts_ms bigint, after string", rows)
+        return made_up.selectExpr("*", "after AS before", "'u' AS op", "timestamp_seconds(seq * 86400) AS arrived_at")
+
+    document = '{"_id": {"$oid": "a"}}'
+    land(changes((1, 9, document), (2, 8, document), (2, 8, document)), f"{tmp_path}/landing")
+    monkeypatch.setattr(bronze, "RUN_BYTES", 1)
+    table = load_parquet_landing(spark, f"{tmp_path}/landing", f"{database}.t", f"{tmp_path}/t")
+    assert table.version == 2
+    assert_rows(table.read(), [(1,)], "seq")
+
+    backfill(table, changes((3, 7, document), (4, 7, "{")), date(1970, 1, 1), date(1970, 1, 1))
+    assert_rows(table.read(), [(3,)], "seq")
+    assert_rows(Table.open(spark, f"{tmp_path}/t_quarantine").read(), [(4, "bad_document")], "seq", "rejected_for")

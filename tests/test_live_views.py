@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from siltline import Table, TableSpec
 from siltline.functions.times import DAY_MS, MINUTE_MS
+from siltline.operators.spans import join_followers
 from siltline.sources.topics import FileTopic, deliver
 from siltline.streaming.bursts import read_bursts, start_bursts
 from siltline.streaming.change_log import start_change_log
 from siltline.streaming.matching import read_matches, start_matching
 from siltline.streaming.rates import start_change_rates
 from siltline.streaming.totals import start_totals
+from siltline.tables.manifest import partition_of
 from tests.comparing import assert_rows, frame_of
 from tests.plain import grouped, nulls_lowest
 
@@ -50,6 +52,14 @@ def around_midnights(minutes):
     return [day * DAY_MS + minute * MINUTE_MS for day in (1, 2) for minute in range(-minutes, minutes)]
 
 
+def match(events, state, checkpoint):
+    return start_matching(events.where("NOT answers"), events.where("answers"), state, checkpoint, 10 * MINUTE_MS)
+
+
+def days_rewritten(spark, path):
+    return [partition_of(folder)[0] for folder in Table.open(spark, path).snapshot().folders_since(1)]
+
+
 def test_bursts_merge_across_batches_and_days(spark, run_in_parts, pick):
     rows = [(seq, pick("aab"), pick([None, *around_midnights(30)]), pick(["u", "c", None])) for seq in range(90)]
     bridged = [(100 + n, "c", 3 * DAY_MS + minute * MINUTE_MS, "u") for n, minute in enumerate((-1, 7, 12, 3))]
@@ -65,14 +75,11 @@ def test_bursts_merge_across_batches_and_days(spark, run_in_parts, pick):
 
 
 def test_requests_find_their_answers_whichever_comes_first(spark, run_in_parts, pick):
-    def start(events, state, checkpoint):
-        return start_matching(events.where("NOT answers"), events.where("answers"), state, checkpoint, 10 * MINUTE_MS)
-
     rows = [(pick([True, False]), pick("aabcd"), pick(around_midnights(12)), pick(["x", None])) for _ in range(60)]
     asked_at_night, answered_next_day = (False, "z", 3 * DAY_MS - 1, None), (True, "z", 3 * DAY_MS, "x")
     rows = [asked_at_night, *rows, answered_next_day]
     parts = [*overlapping_parts(rows[:-1]), rows[-1:]]
-    state = run_in_parts(start, "answers boolean, ref string, at_ms bigint, detail string", parts)
+    state = run_in_parts(match, "answers boolean, ref string, at_ms bigint, detail string", parts)
 
     expected, answers = [], {row[1:] for row in rows if row[0]}
     for ref, asked in {row[1:3] for row in rows if not row[0]}:
@@ -82,6 +89,33 @@ def test_requests_find_their_answers_whichever_comes_first(spark, run_in_parts,
     assert_rows(read_matches(spark, state), expected)
 
 
+def test_a_late_message_rewrites_only_the_days_of_its_own_bursts(spark, run_in_parts):
+    rows = [(day, key, day * DAY_MS + 7, "u") for day, key in enumerate("aba", 1)]
+    columns = "seq bigint, msg_key string, ts_ms bigint, op string"
+    state = run_in_parts(start_bursts, columns, [rows, [(4, "a", DAY_MS + 8, "u")]])
+    assert days_rewritten(spark, f"{state}/runs") == ["1970-01-02"]
+    assert_rows(read_bursts(spark, state, min_messages=1), [("a", 2), ("b", 1), ("a", 1)], "msg_key", "messages")
+
+
+def test_answers_rewrite_only_the_days_of_their_own_requests(spark, run_in_parts):
+    requests = [(False, "a", DAY_MS + 7, None), (False, "b", 2 * DAY_MS + 7, None)]
+    answers = [(True, "a", DAY_MS + 8, "x"), (True, "unasked", 2 * DAY_MS + 8, "y")]
+    state = run_in_parts(match, "answers boolean, ref string, at_ms bigint, detail string", [requests, answers])
+    assert days_rewritten(spark, f"{state}/matches") == ["1"]
+    assert_rows(read_matches(spark, state), [("a", "x"), ("b", None)], "ref", "detail")
+
+
+def test_a_crowded_reference_is_salted_on_both_sides(spark, always_probe):
+    asked = [("hot", at) for at in range(60)] + [("hot", 500), (None, 1)]
+    answered = [("hot", at) for at in range(30, 90)] + [(None, 1)]
+    sides = frame_of(spark, "ref string, asked bigint", asked), frame_of(spark, "ref string, at bigint", answered)
+    matched = join_followers(*sides, "ref", "asked", "at", 100)
+    pairs = [("hot", start, end) for start in range(60) for end in range(max(start, 30), 90)]
+    assert_rows(matched, [*pairs, ("hot", 500, None), (None, 1, None)])
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert "_leader_salt" in plan and "_follower_salt" in plan
+
+
 def test_totals_take_back_corrected_records(spark, run_in_parts, pick):
     def start(versions, state, checkpoint):
         records = TableSpec(f"{state}/records", key="id", order_by=("ts", "seq"))

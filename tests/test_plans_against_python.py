@@ -1,6 +1,5 @@
 """Plans whose results SQL cannot state, compared with plain Python over the same feeds."""
 
-import io
 import json
 import zlib
 from collections import Counter, defaultdict
@@ -8,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from siltline.plans.documents import flattening, schemas
-from siltline.plans.health import reports
+from siltline.plans.health import losses
 from siltline.plans.ingest import streams
 from siltline.plans.layout import tables
 from siltline.plans.merging import upserts
@@ -138,54 +137,6 @@ def test_partial_update_apply(spark, odd_feeds, always_probe):
     assert_rows(upserts.partial_update_apply(spark, odd_feeds), expected)
 
 
-def read_avro_value(stream, avro_type):
-    """One value of a flat record. Raises IndexError at the end of the bytes."""
-    if avro_type == "null":
-        return None
-    number = shift = 0
-    while (byte := stream.read(1)[0]) & 0x80:
-        number, shift = number | (byte & 0x7F) << shift, shift + 7
-    number |= byte << shift
-    number = (number >> 1) ^ -(number & 1)
-    if isinstance(avro_type, list):
-        return read_avro_value(stream, avro_type[number])
-    return bytes(stream.read(1)[0] for _ in range(number)).decode() if avro_type == "string" else number
-
-
-@pytest.fixture(scope="module")
-def frames(odd_feeds):
-    """Each binary message with its `writer_version` and `fields`, None where they cannot be read."""
-    registry = {s["schema_id"]: s for s in read_feed(odd_feeds, "schema_versions") if s["subject"] == "redeem_frames"}
-
-    def decode(frame):
-        header = frame.read(5)
-        if len(header) < 5 or header[0] or not (writer := registry.get(int.from_bytes(header))):
-            return {"writer_version": None, "fields": None}
-        try:
-            fields = {f["name"]: read_avro_value(frame, f["type"]) for f in json.loads(writer["schema_text"])["fields"]}
-        except IndexError:
-            fields = None
-        return {"writer_version": writer["version"], "fields": None if frame.read() else fields}
-
-    messages = {m["seq"]: m for m in read_feed(odd_feeds, "redeem_frames") if m["msg_value"] is not None}
-    return [message | decode(io.BytesIO(message["msg_value"])) for message in messages.values()]
-
-
-def test_frame_version_usage(spark, odd_feeds, frames):
-    groups = grouped(frames, lambda frame: (frame["arrived_at"].date(), frame["writer_version"]))
-    expected = [(*key, len(group), sum(not frame["fields"] for frame in group)) for key, group in groups.items()]
-    assert_rows(reports.frame_version_usage(spark, odd_feeds), expected)
-
-
-def test_redeem_avro_registry_ingest(spark, odd_feeds, frames):
-    records = [{"channel": "till"} | f | f["fields"] for f in frames if f["fields"] and f["fields"]["_id"]]
-    table = streams.redeem_avro_registry_ingest(spark, odd_feeds)
-    by_id = grouped(records, lambda record: record["_id"]).values()
-    winners = [max(versions, key=lambda r: nulls_lowest(r["updatedAt"], r["seq"])) for versions in by_id]
-    assert {winner["writer_version"] for winner in winners} == {1, 2, 3}
-    assert_rows(table, [tuple(map(winner.get, table.columns)) for winner in winners])
-
-
 def test_read_back_verify(spark, odd_feeds, stored):
     expected = []
     for day, rows in grouped(stored, lambda row: row["ts_date"]).items():
@@ -199,11 +150,37 @@ def test_read_back_verify(spark, odd_feeds, stored):
 
 def test_reads_during_upsert_see_whole_commits(spark, odd_feeds, stored):
     reads = rows_of(tables.reads_during_upsert(spark, odd_feeds), "version", "ts_date", "row_count", "whole_commit")
-    assert {(version, whole) for version, *_, whole in reads} == {(1, True), (2, True)}
+    assert {(version, whole) for version, *_, whole in reads} == {(1, True), (2, True), (3, True)}
     assert {day: rows for version, day, rows, _ in reads if version == 1} == Counter(row["ts_date"] for row in stored)
 
 
-def test_live_ingest_progress_accounts_for_every_message(spark, odd_feeds):
-    feeds = {"release": "release_changes", "requested": "request_changes"}
-    expected = [(table, len(read_feed(odd_feeds, feed, ["seq"])), 0) for table, feed in feeds.items()]
-    assert_rows(streams.live_ingest_progress(spark, odd_feeds), expected, "table_name", "rows_read", "backlog")
+def test_live_ingest_progress_accounts_for_every_message_as_the_backlog_falls(spark, odd_feeds):
+    report = rows_of(streams.live_ingest_progress(spark, odd_feeds), "table_name", "batch", "rows_read", "backlog")
+    for table, feed in {"release": "release_changes", "requested": "request_changes"}.items():
+        _, batches, rows, backlogs = zip(*sorted(line for line in report if line[0] == table))
+        assert (batches, backlogs) == ((0, 1, 2), (rows[1], 0, 0))
+        assert min(rows) > 0 and sum(rows) == len(read_feed(odd_feeds, feed, ["seq"]))
+
+
+def test_version_gaps_are_only_versions_that_no_change_states(spark, large_feeds):
+    stated = defaultdict(set)
+    for feed in ("release", "request"):
+        for row in read_feed(large_feeds, f"{feed}_changes", ["msg_key", "after", "updateDescription"]):
+            for text in (row["after"], (row["updateDescription"] or {}).get("updatedFields")):
+                if (version := typed((document(text) or {}).get("__v"), int)) is not None:
+                    stated[feed, row["msg_key"]].add(version)
+    gaps = [(*key, min(seen), max(seen), len(set(range(min(seen), max(seen))) - seen)) for key, seen in stated.items()]
+    assert_rows(losses.document_version_gaps(spark, large_feeds), [gap for gap in gaps if gap[-1]])
+
+
+def test_the_campaign_mirror_equals_a_replay_of_the_log(spark, large_feeds):
+    database = {}
+    changes = read_feed(large_feeds, "campaign_changes")
+    for change in sorted(changes, key=lambda c: nulls_lowest(*map(c["source"].get, ("file", "pos", "row")), c["seq"])):
+        if change["op"] == "d":
+            database.pop(change["campaign_key"], None)
+        elif change["after"]:
+            database[change["campaign_key"]] = change["after"]
+    assert any(image["created_on"] is None for image in database.values())
+    expected = [(key, image["status"], image["budget"]) for key, image in database.items()]
+    assert_rows(streams.campaign_mirror(spark, large_feeds), expected, "campaign_id", "status", "budget")

@@ -1,9 +1,13 @@
 """Every plan that has a SQL statement beside it returns what DuckDB computes from that statement."""
 
+from dataclasses import replace
+
+import pyarrow.parquet as pq
 import pytest
 
 from siltline.plans import all_plans, sql_of
-from tests.comparing import assert_matches_sql
+from siltline.sources.topics import FileTopic
+from tests.comparing import FEEDS, assert_matches_sql
 
 PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 PLANS_THAT_SPLIT_HOT_KEYS = (
@@ -16,6 +20,30 @@ PLANS_THAT_SPLIT_HOT_KEYS = (
     "redemption_integrity",
     "release_status_transitions",
 )
+STREAMS = (
+    "campaign_mirror",
+    "campaign_stream_ingest",
+    "hard_delete_apply",
+    "redeem_json_stream_ingest",
+    "redeem_rows_stream_ingest",
+    "request_stream_with_flat_copy",
+    "stream_campaign_totals",
+    "stream_change_bursts",
+    "stream_change_rates",
+    "stream_request_release_match",
+)
+
+
+@pytest.fixture(scope="module")
+def feeds_in_parts(small_feeds, tmp_path_factory):
+    """The feeds dealt row by row into three files each."""
+    folder = tmp_path_factory.mktemp("parts")
+    for feed in FEEDS:
+        table = pq.read_table(f"{small_feeds}/{feed}.parquet")
+        (folder / f"{feed}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(table[part::3], folder / f"{feed}.parquet" / f"{part}.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))
@@ -26,3 +54,10 @@ def test_plan_matches_its_sql(spark, odd_feeds, name):
 @pytest.mark.parametrize("name", PLANS_THAT_SPLIT_HOT_KEYS)
 def test_splitting_hot_keys_changes_no_result(spark, odd_feeds, always_probe, name):
     assert_matches_sql(PLANS[name](spark, odd_feeds), sql_of(PLANS[name]), odd_feeds)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batch_boundaries_change_no_result(spark, feeds_in_parts, monkeypatch, name):
+    stream = FileTopic.stream
+    monkeypatch.setattr(FileTopic, "stream", lambda topic, spark: stream(replace(topic, max_files_per_batch=1), spark))
+    assert_matches_sql(PLANS[name](spark, feeds_in_parts), sql_of(PLANS[name]), feeds_in_parts)

@@ -4,13 +4,13 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from siltline import DeletePolicy, KeyScope, MergePolicy, Table, TableSpec
 from siltline.session import temporary_setting
 from siltline.tables import table as table_module
-from siltline.tables.commits import BatchId, ConcurrentCommitError
+from siltline.tables.manifest import BatchId, partition_of
 from siltline.tables.spec import check_disjoint
 from tests.comparing import assert_rows, frame_of
 from tests.plain import grouped, nulls_lowest
@@ -76,12 +76,12 @@ def test_upserts_equal_a_merge_by_hand(make_table, changes, monkeypatch, key_sco
 def test_an_upsert_rewrites_only_its_partitions_and_spares_open_readers(make_table, changes):
     table = make_table()
     table.upsert(changes(("d1", "a", 1, 1, "c", "old"), ("d2", "b", 1, 2, "c", "old"), ("d2", "c", 1, 3, "c", "old")))
-    opened, before = table.read(), table.commit().partitions
+    opened, before = table.read(), table.snapshot().manifest.partitions
     table.upsert(changes(("d2", "b", 2, 4, "u", "new")))
 
-    assert table.commit().partitions["d1",] == before["d1",]
-    assert table.changed_partitions(1, 2) == {("d2",)}
-    assert_rows(table.changes(after=1), [("b", "new")], "id", "note")
+    assert table.snapshot().manifest.partitions["d1",] == before["d1",]
+    assert list(map(partition_of, table.snapshot().folders_since(1))) == [("d2",)]
+    assert_rows(table.snapshot().changes(after=1), [("b", "new")], "id", "note")
     assert_rows(opened, [("old",)] * 3, "note")
 
 
@@ -106,21 +106,23 @@ def test_a_failed_write_leaves_the_last_commit_and_no_files(make_table, changes,
     with pytest.raises(PySparkException):
         table.upsert(changes(("d1", "a", 2, 2, "u", None)).withColumn("note", failure))
     assert_rows(table.read(), [("kept",)], "note")
-    assert len(list((tmp_path / "table").glob("_commit=*"))) == 1
+    assert len(list((tmp_path / "table").glob("_data/*"))) == 1
 
 
 def test_two_writers_cannot_both_commit_a_version(make_table, changes):
     table = make_table()
     table.upsert(changes(("d1", "a", 1, 1, "c", None)))
-    with pytest.raises(ConcurrentCommitError):
-        make_table().log.add(table.commit())
+    with pytest.raises(FileExistsError):
+        table.snapshot().manifest.save(table.storage)
 
 
-def test_columns_are_added_and_widened_without_losing_values(spark, make_table):
+def test_columns_are_added_and_widened_without_losing_values_or_rewriting_files(spark, make_table):
     table = make_table(order_by=())
     table.upsert(frame_of(spark, "day string, id string, size int, gone boolean", [("d1", "a", 5, True)]))
+    files = set(table.read().inputFiles())
     table.upsert(frame_of(spark, "day string, id string, size string, new int", [("d2", "b", "XL", 1)]))
     assert_rows(table.read(), [("d1", "a", "5", True, None), ("d2", "b", "XL", None, 1)])
+    assert files < set(table.read().inputFiles())
 
 
 def test_deleting_keys_drops_emptied_partitions_and_is_idempotent(spark, make_table, changes):
@@ -128,7 +130,7 @@ def test_deleting_keys_drops_emptied_partitions_and_is_idempotent(spark, make_ta
     table.upsert(changes(("d1", "a", 1, 1, "c", None), ("d2", "a", 2, 2, "u", None), (None, "b", 2, 3, "c", None)))
     keys = frame_of(spark, "id string", [("a",), ("a",), ("unknown",)])
     assert table.delete_keys(keys) == table.delete_keys(keys) == 2
-    assert list(table.commit().partitions) == [(None,)]
+    assert list(table.snapshot().manifest.partitions) == [(None,)]
 
 
 def test_an_overwrite_refuses_rows_of_partitions_that_it_does_not_cover(make_table, changes):
@@ -138,26 +140,61 @@ def test_an_overwrite_refuses_rows_of_partitions_that_it_does_not_cover(make_tab
         table.overwrite(changes(("d1", "b", 1, 2, "c", None)), partitions=lambda partition: partition == ("d2",))
 
 
-def test_a_writer_removes_only_the_expired_folders_that_it_wrote(make_table, changes):
-    make_table(keep_commits=1).upsert(changes(("d1", "a", 1, 1, "c", None)))
-    later = make_table(keep_commits=1)
-    (inherited,) = later.commit().folders
-    later.upsert(changes(("d1", "a", 2, 2, "u", None)))
-    (own,) = later.commit().folders
-    later.upsert(changes(("d1", "a", 3, 3, "u", None)))
-    assert not later.storage.exists(own)
-    assert later.expired_folders() == [later.storage.locate(inherited)]
-
-
-def test_small_appends_are_merged(make_table, changes, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_FOLDERS", 2)
-    log = make_table(key=(), order_by=())
-    for seq in range(4):
-        log.append(changes(("d1", "a", 1, seq, "u", None)))
-    assert len(log.commit().folders) == 2
-    log.compact()
-    assert len(log.commit().folders) == 1
-    assert_rows(log.read(), [(seq,) for seq in range(4)], "seq")
+def test_a_run_removes_only_the_expired_paths_that_it_wrote(make_table, changes, monkeypatch):
+    table = make_table(keep_commits=1)
+    table.upsert(changes(("d1", "a", 1, 1, "c", None)))
+    (inherited,) = table.snapshot().manifest.folders
+    monkeypatch.setattr(table_module, "_written_in_this_run", set())
+    table.upsert(changes(("d1", "a", 2, 2, "u", None)))
+    (own,) = table.snapshot().manifest.folders
+    table.upsert(changes(("d1", "a", 3, 3, "u", None)))
+    assert not table.storage.exists(own)
+    assert table.expired_paths() == [table.storage.locate(name) for name in (inherited, "_manifests/00000001.json")]
+
+
+def test_a_purge_through_a_newly_opened_table_empties_its_partitions(spark, make_table, changes):
+    path = make_table().spec.path
+    make_table().upsert(changes(("d1", "a", 1, 1, "c", None), ("d2", "b", 1, 2, "c", None)))
+    Table.open(spark, path, keep_commits=1).delete_keys(frame_of(spark, "id string", [("a",)]))
+    assert [folder.name for folder in Path(path).glob("_data/*/day=*")] == ["day=d2"]
+
+
+def test_a_plain_read_of_the_folder_fails_rather_than_show_replaced_rows(spark, make_table, changes):
+    table = make_table()
+    for seq in (1, 2):
+        table.upsert(changes(("d1", "a", 1, seq, "u", None)))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.spec.path)
+
+
+@pytest.mark.parametrize("key_type", ["string", "bigint"])
+def test_a_small_batch_leaves_the_files_of_other_key_ranges_alone(spark, make_table, database, monkeypatch, key_type):
+    def versions(keys, ts):
+        return frame_of(spark, "id bigint, ts bigint", [(key, ts) for key in keys]).to(schema)
+
+    schema = frame_of(spark, f"id {key_type}, ts bigint", []).schema
+    table = make_table(name=f"{database}.t", partition_by=(), order_by="ts")
+    table.upsert(versions([None, -5, *range(1000, 3000)], 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(table_module, "KEY_RANGE_BYTES", sum(table.snapshot().manifest.folders.values()) / 8)
+        table.upsert(versions([1000], 2))
+    before = set(table.snapshot().manifest.folders)
+    table.upsert(versions([2999, 3000], 3))
+
+    assert len(before) == 8
+    assert len(before - set(table.snapshot().manifest.folders)) == 1
+    expected = dict.fromkeys([None, -5, *range(1000, 3000)], 1) | {1000: 2, 2999: 3, 3000: 3}
+    assert_rows(spark.table(table.spec.name).withColumn("id", F.col("id").cast("bigint")), expected.items())
+
+
+def test_bare_folders_are_upserted_registered_and_read(spark, make_table, changes, database):
+    table = make_table(name=f"{database}.t", partition_by=("day", "ts"), folder_style="bare")
+    rows = [("2025-03-01", "a", 1, 1, "c", "old"), ("a/b =%+é", "b", None, 2, "c", None)]
+    table.upsert(changes(*rows))
+    table.upsert(changes(("2025-03-01", "a", 1, 3, "u", "new")))
+    assert list(Path(table.spec.path).glob("_data/*/2025-03-01/1/*.parquet"))
+    for read in (Table.open(spark, table.spec.path).read(), spark.table(table.spec.name)):
+        assert_rows(read, [("2025-03-01", "a", 1, 3, "u", "new"), rows[1]])
 
 
 def test_many_tasks_do_not_scatter_small_files_over_many_partitions(spark, make_table, changes, monkeypatch):
