@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from siltline.functions.types import quoted
 from siltline.llm.columns import without
+from siltline.llm.shipping import ship_library
 
 # Bytes of text, or elements of lists, that are worked on at once. A single longer value stays whole.
 PIECE_SIZE = 2 << 20
@@ -32,6 +33,7 @@ def map_column(
     drops: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns `adds` (as DDL) that `compute` makes from a text or list `value` that is never null."""
+    ship_library(rows.sparkSession)
     added = StructType.fromDDL(adds)
     carried = without(rows.columns, [*added.names, *drops])
     schema = StructType([*(rows.schema[name] for name in carried), *added])

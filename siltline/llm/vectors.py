@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltline.llm.shipping import ship_library
+
 # About the most components in one block of rows or of queries: 16,384 vectors of 64.
 BLOCK_COMPONENTS = 1 << 20
 _MAX_TASKS = 100_000
@@ -56,6 +58,7 @@ def search_in_tiles(
     queries)` gives the hits of each query in turn. Only vectors of the same length meet. Rows without an id take
     no part, and an id that comes twice counts once, with its least vector.
     """
+    ship_library(rows.sparkSession)
     rows, queries = (side.select(F.col("vec_id").cast("bigint"), "embedding").dropna() for side in (rows, queries))
     row_blocks, query_blocks = (_block_count(side, block_components) for side in (rows, queries))
     # Tiles are heavy for their size, so their number sets that of the tasks.

@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siltline.frames import materialize, union_all
+from siltline.llm.shipping import ship_library
 from siltline.storage import Storage
 
 SUFFIX = ".warc.gz"
@@ -86,6 +87,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, *, file_byt
     storage = Storage(pages.sparkSession, folder)
     if storage.matching("*"):
         raise FileExistsError(f"{folder} is not empty")
+    ship_library(pages.sparkSession)
     root = storage.root
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +114,7 @@ def read_segments(spark: SparkSession, replicas: Mapping[str, str], *, split_byt
 
     Every byte of a file lies in a segment. Large files are read in splits, by several tasks.
     """
+    ship_library(spark)
     splits = union_all(_splits(spark, name, folder, split_bytes) for name, folder in replicas.items())
     columns = StructType.fromDDL(_SEGMENT_COLUMNS)
     schema = to_arrow_schema(columns)
