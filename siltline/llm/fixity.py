@@ -118,8 +118,10 @@ def _compare_records(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     versions = grouped.agg(F.collect_list(version).alias("versions"))
 
     def with_dissent(own: Column) -> Column:
-        dissent = F.size(F.filter("versions", lambda other: other["digest"] != own["digest"]))
-        return F.struct(dissent.alias("dissent"), own.alias("version"))
+        def dissent(field: str) -> Column:
+            return F.size(F.filter("versions", lambda other: other[field] != own[field])).alias(field)
+
+        return F.struct(dissent("digest"), dissent("offset"), own.alias("version"))
 
     judged = versions.withColumn("good", F.array_min(F.transform("versions", with_dissent))["version"])
     judged = judged.withColumn("replica", F.explode("holders"))
