@@ -68,7 +68,8 @@ def _granted_names() -> dict[str, str]:
         "CC0-1.0": r"(?:cc )?(?:cc0|cc zero)\b",
     }
     for family, versions in _GNU_VERSIONS.items():
-        title = rf"{family.lower()}\b(?: {family.lower()})?+(?: license)?+(?: as published by free software foundation)?+"
+        short = family.lower()
+        title = rf"{short}\b(?: {short})?+(?: license)?+(?: as published by free software foundation)?+"
         later = r"(?: of license)? or (?:at your option )?(?:any )?later"
         names[family] = rf"{title}(?! \d)"
         for version in versions:

@@ -94,7 +94,7 @@ def tune(block: Block, queries: Block, k: int, hashing: Hashing) -> tuple[HashIn
         needed = np.concatenate([index.probes_needed(query)[neighbours] for query, neighbours in exact])
         probes = np.quantile(needed, hashing.target_recall, method="higher") if len(needed) else 1
         if math.isfinite(probes):
-            return index, max(int(probes), hashing.tables)
+            return index, max(int(probes), hashing.tables // 4)
         width *= 1.5
 
 
