@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siltline.frames import materialize, spread
 from siltline.llm import bpe
 from siltline.llm.jaccard import drop_near_duplicates
-from siltline.llm.language import UNDETERMINED, fit_languages, identify_languages
+from siltline.llm.language import fit_languages, identify_languages
 from siltline.llm.line_templates import drop_recurring_lines
 from siltline.llm.mixing import fit_mix
 from siltline.llm.queries import TRAINING_MIX, WORD_TOKENIZER, quality_domains, read_table
@@ -28,12 +28,12 @@ MIN_PHRASE_LENGTH = 2.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the language that the text is identified as, and drop the texts that are in none.
 
-    Languages are learned from the documents that have one. Null texts and texts without letters go, as do all if
-    no document has a language. Other nulls and repeated rows stay.
+    Languages are learned from the documents that have one. Null texts, texts without letters and texts that two
+    languages fit equally well go, as do all if no document has a language. Other nulls and repeated rows stay.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     identified = identify_languages(spread(docs), fit_languages(docs))
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("phrase_length") >= MIN_PHRASE_LENGTH)
+    accepted = (F.col("score") > 0) & (F.col("phrase_length") >= MIN_PHRASE_LENGTH)
     return identified.where(accepted).withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS)
 
 
