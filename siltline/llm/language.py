@@ -26,7 +26,7 @@ MAX_LANGUAGES = 256
 STRETCH = 256
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = 160
+_LEAST_EXCERPT = 160
 _SPACE = ord(" ")
 # A byte that UTF-8 never uses. It fills up the last stretch of a text.
 _PADDING = 0xFF
@@ -152,12 +152,13 @@ def fit_languages(labelled: DataFrame, *, sample_documents: int = 1000, sample_b
         return LanguageModel({})
 
     # Thinning each language to a few times its quota first keeps a large language from filling one task.
-    strides = [max(count // (2 * sample_documents), 1) for count in counts.values()]
-    stride = F.map_from_arrays(F.lit(list(counts)), F.lit(strides))[F.col("lang")]
-    draw = F.xxhash64("doc_id", "text")
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))) + 1
-    excerpt = F.col("text").substr(start, F.lit(_EXCERPT_CHARACTERS))
-    thinned = usable.where(F.pmod(draw, stride) == 0).select("lang", excerpt.alias("excerpt")).distinct()
+    # A small one gives longer excerpts instead.
+    available = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    stride = F.greatest(F.floor(available / (2 * sample_documents)), F.lit(1))
+    length = F.greatest(F.ceil(2 * sample_bytes / F.least(available, F.lit(sample_documents))), F.lit(_LEAST_EXCERPT))
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - length, F.lit(1))) + 1
+    excerpt = F.col("text").substr(start.cast("int"), length.cast("int")).alias("excerpt")
+    thinned = usable.where(F.pmod(F.xxhash64("doc_id", "text"), stride) == 0).select("lang", excerpt).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
     chosen = thinned.select("lang", place.alias("place"), "excerpt").where(F.col("place") <= sample_documents)
 
