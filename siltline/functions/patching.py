@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Ship this module with the function, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,21 +20,22 @@ TRUNCATE, SET, REMOVE = 0, 1, 2
 
 # An edit that would pad an array with more nulls than this fails the job, rather than exhaust an executor's memory.
 _MAX_PADDING = 20_000_000
+_DOCUMENTS_PER_BATCH = 1000
 
 
-def patched(document: Column, edits: Column) -> Column:
-    """JSON text after a list of edits, each a struct of `action`, `path`, `size` and the JSON text `value`."""
+def patch_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn sorted rows into one `document` per `key`, holding only one document and one edit at a time.
 
-    @F.arrow_udf("string")
-    def patch(documents: pa.Array, edit_lists: pa.Array) -> pa.Array:
-        pairs = zip(documents.to_pylist(), edit_lists.to_pylist())
-        return pa.array([apply_edits(text, json.loads(steps)) if steps else text for text, steps in pairs], pa.string())
+    A key's first row has its document as the `value`. Each further row is an edit: an `action`, a `path`, a `size`
+    and the JSON text `value`.
+    """
+    groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("key"))
+    documents = ({"key": key, "document": apply_edits(next(rows)["value"], rows)} for key, rows in groups)
+    while some := list(islice(documents, _DOCUMENTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, pa.schema({"key": pa.string(), "document": pa.string()}))
 
-    # Python reads JSON several times faster than it converts nested Arrow values.
-    return patch(document, F.to_json(edits))
 
-
-def apply_edits(text: str, edits: list[dict]) -> str:
+def apply_edits(text: str, edits: Iterable[dict]) -> str:
     """Apply edits in order. An edit whose path leads nowhere does nothing; a set creates its parents."""
     document = json.loads(text)
     for edit in edits:

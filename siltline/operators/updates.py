@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltline.frames import materialize
 from siltline.functions import json_values as js
-from siltline.functions.patching import REMOVE, SET, TRUNCATE, patched
+from siltline.functions.patching import REMOVE, SET, TRUNCATE, patch_in_order
 from siltline.operators.envelopes import is_delete
 from siltline.operators.latest import newest, position
 from siltline.operators.skew import lookup
@@ -44,8 +44,8 @@ def rebuild_documents(changes: DataFrame, key: str = "msg_key") -> DataFrame:
     `updates_applied` counts the later updates.
 
     An edit overrides all earlier edits of the same kind and path, so only the last of each is kept,
-    in a partial aggregate. What reaches one task per key is thus bounded by the document's paths,
-    however often it was updated.
+    in a partial aggregate. Those are sorted and applied in a stream, so a document's edits are never held
+    together. The key must be text.
     """
     placed = changes.withColumn("position", position(_LOG_ORDER))
     images = js.with_object(placed.where(F.col("op").isin("c", "r", "d")), "_image", "after", ["_id"])
@@ -65,12 +65,15 @@ def rebuild_documents(changes: DataFrame, key: str = "msg_key") -> DataFrame:
             F.count_if(F.coalesce("number", F.lit(0)) == 0).alias("updates"),
         )
     )
-    is_valid = F.col("action").isin(SET, REMOVE) | (F.col("size") >= 0)
-    step = F.struct("position", "action", "path", "size", F.to_json("value").alias("value"))
-    per_key = edits.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.when(is_valid, step))).alias("steps"), F.sum("updates").alias("updates")
-    )
-    steps = F.transform("steps", lambda s: s.dropFields("position"))
-    return bases.join(per_key, key, "left").select(
-        key, patched(F.col("after"), steps).alias("document"), F.coalesce("updates", F.lit(0)).alias("updates_applied")
-    )
+    edits = materialize(edits.withColumn("value", F.to_json("value")), "edits")
+    steps = edits.where(F.col("action").isin(SET, REMOVE) | (F.col("size") >= 0)).drop("updates")
+    starts = bases.select(key, "position", F.col("after").alias("value"))
+    starts = starts.join(steps.select(key).distinct(), key, "left_semi")
+    ordered = steps.unionByName(starts, allowMissingColumns=True).withColumnRenamed(key, "key").repartition("key")
+    ordered = ordered.sortWithinPartitions("key", "position", "action", "path", "size").drop("position")
+    edited = ordered.mapInArrow(patch_in_order, "key string, document string").withColumnRenamed("key", key)
+
+    counts = edits.groupBy(key).agg(F.sum("updates").alias("updates"))
+    document, applied = F.coalesce("document", "after"), F.coalesce("updates", F.lit(0))
+    rebuilt = bases.join(counts, key, "left").join(edited, key, "left")
+    return rebuilt.select(key, document.alias("document"), applied.alias("updates_applied"))
