@@ -31,8 +31,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared scratch space and read them back.
+def materialize(rows: DataFrame, label: str, *, read_by: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared scratch space and read them back, by default in their own session.
 
     This cuts the lineage, so later steps can read the rows many times, prune their columns and count
     them from file footers without computing them again.
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (read_by or spark).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

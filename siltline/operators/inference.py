@@ -135,24 +135,6 @@ def _json_type(data_type: T.DataType) -> T.DataType:
     return T.StringType() if isinstance(data_type, T.VariantType) else data_type
 
 
-def schema_paths(schema: T.StructType) -> Iterator[tuple[str, str]]:
-    """Every place in a schema with the name of its type, as in `("entry[].id", "string")`."""
-
-    def walk(path: str, data_type: T.DataType) -> Iterator[tuple[str, str]]:
-        if isinstance(data_type, T.StructType):
-            yield path, "struct"
-            for f in data_type:
-                yield from walk(f"{path}.{f.name}", f.dataType)
-        elif isinstance(data_type, T.ArrayType):
-            yield path, "array"
-            yield from walk(f"{path}[]", data_type.elementType)
-        else:
-            yield path, "string" if isinstance(data_type, T.NullType) else data_type.simpleString()
-
-    for top in schema:
-        yield from walk(top.name, top.dataType)
-
-
 def field_rows(rows: DataFrame, text: str, *keep: str) -> DataFrame:
     """One row per top-level `field` and `value` of each JSON object, with the columns `keep`.
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltline.frames import report_frame
 from siltline.functions.times import utc_day
 from siltline.operators import inference
 from siltline.operators.envelopes import decode_json, is_delete
 from siltline.operators.flatten import conform_documents
 from siltline.operators.latest import newest
+from siltline.operators.schema_paths import schema_path_rows
 from siltline.plans import feeds
 from siltline.sources.avro_schemas import read_schema_file
 
@@ -46,8 +46,7 @@ def target_schema_conform(spark: SparkSession, data_dir: str, *, columns: str =
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the merged schema of the stored releases, with its type."""
-    schema = inference.infer_schema(feeds.read_for_parsing(spark, data_dir, "release_stored"), "values")
-    return report_frame(spark, list(inference.schema_paths(schema)), "path string, data_type string")
+    return schema_path_rows(feeds.read_for_parsing(spark, data_dir, "release_stored"), "values")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from siltline.jobs.flat import flat_spec, upsert_flattened
 from siltline.operators import inference
 from siltline.operators.envelopes import values_as_map, values_as_text
 from siltline.operators.flatten import FlatLayout, flatten, flatten_nested
+from siltline.operators.schema_paths import schema_path_rows
 from siltline.operators.unnest import leaf_rows
 from siltline.operators.updates import rebuild_documents
 from tests.comparing import assert_rows, frame_of, rows_of
@@ -34,7 +35,7 @@ def test_types_merge_over_all_documents(documents):
         '{"cut": ',
         None,
     )
-    assert dict(inference.schema_paths(inference.infer_schema(rows, "values"))) == {
+    assert dict(rows_of(schema_path_rows(rows, "values"))) == {
         **dict.fromkeys(["n", "huge"], "double"),
         **dict.fromkeys(["N", "list[][]", "$date", "1e5"], "bigint"),
         **dict.fromkeys(["mixed", "never", "é 1"], "string"),
@@ -42,6 +43,9 @@ def test_types_merge_over_all_documents(documents):
         **dict.fromkeys(["a.b`c", "hollow"], "struct"),
         "a.b`c.OBJECT<": "boolean",
     }
+    types = {f.name: f.dataType.simpleString() for f in inference.infer_schema(rows, "values")}
+    assert types.items() >= {"n": "double", "N": "bigint", "mixed": "string", "list": "array<array<bigint>>"}.items()
+    assert types.items() >= {"a.b`c": "struct<OBJECT<:boolean>", "never": "void", "1e5": "bigint"}.items()
 
 
 def test_fields_never_replace_kept_columns_or_each_other(documents, tmp_path):
