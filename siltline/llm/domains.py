@@ -21,6 +21,7 @@ from siltline.llm.scratch import scratch_tables
 _MIN_ENRICHMENT = 8
 # and too often so for chance: this is about the negated logarithm of the probability of that.
 _MIN_SURPRISE = 11
+_MAX_MARKER_LENGTH = 100
 _SMOOTHING = 0.5
 
 
@@ -121,6 +122,7 @@ def _pick_markers(counts: DataFrame, sizes: Sequence[int], max_markers: int) ->
             enriched = count * (examples - size) >= _MIN_ENRICHMENT * size * (overall - count)
             surprises.append(F.when(enriched, count * F.log(count / overall * (examples / size))))
     smoothed = [(count + _SMOOTHING * overall / examples) / (size + _SMOOTHING) for count, size in zip(inside, sizes)]
-    rated = counts.select("feature", F.greatest(*surprises), F.array(*map(F.log, smoothed)))
+    short = counts.where(F.length("feature") <= _MAX_MARKER_LENGTH)
+    rated = short.select("feature", F.greatest(*surprises), F.array(*map(F.log, smoothed)))
     rated = rated.toDF("feature", "surprise", "evidence").where(F.col("surprise") >= _MIN_SURPRISE)
     return rated.orderBy(F.desc("surprise"), "feature").limit(max_markers).drop("surprise")
