@@ -49,7 +49,7 @@ class Similarity:
 
     threshold: float = 0.8
     words_per_shingle: int = 5
-    tolerance: float = 1e-5
+    tolerance: float = 1e-6
     slice_texts: int = 512
     slice_shingles: int = 500_000
 
