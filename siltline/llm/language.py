@@ -8,7 +8,6 @@ Prediction shuffles nothing.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 

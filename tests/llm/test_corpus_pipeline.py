@@ -49,7 +49,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, make_corpus, i
     clean = {n: prose(chance, 60) for n in range(80)}
     toxic = {n: f"{prose(chance, 60)} insult" for n in range(100, 120)}
     texts = {n: f"{text}\n{FOOTER}" for n, text in clean.items()} | toxic
-    texts |= {200: None, 201: "", 202: "1234", 203: "你好世界 " * 9, 204: FOOTER, 205: clean[1], 206: clean[2] + " kaka"}
+    texts |= {200: None, 201: "", 202: "1234", 203: "你好世界 " * 9, 204: FOOTER}
+    texts |= {205: clean[1], 206: clean[2] + " kaka"}
     rows = [(n, text, "aa" if n < 70 else None, None, None) for n, text in texts.items()]
     labels = [(n, 1, int(n in toxic)) for n in [*clean, *toxic] if n % 5] + [(None, None, None)]
     result = corpus_pipeline.run(spark, make_corpus([*rows, rows[3], (None, prose(chance, 9), *[None] * 3)], labels))
