@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder (see
 `siltline.llm.queries`). All but the last return the columns of `documents`; other columns are left behind. Every
 stage reads whole texts, and turns an empty table into an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=s3a://lake/scratch corpus_pipeline.py s3a://lake/corpus s3a://lake/tokens
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from siltline.llm.mixing import fit_mix
 from siltline.llm.queries import TRAINING_MIX, WORD_TOKENIZER, quality_domains, read_table
 from siltline.llm.scratch import scratch_tables
 from siltline.llm.vocabularies import vocabulary_path
+from siltline.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Text in a learned language matches about twice as many bytes at a time; other scripts and noise match fewer.
@@ -85,3 +90,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in inner_stages:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), "corpus")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
