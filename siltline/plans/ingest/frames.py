@@ -125,6 +125,8 @@ def stream_registry_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
                 _register(schemas, [each], registry)
             if each.version in phases:
                 deliver(messages.where(phases[each.version]), topic)
+                # The first wait can be ended by a look at the topic that began before the delivery was complete.
+                stream.processAllAvailable()
                 stream.processAllAvailable()
                 lines += _describe_phase(spark, ingest, each)
     finally:

@@ -105,7 +105,7 @@ def test_answers_rewrite_only_the_days_of_their_own_requests(spark, run_in_parts
     assert_rows(read_matches(spark, state), [("a", "x"), ("b", None)], "ref", "detail")
 
 
-def test_a_crowded_reference_is_salted_on_both_sides(spark, always_probe):
+def test_a_crowded_key_is_salted_on_both_sides(spark, always_probe):
     asked = [("hot", at) for at in range(60)] + [("hot", 500), (None, 1)]
     answered = [("hot", at) for at in range(30, 90)] + [(None, 1)]
     sides = frame_of(spark, "ref string, asked bigint", asked), frame_of(spark, "ref string, at bigint", answered)
