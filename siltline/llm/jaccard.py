@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from siltline.frames import materialize
 from siltline.llm.batches import as_lists, map_column, offsets_of, text_or_empty
 from siltline.llm.components import connected_components
+from siltline.llm.id_filter import probably_among
 from siltline.llm.scratch import Store, scratch_tables
 from siltline.llm.shingles import chain_hash, min_hashes, overlap_counts, shingle_hashes
 from siltline.operators.skew import lookup
@@ -93,7 +94,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         one_per_id = F.min(F.struct("digest", "n_shingles", "buckets")).alias("sketch")
         sketches = store(sketches.groupBy("doc_id").agg(one_per_id).select("doc_id", "sketch.*"))
         texts = store(_fold_copies(sketches))
-        links = store(_link(docs, _assign_groups(texts, similarity, store), similarity))
+        links = store(_link(docs, store(_assign_groups(texts, similarity, store)), similarity))
         roots = connected_components(links.select("node", "root").where(F.col("node") != F.col("root")), store)
 
         totals = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -166,8 +167,8 @@ def _link(docs: DataFrame, grouped: DataFrame, similarity: Similarity) -> DataFr
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity)
 
-    text_key = ["node", "digest"]
-    texts = docs.withColumnRenamed("doc_id", "node").join(grouped, text_key).dropDuplicates(text_key)
+    text_key, wanted = ["node", "digest"], probably_among(docs, grouped.select("node"))
+    texts = wanted.withColumnRenamed("doc_id", "node").join(grouped, text_key).dropDuplicates(text_key)
     adds = "shingles array<bigint>, evidence array<smallint>"
     members = map_column(texts, F.col("text"), compute, adds, drops=["text", "digest"]).select("*", F.inline("groups"))
     tiles = members.select(
