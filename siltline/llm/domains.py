@@ -76,7 +76,8 @@ def predict_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     """
     keys = [*DOCUMENT_KEY, "source", "n_tokens"]
     featured = _with_features(docs.select(*document_key(), "source", "text"))
-    uses = featured.select(*keys, F.posexplode("features").alias("place", "feature"))
+    # There are always features. Before an inner generator, Spark would compute them once more to make sure.
+    uses = featured.select(*keys, F.posexplode_outer("features").alias("place", "feature"))
     uses = uses.join(F.broadcast(classifier.markers), "feature", "left")
     is_first, numbers = F.col("place") == 0, range(len(classifier.domains))
     sums = F.array(*(F.sum(F.col("evidence")[number]) for number in numbers))
