@@ -37,10 +37,10 @@ def materialize(rows: DataFrame, label: str, *, read_by: SparkSession | None = N
     This cuts the lineage, so later steps can read the rows many times, prune their columns and count
     them from file footers without computing them again.
     """
-    spark = rows.sparkSession
+    spark = read_by or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return (read_by or spark).read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -78,7 +78,8 @@ def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[Dat
     """The rows in a copy of their session with other settings, which no other thread can notice."""
     shared, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
     for name, value in (shared.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
     # Dropping a view uncaches its plan, so the view gets a plan of its own.
     rows.where("true").createGlobalTempView(view)
     try:
