@@ -21,6 +21,8 @@ from siltline.llm.batches import map_column, offsets_of, text_or_empty
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+# The labelled text of all languages together, which is broadcast. Its automata take some 200 times as much.
+MAX_MODEL_BYTES = 768_000
 # Texts are parsed in stretches of this many bytes, each of which starts a new phrase.
 STRETCH = 256
 
@@ -149,6 +151,7 @@ def fit_languages(labelled: DataFrame, *, sample_documents: int = 1000, sample_b
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     if not counts:
         return LanguageModel({})
+    sample_bytes = min(sample_bytes, MAX_MODEL_BYTES // len(counts))
 
     # Thinning each language to a few times its quota first keeps a large language from filling one task.
     # A small one gives longer excerpts instead.
