@@ -43,6 +43,8 @@ def map_column(
         for batch in batches:
             for piece in _pieces(batch):
                 yield pa.RecordBatch.from_arrays([*piece.columns[1:], *compute(piece.column(0))], schema.names)
+        # Workers are reused, and would otherwise hold their peak memory for as long as the executor lives.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(compute_batches, schema)
 
@@ -68,3 +70,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Values cut into lists at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or binaries, end to end and not copied, and the offsets between the values."""
+    _, offset_buffer, data = values.buffers()
+    first = np.frombuffer(offset_buffer, np.int32, values.offset + 1)[-1] if len(values) else 0
+    offsets = offsets_of(pc.binary_length(values).to_numpy())
+    return np.frombuffer(data or b"", np.uint8)[first : first + offsets[-1]], offsets

@@ -1,30 +1,27 @@
 """Turning texts into token ids and back, with the results of the `tokenizers` library.
 
-Nothing is shuffled. A task cuts its texts at white space, encodes each distinct run of characters once (see
-`merges`), and gathers the ids of all texts with array operations.
+Nothing is shuffled. A task cuts its texts at white space, encodes each distinct word once (see `merges`), and
+gathers the ids of all texts with array operations.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltline.llm.batches import as_lists, map_column, offsets_of, ranges, text_or_empty
+from siltline.llm.batches import as_lists, bytes_of, map_column, offsets_of, text_or_empty
 from siltline.llm.merges import TOKEN_ID, MergeTable
 from siltline.llm.vocabularies import read_vocabulary
 
-_CACHE_BYTES = 128 << 20
-_CACHE_ENTRY_BYTES = 120
 # The steps with which a supported tokenizer file prepares text.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -32,7 +29,9 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD = regex.compile(_WORD_PATTERN)
+# Latin, Greek, Cyrillic, Arabic, punctuation, kana, Han and Hangul that normalising leaves alone, and that all
+# Unicode tables class and lower alike. Runs with other characters are prepared by the library itself.
+PLAIN_CHARACTERS = "\x00-\x84¡-įı-ɏΈ-ώЀ-џء-ي‐-‧、-〃ぁ-ゖァ-ー一-龥가-힣"
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -90,6 +89,13 @@ def _byte_spellings() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 32 else next(stand_ins) for byte in range(256)]
 
 
+def _once_per_string(compute: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Cut texts at white space, compute the bytes of each distinct string, and join those text by text."""
+    strings = pc.ascii_split_whitespace(texts)
+    coded = strings.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(strings.offsets, compute(coded.dictionary).take(coded.indices)), b"")
+
+
 class WordTokenizer:
     """A `tokenizers` file for byte-level BPE that marks word ends, folds case and drops white space.
 
@@ -110,12 +116,11 @@ class WordTokenizer:
         self._spellings = pa.array([spelling_of[number] for number in range(len(spelling_of))])
         self._inner_symbol = np.array([vocabulary[byte] for byte in _byte_spellings()])
         self._last_symbol = np.array([vocabulary[byte + model["end_of_word_suffix"]] for byte in _byte_spellings()])
-        self._special = {spelling: np.array(number, TOKEN_ID).tobytes() for spelling, number in special.items()}
-        longest_first = sorted(special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special = pa.array(["", *special], pa.string())
+        self._special_ids = pa.array([b"", *(np.array(number, TOKEN_ID).tobytes() for number in special.values())])
+        self._special_pattern = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"\n"
         self._normalizer = tokenizers.Tokenizer.from_str(file_text).normalizer
         self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(_WORD_PATTERN), "removed", invert=True)
-        self._forget()
 
     @staticmethod
     def _require_supported(description: dict) -> None:
@@ -134,13 +139,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets between the texts."""
-        runs = pc.ascii_split_whitespace(texts)
-        coded = runs.flatten().dictionary_encode()
-        packed = self._encode_runs(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_ID.itemsize
-        order = coded.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), TOKEN_ID)[ranges(offsets_of(lengths)[order], lengths[order])]
-        return ids, offsets_of(lengths[order])[runs.offsets.to_numpy()]
+        packed, offsets = bytes_of(_once_per_string(self._encode_runs, texts))
+        return packed.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of the ids between each two offsets."""
@@ -148,43 +148,30 @@ class WordTokenizer:
         tokens = self._spellings.take(np.delete(ids, unknown))
         return pc.binary_join(as_lists(tokens, offsets - np.searchsorted(unknown, offsets)), " ")
 
-    def _encode_runs(self, runs: list[str]) -> list[bytes]:
-        """The packed ids of each run. Runs and words are remembered until they fill `_CACHE_BYTES`."""
-        if self._cache_bytes > _CACHE_BYTES:
-            self._forget()
-        packed = list(map(self._run_ids.get, runs))
-        parts_at = {place: self._parts(runs[place]) for place, ids in enumerate(packed) if ids is None}
-        words = list({word for word in chain.from_iterable(parts_at.values()) if word not in self._word_ids})
-        self._word_ids.update(zip(words, self.merges.encode(*self.symbols(words)), strict=True))
-        for place, parts in parts_at.items():
-            packed[place] = self._run_ids[runs[place]] = b"".join([self._word_ids[part] for part in parts])
-        self._cache_bytes += _CACHE_ENTRY_BYTES * (len(parts_at) + len(words))
-        self._cache_bytes += 2 * sum(len(runs[place]) + len(packed[place]) for place in parts_at)
-        return packed
-
-    def _forget(self) -> None:
-        self._run_ids: dict[str, bytes] = {}
-        self._word_ids, self._cache_bytes = dict(self._special), 0
-
-    def symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(pc.utf8_lower(runs), _WORD_PATTERN, r"\0 ")
+        unusual = pc.match_substring_regex(runs, f"[^{PLAIN_CHARACTERS}]|{self._special_pattern}")
+        by_library = pa.array(map(self._spaced_words, runs.filter(unusual).to_pylist()), pa.string())
+        return _once_per_string(self._encode_words, pc.replace_with_mask(spaced, unusual, by_library))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        special = self._special_ids.take(pc.index_in(words, self._special))
+        ids, offsets = self.merges.encode(*self.symbols(words.filter(special.is_null())))
+        buffers = [(offsets * TOKEN_ID.itemsize).astype(np.int32), ids.astype(TOKEN_ID)]
+        packed = pa.Array.from_buffers(pa.binary(), special.null_count, [None, *map(pa.py_buffer, buffers)])
+        return pc.replace_with_mask(special, special.is_null(), packed)
+
+    def symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The one-byte tokens that spell the words, end to end, and the offsets between the words."""
-        spelled = [word.encode() for word in words]
-        offsets = offsets_of(np.fromiter(map(len, spelled), np.int64, len(spelled)))
-        data = np.frombuffer(b"".join(spelled), np.uint8)
+        data, offsets = bytes_of(words)
         symbols, last = self._inner_symbol[data], offsets[1:] - 1
         symbols[last] = self._last_symbol[data[last]]
         return symbols, offsets
 
-    def _parts(self, run: str) -> list[str]:
-        """The special tokens and normalised words in a run of characters."""
-        parts = []
-        for stretch in self._special_pattern.split(run):
-            if stretch in self._special:
-                parts.append(stretch)
-            elif stretch.isascii() or max(stretch) <= "\xff":
-                parts += _WORD.findall(stretch.lower())
-            else:
-                # Beyond Latin-1, what is a letter, and its lower case, depend on the library's Unicode tables.
-                normalised = self._normalizer.normalize_str(stretch)
-                parts += [word for word, _ in self._splitter.pre_tokenize_str(normalised)]
-        return parts
+    def _spaced_words(self, run: str) -> str:
+        """The special tokens and normalised words in a run of characters, with spaces between them."""
+        parts = re.split(f"({self._special_pattern})", run)
+        for place in range(0, len(parts), 2):
+            words = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(parts[place]))
+            parts[place] = " ".join(word for word, _ in words)
+        return " ".join(parts)

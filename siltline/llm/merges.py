@@ -12,6 +12,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from siltline.llm.batches import offsets_of, ranges
+
 TOKEN_ID = np.dtype("<u4")
 # Long words are guessed in stretches of this many symbols side by side. Pairs across the cuts are verified too.
 _STRETCH = 64
@@ -36,7 +38,7 @@ class MergeTable:
     def __init__(self, rules: list[tuple[int, int, int]], size: int) -> None:
         left, right, merged = np.array(rules, np.int64).reshape(-1, 3).T
         ranks = np.arange(len(rules))
-        self._size, self._rules = size, rules
+        self._size, self._rules, self._merged = size, rules, merged
         self._made_at, self._left, self._right = np.full(size, -1), np.arange(size), np.arange(size)
         self._made_at[merged], self._left[merged], self._right[merged] = ranks, left, right
         parts_made_at = np.maximum(self._made_at[left], self._made_at[right])
@@ -63,19 +65,19 @@ class MergeTable:
         token_at[ends] = list(spellings)
         return _IntegerMap(edges, -1), token_at
 
-    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        """The ids, packed as `TOKEN_ID`, of each word between the offsets. No word may be empty."""
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the words between the offsets, none of which may be empty, and the offsets between those."""
         places, tokens = self.propose(symbols, offsets)
         words = np.searchsorted(offsets, places, side="right") - 1
         inner = np.flatnonzero(words[:-1] == words[1:])
         failed = np.unique(words[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
 
-        packed, cuts = tokens.astype(TOKEN_ID).tobytes(), np.searchsorted(places, offsets) * TOKEN_ID.itemsize
-        encoded = [packed[start:end] for start, end in pairwise(cuts.tolist())]
-        for word in failed.tolist():
-            exact = self.merge(symbols[offsets[word] : offsets[word + 1]].tolist())
-            encoded[word] = np.array(exact, TOKEN_ID).tobytes()
-        return encoded
+        starting_at = np.full(len(symbols), -1)
+        starting_at[places] = tokens
+        lengths = np.diff(offsets)[failed]
+        redone = ranges(offsets[failed], lengths)
+        starting_at[redone] = self.merge(symbols[redone], lengths)
+        return starting_at[starting_at >= 0], offsets_of(starting_at >= 0)[offsets]
 
     def propose(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cover all words with greedy longest matches. Returns where each token starts, and the tokens."""
@@ -120,8 +122,29 @@ class MergeTable:
             lanes, left, right, limit = lanes[more], left[more], right[more], limit[more]
         return result
 
-    def merge(self, symbols: list[int]) -> list[int]:
-        """Encode one word exactly, best rule first, in time n log n."""
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Encode words of these lengths exactly, best rule first: the token that starts at each symbol, else -1.
+
+        Each pass applies one rule to every short word. Long words would take too many passes, and get a queue each.
+        """
+        tokens, starts, is_long = symbols.copy(), offsets_of(lengths)[:-1], lengths > _STRETCH
+        for start, end in zip(starts[is_long], (starts + lengths)[is_long], strict=True):
+            tokens[start:end] = self._merge_long(symbols[start:end].tolist())
+
+        lengths = lengths[~is_long]
+        places = ranges(starts[~is_long], lengths)
+        while len(places):
+            offsets, current = offsets_of(lengths), tokens[places]
+            ranks = np.minimum(self._ranks[current * self._size + np.roll(current, -1)], len(self._rules))
+            ranks[offsets[1:] - 1] = len(self._rules)
+            rank_then_place = ranks * len(ranks) + np.arange(len(ranks))
+            best, at = np.divmod(np.minimum.reduceat(rank_then_place, offsets[:-1]), len(ranks))
+            fires = best < len(self._rules)
+            tokens[places[at[fires]]], tokens[places[at[fires] + 1]] = self._merged[best[fires]], -1
+            places, lengths = places[np.repeat(fires, lengths) & (tokens[places] >= 0)], lengths[fires] - 1
+        return tokens
+
+    def _merge_long(self, symbols: list[int]) -> list[int]:
         tokens, end, size, rank_of = list(symbols), len(symbols), self._size, self._rank_of.get
         previous, following = list(range(-1, end)), list(range(1, end + 1))
         ranks = (rank_of(left * size + right) for left, right in pairwise(tokens))
@@ -138,4 +161,4 @@ class MergeTable:
                 heapq.heappush(queue, (rank, before))
             if after < end and (rank := rank_of(merged * size + tokens[after])) is not None:
                 heapq.heappush(queue, (rank, place))
-        return [token for token in tokens if token >= 0]
+        return tokens

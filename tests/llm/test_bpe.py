@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from siltline.llm import bpe, queries
 from siltline.llm.batches import offsets_of
-from siltline.llm.merges import TOKEN_ID, MergeTable
+from siltline.llm.merges import MergeTable
 from siltline.llm.vocabularies import read_vocabulary, vocabulary_path
 from tests.comparing import assert_rows, frame_of
 from tests.llm.helpers import physical_plan, prose, texts_frame, with_clashing_columns
@@ -68,17 +69,17 @@ def test_any_rules_give_the_encoding_of_plain_merging(seed):
             rules.append((*pair, 2 + len(rules)))
     words = [word for length in range(1, 9) for word in itertools.product((0, 1), repeat=length)]
     words += [chance.choices((0, 1), k=150)]
-    encoded = MergeTable(rules, 16).encode(np.concatenate(words), offsets_of(np.array(list(map(len, words)))))
-    assert [np.frombuffer(ids, TOKEN_ID).tolist() for ids in encoded] == [merged_by_hand(rules, w) for w in words]
+    ids, offsets = MergeTable(rules, 16).encode(np.concatenate(words), offsets_of(np.array(list(map(len, words)))))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [merged_by_hand(rules, w) for w in words]
 
 
 def test_only_words_whose_guess_is_wrong_are_merged_exactly(tokenizer, library, monkeypatch):
     words = ["the", "tokenization", "unbelievable", *prose(random.Random(1), 200, "bb").split()]
-    guesses = [tokenizer.merges.propose(*tokenizer.symbols([word]))[1].tolist() for word in words]
+    guesses = [tokenizer.merges.propose(*tokenizer.symbols(pa.array([word])))[1].tolist() for word in words]
     wrong = sum(guess != by_library(library, word)[0] for word, guess in zip(words, guesses))
     merged, merge = [], tokenizer.merges.merge
-    monkeypatch.setattr(tokenizer.merges, "merge", lambda symbols: merged.append(symbols) or merge(symbols))
-    tokenizer.merges.encode(*tokenizer.symbols(words))
+    monkeypatch.setattr(tokenizer.merges, "merge", lambda symbols, sizes: merged.extend(sizes) or merge(symbols, sizes))
+    tokenizer.merges.encode(*tokenizer.symbols(pa.array(words)))
     assert 0 < len(merged) == wrong < len(words)
 
 
@@ -90,10 +91,10 @@ def test_any_text_is_encoded_as_by_the_library(tokenizer, library, texts):
     assert [(part.tolist(), text) for part, text in encoded] == [by_library(library, text) for text in texts]
 
 
-def test_a_full_cache_is_emptied_without_harm(tokenizer, library, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHE_BYTES", 0)
-    for text in ("one <|endoftext|> two", "two <|endoftext|> three"):
-        assert tokenizer.encode(pa.array([text]))[0].tolist() == by_library(library, text)[0]
+def test_every_plain_character_is_prepared_as_by_the_library(tokenizer, library):
+    plain = re.findall(f"[{bpe.PLAIN_CHARACTERS}]", "".join(map(chr, range(0xD800))))
+    text = " ".join(f"a{character}!{character}1{character}" for character in plain)
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == by_library(library, text)[0]
 
 
 def test_odd_rows_are_encoded_and_decoded_whole(spark, path, library):
