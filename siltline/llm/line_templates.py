@@ -54,12 +54,17 @@ def drop_recurring_lines(
     Every row gives one row. Null texts stay null, blank lines stay, and a text that loses all its lines becomes
     empty. Rows with the same id count as one document; rows without one are cleaned but not counted.
     """
-    doomed = _lines_to_drop(docs, rules, keep_first)
-    lines, dropped = F.col("lines"), F.col("dropped")
-    split = join_findings(docs, doomed).withColumn("lines", F.when(dropped.isNotNull(), F.split("row.text", "\n")))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda number: lines[number])
-    text = F.when(dropped.isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return split.select(unpacked(docs.columns, text=text, n_dropped_lines=F.coalesce(F.array_size(dropped), F.lit(0))))
+    dropped = F.col("dropped")
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As the argument of a function, the text is split once, even in a filter that Spark copies the expression to.
+    cleaned = F.transform(F.array(F.split("row.text", "\n")), without_dropped)[0]
+    text = F.when(dropped.isNull(), F.col("row.text")).otherwise(cleaned)
+    marked = join_findings(docs, _lines_to_drop(docs, rules, keep_first))
+    return marked.select(unpacked(docs.columns, text=text, n_dropped_lines=F.coalesce(F.array_size(dropped), F.lit(0))))
 
 
 def _lines_to_drop(docs: DataFrame, rules: TemplateRules, keep_first: bool) -> DataFrame:

@@ -62,6 +62,7 @@ def test_odd_rows_have_defined_results_and_the_first_holder_can_keep_its_lines(s
     expected = [(7, "seven", 1), (*rows[1], 0), (None, "nobody", 1), (4, None, 0), (5, "", 0), (6, "", 1)]
     expected += [(8, "twice", 1)] * 3 + [(8, "same id", 1), (9, "\n".join(long_lines), 19_999)]
     assert_rows(cleaned, [(*row, "extra") for row in expected], "doc_id", "text", "n_dropped_lines", "dropped")
+    assert cleaned.where("text != ''").count() == 8
     assert cleaned.columns == [*docs.columns, "n_dropped_lines"]
 
 
