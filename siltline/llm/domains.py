@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from siltline.frames import materialize
 from siltline.llm.columns import DOCUMENT_KEY, document_key
+from siltline.llm.joins import sized_lookup
 from siltline.llm.scratch import scratch_tables
 
 # A marker is this many times as common in its domain as in the rest,
 _MIN_ENRICHMENT = 8
 # and too often so for chance: this is about the negated logarithm of the probability of that.
 _MIN_SURPRISE = 11
-_MAX_MARKER_LENGTH = 100
 _SMOOTHING = 0.5
 
 
@@ -43,12 +43,12 @@ class DomainClassifier:
 
 
 def fit_domains(
-    docs: DataFrame, labels: DataFrame, domains: Sequence[str], *, max_examples: int = 20_000, max_markers: int = 16_384
+    docs: DataFrame, labels: DataFrame, domains: Sequence[str], *, max_examples: int = 20_000
 ) -> DomainClassifier:
     """Learn `domains` from the `text` of the documents for whose `doc_id` the table `labels` gives a `domain`.
 
-    At most `max_examples` labels are used, picked by a hash of the id, and the best `max_markers` markers are
-    kept; these bounds make both safe to broadcast. Null and other domains are ignored, and repeats count once.
+    At most `max_examples` labels are used, picked by a hash of the id, which makes them safe to broadcast. Every
+    marker that they show is kept. Null and other domains are ignored, and repeats count once.
     """
     domains = list(domains)
     known = labels.select("doc_id", "domain").where(F.col("domain").isin(domains))
@@ -62,8 +62,9 @@ def fit_domains(
         sizes = examples.agg(per_domain).first()[0]
         uses = examples.select("doc_id", "domain", F.explode("features").alias("feature"))
         counts = uses.groupBy("feature").agg(per_domain.alias("counts"))
-        markers = materialize(_pick_markers(counts, sizes, max_markers), "markers")
-        marked = uses.join(F.broadcast(markers), "feature", "left_semi").select("doc_id", "domain").distinct()
+        markers = materialize(_pick_markers(counts, sizes), "markers")
+        marked = _with_evidence(uses, markers, len(domains)).where(F.col("evidence").isNotNull())
+        marked = marked.select("doc_id", "domain").distinct()
         unmarked = [size - count for size, count in zip(sizes, marked.agg(per_domain).first()[0], strict=True)]
     return DomainClassifier(domains, sizes, unmarked, markers)
 
@@ -78,7 +79,7 @@ def predict_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     featured = _with_features(docs.select(*document_key(), "source", "text"))
     # There are always features. Before an inner generator, Spark would compute them once more to make sure.
     uses = featured.select(*keys, F.posexplode_outer("features").alias("place", "feature"))
-    uses = uses.join(F.broadcast(classifier.markers), "feature", "left")
+    uses = _with_evidence(uses, classifier.markers, len(classifier.domains))
     is_first, numbers = F.col("place") == 0, range(len(classifier.domains))
     sums = F.array(*(F.sum(F.col("evidence")[number]) for number in numbers))
     summed = uses.where(is_first | F.col("evidence").isNotNull()).groupBy(*keys)
@@ -92,6 +93,12 @@ def predict_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     return summed.withColumn("logits", logits).select(*keys, "n_rows", posteriors.alias("posteriors"))
 
 
+def _with_evidence(uses: DataFrame, markers: DataFrame, domains: int) -> DataFrame:
+    """Replace each `feature` by its hash, and add its `evidence` if it is a marker."""
+    uses, markers = (side.withColumn("feature", F.xxhash64("feature")) for side in (uses, markers))
+    return sized_lookup(uses, markers, "feature", numbers=markers.count() * (1 + domains), row_id=["doc_id"])
+
+
 def _shares(counts: Sequence[int], fallback: Sequence[float]) -> list[float]:
     """Counts as shares of their sum, smoothed towards other shares."""
     total = sum(counts) + _SMOOTHING
@@ -113,7 +120,7 @@ def _with_features(docs: DataFrame) -> DataFrame:
     return split.withColumn("features", F.concat(form, F.col("distinct"))).drop("words", "distinct")
 
 
-def _pick_markers(counts: DataFrame, sizes: Sequence[int], max_markers: int) -> DataFrame:
+def _pick_markers(counts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The markers among features that have `counts` of examples by domain."""
     inside = [F.col("counts")[number] for number in range(len(sizes))]
     overall, examples = sum(inside[1:], inside[0]), max(sum(sizes), 1)
@@ -123,7 +130,5 @@ def _pick_markers(counts: DataFrame, sizes: Sequence[int], max_markers: int) ->
             enriched = count * (examples - size) >= _MIN_ENRICHMENT * size * (overall - count)
             surprises.append(F.when(enriched, count * F.log(count / overall * (examples / size))))
     smoothed = [(count + _SMOOTHING * overall / examples) / (size + _SMOOTHING) for count, size in zip(inside, sizes)]
-    short = counts.where(F.length("feature") <= _MAX_MARKER_LENGTH)
-    rated = short.select("feature", F.greatest(*surprises), F.array(*map(F.log, smoothed)))
-    rated = rated.toDF("feature", "surprise", "evidence").where(F.col("surprise") >= _MIN_SURPRISE)
-    return rated.orderBy(F.desc("surprise"), "feature").limit(max_markers).drop("surprise")
+    markers = counts.where(F.greatest(*surprises) >= _MIN_SURPRISE)
+    return markers.select("feature", F.array(*map(F.log, smoothed)).alias("evidence"))

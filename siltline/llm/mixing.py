@@ -2,8 +2,9 @@
 
 A document belongs to its source wholly, and to each domain as far as a classifier believes. It gets a rate: the
 number of times that it is expected in the mix. The rates minimise the squared gaps between each group's expected
-tokens and its target, each relative to the group's size. They are fitted by projected gradient descent from 1, and
-stay on the executors: a step is one partial aggregate over a few numbers per document.
+tokens and its target, each relative to the group's size. They are fitted by projected gradient descent from 1.
+Rates and sources stay on the executors, so there may be any number of either: a step looks up each document's
+source and takes one partial aggregate over a few numbers per document.
 """
 
 from __future__ import annotations
@@ -11,20 +12,22 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltline.frames import materialize
+from siltline.frames import materialize, report_frame
 from siltline.llm.columns import DOCUMENT_KEY, join_findings, unpacked
 from siltline.llm.domains import fit_domains, predict_domains
+from siltline.llm.joins import sized_lookup
 from siltline.llm.scratch import Store, scratch_tables
 
 # Each pass tries all these step sizes. The smallest can never make the fit worse.
 _STEP_SIZES = (0.5, 1.0, 2.0, 8.0, 32.0)
-_STEPS_PER_TABLE = 8
 # The fit has stalled when a step takes less than this share off the loss.
 _LEAST_PROGRESS = 0.02
+_GROUP_COLUMNS = "kind string, name string, available double, target double, expected double"
 
 
 @dataclass(frozen=True)
@@ -34,19 +37,16 @@ class MixTargets:
     Attributes:
         domains: The weight of each domain. Those without labelled examples are left out of the fit.
         sources: The weight of each source; other sources get none. By default, weights follow the sources' tokens
-            to the power of `source_exponent`, which damps the large ones.
-        separate_sources: Under the default weights, sources beyond this many largest ones are weighted as one,
-            together with the documents that have no source.
+            to the power of `source_exponent`, which damps the large ones. Documents without one are one source.
         size: The tokens of the mix, as a multiple of those of the corpus.
         max_rate: The most times that a document may be expected.
-        tolerance: The fit ends when every group is within this share of the mix's tokens from its target, when it
-            stalls because the targets cannot be met, or after `max_steps`.
+        tolerance: The fit ends when the gaps of all domains, and those of all sources, add up to at most this share
+            of the mix's tokens, when it stalls because the targets cannot be met, or after `max_steps`.
     """
 
     domains: Mapping[str, float]
     sources: Mapping[str, float] | None = None
     source_exponent: float = 0.5
-    separate_sources: int = 1000
     size: float = 1.0
     max_rate: float = 8.0
     tolerance: float = 0.002
@@ -58,17 +58,6 @@ class MixTargets:
                 raise ValueError("weights must not be negative, and one must be positive")
 
 
-@dataclass(frozen=True)
-class Group:
-    """The tokens of a domain or a source: in the corpus, asked for, and expected under the fitted rates."""
-
-    kind: str
-    name: str | None
-    available: float
-    target: float
-    expected: float
-
-
 @dataclass(frozen=True)
 class Mix:
     """A fitted mix.
@@ -76,7 +65,8 @@ class Mix:
     Attributes:
         documents: One row per `DOCUMENT_KEY` and `source`, with `n_tokens`, the `posteriors` by domain, the `rate`
             and the `copies` drawn for it: the rate rounded up or down at random, the same way on every run.
-        groups: How well the targets are met.
+        groups: One row for each domain and source (`kind`, `name`) that has a target, with its tokens: `available`
+            in the corpus, the `target`, and those `expected` under the fitted rates.
     """
 
     documents: DataFrame
@@ -100,105 +90,121 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: MixTargets, *, seed: in
     classifier = fit_domains(docs, labels, list(targets.domains))
     with scratch_tables(docs.sparkSession, "mixing") as store:
         rows = store(predict_domains(docs, classifier))
-        rows = rows.withColumn("tokens", F.col("n_tokens") * F.col("n_rows"))
-        sources = list(targets.sources or _largest_sources(rows, targets.separate_sources))
-        place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
-        start = (F.col("tokens") > 0).cast("double")
-        rows = rows.withColumns({"source_no": F.coalesce(place, F.lit(0)).cast("int"), "rate": start})
-
-        descent = _Descent(len(classifier.domains), len(sources) + 1, targets)
-        available = descent.totals(rows, [F.col("rate")])[0]
-        wanted = _wanted_tokens(targets, classifier.examples, available)
-        rows, expected = descent.run(rows, available, wanted, store)
+        rows = rows.withColumns({"tokens": F.col("n_tokens") * F.col("n_rows"), "source_hash": F.xxhash64("source")})
+        problem = _LeastSquares(rows, targets, classifier.examples, store)
+        fit = problem.solve()
 
         draw = F.pmod(F.xxhash64(*DOCUMENT_KEY, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-        documents = rows.select(
+        documents = fit.rows.select(
             *[*DOCUMENT_KEY, "source", "n_tokens"],
             F.map_from_arrays(F.lit(classifier.domains), "posteriors").alias("posteriors"),
             "rate",
             F.floor(F.col("rate") + draw).alias("copies"),
         )
-        names = [*(("domain", name) for name in classifier.domains), *(("source", name) for name in [None, *sources])]
-        figures = zip(names, available, wanted, expected, strict=True)
-        groups = [Group(*name, have, want, got) for name, have, want, got in figures if want is not None]
-        return Mix(materialize(documents, "mix"), groups)
-
+        return Mix(materialize(documents, "mix"), materialize(problem.groups(fit), "mix-groups"))
 
-def _largest_sources(rows: DataFrame, count: int) -> list[str]:
-    sizes = rows.dropna(subset="source").groupBy(F.col("source").cast("string").alias("source")).sum("tokens")
-    return [row["source"] for row in sizes.orderBy(F.desc("sum(tokens)"), "source").limit(count).collect()]
 
+class _Fit(NamedTuple):
+    """The documents with a `rate`, and the tokens that those rates lead to.
 
-def _wanted_tokens(targets: MixTargets, examples: Sequence[int], available: Sequence[float]) -> list[float | None]:
-    """The target of each domain, then of the unnamed sources and each named one; None where there is nothing to fit."""
-    by_domain, by_source = available[: len(examples)], available[len(examples) :]
-    budget = targets.size * sum(by_source)
-
-    def shared_out(weights: Sequence[float], present: Sequence[float]) -> list[float | None]:
-        total = sum(weight for weight, amount in zip(weights, present, strict=True) if amount)
-        return [budget * weight / total if amount and total else None for weight, amount in zip(weights, present)]
-
-    tempered = [tokens**targets.source_exponent for tokens in by_source]
-    learned = [tokens if count else 0 for tokens, count in zip(by_domain, examples, strict=True)]
-    return [
-        *shared_out(list(targets.domains.values()), learned),
-        *shared_out([0, *targets.sources.values()] if targets.sources else tempered, by_source),
-    ]
-
+    Attributes:
+        sources: A row for each source that has tokens.
+        domains: The expected tokens of each domain.
+        misplaced: The sum of the domains' gaps or that of the sources', whichever is larger.
+    """
 
-@dataclass(frozen=True)
-class _Descent:
-    """Projected gradient descent on the column `rate`. Lists by group hold the domains, then the sources."""
-
-    domains: int
-    sources: int
-    targets: MixTargets
-
-    def run(
-        self, rows: DataFrame, available: list[float], wanted: list[float | None], store: Store
-    ) -> tuple[DataFrame, list[float]]:
-        """The rows with their fitted rates, and the expected tokens of each group."""
-
-        def gaps(totals: list[float]) -> list[float]:
-            return [0.0 if want is None else total - want for total, want in zip(totals, wanted, strict=True)]
-
-        def loss(totals: list[float]) -> float:
-            return sum(gap**2 / size for gap, size in zip(gaps(totals), available, strict=True) if gap)
-
-        close_enough = self.targets.tolerance * self.targets.size * sum(available[self.domains :])
-        first_rate = min(1.0, self.targets.max_rate)
-        rows = rows.withColumn("rate", F.col("rate") * first_rate)
-        expected, last_loss = [first_rate * tokens for tokens in available], math.inf
-        for step in range(1, self.targets.max_steps + 1):
-            if max(map(abs, gaps(expected))) <= close_enough or loss(expected) > (1 - _LEAST_PROGRESS) * last_loss:
+    rows: DataFrame
+    sources: DataFrame
+    domains: list[float]
+    loss: float
+    misplaced: float
+
+
+class _LeastSquares:
+    """The fit of rates for documents that have `tokens`, `posteriors`, a `source` and its `source_hash`."""
+
+    def __init__(self, rows: DataFrame, targets: MixTargets, examples: Sequence[int], store: Store) -> None:
+        self._rows, self._targets, self._store = rows, targets, store
+        self._domains = range(len(targets.domains))
+
+        weight = _source_weight(targets)
+        totals = self._by_source(rows, [F.lit(1.0)]).agg(F.count("*"), F.sum(weight), *self._domain_sums()).first()
+        self._source_count, source_weights, *self._available = (total or 0 for total in totals)
+        self._budget = targets.size * sum(self._available)
+        self._source_target = weight * F.lit(self._budget / source_weights if source_weights else None)
+
+        weights = dict(enumerate(targets.domains.values()))
+        learned = {number: weights[number] for number in self._domains if examples[number] and self._available[number]}
+        total = sum(learned.values())
+        self._wanted = {number: self._budget * weight / total for number, weight in learned.items() if total}
+
+    def solve(self) -> _Fit:
+        """Step against the gradient, and back into the range of allowed rates, until the fit ends."""
+        fit, last_loss = self._best_fit(self._rows, [(F.col("tokens") > 0).cast("double")]), math.inf
+        close_enough = self._targets.tolerance * self._budget
+        for _ in range(self._targets.max_steps):
+            if fit.misplaced <= close_enough or fit.loss > (1 - _LEAST_PROGRESS) * last_loss:
                 break
-            last_loss = loss(expected)
-            excess = [gap and gap / size for gap, size in zip(gaps(expected), available, strict=True)]
-            sloped = rows.withColumn("slope", self._slope(excess))
-            trials = [self._project(F.col("rate") - size * F.col("slope")) for size in _STEP_SIZES]
-            rate, expected = min(zip(trials, self.totals(sloped, trials), strict=True), key=lambda each: loss(each[1]))
-            rows = sloped.withColumn("rate", rate).drop("slope")
-            if step % _STEPS_PER_TABLE == 0:
-                rows = store(rows)
-        return rows, expected
-
-    def _slope(self, excess: list[float]) -> Column:
-        """The gradient per token of a document: the relative excess of its groups, weighted by its membership."""
-        own_source = F.lit(excess[self.domains :])[F.col("source_no")]
-        slope = sum((F.col("posteriors")[number] * excess[number] for number in range(self.domains)), own_source)
-        return F.when(F.col("tokens") > 0, slope).otherwise(0.0)
-
-    def _project(self, rate: Column) -> Column:
-        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(self.targets.max_rate)))
-
-    def totals(self, rows: DataFrame, rates: Sequence[Column]) -> list[list[float]]:
-        """The expected tokens of each group under each of several rates, from one pass."""
-        members = [F.col("tokens") * F.col("posteriors")[number] for number in range(self.domains)]
-        sums = [F.array(*(F.sum(rate * tokens) for tokens in members)) for rate in rates]
-        totals = [[0.0] * (self.domains + self.sources) for _ in rates]
-        for source_no, *by_rate in sorted(rows.groupBy("source_no").agg(*sums).collect()):
-            for by_group, by_domain in zip(totals, by_rate, strict=True):
-                by_group[self.domains + source_no] = sum(by_domain)
-                for number, tokens in enumerate(by_domain):
-                    by_group[number] += tokens
-        return totals
+            trials = [F.col("rate") - size * F.col("slope") for size in _STEP_SIZES]
+            fit, last_loss = self._best_fit(self._store(self._with_slope(fit)), trials), fit.loss
+        return fit
+
+    def groups(self, fit: _Fit) -> DataFrame:
+        """How well a fit meets the targets; see `Mix.groups`."""
+        names = list(self._targets.domains)
+        lines = [("domain", names[n], self._available[n], target, fit.domains[n]) for n, target in self._wanted.items()]
+        domains = report_frame(fit.rows.sparkSession, lines, _GROUP_COLUMNS)
+        sources = fit.sources.dropna(subset="target").withColumn("kind", F.lit("source"))
+        return domains.unionByName(sources.select(domains.columns))
+
+    def _with_slope(self, fit: _Fit) -> DataFrame:
+        """Add the gradient per token of a document: the relative excess of its groups, weighted by its membership."""
+        excess = fit.sources.select("source_hash", (F.col("gap") / F.col("available")).alias("excess"))
+        rows = sized_lookup(fit.rows, excess, "source_hash", numbers=2 * self._source_count, row_id=DOCUMENT_KEY)
+        gaps = self._domain_gaps(fit.domains)
+        terms = (F.col("posteriors")[number] * (gap / self._available[number]) for number, gap in gaps.items())
+        slope = F.when(F.col("tokens") > 0, sum(terms, F.col("excess"))).otherwise(0.0)
+        return rows.withColumn("slope", slope).drop("excess")
+
+    def _best_fit(self, rows: DataFrame, trials: Sequence[Column]) -> _Fit:
+        """Project several trial rates, and take that with the least loss. One pass serves them all."""
+        rates = [F.least(F.greatest(trial, F.lit(0.0)), F.lit(float(self._targets.max_rate))) for trial in trials]
+        sources = self._store(self._by_source(rows, rates)).withColumn("target", self._source_target)
+        sources = sources.withColumn("gap", F.coalesce(F.col("expected") - F.col("target"), F.lit(0.0)))
+        sums = [F.sum(F.col("gap") ** 2 / F.col("available")), F.sum(F.abs("gap")), *self._domain_sums()]
+
+        def fit_of(trial: int, source_loss: float, source_gaps: float, *domains: float) -> _Fit:
+            gaps = self._domain_gaps(domains)
+            return _Fit(
+                rows.withColumn("rate", rates[trial]),
+                sources.where(F.col("trial") == trial),
+                list(domains),
+                loss=source_loss + sum(gap**2 / self._available[number] for number, gap in gaps.items()),
+                misplaced=max(source_gaps, sum(map(abs, gaps.values()))),
+            )
+
+        by_trial = sorted(sources.groupBy("trial").agg(*sums).collect()) if self._source_count else [(0, 0.0, 0.0)]
+        return min((fit_of(*figures) for figures in by_trial), key=lambda fit: fit.loss)
+
+    def _by_source(self, rows: DataFrame, rates: Sequence[Column]) -> DataFrame:
+        """For each source and each `trial` rate, the tokens `available`, and those `expected` and `by_domain`."""
+        members = [F.col("tokens") * F.col("posteriors")[number] for number in self._domains]
+        sums = F.array(*(F.array(*(F.sum(rate * tokens) for tokens in members)) for rate in rates))
+        grouped = rows.where(F.col("tokens") > 0).groupBy("source_hash", F.col("source").cast("string").alias("name"))
+        totals = grouped.agg(F.sum("tokens").cast("double").alias("available"), sums.alias("sums"))
+        trials = totals.select("source_hash", "name", "available", F.posexplode("sums").alias("trial", "by_domain"))
+        return trials.withColumn("expected", F.aggregate("by_domain", F.lit(0.0), lambda total, each: total + each))
+
+    def _domain_sums(self) -> list[Column]:
+        return [F.sum(F.col("by_domain")[number]) for number in self._domains]
+
+    def _domain_gaps(self, expected: Sequence[float]) -> dict[int, float]:
+        return {number: expected[number] - target for number, target in self._wanted.items()}
+
+
+def _source_weight(targets: MixTargets) -> Column:
+    """The weight of a source, from its `name` or its `available` tokens."""
+    if targets.sources is None:
+        return F.col("available") ** targets.source_exponent
+    weights = F.map_from_arrays(F.lit(list(targets.sources)), F.lit([float(each) for each in targets.sources.values()]))
+    return F.coalesce(weights[F.col("name")], F.lit(0.0))

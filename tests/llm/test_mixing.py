@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from siltline.llm import queries
+from siltline.llm import joins, queries
+from siltline.llm.domains import fit_domains, predict_domains
 from siltline.llm.mixing import MixTargets, fit_mix
 from tests.comparing import assert_rows, frame_of, rows_of
 from tests.llm.helpers import prose, with_clashing_columns
@@ -40,7 +41,39 @@ def test_expected_tokens_meet_the_targets_of_domains_and_sources(spark, jvm_only
     for name, weight in (weights | source_weights | {"e": 0}).items():
         assert expected[name] / total == pytest.approx(weight, abs=0.005)
         assert drawn[name] / total == pytest.approx(weight, abs=0.03)
-    assert {group.name or "e": group.expected for group in mix.groups} == pytest.approx(dict(expected))
+    assert dict(rows_of(mix.groups, "name", "expected")) == pytest.approx(dict(expected))
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, monkeypatch, always_probe):
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_NUMBERS", 0)
+
+
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, jvm_only, either_join):
+    rows = [(n, "word " * (1 + n % 9), f"host{n}") for n in range(3000)]
+    rows += [(n, "word", source) for n, source in enumerate(["hot", None] * 750, 3000)]
+    mix = fit_mix(frame_of(spark, DOCUMENTS, rows), frame_of(spark, LABELS, []), MixTargets({"law": 1}))
+
+    available, expected = Counter(), Counter()
+    for source, tokens, rate in rows_of(mix.documents, "source", "n_tokens", "rate"):
+        available[source] += tokens
+        expected[source] += tokens * rate
+    scale = available.total() / sum(tokens**0.5 for tokens in available.values())
+    assert len(expected) == mix.groups.count() == 3002
+    assert dict(expected) == pytest.approx({source: scale * tokens**0.5 for source, tokens in available.items()})
+
+
+def test_every_marker_counts_however_many_and_long(spark, either_join):
+    vocabularies = {"law": [f"law{n}" for n in range(17_000)], "food": ["dough" * 50]}
+    domains = list(vocabularies) * 20
+    rows = [(n, " ".join(vocabularies[domain]), "s") for n, domain in enumerate(domains)]
+    labels = frame_of(spark, LABELS, enumerate(domains))
+    classifier = fit_domains(frame_of(spark, DOCUMENTS, rows), labels, list(vocabularies))
+    markers = {feature for (feature,) in rows_of(classifier.markers, "feature")}
+    assert markers >= {*vocabularies["law"], *vocabularies["food"]}
+    (unseen,) = predict_domains(frame_of(spark, DOCUMENTS, [(99, "a law9999 b", "s")]), classifier).collect()
+    assert unseen.posteriors[0] > 0.95
 
 
 def test_odd_rows_without_labels_are_mixed_by_source(spark):
@@ -56,7 +89,7 @@ def test_odd_rows_without_labels_are_mixed_by_source(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = frame_of(spark, DOCUMENTS, [])
     mix = fit_mix(docs, frame_of(spark, LABELS, []), MixTargets({"law": 1}))
-    assert (mix.groups, rows_of(mix.resample(docs))) == ([], [])
+    assert (rows_of(mix.groups), rows_of(mix.resample(docs))) == ([], [])
 
 
 @pytest.mark.parametrize("weights", [{}, {"law": 0}, {"law": 2, "food": -1}])
