@@ -43,7 +43,9 @@ class MerkleTrees:
         widest = levels[0].agg(F.max("parent")).first()[0] or 0
 
         children = F.sort_array(F.collect_list(F.struct("node", F.hex("hash").alias("hash"))))["hash"]
-        summary = [_hash("node", F.array_join(children, "")).alias("hash"), F.sum("length").alias("length")]
+        # A file's root is handed up as it is, so that it does not depend on the height of other files' trees.
+        node_hash = F.when(F.max("node") == 0, F.min("hash")).otherwise(_hash("node", F.array_join(children, "")))
+        summary = [node_hash.alias("hash"), F.sum("length").alias("length")]
         while True:
             nodes = levels[-1].groupBy("replica", "file", "parent").agg(*summary).withColumnRenamed("parent", "node")
             levels.append(store(nodes.withColumn("parent", F.expr(f"node div {fan_out}"))))
@@ -83,7 +85,8 @@ def audit_replicas(
     - `moved`: the right bytes at another offset, as after an insertion or a deletion.
 
     Records with the same id are matched in the order of the file. Records may be empty or of any length. Damage
-    that all replicas share cannot show, and folders without files give no rows.
+    that all replicas share shows only against the roots of an earlier audit: under the same `range_bytes` and
+    `fan_out`, a root depends on its file's bytes alone. Folders without files give no rows.
     """
     with scratch_tables(spark, "fixity") as store:
         trees = MerkleTrees.build(read_segments(spark, replicas), range_bytes, fan_out, store)

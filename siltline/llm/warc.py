@@ -1,11 +1,13 @@
 """Writing WARC files, and cutting stored ones into records, in a stream of bounded memory.
 
-Files are in the usual form for web archives: each record is a gzip member of its own. Tasks reach them through
-PyArrow's file systems, so a folder may be on a shared mount, HDFS, S3 or GCS.
+Files are written in the usual form for web archives, `.warc.gz`: each record is a gzip member of its own.
+Uncompressed `.warc` files are read as well. Tasks reach them through PyArrow's file systems, so a folder may be on
+a shared mount, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -31,13 +33,17 @@ from siltline.llm.shipping import ship_library
 from siltline.storage import Storage
 
 SUFFIX = ".warc.gz"
+PLAIN_SUFFIX = ".warc"
 
 _GZIP_START = b"\x1f\x8b\x08"
+_WARC_START = b"WARC/"
+_BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 8 << 10
 _BUFFER_BYTES = 1 << 20
 _MAX_HEADER_BYTES = 1 << 20
 _SEGMENTS_PER_BATCH = 10_000
-_HEADER = re.compile(rb"(?im)^(warc-record-id|warc-target-uri|content-length):[ \t]*([^\r\n]*)")
+_HEADER = re.compile(rb"(?im)^(warc-record-id|warc-target-uri|warc-block-digest|content-length):[ \t]*([^\r\n]*)")
+_BLOCK_DIGEST = re.compile(r"(md5|sha1|sha256|sha512):([0-9a-z]+)=*")
 _SEGMENT_COLUMNS = (
     "replica string, file string, offset bigint, length bigint, digest binary, readable boolean, "
     "record_id string, target_uri string"
@@ -112,7 +118,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, *, file_byt
 def read_segments(spark: SparkSession, replicas: Mapping[str, str], *, split_bytes: int = 64 << 20) -> DataFrame:
     """The segments of all WARC files under some named folders: `replica`, `file` and the fields of `Segment`.
 
-    Every byte of a file lies in a segment. Large files are read in splits, by several tasks.
+    Every byte of a file lies in a segment. Large compressed files are read in splits, by several tasks. An
+    uncompressed one is streamed from its start, since only that tells its records from those that a record quotes.
     """
     ship_library(spark)
     splits = union_all(_splits(spark, name, folder, split_bytes) for name, folder in replicas.items())
@@ -123,7 +130,7 @@ def read_segments(spark: SparkSession, replicas: Mapping[str, str], *, split_byt
         for split in (row for batch in batches for row in batch.to_pylist()):
             files, path = locate(split["path"])
             with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
-                segments = scan(file, split["start"], split["start"] + split_bytes)
+                segments = scan(file, split["start"], split["start"] + split["bytes"], compressed=path.endswith(SUFFIX))
                 rows = ((split["replica"], split["file"], *segment) for segment in segments)
                 while chunk := list(itertools.islice(rows, _SEGMENTS_PER_BATCH)):
                     yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=schema)
@@ -135,23 +142,25 @@ def read_segments(spark: SparkSession, replicas: Mapping[str, str], *, split_byt
 
 def _splits(spark: SparkSession, replica: str, folder: str, split_bytes: int) -> DataFrame:
     root = Storage(spark, folder).root
-    listing = spark.read.load(root, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
+    names = f"*{{{SUFFIX},{PLAIN_SUFFIX}}}"
+    listing = spark.read.load(root, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    step = F.when(F.col("path").endswith(SUFFIX), split_bytes).otherwise(F.col("length"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, step)).alias("start")
     name = F.substr("path", F.lit(len(root) + 2)).alias("file")
     splits = listing.where(F.col("length") > 0).select(F.lit(replica).alias("replica"), name, "path", "length", starts)
-    return splits.withColumn("bytes", F.least(F.col("length") - F.col("start"), F.lit(split_bytes)))
+    return splits.withColumn("bytes", F.least(F.col("length") - F.col("start"), step))
 
 
-def scan(file: BinaryIO, start: int, end: int) -> Iterator[Segment]:
+def scan(file: BinaryIO, start: int, end: int, *, compressed: bool = True) -> Iterator[Segment]:
     """The records that begin from `start` to before `end`, each with the unreadable bytes that follow it."""
     size = file.seek(0, io.SEEK_END)
-    record = _next_record(file, start, min(end, size) if start else size)
+    record = _next_record(file, start, min(end, size) if start else size, compressed)
     if start == 0 and (first := record.offset if record else size):
         yield _unreadable(file, 0, first)
     while record and record.offset < end:
         yield record
         position = record.offset + record.length
-        record = _next_record(file, position, size)
+        record = _next_record(file, position, size, compressed)
         if (following := record.offset if record else size) > position:
             yield _unreadable(file, position, following)
 
@@ -164,18 +173,19 @@ def _unreadable(file: BinaryIO, start: int, end: int) -> Segment:
     return Segment(start, end - start, digest.digest())
 
 
-def _next_record(file: BinaryIO, position: int, end: int) -> Segment | None:
+def _next_record(file: BinaryIO, position: int, end: int, compressed: bool) -> Segment | None:
     """The first whole record that begins from `position` to before `end`."""
+    record_at, magic = (_gzip_record_at, _GZIP_START) if compressed else (_plain_record_at, _WARC_START)
     while position < end:
-        if record := _record_at(file, position):
+        if record := record_at(file, position):
             return record
         file.seek(position + 1)
-        found = file.read(_READ_BYTES).find(_GZIP_START)
-        position += 1 + (found if found >= 0 else _READ_BYTES - len(_GZIP_START))
+        found = file.read(_READ_BYTES).find(magic)
+        position += 1 + (found if found >= 0 else _READ_BYTES - len(magic))
     return None
 
 
-def _record_at(file: BinaryIO, offset: int) -> Segment | None:
+def _gzip_record_at(file: BinaryIO, offset: int) -> Segment | None:
     """The record at an offset, if a gzip member with a right checksum begins there and holds exactly one."""
     inflater, digest, head, stored, inflated = zlib.decompressobj(wbits=31), hashlib.sha256(), b"", 0, 0
     file.seek(offset)
@@ -192,8 +202,49 @@ def _record_at(file: BinaryIO, offset: int) -> Segment | None:
         head += text[: _MAX_HEADER_BYTES - len(head)]
         stored, inflated = stored + used, inflated + len(text)
 
-    head, separator, _ = head.partition(b"\r\n\r\n")
-    fields = {name.lower(): value.strip().decode(errors="replace") for name, value in _HEADER.findall(head)}
-    if not head.startswith(b"WARC/") or fields.get(b"content-length") != str(inflated - len(head) - 2 * len(separator)):
+    head, separator, _ = head.partition(_BLANK_LINE)
+    fields = _header_fields(head)
+    if not head.startswith(_WARC_START):
+        return None
+    if fields.get(b"content-length") != str(inflated - len(head) - 2 * len(separator)):
         return None
     return Segment(offset, stored, digest.digest(), True, fields.get(b"warc-record-id"), fields.get(b"warc-target-uri"))
+
+
+def _plain_record_at(file: BinaryIO, offset: int) -> Segment | None:
+    """The record at an offset, if its block has the length and, where one is declared, the digest in its header."""
+    file.seek(offset)
+    head = bytearray(file.read(len(_WARC_START)))
+    if head != _WARC_START:
+        return None
+    while not head.endswith(_BLANK_LINE):
+        if not (line := file.readline(_MAX_HEADER_BYTES - len(head))):
+            return None
+        head += line
+    fields = _header_fields(bytes(head))
+    if not re.fullmatch("[0-9]{1,18}", fields.get(b"content-length", "")):
+        return None
+
+    length = int(fields[b"content-length"])
+    declared = _BLOCK_DIGEST.fullmatch(fields.get(b"warc-block-digest", "").lower())
+    digest, block_digest = hashlib.sha256(head), hashlib.new(declared[1] if declared else "sha1")
+    for done in range(0, length, _BUFFER_BYTES):
+        if not (data := file.read(min(_BUFFER_BYTES, length - done))):
+            return None
+        digest.update(data)
+        block_digest.update(data)
+    if file.read(len(_BLANK_LINE)) != _BLANK_LINE or (declared and _contradicts(declared[2], block_digest.digest())):
+        return None
+    digest.update(_BLANK_LINE)
+    stored = len(head) + length + len(_BLANK_LINE)
+    return Segment(offset, stored, digest.digest(), True, fields.get(b"warc-record-id"), fields.get(b"warc-target-uri"))
+
+
+def _contradicts(declared: str, digest: bytes) -> bool:
+    """Whether lower-case text spells another digest in base 16 or 32. Text of other lengths is not understood."""
+    spellings = (digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower())
+    return any(len(spelling) == len(declared) and spelling != declared for spelling in spellings)
+
+
+def _header_fields(head: bytes) -> dict[bytes, str]:
+    return {name.lower(): value.strip().decode(errors="replace") for name, value in _HEADER.findall(head)}

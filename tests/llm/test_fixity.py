@@ -1,6 +1,8 @@
 """WARC files and their audit. Pages and damage are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import io
 import random
 import re
@@ -11,7 +13,7 @@ import pytest
 
 from siltline.llm import warc
 from siltline.llm.fixity import MerkleTrees, audit_replicas
-from tests.comparing import assert_rows, frame_of
+from tests.comparing import assert_rows, frame_of, rows_of
 from tests.llm.helpers import prose, with_clashing_columns
 
 NOON = datetime(2025, 3, 1, 12, tzinfo=UTC)
@@ -34,11 +36,11 @@ def flipped(data, place):
 
 @pytest.fixture
 def replicas(tmp_path):
-    def store(**files_by_replica):
+    def store(suffix=warc.SUFFIX, **files_by_replica):
         for replica, files in files_by_replica.items():
             (tmp_path / replica / "a b").mkdir(parents=True)
             for name, data in files.items():
-                (tmp_path / replica / f"{name}.warc.gz").write_bytes(data)
+                (tmp_path / replica / f"{name}{suffix}").write_bytes(data)
         return {replica: str(tmp_path / replica) for replica in files_by_replica}
 
     return store
@@ -106,6 +108,47 @@ def test_only_the_mismatching_branch_is_descended(spark, replicas):
     assert_rows(trees.suspect_segments(), neighbours * 2, "offset")
 
 
+def test_a_root_does_not_depend_on_the_other_files_of_the_audit(spark, replicas):
+    def root_of_small(**files_by_replica):
+        findings = audit_replicas(spark, replicas(**files_by_replica), range_bytes=1024, fan_out=4)
+        return dict(rows_of(findings, "file", "root"))["small.warc.gz"]
+
+    small = b"".join(MEMBERS[:3])
+    assert root_of_small(alone={"small": small}) == root_of_small(together={"small": small, "large": INTACT})
+
+
+def test_damage_in_uncompressed_files_is_located(spark, replicas):
+    records = [gzip.decompress(each) for each in MEMBERS[:10]]
+    records[2] = warc.format_record("quoting", "https://example.com/a.warc", b"".join(records[5:]).decode(), NOON)
+    intact, offset, length = b"".join(records), len(b"".join(records[:4])), len(records[4])
+    folders = replicas(warc.PLAIN_SUFFIX, bad={"f": flipped(intact, offset + length - 20)}, good={"f": intact})
+
+    segments = warc.read_segments(spark, {"good": folders["good"]}, split_bytes=500)
+    assert_rows(segments, [(len(record), True) for record in records], "length", "readable")
+    findings = audit_replicas(spark, folders).dropna(subset="offset")
+    expected = [("bad", "corrupt", offset, length, None), ("bad", "lost", offset, length, "good")]
+    assert_rows(findings, expected, "replica", "status", "offset", "length", "good_replica")
+
+
+@pytest.mark.parametrize(
+    ("headers", "readable"),
+    [
+        (b"Content-Length: 4", True),
+        (b"content-length: 4\r\nWARC-Block-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"page").digest()), True),
+        (b"Content-Length: 4\r\nWARC-Block-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"cage").digest()), False),
+        (b"Content-Length: 4\r\nWARC-Block-Digest: unheard-of:00", True),
+        (b"Content-Length: 3", False),
+        (b"Content-Length: 999999999999999", False),
+        (b"Content-Length: -4", False),
+        (b"WARC-Type: resource", False),
+    ],
+)
+def test_an_uncompressed_record_must_fit_its_header(headers, readable):
+    data = b"WARC/1.0\r\n" + headers + b"\r\n\r\npage\r\n\r\n"
+    segments = warc.scan(io.BytesIO(data), 0, len(data), compressed=False)
+    assert list(segments) == [warc.Segment(0, len(data), hashlib.sha256(data).digest(), readable)]
+
+
 def test_no_pages_make_no_files_and_no_findings(spark, replicas):
     folders = replicas(one={}, two={})
     assert_rows(warc.write_warc(frame_of(spark, PAGE_COLUMNS, []), f"{folders['one']}/new", NOON), [])
