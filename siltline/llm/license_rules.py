@@ -12,6 +12,9 @@ KEYWORDS = (
     *("misrepresented", " under ", "shall be used"),
 )
 
+# Many keywords are also everyday words. A text without any known sentence is legal text only if it has one of these.
+LEGAL_TERM = r"(?i)licen[cs]|copyright|©|rights\s+reserved|public\s+domain|creative\s+commons|\b(?:[al]?gpl|cc[ -]by)"
+
 # Rewritings of a lower-case sentence, in order, that leave one spelling for each phrase.
 EQUIVALENT_PHRASES = (
     (r"licenc", "licens"),

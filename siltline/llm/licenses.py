@@ -14,7 +14,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltline.llm.license_rules import EQUIVALENT_PHRASES, KEYWORDS, PREAMBLE, RULES, SENTENCES, UNKNOWN_SENTENCE
+from siltline.llm.license_rules import (
+    EQUIVALENT_PHRASES,
+    KEYWORDS,
+    LEGAL_TERM,
+    PREAMBLE,
+    RULES,
+    SENTENCES,
+    UNKNOWN_SENTENCE,
+)
 
 # A sentence ends at its mark, unless that closes an abbreviation, or at a line without words.
 _SENTENCE_END = r"(?<=[.!?])(?<!\b(?i:v|ver|inc|ltd|co)\.)\s|\n[ \t\r#*/;-]*+\n"
@@ -29,11 +37,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     - `licenses`: the licences that they state, each once, in the order of the text.
     - `license_status`: `recognised`; `unrecognised` if there is legal text but no rule fits; else `none`.
 
-    Null and empty texts have empty lists and the status `none`. Every row gives one row.
+    Plain prose, null and empty texts have empty lists and the status `none`. Every row gives one row.
     """
     sentences = F.transform(F.split("text", _SENTENCE_END), lambda each: F.regexp_replace(F.lower(each), _GAP, " "))
     identifiers = F.flatten(F.transform(F.transform(F.filter(sentences, _is_legal), _normalise), _identify))
-    found = F.when(_may_be_legal(F.col("text")), identifiers).otherwise(F.array())
+    found = F.when(_may_be_legal(F.col("text")), _unless_prose(identifiers, F.col("text"))).otherwise(F.array())
     status = (
         F.when(F.size("licenses") > 0, "recognised").when(F.size("license_sentences") > 0, "unrecognised")
     ).otherwise("none")
@@ -47,6 +55,15 @@ def _may_be_legal(text: Column) -> Column:
     return F.exists(F.array(F.lower(text)), lambda lowered: reduce(or_, map(lowered.contains, words)))
 
 
+def _unless_prose(identifiers: Column, text: Column) -> Column:
+    """The identifiers, or none if they only stem from everyday uses of the keywords."""
+
+    def are_legal(names: Column) -> Column:
+        return (F.size(names) > 0) & (F.exists(names, lambda name: name != UNKNOWN_SENTENCE) | text.rlike(LEGAL_TERM))
+
+    return F.flatten(F.filter(F.array(identifiers), are_legal))
+
+
 def _is_legal(sentence: Column) -> Column:
     return reduce(or_, map(sentence.contains, KEYWORDS))
 

@@ -60,6 +60,16 @@ def test_sentences_and_their_order_decide_the_licence(spark):
     assert_rows(scanned, cases.items(), "text", "licenses")
 
 
+def test_everyday_uses_of_legal_words_are_no_legal_text(spark):
+    cases = {
+        "The cat slept under the table. It is a reliable cat.": "none",
+        "They asked for permission to endorse the plan. Nothing warrants that.": "none",
+        "Released under MIT.": "recognised",
+        "Use is allowed under our house licence.": "unrecognised",
+    }
+    assert_rows(scan_licenses(texts_frame(spark, cases)), cases.items(), "text", "license_status")
+
+
 def test_odd_rows_have_defined_results(spark):
     long_text = "Plain words. " * 100_000 + "x" * 500_000 + " " * 100_000 + "\n" * 50_000 + "All rights reserved."
     rows = [(None, None), (1, ""), (2, long_text), *[(3, "Ask for a licence.")] * 2]
