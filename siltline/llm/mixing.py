@@ -23,8 +23,12 @@ from siltline.llm.domains import fit_domains, predict_domains
 from siltline.llm.joins import sized_lookup
 from siltline.llm.scratch import Store, scratch_tables
 
-# Each pass tries all these step sizes. The smallest can never make the fit worse.
-_STEP_SIZES = (0.5, 1.0, 2.0, 8.0, 32.0)
+# Each pass tries every step size with every multiple of the last move, which speeds the descent up where many rates
+# are held at zero. The first of each can never make the fit worse.
+_STEP_SIZES = (0.5, 1.0, 4.0)
+_MOMENTA = (0.0, 1.0, 2.0)
+# The descent's tables are narrow and read many times, so they are written in few files.
+_ROWS_PER_FILE = 250_000
 # The fit has stalled when a step takes less than this share off the loss.
 _LEAST_PROGRESS = 0.02
 _GROUP_COLUMNS = "kind string, name string, available double, target double, expected double"
@@ -105,7 +109,7 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: MixTargets, *, seed: in
 
 
 class _Fit(NamedTuple):
-    """The documents with a `rate`, and the tokens that those rates lead to.
+    """The documents with a `rate` and its last `move`, and the tokens that those rates lead to.
 
     Attributes:
         sources: A row for each source that has tokens.
@@ -125,7 +129,7 @@ class _LeastSquares:
 
     def __init__(self, rows: DataFrame, targets: MixTargets, examples: Sequence[int], store: Store) -> None:
         self._rows, self._targets, self._store = rows, targets, store
-        self._domains = range(len(targets.domains))
+        self._domains, self._row_count = range(len(targets.domains)), rows.count()
 
         weight = _source_weight(targets)
         totals = self._by_source(rows, [F.lit(1.0)]).agg(F.count("*"), F.sum(weight), *self._domain_sums()).first()
@@ -140,13 +144,15 @@ class _LeastSquares:
 
     def solve(self) -> _Fit:
         """Step against the gradient, and back into the range of allowed rates, until the fit ends."""
-        fit, last_loss = self._best_fit(self._rows, [(F.col("tokens") > 0).cast("double")]), math.inf
+        rate, slope, move = F.col("rate"), F.col("slope"), F.col("move")
+        trials = [rate - size * slope + momentum * move for size in _STEP_SIZES for momentum in _MOMENTA]
+        unmixed = self._rows.withColumn("rate", (F.col("tokens") > 0).cast("double"))
+        fit, last_loss = self._best_fit(unmixed, [rate]), math.inf
         close_enough = self._targets.tolerance * self._budget
         for _ in range(self._targets.max_steps):
             if fit.misplaced <= close_enough or fit.loss > (1 - _LEAST_PROGRESS) * last_loss:
                 break
-            trials = [F.col("rate") - size * F.col("slope") for size in _STEP_SIZES]
-            fit, last_loss = self._best_fit(self._store(self._with_slope(fit)), trials), fit.loss
+            fit, last_loss = self._best_fit(self._packed(self._with_slope(fit), self._row_count), trials), fit.loss
         return fit
 
     def groups(self, fit: _Fit) -> DataFrame:
@@ -169,21 +175,22 @@ class _LeastSquares:
     def _best_fit(self, rows: DataFrame, trials: Sequence[Column]) -> _Fit:
         """Project several trial rates, and take that with the least loss. One pass serves them all."""
         rates = [F.least(F.greatest(trial, F.lit(0.0)), F.lit(float(self._targets.max_rate))) for trial in trials]
-        sources = self._store(self._by_source(rows, rates)).withColumn("target", self._source_target)
+        sources = self._packed(self._by_source(rows, rates), self._source_count * len(rates))
+        sources = sources.withColumn("target", self._source_target)
         sources = sources.withColumn("gap", F.coalesce(F.col("expected") - F.col("target"), F.lit(0.0)))
         sums = [F.sum(F.col("gap") ** 2 / F.col("available")), F.sum(F.abs("gap")), *self._domain_sums()]
 
         def fit_of(trial: int, source_loss: float, source_gaps: float, *domains: float) -> _Fit:
             gaps = self._domain_gaps(domains)
             return _Fit(
-                rows.withColumn("rate", rates[trial]),
+                rows.withColumns({"rate": rates[trial], "move": rates[trial] - F.col("rate")}),
                 sources.where(F.col("trial") == trial),
                 list(domains),
                 loss=source_loss + sum(gap**2 / self._available[number] for number, gap in gaps.items()),
                 misplaced=max(source_gaps, sum(map(abs, gaps.values()))),
             )
 
-        by_trial = sorted(sources.groupBy("trial").agg(*sums).collect()) if self._source_count else [(0, 0.0, 0.0)]
+        by_trial = sorted(sources.groupBy("trial").agg(*sums).coalesce(1).collect()) or [(0, 0.0, 0.0)]
         return min((fit_of(*figures) for figures in by_trial), key=lambda fit: fit.loss)
 
     def _by_source(self, rows: DataFrame, rates: Sequence[Column]) -> DataFrame:
@@ -195,6 +202,9 @@ class _LeastSquares:
         trials = totals.select("source_hash", "name", "available", F.posexplode("sums").alias("trial", "by_domain"))
         return trials.withColumn("expected", F.aggregate("by_domain", F.lit(0.0), lambda total, each: total + each))
 
+    def _packed(self, rows: DataFrame, count: int) -> DataFrame:
+        return self._store(rows.coalesce(1 + count // _ROWS_PER_FILE))
+
     def _domain_sums(self) -> list[Column]:
         return [F.sum(F.col("by_domain")[number]) for number in self._domains]
 
