@@ -3,8 +3,10 @@
 A document belongs to its source wholly, and to each domain as far as a classifier believes. It gets a rate: the
 number of times that it is expected in the mix. The rates minimise the squared gaps between each group's expected
 tokens and its target, each relative to the group's size. They are fitted by projected gradient descent from 1.
-Rates and sources stay on the executors, so there may be any number of either: a step looks up each document's
-source and takes one partial aggregate over a few numbers per document.
+
+Documents of the same membership, that is source and posteriors, have the same gradient at every step. So their
+tokens are added up once, and the descent reads one row for all of them. Memberships and sources stay on the
+executors, so there may be any number of either: a step is one lookup and one partial aggregate.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ _MOMENTA = (0.0, 1.0, 2.0)
 _ROWS_PER_FILE = 250_000
 # The fit has stalled when a step takes less than this share off the loss.
 _LEAST_PROGRESS = 0.02
+_MEMBERSHIP = ("source_hash", "posteriors")
 _GROUP_COLUMNS = "kind string, name string, available double, target double, expected double"
 
 
@@ -74,7 +77,7 @@ class Mix:
     """
 
     documents: DataFrame
-    groups: list[Group]
+    groups: DataFrame
 
     def resample(self, docs: DataFrame) -> DataFrame:
         """Each row of the documents that the mix was fitted on, as many times as it has copies."""
@@ -93,13 +96,12 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: MixTargets, *, seed: in
     """
     classifier = fit_domains(docs, labels, list(targets.domains))
     with scratch_tables(docs.sparkSession, "mixing") as store:
-        rows = store(predict_domains(docs, classifier))
-        rows = rows.withColumns({"tokens": F.col("n_tokens") * F.col("n_rows"), "source_hash": F.xxhash64("source")})
-        problem = _LeastSquares(rows, targets, classifier.examples, store)
+        rows = store(predict_domains(docs, classifier).withColumn("source_hash", F.xxhash64("source")))
+        problem = _LeastSquares(store(_memberships(rows)), targets, classifier.examples, store)
         fit = problem.solve()
 
         draw = F.pmod(F.xxhash64(*DOCUMENT_KEY, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-        documents = fit.rows.select(
+        documents = problem.with_rates(rows, fit).select(
             *[*DOCUMENT_KEY, "source", "n_tokens"],
             F.map_from_arrays(F.lit(classifier.domains), "posteriors").alias("posteriors"),
             "rate",
@@ -108,8 +110,14 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: MixTargets, *, seed: in
         return Mix(materialize(documents, "mix"), materialize(problem.groups(fit), "mix-groups"))
 
 
+def _memberships(documents: DataFrame) -> DataFrame:
+    """The `source` and the `tokens` of each membership that has any."""
+    tokens = F.sum(F.col("n_tokens") * F.col("n_rows")).alias("tokens")
+    return documents.where(F.col("n_tokens") > 0).groupBy(*_MEMBERSHIP).agg(F.min("source").alias("source"), tokens)
+
+
 class _Fit(NamedTuple):
-    """The documents with a `rate` and its last `move`, and the tokens that those rates lead to.
+    """The memberships with a `rate` and its last `move`, and the tokens that those rates lead to.
 
     Attributes:
         sources: A row for each source that has tokens.
@@ -125,7 +133,7 @@ class _Fit(NamedTuple):
 
 
 class _LeastSquares:
-    """The fit of rates for documents that have `tokens`, `posteriors`, a `source` and its `source_hash`."""
+    """The fit of rates for the rows of `_memberships`."""
 
     def __init__(self, rows: DataFrame, targets: MixTargets, examples: Sequence[int], store: Store) -> None:
         self._rows, self._targets, self._store = rows, targets, store
@@ -146,8 +154,7 @@ class _LeastSquares:
         """Step against the gradient, and back into the range of allowed rates, until the fit ends."""
         rate, slope, move = F.col("rate"), F.col("slope"), F.col("move")
         trials = [rate - size * slope + momentum * move for size in _STEP_SIZES for momentum in _MOMENTA]
-        unmixed = self._rows.withColumn("rate", (F.col("tokens") > 0).cast("double"))
-        fit, last_loss = self._best_fit(unmixed, [rate]), math.inf
+        fit, last_loss = self._best_fit(self._rows.withColumn("rate", F.lit(1.0)), [rate]), math.inf
         close_enough = self._targets.tolerance * self._budget
         for _ in range(self._targets.max_steps):
             if fit.misplaced <= close_enough or fit.loss > (1 - _LEAST_PROGRESS) * last_loss:
@@ -155,6 +162,14 @@ class _LeastSquares:
             fit, last_loss = self._best_fit(self._packed(self._with_slope(fit), self._row_count), trials), fit.loss
         return fit
 
+    def with_rates(self, documents: DataFrame, fit: _Fit) -> DataFrame:
+        """Give each document the `rate` of its membership, or 0 if it has no tokens."""
+        membership = F.struct(*_MEMBERSHIP).alias("membership")
+        documents, rates = documents.select("*", membership), fit.rows.select(membership, "rate")
+        numbers = self._row_count * (len(self._domains) + 2)
+        rated = sized_lookup(documents, rates, "membership", numbers=numbers, row_id=DOCUMENT_KEY)
+        return rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0))
+
     def groups(self, fit: _Fit) -> DataFrame:
         """How well a fit meets the targets; see `Mix.groups`."""
         names = list(self._targets.domains)
@@ -164,13 +179,12 @@ class _LeastSquares:
         return domains.unionByName(sources.select(domains.columns))
 
     def _with_slope(self, fit: _Fit) -> DataFrame:
-        """Add the gradient per token of a document: the relative excess of its groups, weighted by its membership."""
+        """Add the gradient per token: the relative excess of each group, weighted by the membership in it."""
         excess = fit.sources.select("source_hash", (F.col("gap") / F.col("available")).alias("excess"))
-        rows = sized_lookup(fit.rows, excess, "source_hash", numbers=2 * self._source_count, row_id=DOCUMENT_KEY)
+        rows = sized_lookup(fit.rows, excess, "source_hash", numbers=2 * self._source_count, row_id=["posteriors"])
         gaps = self._domain_gaps(fit.domains)
         terms = (F.col("posteriors")[number] * (gap / self._available[number]) for number, gap in gaps.items())
-        slope = F.when(F.col("tokens") > 0, sum(terms, F.col("excess"))).otherwise(0.0)
-        return rows.withColumn("slope", slope).drop("excess")
+        return rows.withColumn("slope", sum(terms, F.col("excess"))).drop("excess")
 
     def _best_fit(self, rows: DataFrame, trials: Sequence[Column]) -> _Fit:
         """Project several trial rates, and take that with the least loss. One pass serves them all."""
@@ -197,7 +211,7 @@ class _LeastSquares:
         """For each source and each `trial` rate, the tokens `available`, and those `expected` and `by_domain`."""
         members = [F.col("tokens") * F.col("posteriors")[number] for number in self._domains]
         sums = F.array(*(F.array(*(F.sum(rate * tokens) for tokens in members)) for rate in rates))
-        grouped = rows.where(F.col("tokens") > 0).groupBy("source_hash", F.col("source").cast("string").alias("name"))
+        grouped = rows.groupBy("source_hash", F.col("source").cast("string").alias("name"))
         totals = grouped.agg(F.sum("tokens").cast("double").alias("available"), sums.alias("sums"))
         trials = totals.select("source_hash", "name", "available", F.posexplode("sums").alias("trial", "by_domain"))
         return trials.withColumn("expected", F.aggregate("by_domain", F.lit(0.0), lambda total, each: total + each))

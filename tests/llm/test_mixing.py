@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from siltline.llm import joins, queries
+from siltline.llm import joins, mixing, queries
 from siltline.llm.domains import fit_domains, predict_domains
 from siltline.llm.mixing import MixTargets, fit_mix
 from tests.comparing import assert_rows, frame_of, rows_of
@@ -64,6 +64,23 @@ def test_each_of_thousands_of_sources_meets_its_own_target(spark, jvm_only, eith
     assert dict(expected) == pytest.approx({source: scale * tokens**0.5 for source, tokens in available.items()})
 
 
+def test_the_descent_reads_one_row_for_documents_of_the_same_membership(spark, monkeypatch):
+    looked_up = []
+
+    def counting_lookup(rows, table, key, **options):
+        looked_up.append(rows.count())
+        return joins.sized_lookup(rows, table, key, **options)
+
+    monkeypatch.setattr(mixing, "sized_lookup", counting_lookup)
+    docs = frame_of(spark, DOCUMENTS, [(n, "word " * (1 + n % 3), "large" if n % 4 else "small") for n in range(1200)])
+    mix = fit_mix(docs, frame_of(spark, LABELS, []), MixTargets({"law": 1}, {"large": 1, "small": 1}))
+
+    *steps, hand_out = looked_up
+    assert (set(steps), hand_out) == ({2}, 1200)
+    expected = {n: 2 / 3 if n % 4 else 2 for n in range(1200)}
+    assert dict(rows_of(mix.documents, "doc_id", "rate")) == pytest.approx(expected)
+
+
 def test_every_marker_counts_however_many_and_long(spark, either_join):
     vocabularies = {"law": [f"law{n}" for n in range(17_000)], "food": ["dough" * 50]}
     domains = list(vocabularies) * 20
