@@ -81,7 +81,8 @@ def _lines_to_drop(docs: DataFrame, rules: TemplateRules, keep_first: bool) -> D
         matched = store(matched.where(F.col("template").isNotNull()).drop("shape"))
 
         usage = [F.count_distinct("doc_id").alias("support"), F.min("doc_id").alias("first_id")]
-        templates = matched.groupBy("template").agg(*usage).where(enough)
+        # Joined straight from their aggregate, the templates could be neither broadcast nor split by Spark.
+        templates = store(matched.groupBy("template").agg(*usage).where(enough))
         recurring = lookup(matched, templates, "template", row_id=_LINE_KEY).where(enough)
         if keep_first:
             recurring = recurring.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
