@@ -88,7 +88,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     which has the text with the lowest digest should they differ.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).dropna(subset="doc_id")
-    docs = docs.withColumn("digest", F.unhex(F.md5("text")))
+    docs = docs.withColumn("digest", _digest())
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         sketches = _sketch(docs, similarity)
         one_per_id = F.min(F.struct("digest", "n_shingles", "buckets")).alias("sketch")
@@ -107,9 +107,18 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each of the `similarity_classes`: that with the lowest `doc_id`. Rows without an id go."""
+    """Keep one row of each of the `similarity_classes`: that with the lowest `doc_id`. Rows without an id go.
+
+    Of rows with the same id, one with the text that was compared stays. All its columns are kept.
+    """
     firsts = similarity_classes(docs, similarity).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    versions = kept.select("doc_id", F.struct("*").alias("row"), _digest().alias("digest"))
+    return versions.groupBy("doc_id").agg(F.min_by("row", "digest").alias("row")).select("row.*")
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(text_or_empty()))
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:

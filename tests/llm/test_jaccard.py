@@ -1,5 +1,6 @@
 """The similarity join against all pairs by hand, on texts made up for the tests."""
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -63,6 +64,13 @@ def test_odd_rows_have_defined_results(spark):
     assert_rows(kept, [(key, "extra") for key in (0, 1, 2, 3, 4, 6, 7, 9)], "doc_id", "class_id")
 
 
+def test_a_repeated_id_keeps_the_text_that_was_compared(spark):
+    compared, other = sorted(["one text", "another text"], key=lambda text: hashlib.md5(text.encode()).digest())
+    rows = [(1, other), (1, compared), (1, other), (2, other)]
+    docs = with_clashing_columns(frame_of(spark, "doc_id bigint, text string", rows), "row digest")
+    assert_rows(drop_near_duplicates(docs), [(1, compared, "extra"), (2, other, "extra")], "doc_id", "text", "row")
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert_rows(similarity_classes(texts_frame(spark, [])), [])
 
