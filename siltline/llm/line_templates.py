@@ -33,14 +33,12 @@ class TemplateRules:
     Attributes:
         min_documents: A template recurs if this many documents have it.
         leading_tokens: The levels of the tree below the token count.
-        constant_percent: The share of a line's fields that its template must fix.
-        max_fields: A line's fields are its tokens; one with more tokens is cut into this many even runs of them.
+        constant_percent: The share of a line's tokens that its template must fix.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     constant_percent: int = 80
-    max_fields: int = 16
 
 
 def drop_recurring_lines(
@@ -90,7 +88,7 @@ def _lines_to_drop(docs: DataFrame, rules: TemplateRules, keep_first: bool) -> D
 
 
 def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each line that is not blank: its `leaf` in the tree, and hashes of its `fields`."""
+    """For each line that is not blank: its `leaf` in the tree, and its `fields`, a hash of each token."""
     line, masked, tokens = F.col("line"), F.col("masked"), F.col("tokens")
     keyed = docs.select(*document_key(), "text")
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -101,15 +99,8 @@ def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     wording = F.when(masked.rlike(r"\p{L}"), masked).otherwise(line)
     lines = lines.withColumn("tokens", F.regexp_extract_all(wording, F.lit(r"\S+"), 0))
 
-    count = F.size(tokens).cast("bigint")
-    width = F.least(count, F.lit(rules.max_fields))
-
-    def field(number: Column) -> Column:
-        start, end = (number * count / width).cast("int"), ((number + 1) * count / width).cast("int")
-        return F.hash(F.slice(tokens, start + 1, end - start))
-
-    leaf = F.xxhash64(count, F.slice(tokens, 1, rules.leading_tokens))
-    fields = F.transform(F.sequence(F.lit(0), width - 1), field)
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.leading_tokens))
+    fields = F.transform(tokens, lambda token: F.hash(token))
     return lines.select(*_LINE_KEY, leaf.alias("leaf"), fields.alias("fields"))
 
 

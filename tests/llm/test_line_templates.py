@@ -15,9 +15,8 @@ def cleaned_by_hand(texts, rules=TemplateRules()):
         tokens = re.findall(r"\S+", line, re.ASCII)
         masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
         tokens = masked if any(map(str.isalpha, "".join(masked))) else tokens
-        count, width = len(tokens), min(len(tokens), rules.max_fields)
-        leaf = (count, *tokens[: rules.leading_tokens])
-        return tuple((leaf, n, *tokens[n * count // width : (n + 1) * count // width]) for n in range(width))
+        leaf = (len(tokens), *tokens[: rules.leading_tokens])
+        return tuple((leaf, place, token) for place, token in enumerate(tokens))
 
     parsed = {key: [(line, cells_of(line)) for line in text.split("\n")] for key, text in texts.items()}
     support = Counter(cell for lines in parsed.values() for cells in {cells for _, cells in lines} for cell in cells)
@@ -36,6 +35,10 @@ def cleaned_by_hand(texts, rules=TemplateRules()):
         yield key, "\n".join(kept), len(lines) - len(kept)
 
 
+def reworded(tokens, places, word):
+    return " ".join(word if place in places else token for place, token in enumerate(tokens))
+
+
 def test_variable_fields_are_generalised_and_prose_stays(spark, always_probe, jvm_only):
     chance, texts, kept = random.Random(5), [], []
     for number, name in enumerate(words(chance, 30)):
@@ -51,6 +54,14 @@ def test_variable_fields_are_generalised_and_prose_stays(spark, always_probe, jv
     assert_rows(drop_recurring_lines(texts_frame(spark, texts)), kept)
 
 
+def test_long_lines_are_judged_by_their_tokens_however_scattered_the_variables(spark):
+    chance = random.Random(6)
+    families = [(words(chance, 100), places) for places in ([10, 35, 60, 85], range(4, 100, 5), range(4, 88, 4))]
+    lines = [[reworded(tokens, places, name) for tokens, places in families] for name in "vwxyz"]
+    cleaned = drop_recurring_lines(texts_frame(spark, map("\n".join, lines)))
+    assert_rows(cleaned, [(number, too_variable, 2) for number, (*_, too_variable) in enumerate(lines)])
+
+
 def test_odd_rows_have_defined_results_and_the_first_holder_can_keep_its_lines(spark):
     long_lines = [f"{a} {b}" for a, b in zip(*(words(random.Random(seed), 20_000) for seed in (1, 2)))]
     long_text = "\nmenu\n".join(long_lines)
