@@ -3,9 +3,10 @@
 Lines are routed through a tree of fixed depth, as log parsers do (He et al., "Drain", 2017): first by their
 number of tokens, then by their leading tokens. Within a leaf, the fields on which lines agree most are their
 template, and the other fields are variables. Agreement is counted, so the order of the lines does not matter.
+A line whose own template is rare is then compared with the recurring ones, since its variables may stand elsewhere.
 
-Each line is reduced at once to a few numbers. Only those are grouped, with partial counts and salted joins, and
-the texts move once, to meet the numbers of the lines that they lose.
+Each line is reduced at once to hashes. Only those are grouped, with partial counts and salted joins, and the texts
+move once, to meet the numbers of the lines that they lose.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from siltline.frames import materialize
 from siltline.llm.columns import DOCUMENT_KEY, document_key, join_findings, unpacked
-from siltline.llm.scratch import scratch_tables
+from siltline.llm.scratch import Store, scratch_tables
 from siltline.operators.skew import lookup
 
 # Tokens with a digit, an at sign or a slash are variables from the start: numbers, dates, addresses and paths.
@@ -46,6 +47,9 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove from `text` the lines whose template recurs, and count them in `n_dropped_lines`.
 
+    A line also has a recurring template if it agrees on `constant_percent` of its tokens with what all lines of
+    that template share, or with one of them that recurs but for its rare words.
+
     With `keep_first`, the lowest `doc_id` that has a template keeps those lines, so that a text with many copies
     does not vanish altogether.
 
@@ -75,13 +79,22 @@ def _lines_to_drop(docs: DataFrame, rules: TemplateRules, keep_first: bool) -> D
         crowded = store(lookup(lines, leaves, "leaf", row_id=_LINE_KEY).where(enough).select(*lines.columns, shape))
 
         shapes = store(crowded.groupBy("shape", "leaf", "fields").agg(F.count_distinct("doc_id").alias("documents")))
-        matched = lookup(crowded.select(*_LINE_KEY, "shape"), _generalise(shapes, rules), "shape", row_id=_LINE_KEY)
+        shapes = store(_generalise(shapes, rules, store))
+        matched = lookup(crowded.select(*_LINE_KEY, "shape"), shapes.drop("needed", "cells"), "shape", row_id=_LINE_KEY)
         matched = store(matched.where(F.col("template").isNotNull()).drop("shape"))
 
-        usage = [F.count_distinct("doc_id").alias("support"), F.min("doc_id").alias("first_id")]
+        usage = [F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id")]
+        cores = store(shapes.drop("shape").distinct().join(matched.groupBy("core").agg(*usage), "core"))
         # Joined straight from their aggregate, the templates could be neither broadcast nor split by Spark.
-        templates = store(matched.groupBy("template").agg(*usage).where(enough))
-        recurring = lookup(matched, templates, "template", row_id=_LINE_KEY).where(enough)
+        templates = store(matched.groupBy("template").agg(F.count_distinct("doc_id").alias("support")).where(enough))
+        cores = store(lookup(cores, templates, "template", row_id=["core"]))
+        members, others = cores.where(enough), cores.where(F.col("support").isNull())
+        variants = _variants(others, store(_patterns(members, rules, store)), store)
+        followers = store(members.select(variants.columns).unionByName(variants))
+
+        firsts = store(followers.groupBy("template").agg(F.min("first_id").alias("first_id")))
+        followers = store(lookup(followers.drop("first_id"), firsts, "template", row_id=["core"]))
+        recurring = lookup(matched.drop("template"), followers, "core", row_id=_LINE_KEY).dropna(subset="template")
         if keep_first:
             recurring = recurring.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         return materialize(recurring.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("dropped")), "lines")
@@ -104,21 +117,74 @@ def _parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     return lines.select(*_LINE_KEY, leaf.alias("leaf"), fields.alias("fields"))
 
 
-def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+def _generalise(shapes: DataFrame, rules: TemplateRules, store: Store) -> DataFrame:
     """The `template` of each distinct line (`shape`) that could have a recurring one.
 
-    A cell is a field's value at its place in its leaf. A template fixes the cells of its line that the most
-    documents share, as many as `constant_percent` asks for and any that tie with them.
+    A cell is a field's value at its place in its leaf; those that the most documents share come first. A template
+    fixes the first cells of its line, as many as are `needed` for `constant_percent` and any that tie with them.
+    Only the `cells` that recur can match a template, so lines that differ in no others have the same `core`.
     """
-    needed = F.ceil(F.size("fields") * rules.constant_percent / 100).cast("int").alias("needed")
+    needed = F.ceil(F.size("fields").cast("bigint") * rules.constant_percent / 100).cast("int").alias("needed")
     cells = shapes.select("shape", "leaf", "documents", needed, F.posexplode("fields").alias("place", "field"))
     cells = cells.select("shape", "documents", "needed", F.xxhash64("leaf", "place", "field").alias("cell"))
     enough = F.col("support") >= rules.min_documents
-    supports = cells.groupBy("cell").agg(F.sum("documents").alias("support")).where(enough)
+    supports = store(cells.groupBy("cell").agg(F.sum("documents").alias("support")).where(enough))
     common = lookup(cells, supports, "cell", row_id=["shape"]).where(enough)
 
     ranked = F.sort_array(F.collect_list(F.struct("support", "cell")), asc=False).alias("ranked")
     lines = common.groupBy("shape", "needed").agg(ranked).where(F.size("ranked") >= F.col("needed"))
     least_support = F.element_at("ranked", F.col("needed"))["support"]
     fixed = F.filter("ranked", lambda entry: entry["support"] >= least_support)
-    return lines.select("shape", F.xxhash64(fixed["cell"]).alias("template"))
+    hashes = [F.xxhash64(fixed["cell"]).alias("template"), F.xxhash64("ranked.cell").alias("core")]
+    return lines.select("shape", "needed", F.col("ranked.cell").alias("cells"), *hashes)
+
+
+def _patterns(members: DataFrame, rules: TemplateRules, store: Store) -> DataFrame:
+    """The `constants` that stand for each recurring `template`, in the order of `cells`.
+
+    One `pattern` has the cells that all lines of the template share, which may be more than it had to fix. Each
+    core that recurs by itself is a pattern too.
+    """
+    sizes = store(members.groupBy("template").agg(F.count("*").alias("members")))
+    cells = lookup(members, sizes, "template", row_id=["core"])
+    cells = cells.select("template", "needed", "members", F.posexplode("cells").alias("rank", "cell"))
+    usage = [F.count("*").alias("holders"), F.min("rank").alias("rank")]
+    shared = cells.groupBy("template", "needed", "members", "cell").agg(*usage).where("holders = members")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "cell")))["cell"]
+    general = shared.groupBy("template", "needed").agg(in_order.alias("constants"))
+
+    literal = members.where(F.col("documents") >= rules.min_documents).withColumnRenamed("cells", "constants")
+    patterns = general.unionByName(literal.select(general.columns)).distinct()
+    length = F.size("constants").alias("length")
+    return patterns.withColumn("pattern", F.struct(length, F.xxhash64("template", "constants").alias("hash")))
+
+
+def _variants(cores: DataFrame, patterns: DataFrame, store: Store) -> DataFrame:
+    """Each `core` and its `first_id`, with the `template` of the longest pattern that has `needed` of its cells.
+
+    Two lists in the same order that share so many cells share one from place `needed` on. Joining on those cells,
+    the rarest, therefore misses no pair (Chaudhuri et al., 2006). The pairs are then compared whole.
+
+    A core meets all its candidates only if the longest fails it. Otherwise, the pairs in a family of near copies
+    would grow with the square of its size.
+    """
+    longest = F.max("pattern").alias("pattern")
+
+    def rarest(cells: str) -> Column:
+        return F.explode(F.slice(cells, F.col("needed"), F.size(cells))).alias("cell")
+
+    def candidates(rows: DataFrame, index: DataFrame) -> DataFrame:
+        pairs = lookup(rows.select("core", rarest("cells")), index, "cell", row_id=["core"])
+        return pairs.where(F.col("pattern").isNotNull()).select("core", "pattern")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = lookup(store(pairs), patterns, "pattern", row_id=["core"])
+        pairs = lookup(pairs, cores.select("core", "first_id", "cells"), "core", row_id=["pattern"])
+        agrees = F.size(F.array_intersect("cells", "constants")) >= F.col("needed")
+        return pairs.withColumn("agrees", agrees).drop("constants")
+
+    index = store(patterns.select("pattern", rarest("constants")))
+    tried = store(compared(candidates(cores, store(index.groupBy("cell").agg(longest))).groupBy("core").agg(longest)))
+    retried = compared(candidates(tried.where(~F.col("agrees")), index).distinct())
+    agreeing = tried.unionByName(retried).where("agrees")
+    return agreeing.groupBy("core", "first_id").agg(F.max_by("template", "pattern").alias("template"))

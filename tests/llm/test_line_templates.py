@@ -26,12 +26,23 @@ def cleaned_by_hand(texts, rules=TemplateRules()):
         least = sorted(support[cell] for cell in cells)[-needed]
         return tuple(cell for cell in cells if support[cell] >= least)
 
-    holders = defaultdict(set)
+    holders, families = defaultdict(set), defaultdict(set)
     for key, lines in parsed.items():
         for cells in filter(None, (cells for _, cells in lines)):
-            holders[template_of(cells)].add(key)
+            holders[cells].add(key)
+            families["template", template_of(cells)].add(cells)
+            families["core", tuple(cell for cell in cells if support[cell] >= rules.min_documents)].add(cells)
+    patterns = defaultdict(list)
+    for first, *rest in families.values():
+        if len(holders[first].union(*map(holders.get, rest))) >= rules.min_documents:
+            patterns[first[0]].append(set(first).intersection(*rest))
+
+    def recurs(cells):
+        agreements = (len(pattern.intersection(cells)) for pattern in patterns[cells[0]])
+        return 100 * max(agreements, default=0) >= rules.constant_percent * len(cells)
+
     for key, lines in parsed.items():
-        kept = [line for line, cells in lines if not cells or len(holders[template_of(cells)]) < rules.min_documents]
+        kept = [line for line, cells in lines if not cells or not recurs(cells)]
         yield key, "\n".join(kept), len(lines) - len(kept)
 
 
@@ -62,6 +73,30 @@ def test_long_lines_are_judged_by_their_tokens_however_scattered_the_variables(s
     assert_rows(cleaned, [(number, too_variable, 2) for number, (*_, too_variable) in enumerate(lines)])
 
 
+def test_variants_of_a_recurring_line_go_wherever_their_variables_stand(spark, always_probe, jvm_only):
+    tokens = words(random.Random(7), 10)
+    variants = [reworded(tokens, [place], "v") for place in range(2, 10)] + [reworded(tokens, [3, 8], "w")]
+    too_far = reworded(tokens, [3, 5, 8], "w")
+    docs = texts_frame(spark, [too_far, *variants, *[" ".join(tokens)] * 5])
+    emptied = [(number, "", 1) for number in range(2, 15)]
+    assert_rows(drop_recurring_lines(docs), [(0, too_far, 0), (1, "", 1), *emptied])
+    assert_rows(drop_recurring_lines(docs, keep_first=True), [(0, too_far, 0), (1, variants[0], 0), *emptied])
+
+
+def test_variants_of_a_template_go_though_none_of_its_lines_recurs(spark):
+    tokens = words(random.Random(8), 10)
+    family = [reworded(tokens, [9], name) for name in "abcde"]
+    variants = [reworded(tokens, [place, 9], name) for place, name in zip([2, 2, 3, 4, 5], "vwxyz")]
+    assert_rows(drop_recurring_lines(texts_frame(spark, family + variants)), [(n, "", 1) for n in range(10)])
+
+
+def test_a_variant_that_fails_the_longest_pattern_meets_the_others(spark):
+    short, long = "a b c d e f g h i j", "a b c d e f g x y z"
+    texts = [reworded(short.split(), [9], name) for name in "klmno"] + [long] * 5
+    texts += ["a b p q r s t h i u"] * 6 + ["a b c d e f v h i w"]
+    assert_rows(drop_recurring_lines(texts_frame(spark, texts)), [(n, "", 1) for n in range(17)])
+
+
 def test_odd_rows_have_defined_results_and_the_first_holder_can_keep_its_lines(spark):
     long_lines = [f"{a} {b}" for a, b in zip(*(words(random.Random(seed), 20_000) for seed in (1, 2)))]
     long_text = "\nmenu\n".join(long_lines)
