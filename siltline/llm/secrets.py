@@ -31,7 +31,8 @@ RANDOM = "random"
 KINDS = (*KNOWN_FORMS, RANDOM)
 
 _HARMLESS = re.compile(
-    r"""(?:\w+=)?(?:
+    r"""(?:\w+=(?![+/_=-]*+$))?                                       # a name, if a value follows and not just padding
+    (?:
           (?:0x)?(?:[0-9a-f]+|[0-9A-F]+)                              # checksums, commit and object ids
         | (?:md5|sha1|sha256|sha384|sha512)[-=][\w+/=-]+              # digests that name their algorithm
         | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})            # UUIDs

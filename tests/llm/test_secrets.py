@@ -55,6 +55,15 @@ def test_random_strings_are_exposed_by_their_tokens(scan):
     assert sum(("random", 4, 4 + len(key)) in spans for key, spans in zip(keys, found)) >= 190
 
 
+@pytest.mark.parametrize("size", [16, 64])
+def test_padding_does_not_turn_a_key_into_a_name(scan, size):
+    chance = random.Random(3)
+    keys = [base64.b64encode(chance.randbytes(size)).decode() for _ in range(3000)]
+    keys = [key for key in keys if re.fullmatch(r"\w+==", key)][:100]
+    found = scan([f"use {key} here" for key in keys])
+    assert sum(("random", 4, 4 + len(key)) in spans for key, spans in zip(keys, found)) >= 95
+
+
 def test_digests_identifiers_and_long_words_are_not_random(scan):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
