@@ -11,6 +11,7 @@ executors, so there may be any number of either: a step is one lookup and one pa
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from siltline.llm.domains import fit_domains, predict_domains
 from siltline.llm.joins import sized_lookup
 from siltline.llm.scratch import Store, scratch_tables
 
+log = logging.getLogger(__name__)
+
 # Each pass tries every step size with every multiple of the last move, which speeds the descent up where many rates
 # are held at zero. The first of each can never make the fit worse.
 _STEP_SIZES = (0.5, 1.0, 4.0)
@@ -48,7 +51,7 @@ class MixTargets:
         size: The tokens of the mix, as a multiple of those of the corpus.
         max_rate: The most times that a document may be expected.
         tolerance: The fit ends when the gaps of all domains, and those of all sources, add up to at most this share
-            of the mix's tokens, when it stalls because the targets cannot be met, or after `max_steps`.
+            of the mix's tokens, when it stalls because a step gains too little, or after `max_steps`.
     """
 
     domains: Mapping[str, float]
@@ -74,10 +77,12 @@ class Mix:
             and the `copies` drawn for it: the rate rounded up or down at random, the same way on every run.
         groups: One row for each domain and source (`kind`, `name`) that has a target, with its tokens: `available`
             in the corpus, the `target`, and those `expected` under the fitted rates.
+        gap: The share of the mix's tokens that the fit left misplaced, as `MixTargets.tolerance` counts it.
     """
 
     documents: DataFrame
     groups: DataFrame
+    gap: float
 
     def resample(self, docs: DataFrame) -> DataFrame:
         """Each row of the documents that the mix was fitted on, as many times as it has copies."""
@@ -92,7 +97,8 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: MixTargets, *, seed: in
 
     Tokens are separated by white space, and long texts count whole. Null and blank texts get the rate 0. Null ids
     and sources are allowed. Repeated rows all count, and share their rate and their copies. Without any labels,
-    only the sources are mixed. Targets that cannot be met are approached as closely as possible.
+    only the sources are mixed. Targets are approached until the fit ends; see `MixTargets`. A warning is logged
+    if it ends above its tolerance, and if `max_rate` puts any target out of reach.
     """
     classifier = fit_domains(docs, labels, list(targets.domains))
     with scratch_tables(docs.sparkSession, "mixing") as store:
@@ -107,7 +113,11 @@ def fit_mix(docs: DataFrame, labels: DataFrame, targets: MixTargets, *, seed: in
             "rate",
             F.floor(F.col("rate") + draw).alias("copies"),
         )
-        return Mix(materialize(documents, "mix"), materialize(problem.groups(fit), "mix-groups"))
+        mix = Mix(materialize(documents, "mix"), materialize(problem.groups(fit), "mix-groups"), problem.gap(fit))
+    # A small group can miss most of its target while the gap of the whole mix is within the tolerance.
+    if out_of_reach := mix.groups.where(F.col("target") > F.col("available") * targets.max_rate).count():
+        log.warning("max_rate=%g keeps %d of the mix's groups below their targets", targets.max_rate, out_of_reach)
+    return mix
 
 
 def _memberships(documents: DataFrame) -> DataFrame:
@@ -156,12 +166,23 @@ class _LeastSquares:
         trials = [rate - size * slope + momentum * move for size in _STEP_SIZES for momentum in _MOMENTA]
         fit, last_loss = self._best_fit(self._rows.withColumn("rate", F.lit(1.0)), [rate]), math.inf
         close_enough = self._targets.tolerance * self._budget
-        for _ in range(self._targets.max_steps):
-            if fit.misplaced <= close_enough or fit.loss > (1 - _LEAST_PROGRESS) * last_loss:
+        ending = f"reached max_steps={self._targets.max_steps}"
+        for step in range(self._targets.max_steps):
+            if fit.misplaced <= close_enough:
+                break
+            if fit.loss > (1 - _LEAST_PROGRESS) * last_loss:
+                ending = f"stalled at step {step}"
                 break
             fit, last_loss = self._best_fit(self._packed(self._with_slope(fit), self._row_count), trials), fit.loss
+        if fit.misplaced > close_enough:
+            percentages = 100 * self.gap(fit), 100 * self._targets.tolerance
+            log.warning("The mix %s with %.3g%% of its tokens misplaced; the tolerance is %.3g%%", ending, *percentages)
         return fit
 
+    def gap(self, fit: _Fit) -> float:
+        """The misplaced tokens of a fit, as a share of those of the mix."""
+        return fit.misplaced / self._budget if self._budget else 0.0
+
     def with_rates(self, documents: DataFrame, fit: _Fit) -> DataFrame:
         """Give each document the `rate` of its membership, or 0 if it has no tokens."""
         membership = F.struct(*_MEMBERSHIP).alias("membership")

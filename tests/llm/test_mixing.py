@@ -103,6 +103,24 @@ def test_odd_rows_without_labels_are_mixed_by_source(spark):
     assert_rows(mix.resample(docs), [(None, "extra")] * 6 + [(1, "extra")] * 4, "doc_id", "copies")
 
 
+@pytest.mark.parametrize(
+    ("limits", "gap", "warnings"),
+    [
+        ({}, 0.42, ["stalled at step 2 with 42% of its tokens misplaced", "max_rate=8 keeps 1 of"]),
+        ({"max_rate": 100, "max_steps": 0}, 0.98, ["reached max_steps=0 with 98% of its tokens misplaced"]),
+        ({"tolerance": 0.5}, 0.42, ["max_rate=8 keeps 1 of"]),
+        ({"max_rate": 100}, 0, []),
+    ],
+)
+def test_a_missed_target_is_reported(spark, caplog, limits, gap, warnings):
+    docs = frame_of(spark, DOCUMENTS, [(1, "word " * 99, "large"), (2, "word", "small")])
+    mix = fit_mix(docs, frame_of(spark, LABELS, []), MixTargets({"law": 1}, {"large": 1, "small": 1}, **limits))
+    logged = [record.getMessage() for record in caplog.records if record.name == mixing.__name__]
+    assert len(logged) == len(warnings)
+    assert all(warning in message for warning, message in zip(warnings, logged))
+    assert mix.gap == pytest.approx(gap)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = frame_of(spark, DOCUMENTS, [])
     mix = fit_mix(docs, frame_of(spark, LABELS, []), MixTargets({"law": 1}))
