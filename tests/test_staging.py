@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from siltline import Table, TableSpec
 from siltline.jobs.loading import Load, load_batch
-from siltline.plans.ingest import recovery
+from siltline.plans.ingest import recovery, streams
 from siltline.session import temporary_setting
 from siltline.tables import table as table_module
-from tests.bulky_feeds import refuse_caching, write_bulky_feeds
+from tests.bulky_feeds import DAYS, refuse_caching, write_bulky_feeds
 from tests.comparing import assert_rows, rows_of
 
 
@@ -82,3 +82,9 @@ def test_tables_fail_and_resume_without_a_cache(spark, bulky_feeds):
             (2, "requested", "ok", 4, 3, 3),
         ],
     )
+
+
+def test_several_tables_are_ingested_without_a_cache(spark, bulky_feeds):
+    expected = [(name, day.date(), "a", "sent") for name in ("release", "requested") for day in DAYS]
+    tables = streams.multi_table_stream_ingest(spark, bulky_feeds)
+    assert_rows(tables, expected, "table_name", "ts_date", "oid", "status")
