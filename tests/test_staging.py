@@ -32,6 +32,10 @@ def staged_folders(table):
     return list(Path(table.spec.path).glob("_staging/*"))
 
 
+def assert_newest_of_each_day(rows):
+    assert_rows(rows, [(day.date(), "a", "sent") for day in DAYS], "ts_date", "oid", "status")
+
+
 def test_a_batch_that_comes_in_one_task_is_merged_from_many(spark, table, tmp_path, monkeypatch):
     upsert, rows_by_task = Table.upsert, []
 
@@ -88,3 +92,7 @@ def test_several_tables_are_ingested_without_a_cache(spark, bulky_feeds):
     expected = [(name, day.date(), "a", "sent") for name in ("release", "requested") for day in DAYS]
     tables = streams.multi_table_stream_ingest(spark, bulky_feeds)
     assert_rows(tables, expected, "table_name", "ts_date", "oid", "status")
+
+
+def test_a_stream_is_flattened_without_a_cache(spark, bulky_feeds):
+    assert_newest_of_each_day(streams.release_stream_to_flat(spark, bulky_feeds))
