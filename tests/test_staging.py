@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siltline import Table, TableSpec
 from siltline.jobs.loading import Load, load_batch
-from siltline.plans.ingest import recovery, streams
+from siltline.plans.ingest import batch, recovery, streams
 from siltline.session import temporary_setting
 from siltline.tables import table as table_module
 from tests.bulky_feeds import DAYS, refuse_caching, write_bulky_feeds
@@ -96,3 +96,7 @@ def test_several_tables_are_ingested_without_a_cache(spark, bulky_feeds):
 
 def test_a_stream_is_flattened_without_a_cache(spark, bulky_feeds):
     assert_newest_of_each_day(streams.release_stream_to_flat(spark, bulky_feeds))
+
+
+def test_landing_folders_are_loaded_without_a_cache(spark, bulky_feeds):
+    assert_newest_of_each_day(batch.landing_to_bronze(spark, bulky_feeds))
