@@ -100,3 +100,7 @@ def test_a_stream_is_flattened_without_a_cache(spark, bulky_feeds):
 
 def test_landing_folders_are_loaded_without_a_cache(spark, bulky_feeds):
     assert_newest_of_each_day(batch.landing_to_bronze(spark, bulky_feeds))
+
+
+def test_landing_folders_are_flattened_without_a_cache(spark, bulky_feeds):
+    assert_newest_of_each_day(batch.landing_to_flat(spark, bulky_feeds))
