@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from siltline import Table, TableSpec
 from siltline.jobs.loading import Load, load_batch
 from siltline.plans.ingest import batch, recovery, streams
+from siltline.plans.live import views
 from siltline.session import temporary_setting
 from siltline.tables import table as table_module
 from tests.bulky_feeds import DAYS, refuse_caching, write_bulky_feeds
@@ -104,3 +105,8 @@ def test_landing_folders_are_loaded_without_a_cache(spark, bulky_feeds):
 
 def test_landing_folders_are_flattened_without_a_cache(spark, bulky_feeds):
     assert_newest_of_each_day(batch.landing_to_flat(spark, bulky_feeds))
+
+
+def test_first_copies_are_logged_without_a_cache(spark, bulky_feeds):
+    log = views.stream_dedup_changes(spark, bulky_feeds)
+    assert_rows(log, [(seq,) for seq in (0, 1, 3, 4, 5, 7, 8, 9, 11)], "seq")
