@@ -110,3 +110,9 @@ def test_landing_folders_are_flattened_without_a_cache(spark, bulky_feeds):
 def test_first_copies_are_logged_without_a_cache(spark, bulky_feeds):
     log = views.stream_dedup_changes(spark, bulky_feeds)
     assert_rows(log, [(seq,) for seq in (0, 1, 3, 4, 5, 7, 8, 9, 11)], "seq")
+
+
+def test_progress_is_reported_without_a_cache(spark, bulky_feeds):
+    batches = streams.live_ingest_progress(spark, bulky_feeds).groupBy("table_name")
+    totals = batches.agg(F.sum("rows_read"), F.sum("rows_rejected"), F.max_by("backlog", "batch"))
+    assert_rows(totals, [("release", 12, 3, 0), ("requested", 12, 3, 0)])
